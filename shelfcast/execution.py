@@ -1,16 +1,18 @@
-"""The session, and the two places where a plan needs more than Spark's defaults."""
+"""The session, and the few places where a plan needs more than Spark's defaults."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-# Adaptive execution sizes the shuffles, decides broadcasts from measured sizes and splits hot keys.
 SETTINGS = {
+    # Adaptive execution sizes the shuffles, broadcasts by measured size and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -21,7 +23,7 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.getOrCreate()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` at full width before a step that multiplies rows or work.
 
     Adaptive execution sizes partitions by their input, and would merge these into few tasks.
@@ -31,6 +33,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(width, spark.sparkContext.defaultParallelism), *keys)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """For a join side that was expanded or fitted, and grows with the product range.
+
+    Spark would estimate its size from the files it came from, which may be a hundredth of it.
+    """
+    return rows.hint("merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Lost blocks are recomputed from their lineage."""

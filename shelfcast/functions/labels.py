@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,19 +16,22 @@ def forecast_label(horizon: Column, level: Column) -> Column:
     return F.concat(F.lit("pred_"), horizon.cast("string"), F.lit("d_q"), percent.cast("string"))
 
 
-def column_named(label: Column, labels: Sequence[str]) -> Column:
-    """The value of the column that ``label`` names; null if it is none of ``labels``."""
-    return F.coalesce(*(F.when(label == name, F.col(name)) for name in labels))
+def column_named_by(chooser: str, labels: Sequence[str]) -> Column:
+    """The value of the column that the column ``chooser`` names; null if it is none of ``labels``."""
+    branches = " ".join(f"WHEN '{label}' THEN {label}" for label in labels)
+    return F.expr(f"CASE {chooser} {branches} END")
 
 
-def each_output(outputs: Sequence[Output], **values: Callable[[Output], Column]) -> Column:
-    """A generator of one row per output: its ``horizon``, its ``quantile`` and ``values``."""
-    rows = (
-        F.struct(
-            F.lit(output.horizon).alias("horizon"),
-            F.lit(output.quantile).alias("quantile"),
-            *(value(output).alias(name) for name, value in values.items()),
-        )
-        for output in outputs
-    )
-    return F.inline(F.array(*rows))
+def each_output(outputs: Sequence[Output], **values: str) -> Column:
+    """A generator of one row per output: its ``horizon``, its ``quantile`` and ``values``.
+
+    A value is a SQL expression in which ``{label}``, ``{target}``, ``{quantile}`` and
+    ``{percent}`` stand for those of the output.
+    """
+
+    def row(output: Output) -> str:
+        known = {key: getattr(output, key) for key in ("label", "target", "quantile", "percent")}
+        fields = "".join(f", {value.format(**known)} AS {name}" for name, value in values.items())
+        return f"struct({output.horizon} AS horizon, {output.quantile}D AS quantile{fields})"
+
+    return F.inline(F.expr(f"array({', '.join(map(row, outputs))})"))

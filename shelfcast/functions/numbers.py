@@ -42,16 +42,6 @@ def pinball_loss(actual: Column, forecast: Column, quantile: Column | float) ->
     return F.abs(error) * F.when(error > 0, quantile).otherwise(1 - quantile)
 
 
-def percentile_of_sorted(values: Column, size: int, level: float) -> Column:
-    """The linearly interpolated percentile (0 to 100) of a sorted array of known size."""
-    position = (size - 1) * level / 100
-    below = math.floor(position)
-    lower = F.get(values, below).cast("double")
-    if position == below:
-        return lower
-    return lower + (F.get(values, below + 1) - lower) * (position - below)
-
-
 def parse_integer(text: Column) -> Column:
     """A bigint from plain digits; null for anything else, including padded or oversized ones."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))

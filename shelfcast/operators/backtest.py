@@ -95,27 +95,25 @@ def weekly_purchases(weeks: DataFrame, quantiles: tuple[float, ...] = QUANTILES)
     ``next_7d``. Purchases arrive at once, unmet demand is lost and leftovers carry over.
     """
     outputs = [Output(7, quantile) for quantile in quantiles]
-    step = F.struct(
-        "day",
-        clip_at_zero(F.col(outputs[0].target)).alias("demand"),
-        *(output.label for output in outputs),
-    )
+    step = F.struct("day", outputs[0].target, *(output.label for output in outputs))
     products = weeks.groupBy("sku_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    plans = products.select(
+        "sku_id", each_output(outputs, wanted="steps.{label}", sales="steps.{target}")
+    )
 
-    def outcome(output: Output) -> Column:
-        def advance(so_far: Column, week: Column) -> Column:
-            leftover = so_far["bought"] - so_far["sold"]
-            bought = or_zero(shortfall(week[output.label], leftover))
-            sold = F.least(leftover + bought, week["demand"])
-            lost = week["demand"] - sold
-            changes = zip(_TOTALS, (bought, sold, lost, (lost > 0).cast("bigint")))
-            return F.struct(*((so_far[name] + change).alias(name) for name, change in changes))
-
-        nothing = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in _TOTALS))
-        return F.aggregate("steps", nothing, advance)
+    def advance(so_far: Column, week: Column) -> Column:
+        leftover, demand = so_far["bought"] - so_far["sold"], clip_at_zero(week["sales"])
+        bought = or_zero(shortfall(week["wanted"], leftover))
+        lost = F.greatest(demand - leftover - bought, F.lit(0))
+        changes = zip(_TOTALS, (bought, demand - lost, lost, (lost > 0).cast("bigint")))
+        return F.struct(*((so_far[name] + change).alias(name) for name, change in changes))
 
-    outcomes = products.select(
-        "sku_id", F.size("steps").cast("bigint").alias("weeks"), each_output(outputs, end=outcome)
+    nothing = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in _TOTALS))
+    outcomes = plans.select(
+        "sku_id",
+        "quantile",
+        F.size("sales").cast("bigint").alias("weeks"),
+        F.aggregate(F.arrays_zip("wanted", "sales"), nothing, advance).alias("end"),
     )
     final_stock = F.col("end.bought") - F.col("end.sold")
     return outcomes.select("sku_id", "quantile", "weeks", "end.*", final_stock.alias("final_stock"))

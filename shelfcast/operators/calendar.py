@@ -42,7 +42,7 @@ def contiguous_calendar(rows: DataFrame) -> DataFrame:
 def on_every_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each row for each day of a calendar, which is a few hundred dates per year."""
     days = calendar.agg(F.collect_list("day")).scalar()
-    return spread(rows, *rows.columns).withColumn("day", F.explode(days))
+    return spread(rows, F.xxhash64(*rows.columns)).withColumn("day", F.explode(days))
 
 
 def fill_calendar(daily: DataFrame, span: Span | None = None, carry: bool = True) -> DataFrame:

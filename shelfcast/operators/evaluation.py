@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.labels import each_output
-from shelfcast.functions.numbers import nan_to_null, or_zero, pinball_loss
+from shelfcast.functions.numbers import or_zero, pinball_loss
 from shelfcast.operators.baselines import MANUAL_DAYS, MANUAL_MARGIN, manual_forecast
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.forecasts import distinct_history
@@ -42,12 +42,13 @@ def with_actuals(
     return summed.withColumns({name: F.when(known[name], or_zero(name)) for name in frames})
 
 
-def to_pairs(rows: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
-    """One row per row and output with ``actual``, ``forecast`` and ``loss``, null if one is."""
+def to_pairs(rows: DataFrame, spec: ModelSpec = STANDARD, **more: str) -> DataFrame:
+    """One row per row and output with ``actual``, ``forecast`` and ``loss``, null if one is.
+
+    ``more`` adds values as ``each_output`` takes them.
+    """
     outputs = each_output(
-        spec.outputs,
-        actual=lambda output: nan_to_null(output.target),
-        forecast=lambda output: nan_to_null(output.label),
+        spec.outputs, actual="nanvl({target}, NULL)", forecast="nanvl({label}, NULL)", **more
     )
     loss = pinball_loss(F.col("actual"), F.col("forecast"), F.col("quantile"))
     return rows.select("*", outputs).withColumn("loss", loss)

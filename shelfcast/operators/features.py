@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,15 +36,19 @@ def feature_table(
 
 def has_all(*names: str) -> Column:
     """Whether none of the named columns is null."""
-    return reduce(and_, map(F.isnotnull, names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def drop_incomplete_rows(rows: DataFrame) -> DataFrame:
+    """The rows without any null."""
+    return rows.where(has_all(*rows.columns))
 
 
 def training_set(
     daily: DataFrame, spec: ModelSpec = STANDARD, span: Span | None = None
 ) -> DataFrame:
     """The rows of ``feature_table`` that lack nothing, name and price included."""
-    rows = feature_table(daily, spec, span)
-    return rows.where(has_all(*rows.columns))
+    return drop_incomplete_rows(feature_table(daily, spec, span))
 
 
 def split_at_date(rows: DataFrame, cutoff: Column | datetime.date | str) -> Split:

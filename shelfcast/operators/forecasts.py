@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import permutations
-from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import each_output
-from shelfcast.functions.numbers import nan_to_null
 from shelfcast.operators.sales import PRODUCT_DAY
 from shelfcast.specs import STANDARD, ModelSpec
 
 
 def _without_nan(rows: DataFrame) -> DataFrame:
-    doubles = (name for name, kind in rows.dtypes if kind == "double")
-    return rows.withColumns({name: nan_to_null(name) for name in doubles})
+    return rows.selectExpr(
+        [f"nanvl(`{c}`, NULL) AS `{c}`" if kind == "double" else f"`{c}`" for c, kind in rows.dtypes]
+    )
 
 
 def distinct_history(history: DataFrame) -> DataFrame:
@@ -36,26 +35,15 @@ def first_per_product(
 
     ``order`` is unique within a product. ``within`` names columns that tell snapshots apart.
     """
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    return (
-        forecasts.where(F.isnotnull("sku_id"))
-        .groupBy(*within, "sku_id")
-        .agg(
-            F.min_by("day", position).alias("day"),
-            *(nan_to_null(F.min_by(label, position)).alias(label) for label in spec.labels),
-            F.count("*").alias("source_rows"),
-        )
-    )
+    position = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
+    firsts = (F.expr(f"min_by({name}, {position}) AS {name}") for name in ("day", *spec.labels))
+    products = forecasts.where(F.isnotnull("sku_id")).groupBy(*within, "sku_id")
+    return _without_nan(products.agg(*firsts, F.count("*").alias("source_rows")))
 
 
 def to_lookup_table(first: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
     """The rows of ``first_per_product`` as one row per product, horizon and percent."""
-    outputs = each_output(
-        spec.outputs,
-        percent=lambda output: F.lit(output.percent),
-        label=lambda output: F.lit(output.label),
-        forecast=lambda output: F.col(output.label),
-    )
+    outputs = each_output(spec.outputs, percent="{percent}", label="'{label}'", forecast="{label}")
     return first.select("*", outputs).select(
         "sku_id", "horizon", "percent", "label", "day", "forecast", "source_rows"
     )
@@ -72,26 +60,18 @@ def union_forecasts(batches: Mapping[str, DataFrame], spec: ModelSpec = STANDARD
 
 def audit_forecasts(history: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
     """Per forecast day, how many products have forecasts that are missing or implausible."""
-    values = [F.col(label) for label in spec.labels]
     crossing, shrinking = [], []
     for low, high in permutations(spec.outputs, 2):
         if low.horizon == high.horizon and low.quantile < high.quantile:
-            crossing.append(F.col(low.label) > F.col(high.label))
+            crossing.append(f"{low.label} > {high.label}")
         if low.quantile == high.quantile and low.horizon < high.horizon:
-            shrinking.append(F.col(low.label) > F.col(high.label))
-
-    def rows_with(flaws: Iterable[Column]) -> Column:
-        return F.count_if(reduce(or_, flaws, F.lit(False)))
-
-    return (
-        distinct_history(history)
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("products"),
-            rows_with(value.isNull() for value in values).alias("with_missing"),
-            rows_with(value < 0 for value in values).alias("with_negative"),
-            rows_with(crossing).alias("with_crossing"),
-            rows_with(shrinking).alias("with_shrinking"),
-            F.count_if(reduce(and_, (value == 0 for value in values))).alias("all_zero"),
-        )
-    )
+            shrinking.append(f"{low.label} > {high.label}")
+    flaws = {
+        "with_missing": " OR ".join(f"{label} IS NULL" for label in spec.labels),
+        "with_negative": " OR ".join(f"{label} < 0" for label in spec.labels),
+        "with_crossing": " OR ".join(crossing) or "false",
+        "with_shrinking": " OR ".join(shrinking) or "false",
+        "all_zero": " AND ".join(f"{label} = 0" for label in spec.labels),
+    }
+    counts = (F.count_if(F.expr(flaw)).alias(name) for name, flaw in flaws.items())
+    return distinct_history(history).groupBy("day").agg(F.count("*").alias("products"), *counts)

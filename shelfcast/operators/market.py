@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.execution import spread
+from shelfcast.execution import never_broadcast, spread
 from shelfcast.functions.dates import each_day
 from shelfcast.functions.numbers import nan_to_null, or_zero
 from shelfcast.operators.calendar import Span
@@ -69,8 +69,8 @@ def competitor_days(offers: DataFrame, span: Span, lifetime: int = OFFER_LIFETIM
 def with_market(rows: DataFrame, promotions: DataFrame, offers: DataFrame, span: Span) -> DataFrame:
     """Add promotion and competitor columns to priced product-days that lie within ``span``."""
     return (
-        rows.join(promotion_days(promotions, span), PRODUCT_DAY, "left")
+        rows.join(never_broadcast(promotion_days(promotions, span)), PRODUCT_DAY, "left")
         .fillna(0, subset=["discount_pct", "promo_days_next_7d"])
-        .join(competitor_days(offers, span), PRODUCT_DAY, "left")
+        .join(never_broadcast(competitor_days(offers, span)), PRODUCT_DAY, "left")
         .withColumn("price_ratio", F.col("price") / F.col("competitor_price"))
     )

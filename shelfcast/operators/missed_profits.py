@@ -60,7 +60,7 @@ def weekly_missed_profits(
     Revenue is truncated to whole money. It is summed in decimals, because in doubles the order
     of the terms could change that integer.
     """
-    units = F.col(sales).try_cast("decimal(21,4)")
+    units = F.col(sales).cast("decimal(21,4)")
     revenue = units * nan_to_null(price).cast("decimal(16,2)")
     weekly = (
         rows.where(F.isnotnull(day))

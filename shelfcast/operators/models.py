@@ -8,18 +8,19 @@ product has at most one row per calendar day.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.execution import never_broadcast, spread
 from shelfcast.functions import regression
 from shelfcast.functions.arrow import to_lists, to_matrix
 from shelfcast.functions.labels import each_output
-from shelfcast.functions.numbers import nan_to_null, or_zero, pinball_loss
-from shelfcast.specs import STANDARD, ModelSpec, Output
+from shelfcast.functions.numbers import pinball_loss
+from shelfcast.operators.evaluation import to_pairs
+from shelfcast.specs import STANDARD, ModelSpec
 
 MODEL_KEY = ["sku_id", "horizon", "quantile"]
 WEIGHT_COLUMNS = [*MODEL_KEY, "intercept", "coefficients"]
@@ -71,7 +72,7 @@ def fit_quantile_models(
         )
 
     complete = rows.select("sku_id", "day", *spec.fit_columns).dropna()
-    fitted = complete.groupBy("sku_id").applyInArrow(fit_product, _FIT_SCHEMA)
+    fitted = spread(complete, "sku_id").groupBy("sku_id").applyInArrow(fit_product, _FIT_SCHEMA)
     losses = ["fit_loss"] if base_inputs is None else ["fit_loss", "base_loss"]
     return fitted.select(*WEIGHT_COLUMNS, "fit_rows", *map(reported_loss, losses))
 
@@ -87,15 +88,10 @@ def fit_constant_models(rows: DataFrame, spec: ModelSpec = STANDARD) -> DataFram
             *(F.sort_array(F.collect_list(name)).alias(name) for name in names),
         )
     )
-
-    def best_constant(output: Output) -> Column:
-        rank = F.ceil(F.col("fit_rows") * F.lit(Decimal(str(output.quantile))))
-        return F.element_at(output.target, rank.cast("int"))
-
+    # The quantile is spelled as a decimal literal, so the rank is computed exactly.
+    best = "element_at({target}, int(ceil(fit_rows * {quantile}BD)))"
     constants = ordered.select(
-        "sku_id",
-        "fit_rows",
-        each_output(spec.outputs, actuals=lambda out: F.col(out.target), forecast=best_constant),
+        "sku_id", "fit_rows", each_output(spec.outputs, actuals="{target}", forecast=best)
     )
     summed = F.aggregate(
         "actuals",
@@ -107,60 +103,57 @@ def fit_constant_models(rows: DataFrame, spec: ModelSpec = STANDARD) -> DataFram
     )
 
 
-def _forecast(intercept: str, coefficients: str, inputs: Sequence[str]) -> Column:
-    """0 without a model, null if an input is missing, else the raw linear value."""
-    terms = (f"get({coefficients}, {index}) * `{name}`" for index, name in enumerate(inputs))
-    value = nan_to_null(F.expr(" + ".join([intercept, *terms])))
-    return F.when(F.isnull(intercept), 0.0).otherwise(value)
-
+def _weights_per_product(weights: DataFrame, spec: ModelSpec) -> DataFrame:
+    """One row per product, with each parameter in a column ``{label}_{n}``, 0 the intercept.
 
-def predict(rows: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
-    """Add one forecast column per output, and the ``fit_rows`` behind the product's models.
-
-    Forecasts are raw: they may be negative, and quantiles may cross. Without a model they are 0.
+    Plain columns keep the generated scoring code small enough for the JVM to compile; indexing
+    into arrays is ten times slower. Imported weights don't say how many rows they were fitted on.
     """
-
-    def model_of(output: Output) -> Column:
-        chosen = (F.col("horizon") == output.horizon) & (F.col("quantile") == output.quantile)
-        return F.first(F.when(chosen, F.struct("intercept", "coefficients")), ignorenulls=True)
-
-    per_product = weights.groupBy("sku_id").agg(
-        F.max(_fit_rows(weights)).alias("fit_rows"),
-        *(model_of(output).alias(f"model_{output.label}") for output in spec.outputs),
+    fit_rows = "fit_rows" if "fit_rows" in weights.columns else "bigint(NULL)"
+    models = (
+        f"first(concat(array(intercept), coefficients)) "
+        f"FILTER (WHERE horizon = {out.horizon} AND quantile = {out.quantile}D) AS {out.label}"
+        for out in spec.outputs
     )
-    forecasts = (
-        _forecast(f"model_{label}.intercept", f"model_{label}.coefficients", spec.inputs).alias(label)
-        for label in spec.labels
+    parameters = (
+        f"{label}[{n}] AS {label}_{n}" for label in spec.labels for n in range(len(spec.inputs) + 1)
     )
-    return rows.join(per_product, "sku_id", "left").select(
-        *rows.columns, or_zero("fit_rows").alias("fit_rows"), *forecasts
+    return (
+        weights.groupBy("sku_id")
+        .agg(F.expr(f"max({fit_rows}) AS model_rows"), *map(F.expr, models))
+        .selectExpr("sku_id", "model_rows", *parameters)
     )
 
 
-def _fit_rows(weights: DataFrame) -> Column:
-    """Imported weights don't say how many rows they were fitted on."""
-    return F.col("fit_rows") if "fit_rows" in weights.columns else F.lit(None).cast("bigint")
-
+def predict(rows: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
+    """Add one forecast column per output, ``fit_rows``, and a flag ``has_{label}`` for each model.
 
-def cases_of(rows: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
-    """One row per input row and output, with the ``actual`` that the output should forecast."""
-    return rows.select("*", each_output(spec.outputs, actual=lambda out: F.col(out.target)))
+    Forecasts are raw: they may be negative, and quantiles may cross. Without a model a forecast
+    is 0; with one, it is null if any input is missing.
+    """
 
+    def forecast(label: str) -> str:
+        terms = "".join(f" + {label}_{n} * `{name}`" for n, name in enumerate(spec.inputs, 1))
+        return f"if({label}_0 IS NULL, 0D, nanvl({label}_0{terms}, NULL)) AS {label}"
 
-def score_cases(cases: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
-    """Set ``has_model``, ``fit_rows``, ``forecast`` and its pinball ``loss`` on each case."""
-    models = weights.select(*WEIGHT_COLUMNS, _fit_rows(weights).alias("model_rows"))
+    models = never_broadcast(_weights_per_product(weights, spec))
     return (
-        cases.join(models, MODEL_KEY, "left")
-        .withColumns(
-            {
-                "has_model": F.isnotnull("intercept"),
-                "fit_rows": or_zero("model_rows"),
-                "forecast": _forecast("intercept", "coefficients", spec.inputs),
-            }
+        spread(rows, "sku_id")
+        .join(models, "sku_id", "left")
+        .selectExpr(
+            *(f"`{name}`" for name in rows.columns),
+            "coalesce(model_rows, 0) AS fit_rows",
+            *map(forecast, spec.labels),
+            *(f"{label}_0 IS NOT NULL AS has_{label}" for label in spec.labels),
         )
-        .withColumn("loss", pinball_loss(F.col("actual"), F.col("forecast"), F.col("quantile")))
-        .drop("intercept", "coefficients", "model_rows")
+    )
+
+
+def score(test: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
+    """One row per test row and output: its forecast beside the actual and the pinball loss."""
+    pairs = to_pairs(predict(test, weights, spec), spec, has_model="has_{label}")
+    return pairs.select(
+        "sku_id", "day", "horizon", "quantile", "has_model", "fit_rows", "actual", "forecast", "loss"
     )
 
 
@@ -176,12 +169,27 @@ def compare_models(
     test: DataFrame, saved: DataFrame, candidate: DataFrame, spec: ModelSpec = STANDARD
 ) -> DataFrame:
     """Per product, the mean loss of two models on ``test``, and whether the candidate wins."""
-    against_saved = score_cases(cases_of(test, spec), saved, spec)
-    both = score_cases(against_saved.withColumnRenamed("loss", "saved_loss"), candidate, spec)
-    better = F.avg("loss") < F.avg("saved_loss")
-    return both.groupBy("sku_id").agg(
-        (F.count("*") / len(spec.outputs)).cast("bigint").alias("test_rows"),
-        F.avg("saved_loss").alias("saved_loss"),
-        F.avg("loss").alias("candidate_loss"),
-        (F.bool_or("has_model") & better).alias("promoted"),
+    losses = (pinball_loss(F.col(out.target), F.col(out.label), out.quantile) for out in spec.outputs)
+    row_loss = sum(losses) / len(spec.outputs)
+    against_saved = predict(test, saved, spec).select(*test.columns, row_loss.alias("saved_loss"))
+    products = (
+        predict(against_saved, candidate, spec)
+        .groupBy("sku_id")
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.avg("saved_loss").alias("saved_loss"),
+            F.avg(row_loss).alias("candidate_loss"),
+            F.bool_or(f"has_{spec.labels[0]}").alias("fitted"),
+        )
     )
+    better = F.col("candidate_loss") < F.col("saved_loss")
+    return products.withColumn("promoted", F.col("fitted") & better).drop("fitted")
+
+
+def with_fallback(own: DataFrame, pooled: DataFrame, products: DataFrame) -> DataFrame:
+    """Weights for all ``products``: their ``own`` where they have them, else the pooled model's."""
+    fields = WEIGHT_COLUMNS[1:]
+    shared = pooled.agg(F.collect_list(F.struct(*fields))).scalar()
+    offered = products.select("sku_id").distinct().select("sku_id", F.inline(shared))
+    borrowed = offered.join(own, MODEL_KEY, "left_anti").withColumn("source", F.lit("pooled"))
+    return own.select(*WEIGHT_COLUMNS, F.lit("own").alias("source")).unionByName(borrowed)

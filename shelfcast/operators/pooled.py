@@ -31,7 +31,7 @@ POOLED_SCHEMA = (
 # With 14 inputs these allow at most 30 * 30 * 10 * 2 ** 6 cells per output; a few thousand occur.
 _REMEMBERED_TRIALS = 6
 _ERROR_BANDS = np.array([-4, -1, -1 / 4, -1 / 16, 0, 1 / 16, 1 / 4, 1, 4])
-_BLOCK_ROWS = 250_000
+_BLOCK_ROWS = 100_000
 
 
 @dataclass
@@ -54,7 +54,7 @@ class _Search:
         self.trials = [*self.trials, np.array(outcome.proposal)][-_REMEMBERED_TRIALS:]
 
     def is_within(self, tolerance: float) -> bool:
-        return self.loss <= self.bound * (1 + tolerance) + 1e-9
+        return self.loss <= self.bound * (1 + tolerance) + 1e-8
 
 
 def fit_pooled_model(
@@ -67,8 +67,8 @@ def fit_pooled_model(
     columns = list(spec.fit_columns)
     width = 1 + len(spec.inputs)
     numbers = rows.select(F.lit(1.0).alias("_constant"), *columns).dropna()
-    with cached(numbers):
-        moments = _cross_products(numbers)
+    with cached(_to_blocks(numbers)) as blocks:
+        moments = _cross_products(blocks, len(numbers.columns))
         count = round(moments[0, 0])
         if not count:
             return rows.sparkSession.createDataFrame([], POOLED_SCHEMA)
@@ -80,7 +80,7 @@ def fit_pooled_model(
         ]
         unfinished = searches
         for _ in range(max_passes):
-            for outcome in _solve_cells(_sum_cells(numbers, whitening, unfinished), unfinished):
+            for outcome in _solve_cells(_sum_cells(blocks, whitening, unfinished), unfinished):
                 unfinished[outcome.search].record(outcome)
             unfinished = [search for search in unfinished if not search.is_within(tolerance)]
             if not unfinished:
@@ -100,17 +100,33 @@ def fit_pooled_model(
     return rows.sparkSession.createDataFrame(pa.table(model), POOLED_SCHEMA)
 
 
-def _cross_products(numbers: DataFrame) -> np.ndarray:
+def _to_blocks(numbers: DataFrame) -> DataFrame:
+    """Pack the rows into matrices of bounded size, so that no pass has to convert them again."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, _BLOCK_ROWS):
+            matrix = to_matrix(block, block.column_names)
+            yield pa.record_batch({"rows": [block.num_rows], "matrix": [matrix.tobytes()]})
+
+    return numbers.mapInArrow(pack, "rows bigint, matrix binary")
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The (columns, rows) matrices that ``_to_blocks`` packed."""
+    for batch in batches:
+        for rows, matrix in zip(batch["rows"], batch["matrix"]):
+            yield np.frombuffer(matrix.as_py()).reshape(-1, rows.as_py())
+
+
+def _cross_products(blocks: DataFrame, size: int) -> np.ndarray:
     """The sum over all rows of each column times each column."""
-    size = len(numbers.columns)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _BLOCK_ROWS):
-            values = to_matrix(block, block.column_names)
+        for values in _matrices(batches):
             products = (values @ values.T).ravel()
             yield pa.record_batch({"entry": np.arange(size * size), "product": products})
 
-    partial = numbers.mapInArrow(partial_sums, "entry bigint, product double")
+    partial = blocks.mapInArrow(partial_sums, "entry bigint, product double")
     sums = dict(partial.groupBy("entry").sum("product").collect())
     return np.array([sums.get(entry, 0.0) for entry in range(size * size)]).reshape(size, size)
 
@@ -144,7 +160,7 @@ def _regions(directions: np.ndarray) -> np.ndarray:
     return region
 
 
-def _sum_cells(numbers: DataFrame, whitening: np.ndarray, searches: list[_Search]) -> DataFrame:
+def _sum_cells(blocks: DataFrame, whitening: np.ndarray, searches: list[_Search]) -> DataFrame:
     """Per search and cell, the sums of the constant (a row count), the inputs and the target.
 
     Rows share a cell if their inputs are alike, their errors under the best solution are of like
@@ -155,8 +171,7 @@ def _sum_cells(numbers: DataFrame, whitening: np.ndarray, searches: list[_Search
     states = [(s.target, s.best, s.typical_error, s.trials) for s in searches]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _BLOCK_ROWS):
-            values = to_matrix(block, block.column_names)
+        for values in _matrices(batches):
             design = values[:width]
             directions = whitening @ design
             region, leverage = _regions(directions), np.linalg.norm(directions, axis=0)
@@ -174,7 +189,7 @@ def _sum_cells(numbers: DataFrame, whitening: np.ndarray, searches: list[_Search
                 )
 
     schema = ", ".join(["search bigint", "cell bigint", *(f"{name} double" for name in sums)])
-    partial = numbers.mapInArrow(partial_sums, schema)
+    partial = blocks.mapInArrow(partial_sums, schema)
     return partial.groupBy("search", "cell").agg(*(F.sum(name).alias(name) for name in sums))
 
 

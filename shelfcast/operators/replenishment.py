@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.labels import column_named, forecast_label
+from shelfcast.functions.labels import column_named_by, forecast_label
 from shelfcast.functions.numbers import clip_at_zero, shortfall, total
 from shelfcast.operators.joins import lookup_join
 from shelfcast.specs import HORIZONS, STANDARD, ModelSpec, Output
@@ -50,7 +50,7 @@ def answer_positions(
     return (
         lookup_join(positions, known, keys)
         .withColumn("label", forecast_label(F.col("horizon_days"), F.col("confidence_level")))
-        .withColumn("forecast", column_named(label, spec.labels))
+        .withColumn("forecast", column_named_by("label", spec.labels))
         .select(
             *positions.columns,
             "label",

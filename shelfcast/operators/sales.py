@@ -153,6 +153,16 @@ def price_history(daily: DataFrame) -> DataFrame:
     )
 
 
+def order_calendar(lines: DataFrame) -> DataFrame:
+    """Every day of the history with its number of lines. A day with none hints at a lost feed."""
+    observed = (
+        lines.where(F.isnotnull("timestamp"))
+        .groupBy(F.to_date("timestamp").alias("day"))
+        .agg(F.count("*").alias("lines"))
+    )
+    return contiguous_calendar(observed).join(observed, "day", "left").fillna({"lines": 0})
+
+
 def weekly_activity(lines: DataFrame, precision: int = 14) -> DataFrame:
     """Lines and units per week, with sketched counts of distinct orders and products.
 

@@ -2,20 +2,34 @@
 
 Frames count rows, which are days only on a gap-free calendar. A value is null unless all the
 rows of its frame exist and hold a value. Any number of them share one sort by product and day.
+
+The expressions are written as SQL text: a model has dozens, and building each from column objects
+would cost hundreds of calls into the JVM.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
-from shelfcast.functions.numbers import nan_to_null, or_zero, percentile_of_sorted
 from shelfcast.specs import Feature, WindowSum
 
+_BY_DAY = "PARTITION BY sku_id ORDER BY day"
+_SO_FAR = f"OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING)"
+
+
+def _over(start: int, end: int) -> str:
+    first, last = (f"{-n} PRECEDING" if n < 0 else f"{n} FOLLOWING" for n in (start, end))
+    return f"OVER ({_BY_DAY} ROWS BETWEEN {first} AND {last})"
+
+
+def _at(expression: str, offset: int) -> str:
+    return f"lead({expression}, {offset}) OVER ({_BY_DAY})" if offset else f"({expression})"
+
 
 class _Series(NamedTuple):
     """One column over time, with the running columns that its frames are derived from.
@@ -26,34 +40,29 @@ class _Series(NamedTuple):
 
     name: str
     whole: bool
-    by_day: WindowSpec
 
     @property
-    def value(self) -> Column:
-        return F.col(self.name) if self.whole else nan_to_null(self.name)
-
-    def running(self) -> dict[str, Column]:
-        so_far = self.by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {
-            f"_{self.name}_count": F.count(self.value).over(so_far),
-            f"_{self.name}_total": F.sum(self.value).over(so_far),
-        }
-
-    def _growth(self, kind: str, own_share: Column, start: int, end: int) -> Column:
-        running = F.col(f"_{self.name}_{kind}")
-        after = F.lead(running, end).over(self.by_day) if end else running
-        return after - F.lead(running - own_share, start).over(self.by_day)
-
-    def is_complete(self, start: int, end: int) -> Column:
-        counted = self.value.isNotNull().cast("int")
-        return self._growth("count", counted, start, end) == end - start + 1
-
-    def sum(self, start: int, end: int) -> Column:
+    def value(self) -> str:
+        return f"`{self.name}`" if self.whole else f"nanvl(double(`{self.name}`), NULL)"
+
+    def working(self, purpose: str) -> str:
+        return f"`_{self.name}_{purpose}`"
+
+    def running_columns(self) -> list[str]:
+        return [f"{kind}({self.value}) {_SO_FAR} AS {self.working(kind)}" for kind in ("count", "sum")]
+
+    def is_complete(self, start: int, end: int) -> str:
+        count = self.working("count")
+        before = _at(f"{count} - int({self.value} IS NOT NULL)", start)
+        return f"{_at(count, end)} - {before} = {end - start + 1}"
+
+    def sum(self, start: int, end: int) -> str:
         if self.whole:
-            summed = self._growth("total", self.value, start, end)
+            total = self.working("sum")
+            summed = f"{_at(total, end)} - {_at(f'{total} - {self.value}', start)}"
         else:
-            summed = F.sum(self.value).over(self.by_day.rowsBetween(start, end))
-        return F.when(self.is_complete(start, end), summed.cast("double"))
+            summed = f"sum({self.value}) {_over(start, end)}"
+        return f"if({self.is_complete(start, end)}, double({summed}), NULL)"
 
 
 def add_windows(
@@ -66,25 +75,24 @@ def add_windows(
 
     A column that already has the name of a result is replaced.
     """
-    by_day = Window.partitionBy("sku_id").orderBy("day")
     series = {
-        name: _Series(name, isinstance(panel.schema[name].dataType, IntegralType), by_day)
+        name: _Series(name, isinstance(panel.schema[name].dataType, IntegralType))
         for name in (wanted.column for wanted in (*features, *targets, *trailing))
     }
     added = {}
     for feature in features:
         source, start = series[feature.column], 1 - feature.days
         if feature.statistic == "avg":
-            added[feature.name] = source.sum(start, 0) / feature.days
+            added[feature.name] = f"{source.sum(start, 0)} / {feature.days}"
         else:
-            added[feature.name] = F.when(source.is_complete(start, 0), F.col(f"`_{feature.name}`"))
+            added[feature.name] = f"if({source.is_complete(start, 0)}, `_raw_{feature.name}`, NULL)"
     added.update({item.name: series[item.column].sum(1, item.days) for item in targets})
     added.update({item.name: series[item.column].sum(-item.days, -1) for item in trailing})
 
     quantiles = [feature for feature in features if feature.statistic == "quantile"]
-    return _with_working_columns(panel, series, quantiles).select(
-        *(name for name in panel.columns if name not in added),
-        *(value.alias(name) for name, value in added.items()),
+    return _with_working_columns(panel, series, quantiles).selectExpr(
+        *(f"`{name}`" for name in panel.columns if name not in added),
+        *(f"{value} AS `{name}`" for name, value in added.items()),
     )
 
 
@@ -96,16 +104,27 @@ def _with_working_columns(
     A column's longest frame is gathered once, and each frame length is sorted once for all of
     its levels. That is several times faster than a ``percentile`` window per feature.
     """
-    gathered, ordered, values = {}, {}, {}
-    for source in series.values():
-        gathered.update(source.running())
+    gathered, ordered, values = {}, {}, []
     for feature in sorted(quantiles, key=lambda feature: -feature.days):
         source, days = series[feature.column], feature.days
-        recent, frame = f"_{source.name}_recent", f"_{source.name}_sorted_{days}"
-        if recent not in gathered:
-            longest = source.by_day.rowsBetween(1 - days, Window.currentRow)
-            gathered[recent] = F.collect_list(source.value).over(longest)
-        if frame not in ordered:
-            ordered[frame] = F.sort_array(F.slice(recent, -days, days))
-        values[f"_{feature.name}"] = or_zero(percentile_of_sorted(F.col(frame), days, feature.level))
-    return panel.withColumns(gathered).withColumns(ordered).withColumns(values)
+        recent, frame = source.working("recent"), source.working(f"sorted_{days}")
+        gathered.setdefault(recent, f"collect_list({source.value}) {_over(1 - days, 0)} AS {recent}")
+        ordered.setdefault(frame, f"sort_array(slice({recent}, -{days}, {days})) AS {frame}")
+        value = _percentile(frame, days, feature.level)
+        values.append(f"coalesce({value}, 0) AS `_raw_{feature.name}`")
+    running = [column for source in series.values() for column in source.running_columns()]
+    return (
+        panel.selectExpr("*", *running, *gathered.values())
+        .selectExpr("*", *ordered.values())
+        .selectExpr("*", *values)
+    )
+
+
+def _percentile(ordered: str, size: int, level: float) -> str:
+    """The linearly interpolated percentile of a sorted array of known size."""
+    position = (size - 1) * level / 100
+    below = math.floor(position)
+    lower = f"double(get({ordered}, {below}))"
+    if position == below:
+        return lower
+    return f"{lower} + (get({ordered}, {below + 1}) - {lower}) * {position - below}D"

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.replenishment import reorder_advice
 from shelfcast.operators.stock import latest_stock
-from shelfcast.plans.forecast_store import ForecastStore
+from shelfcast.plans.forecast_store import ForecastStore, upload_time_now
 from shelfcast.plans.inference import forecast_last_day
 from shelfcast.plans.training import TrainingRun
 from shelfcast.sources.files import fingerprint
@@ -39,7 +37,7 @@ def run_daily_cycle(
     published.ensure(
         training.source,
         lambda: forecast_last_day(training.daily_sales(), model, carry_price=True),
-        published_at=datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f"),
+        published_at=upload_time_now(),
     )
 
     store = ForecastStore(spark, f"{home}/forecasts", spec)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from shelfcast.operators.forecasts import first_per_product
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.uploads import judge_uploads, valid_uploads
 from shelfcast.sources.forecast_csv import forecast_columns, parse_forecast_lines
+from shelfcast.sources.tables import SCHEMAS
 from shelfcast.sources.text_lines import read_lines
 from shelfcast.sources.versioned import Partitioning, VersionedTable
 from shelfcast.specs import STANDARD, ModelSpec
@@ -19,6 +23,11 @@ FILE_ORDER = ("file_name", "line_no")
 _ROW_KEY = ("uploaded_at", *FILE_ORDER)
 
 
+def upload_time_now() -> str:
+    """The present moment in UTC, the clock that requests must be stamped with as well."""
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 class ForecastStore:
     """The rows of every valid upload, and a log of all uploads that names the one in force.
 
@@ -35,8 +44,12 @@ class ForecastStore:
 
     def upload(self, files_location: str, uploaded_at: str) -> str | None:
         """Take in the CSV files at a location as one upload. Returns its error, if it has one."""
-        lines = read_lines(self._spark, files_location).withColumn("uploaded_at", moment(uploaded_at))
-        verdict = self.ingest(lines).where(F.col("uploaded_at") == moment(uploaded_at)).first()
+        this_upload = F.col("uploaded_at") == moment(uploaded_at)
+        verdict = self.log().where(this_upload).first() if self._log.exists() else None
+        if verdict is None:
+            lines = read_lines(self._spark, files_location)
+            log = self.ingest(lines.withColumn("uploaded_at", moment(uploaded_at)))
+            verdict = log.where(this_upload).first()
         return verdict.error if verdict else "the upload has no lines"
 
     def ingest(self, lines: DataFrame) -> DataFrame:
@@ -49,7 +62,7 @@ class ForecastStore:
             lines = lookup_join(lines, earlier.select("uploaded_at"), ["uploaded_at"], "left_anti")
         parsed = parse_forecast_lines(lines, self.spec).drop("line")
         with cached(parsed), cached(judge_uploads(parsed)) as verdicts:
-            data = parsed.where(F.col("line_no") != 1).select(*_ROW_KEY, *forecast_columns(self.spec))
+            data = self._data_rows(parsed)
             valid = lookup_join(data, valid_uploads(verdicts), ["uploaded_at"], "left_semi")
             self._rows.append_new(valid, _ROW_KEY, at="uploaded_at")
             log = verdicts if earlier is None else earlier.unionByName(verdicts)
@@ -58,13 +71,15 @@ class ForecastStore:
 
     def log(self) -> DataFrame:
         """One row per upload, with ``success`` or the ``error`` that refused it."""
+        if not self._log.exists():
+            return judge_uploads(self._nothing_parsed())
         return self._log.read()
 
     def snapshot(self) -> DataFrame:
         """All lines of the upload in force; none if no upload was valid."""
         in_force = self._log.version().properties.get("in_force")
         days = [in_force.split()[0]] if in_force else []
-        return self._rows.read(days).where(F.col("uploaded_at") == moment(in_force))
+        return self._stored(days).where(F.col("uploaded_at") == moment(in_force))
 
     def current(self) -> DataFrame:
         """The forecasts in force, one row per product."""
@@ -72,5 +87,18 @@ class ForecastStore:
 
     def as_uploaded(self, wanted: DataFrame) -> DataFrame:
         """One row per product and upload, covering every ``uploaded_at`` in ``wanted``."""
-        rows = self._rows.read(self._rows.partitions_of(wanted))
+        rows = self._stored(self._rows.partitions_of(wanted))
         return first_per_product(rows, FILE_ORDER, within=["uploaded_at"], spec=self.spec)
+
+    def _data_rows(self, parsed: DataFrame) -> DataFrame:
+        return parsed.where(F.col("line_no") != 1).select(*_ROW_KEY, *forecast_columns(self.spec))
+
+    def _stored(self, upload_days: Collection[str]) -> DataFrame:
+        if not self._rows.exists():
+            return self._data_rows(self._nothing_parsed())
+        return self._rows.read(upload_days)
+
+    def _nothing_parsed(self) -> DataFrame:
+        """Before the first upload the store is empty, not broken: the service must still answer."""
+        no_lines = self._spark.createDataFrame([], SCHEMAS["forecast_upload_lines"]).limit(0)
+        return parse_forecast_lines(no_lines, self.spec)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.evaluation import OUTPUT_KEY, mean_losses, per_output
 from shelfcast.operators.features import Split, split_last_days, training_set
-from shelfcast.operators.models import cases_of, fit_quantile_models, score_cases
+from shelfcast.operators.models import fit_quantile_models, score
 from shelfcast.operators.sales import daily_totals
 from shelfcast.sources.files import fingerprint
 from shelfcast.sources.model_store import SavedModel, save_model
@@ -17,12 +17,10 @@ from shelfcast.sources.order_csv import take_in_orders
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.specs import STANDARD, TEST_DAYS, ModelSpec
 
-HOLDOUT_COLUMNS = ("sku_id", "day", "horizon", "quantile", "fit_rows", "actual", "forecast", "loss")
-
 
 def holdout_forecasts(test: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
     """Each forecast for the held-out rows beside its actual and its loss."""
-    return score_cases(cases_of(test, spec), weights, spec).select(*HOLDOUT_COLUMNS)
+    return score(test, weights, spec).drop("has_model")
 
 
 def evaluate_holdout(split: Split, spec: ModelSpec = STANDARD) -> tuple[DataFrame, DataFrame]:

@@ -18,6 +18,12 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.published_pairs(*_history_and_sales(spark, data_dir))
 
 
+def align_actuals_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind the loss reports: each published forecast with its actual and its loss."""
+    pairs = _pairs(spark, data_dir).where("loss IS NOT NULL")
+    return pairs.select("sku_id", "day", "horizon", "quantile", "actual", "forecast", "loss")
+
+
 def loss_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pinball loss of the published forecasts, per quantile and horizon."""
     return evaluation.loss_table(_pairs(spark, data_dir))

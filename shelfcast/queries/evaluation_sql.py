@@ -1,9 +1,9 @@
 """The results of ``shelfcast.queries.evaluation`` that involve no chance, in DuckDB's SQL."""
 
 from shelfcast.queries.models_sql import LABELS, OUTPUT_GRID, OUTPUTS, pinball
-from shelfcast.queries.sales_sql import PANEL
+from shelfcast.queries.sales_sql import PANEL, PRICE, without_nan
 
-FORECASTS_WITHOUT_NAN = ", ".join(f"if(isnan({label}), NULL, {label}) AS {label}" for label in LABELS)
+FORECASTS_WITHOUT_NAN = ", ".join(f"{without_nan(label)} AS {label}" for label in LABELS)
 
 
 def _sold(start: int, end: int) -> str:
@@ -18,7 +18,7 @@ def _actual(days: int) -> str:
 
 _HISTORY = f"""
 history AS (
-    SELECT DISTINCT sku_id, day, if(isnan(price), NULL, price) AS price, {FORECASTS_WITHOUT_NAN}
+    SELECT DISTINCT sku_id, day, {PRICE} AS price, {FORECASTS_WITHOUT_NAN}
     FROM forecast_history
 )"""
 
@@ -53,6 +53,10 @@ weeks AS (
     FROM observed
 )"""
 
+ALIGN_ACTUALS_FORECASTS = f"""
+WITH {_PAIRS}
+SELECT sku_id, day, horizon, quantile, actual::DOUBLE AS actual, forecast, loss FROM pairs"""
+
 LOSS_TABLE = f"""
 WITH {_PAIRS}
 SELECT quantile, horizon, count(loss) AS pairs,

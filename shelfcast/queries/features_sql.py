@@ -1,6 +1,6 @@
 """The results of ``shelfcast.queries.features`` in DuckDB's SQL."""
 
-from shelfcast.queries.sales_sql import PANEL, panel_of
+from shelfcast.queries.sales_sql import PANEL, panel_of, without_nan
 
 
 def _windowed(aggregate: str, column: str, start: int, end: int, name: str) -> str:
@@ -81,7 +81,7 @@ standing AS (
     SELECT p.sku_id, day, competitor, first(c.price ORDER BY seen_at DESC, c.price) AS offer
     FROM panel p JOIN competitor_prices c
       ON p.sku_id = c.sku_id AND seen_at::DATE BETWEEN day - 29 AND day
-    WHERE c.price > 0 AND NOT isnan(c.price) GROUP BY ALL
+    WHERE {without_nan("c.price")} > 0 GROUP BY ALL
 ),
 rivals AS (SELECT sku_id, day, min(offer) AS competitor_price FROM standing GROUP BY ALL)
 SELECT sku_id, day, price, category,

@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import baselines, models
 from shelfcast.operators.backtest import weekly_forecasts
+from shelfcast.operators.bootstrap import missed_profits_interval
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.evaluation import mean_losses
 from shelfcast.operators.features import feature_table, holdout_split, training_set
 from shelfcast.operators.market import MARKET_INPUTS, with_market
+from shelfcast.operators.missed_profits import WEEKLY_MEDIAN, weekly_missed_profits
 from shelfcast.operators.pooled import fit_pooled_model
 from shelfcast.operators.sales import daily_totals
 from shelfcast.plans.daily_cycle import run_daily_cycle
 from shelfcast.plans.deployment import deploy_if_better, refit_products
 from shelfcast.plans.feature_files import forecast_from_date
-from shelfcast.plans.inference import run_inference
+from shelfcast.plans.inference import forecast_last_day, run_inference
 from shelfcast.plans.nightly_loads import split_latest_load
 from shelfcast.plans.training import evaluate_holdout, run_training
 from shelfcast.queries.inputs import daily_sales, staged_features
 from shelfcast.sources.files import new_run_folder
 from shelfcast.sources.forecast_csv import forecast_columns
-from shelfcast.sources.model_store import load_model
+from shelfcast.sources.model_store import SavedModel, load_model
 from shelfcast.sources.order_csv import take_in_orders
 from shelfcast.sources.tables import read_table, stream_table, table_path
 from shelfcast.sources.versioned import VersionedTable
@@ -83,6 +85,14 @@ def pooled_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_pooled_model(training_set(daily_sales(spark, data_dir)))
 
 
+def cold_start_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-day forecasts in which the pooled model stands in for every missing saved model."""
+    own, spec = load_model(spark, table_path(data_dir, "saved_models"))
+    daily = daily_sales(spark, data_dir)
+    weights = models.with_fallback(own, fit_pooled_model(training_set(daily, spec), spec), daily)
+    return forecast_last_day(daily, SavedModel(weights, spec), carry_price=True)
+
+
 def market_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-week models that also see promotions and competitors, beside the loss without them."""
     spec = replace(STANDARD, horizons=(7,), inputs=(*STANDARD.inputs, *MARKET_INPUTS))
@@ -113,9 +123,9 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's mean losses on the latest days whose targets are known."""
     weights, spec = load_model(spark, table_path(data_dir, "saved_models"))
-    cases = models.cases_of(holdout_split(daily_sales(spark, data_dir), spec).test, spec)
+    test = holdout_split(daily_sales(spark, data_dir), spec).test
     cold_rows = F.count_if(~F.col("has_model")).alias("cold_rows")
-    return mean_losses(models.score_cases(cases, weights, spec), spec, cold_rows)
+    return mean_losses(models.score(test, weights, spec), spec, cold_rows)
 
 
 def refit_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +151,12 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.replace(weekly_forecasts(daily_totals(intake.orders)))
 
 
+def backtest_missed_profits_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average weekly missed profits and their interval, by the backtest's own forecasts."""
+    weekly = weekly_missed_profits(weekly_backtest(spark, data_dir), forecast=WEEKLY_MEDIAN.label)
+    return missed_profits_interval(weekly)
+
+
 def manual_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category manager's rule of thumb for every product on the last day."""
     return baselines.manual_baseline(daily_sales(spark, data_dir))

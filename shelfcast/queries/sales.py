@@ -39,6 +39,12 @@ def daily_sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_status.daily_sales_by_status(_lines(spark, data_dir), statuses)
 
 
+def daily_accepted_qty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted units per product and day, without zero-filling or a row for each variant."""
+    statuses = read_table(spark, data_dir, "order_statuses")
+    return order_status.daily_accepted_qty(_lines(spark, data_dir), statuses)
+
+
 def order_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each product's accepted sales differ from its ordered units."""
     statuses = read_table(spark, data_dir, "order_statuses")
@@ -60,6 +66,16 @@ def daily_sales_first_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_sales_first_price(_lines(spark, data_dir))
 
 
+def daily_qty_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units sold each day under each of a product's names and prices."""
+    return sales.daily_qty_by_variant(_lines(spark, data_dir))
+
+
+def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines per calendar day, showing the days that training would take for zero demand."""
+    return sales.order_calendar(_lines(spark, data_dir))
+
+
 def sku_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name and price under which each product was ordered."""
     return sales.sku_catalog(_lines(spark, data_dir))

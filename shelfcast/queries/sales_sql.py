@@ -1,11 +1,19 @@
 """The results of ``shelfcast.queries.sales`` in DuckDB's SQL."""
 
 
+def without_nan(column: str) -> str:
+    """Null for NaN. DuckDB would rule ``isnan`` out by Parquet statistics, which ignore NaN."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
+
+PRICE = without_nan("price")
+
+
 def panel_of(lines: str) -> str:
     """Common table expressions from ``lines`` up to ``gapped`` and its carried form ``panel``."""
     return f"""
 dated AS (
-    SELECT * REPLACE (if(isnan(price), NULL, price) AS price, coalesce(qty, 0) AS qty),
+    SELECT * REPLACE ({PRICE} AS price, coalesce(qty, 0) AS qty),
            "timestamp"::DATE AS day
     FROM {lines} WHERE "timestamp" IS NOT NULL AND sku_id IS NOT NULL
 ),
@@ -84,9 +92,9 @@ exported_orders AS (
     FROM exports WHERE reason IS NULL
 )"""
 
-_VARIANTS = """
+_VARIANTS = f"""
 variants AS (
-    SELECT DISTINCT sku_id, sku, if(isnan(price), NULL, price) AS price
+    SELECT DISTINCT sku_id, sku, {PRICE} AS price
     FROM order_lines WHERE sku_id IS NOT NULL
 )"""
 
@@ -141,17 +149,17 @@ DAILY_SALES_PANEL = f"WITH {PANEL} SELECT * FROM panel"
 DAILY_SALES_FIRST_PRICE = f"WITH {PANEL} SELECT * FROM gapped"
 
 DAILY_SALES_DENSE = f"""
-WITH complete AS (SELECT * FROM order_lines WHERE sku IS NOT NULL AND NOT isnan(price)),
+WITH complete AS (SELECT * FROM order_lines WHERE sku IS NOT NULL AND {PRICE} IS NOT NULL),
 {panel_of("complete")}, {_VARIANTS},
 sums AS (SELECT day, sku_id, sku, price, sum(qty)::BIGINT AS qty FROM dated GROUP BY ALL)
 SELECT day, sku_id, coalesce(sums.sku, variants.sku) AS sku,
        coalesce(sums.price, variants.price) AS price, coalesce(qty, 0) AS qty
 FROM grid LEFT JOIN sums USING (sku_id, day) JOIN variants USING (sku_id) ORDER BY sku_id, day"""
 
-SKU_CATALOG = """
+SKU_CATALOG = f"""
 SELECT *, count(*) OVER (PARTITION BY sku_id) AS variants
 FROM (
-    SELECT sku_id, sku, if(isnan(price), NULL, price) AS price, count(*) AS lines,
+    SELECT sku_id, sku, {PRICE} AS price, count(*) AS lines,
            min("timestamp")::DATE AS first_day, max("timestamp")::DATE AS last_day
     FROM order_lines WHERE sku_id IS NOT NULL GROUP BY 1, 2, 3
 )"""
@@ -182,3 +190,17 @@ SELECT date_trunc('week', "timestamp")::DATE + 6 AS week, count(*) AS lines,
        coalesce(sum(qty), 0)::BIGINT AS units, count(DISTINCT order_id) AS orders,
        count(DISTINCT sku_id) AS products
 FROM order_lines WHERE "timestamp" IS NOT NULL GROUP BY 1"""
+
+DAILY_ACCEPTED_QTY = ACCEPTED_SALES_STREAM
+
+DAILY_QTY_BY_VARIANT = f"""
+WITH {PANEL}
+SELECT day, sku_id, sku, price, sum(qty)::BIGINT AS qty
+FROM dated WHERE sku IS NOT NULL AND price IS NOT NULL GROUP BY ALL"""
+
+ORDER_CALENDAR = """
+WITH dates AS (SELECT "timestamp"::DATE AS day, order_id FROM order_lines),
+calendar AS (
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM dates
+)
+SELECT day, count(order_id) AS lines FROM calendar LEFT JOIN dates USING (day) GROUP BY day"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 HORIZONS = (7, 14, 21)
 QUANTILES = (0.1, 0.5, 0.9)
@@ -161,14 +161,16 @@ class ModelSpec:
         return max(self.horizons)
 
     def to_dict(self) -> dict:
-        return asdict(self)
+        """As JSON values, with the features in the form that ``features_from`` takes."""
+        features = {feature.name: astuple(feature)[1:] for feature in self.features}
+        return {**asdict(self), "features": features}
 
     @classmethod
     def from_dict(cls, stored: Mapping) -> ModelSpec:
         """The inverse of ``to_dict``. Absent keys keep their defaults."""
         fields = dict(stored)
         if "features" in fields:
-            fields["features"] = [Feature(**feature) for feature in fields["features"]]
+            fields["features"] = features_from(fields["features"])
         return cls(**fields)
 
 

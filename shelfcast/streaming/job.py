@@ -55,7 +55,11 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """``start``, and wait until the stream stops or fails."""
+        self.start(*streams, every=every).awaitTermination()
+
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(*streams).awaitTermination()
+        self.run(*streams)
         return self.result()

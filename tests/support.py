@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from shelfcast.sources.files import Folder
 from shelfcast.sources.tables import SCHEMAS, table_path
 
 
@@ -57,3 +63,34 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         elif not ours.equals(theirs):
             row = next(n for n, pair in enumerate(zip(ours, theirs)) if pair[0] != pair[1])
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist(), name
+
+
+def stored_table(data_dir: str, name: str) -> pa.Table:
+    return pq.read_table(table_path(data_dir, name))
+
+
+def write_text_files(lines: pa.Table, folder: Path) -> str:
+    """Turn a table of numbered lines back into the files that it came from."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, file in lines.to_pandas().sort_values("line_no").groupby("file_name"):
+        (folder / name).write_text("".join(f"{line}\n" for line in file["line"]), encoding="utf-8")
+    return str(folder)
+
+
+class Stop(Exception):
+    """Stands for a crash of the job."""
+
+
+@contextmanager
+def stopping_before_commit(table: str) -> Iterator[None]:
+    """Crash when the table with this folder name has written its files but not its record."""
+    create_text = Folder.create_text
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.location.endswith(f"/{table}"):
+            raise Stop(f"stopped before committing {table}")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_stop):
+        with pytest.raises(Exception, match=f"stopped before committing {table}"):
+            yield
