@@ -11,6 +11,8 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles, broadcasts by measured size and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM interprets longer methods, which a large feature spec would generate, ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -23,14 +25,19 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.getOrCreate()
 
 
+def full_width(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle has unless adaptive execution merges them."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` at full width before a step that multiplies rows or work.
 
     Adaptive execution sizes partitions by their input, and would merge these into few tasks.
     """
-    spark = rows.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(width, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(full_width(rows), *keys)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

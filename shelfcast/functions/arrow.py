@@ -14,6 +14,14 @@ def to_matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.array(columns, dtype=float).reshape(len(names), table.num_rows)
 
 
+def complete_rows(table: pa.Table, names: Sequence[str]) -> pa.Table:
+    """The rows with a finite number in every named column.
+
+    As a Spark filter this would be pushed below the features, and compute each of them twice.
+    """
+    return table.filter(np.isfinite(to_matrix(table, names)).all(axis=0))
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as one ``array<double>`` value."""
     return pa.array(matrix.tolist(), pa.list_(pa.float64()))

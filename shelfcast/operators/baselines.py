@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.execution import spread
 from shelfcast.functions.numbers import total
-from shelfcast.operators.calendar import Span, fill_calendar
+from shelfcast.operators.calendar import Span
 from shelfcast.operators.market import with_category
-from shelfcast.operators.windows import add_windows
+from shelfcast.operators.series import fill_with_windows
 from shelfcast.specs import HORIZONS, STANDARD, ModelSpec, Output
 
 MANUAL_DAYS = 60
@@ -52,10 +53,10 @@ def category_quantiles(
     Days before a product's first line say nothing about demand and are left out. Ranks are off
     by at most ``1 / accuracy``; each task sends on one sketch per category and horizon.
     """
-    dated = daily.select("sku_id", "day", "qty", F.lit(True).alias("has_lines"))
-    so_far = Window.partitionBy("sku_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    panel = fill_calendar(dated, carry=False).withColumn("on_sale", F.max("has_lines").over(so_far))
-    days = with_category(add_windows(panel, targets=spec.targets).where("on_sale"), settings)
+    first_sale = F.min("day").over(Window.partitionBy("sku_id"))
+    dated = spread(daily, "sku_id").select("sku_id", "day", "qty", first_sale.alias("first_sale"))
+    rows = fill_with_windows(dated, targets=spec.targets).where("day >= first_sale")
+    days = with_category(rows, settings)
     horizons = (
         F.struct(F.lit(target.days).alias("horizon"), F.col(target.name).cast("bigint").alias("sold"))
         for target in spec.targets

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import spread
 from shelfcast.functions.dates import each_day
+from shelfcast.functions.numbers import or_zero
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,6 @@ def contiguous_calendar(rows: DataFrame) -> DataFrame:
     return ends.select(F.explode("days").alias("day"))
 
 
-def on_every_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Repeat each row for each day of a calendar, which is a few hundred dates per year."""
-    days = calendar.agg(F.collect_list("day")).scalar()
-    return spread(rows, F.xxhash64(*rows.columns)).withColumn("day", F.explode(days))
-
-
 def fill_calendar(daily: DataFrame, span: Span | None = None, carry: bool = True) -> DataFrame:
     """Give every product of ``daily`` one row for each day of ``span``, by default the history.
 
@@ -55,8 +50,21 @@ def fill_calendar(daily: DataFrame, span: Span | None = None, carry: bool = True
     Each row is expanded in place up to the product's next row. The much larger result is never
     joined or shuffled, and it is already partitioned for per-product windows and fits.
     """
+    return expand_stretches(stretches(daily, span, carry), daily, carry)
+
+
+def _attributes(daily: DataFrame) -> list[str]:
+    return [name for name in daily.columns if name not in ("sku_id", "day", "qty")]
+
+
+def stretches(daily: DataFrame, span: Span | None, carry: bool) -> DataFrame:
+    """Each row of ``daily`` as the ``length`` days of ``span`` that it stands for, from ``since``.
+
+    A product's first row also stands for the days before it. ``own_offset`` tells where the row's
+    own day lies among them; if the span cuts that day off, ``qty`` is 0. ``total`` is the product's
+    running sum of ``qty``.
+    """
     span = span or Span.of(daily)
-    attributes = [name for name in daily.columns if name not in ("sku_id", "day", "qty")]
     by_day = Window.partitionBy("sku_id").orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -64,21 +72,35 @@ def fill_calendar(daily: DataFrame, span: Span | None = None, carry: bool = True
     def nearest(name: str) -> Column:
         return F.coalesce(F.last(name, True).over(so_far), F.first(name, True).over(ever))
 
-    stretches = spread(daily, "sku_id").select(
-        "sku_id",
-        "qty",
-        *(nearest(name).alias(name) if carry else name for name in attributes),
-        F.col("day").alias("sold_on"),
-        F.when(F.lag("day").over(by_day).isNotNull(), F.col("day")).alias("since"),
-        F.date_sub(F.lead("day").over(by_day), 1).alias("until"),
+    unclipped = spread(daily, "sku_id").withColumns(
+        {
+            "since": F.when(F.lag("day").over(by_day).isNotNull(), F.col("day")),
+            "until": F.date_sub(F.lead("day").over(by_day), 1),
+            "total": or_zero(F.sum("qty").over(so_far)),
+            **{name: nearest(name) for name in _attributes(daily) if carry},
+        }
     )
-    days = each_day(F.greatest("since", span.first), F.least("until", span.last))
-    own_day = F.col("day") == F.col("sold_on")
-    return stretches.withColumn("day", F.explode(days)).select(
-        "day",
+    since, until = F.greatest("since", span.first), F.least("until", span.last)
+    return unclipped.select(
+        "sku_id",
+        *_attributes(daily),
+        or_zero(F.when(F.col("day").between(span.first, span.last), F.col("qty"))).alias("qty"),
+        "total",
+        since.alias("since"),
+        (F.datediff(until, since) + 1).alias("length"),
+        F.datediff("day", since).alias("own_offset"),
+    ).where("length > 0")
+
+
+def expand_stretches(parts: DataFrame, daily: DataFrame, carry: bool) -> DataFrame:
+    """One row for each day of the ``stretches`` of ``daily``. Columns added to them are kept."""
+    attributes, own_day = _attributes(daily), F.col("offset") == F.col("own_offset")
+    return parts.selectExpr("*", "explode(sequence(0, length - 1)) AS offset").select(
+        F.date_add("since", "offset").alias("day"),
         "sku_id",
         *(name if carry else F.when(own_day, F.col(name)).alias(name) for name in attributes),
         F.when(own_day, F.col("qty")).otherwise(0).alias("qty"),
+        *parts.drop(*daily.columns, "total", "since", "length", "own_offset").columns,
     )
 
 
@@ -91,5 +113,5 @@ def fill_weeks(weekly: DataFrame) -> DataFrame:
     )
     week = F.try_element_at("known", "day")
     return packed.withColumn("day", F.explode("weeks")).select(
-        "day", *(F.coalesce(week[name], F.lit(0)).alias(name) for name in measures)
+        "day", *(or_zero(week[name]).alias(name) for name in measures)
     )

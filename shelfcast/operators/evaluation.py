@@ -37,9 +37,13 @@ def with_actuals(
     if past_days:
         frames["past_qty"] = (1 - past_days, 0)
         known["past_qty"] = F.date_sub(day, past_days - 1) >= span.first
-    sums = {name: F.sum("qty").over(days_from(*frame)) for name, frame in frames.items()}
+
+    def sold_up_to(offset: int) -> Column:
+        return or_zero(F.sum("qty").over(days_from(Window.unboundedPreceding, offset)))
+
+    sums = {name: sold_up_to(end) - sold_up_to(start - 1) for name, (start, end) in frames.items()}
     summed = with_nearby_days(distinct_history(history), daily.select(*PRODUCT_DAY, "qty"), **sums)
-    return summed.withColumns({name: F.when(known[name], or_zero(name)) for name in frames})
+    return summed.withColumns({name: F.when(known[name], F.col(name)) for name in frames})
 
 
 def to_pairs(rows: DataFrame, spec: ModelSpec = STANDARD, **more: str) -> DataFrame:

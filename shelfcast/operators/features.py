@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.calendar import Span, fill_calendar
-from shelfcast.operators.windows import add_windows
+from shelfcast.operators.calendar import Span
+from shelfcast.operators.series import fill_with_windows
 from shelfcast.specs import STANDARD, TEST_DAYS, ModelSpec
 
 
@@ -31,7 +31,7 @@ def feature_table(
     daily: DataFrame, spec: ModelSpec = STANDARD, span: Span | None = None
 ) -> DataFrame:
     """Every product-day of ``span`` with its features and targets, null where days are lacking."""
-    return add_windows(fill_calendar(daily, span), spec.features, spec.targets)
+    return fill_with_windows(daily, spec.features, spec.targets, span=span)
 
 
 def has_all(*names: str) -> Column:
@@ -39,16 +39,18 @@ def has_all(*names: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
-def drop_incomplete_rows(rows: DataFrame) -> DataFrame:
-    """The rows without any null."""
-    return rows.where(has_all(*rows.columns))
-
-
 def training_set(
     daily: DataFrame, spec: ModelSpec = STANDARD, span: Span | None = None
 ) -> DataFrame:
-    """The rows of ``feature_table`` that lack nothing, name and price included."""
-    return drop_incomplete_rows(feature_table(daily, spec, span))
+    """The rows of ``feature_table`` that lack nothing, name and price included.
+
+    Attributes are carried over the whole history or absent from all of it, so the calendar alone
+    decides which windows are complete.
+    """
+    span = span or Span.of(daily)
+    first, last = F.date_add(span.first, spec.lookback - 1), F.date_sub(span.last, spec.lookahead)
+    complete = has_all(*daily.columns) & F.col("day").between(first, last)
+    return feature_table(daily, spec, span).where(complete)
 
 
 def split_at_date(rows: DataFrame, cutoff: Column | datetime.date | str) -> Split:
@@ -90,6 +92,6 @@ def scoring_set(daily: DataFrame, spec: ModelSpec = STANDARD, carry: bool = Fals
     that the features reach back to are filled in.
     """
     span = Span.of(daily).tail(spec.lookback)
-    recent = add_windows(fill_calendar(daily, span, carry), spec.features)
+    recent = fill_with_windows(daily.drop("sku"), spec.features, span=span, carry=carry)
     last_day = recent.where(F.col("day") == span.last)
     return last_day.select("sku_id", "day", *spec.inputs).fillna(0, subset=list(spec.inputs))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import never_broadcast, spread
 from shelfcast.functions import regression
-from shelfcast.functions.arrow import to_lists, to_matrix
+from shelfcast.functions.arrow import complete_rows, to_lists, to_matrix
 from shelfcast.functions.labels import each_output
 from shelfcast.functions.numbers import pinball_loss
 from shelfcast.operators.evaluation import to_pairs
@@ -46,13 +46,15 @@ def fit_quantile_models(
     mean ``fit_loss``. Given ``base_inputs``, a subset of the inputs, ``base_loss`` tells what
     those alone would reach.
     """
-    inputs = list(spec.inputs)
+    inputs, columns = spec.inputs, spec.fit_columns
     targets = [output.target for output in spec.outputs]
     horizons = np.array([output.horizon for output in spec.outputs], dtype=np.int32)
     levels = np.array([output.quantile for output in spec.outputs])
 
     def fit_product(product: pa.Table) -> pa.Table:
-        product = product.sort_by("day")
+        product = complete_rows(product, columns).sort_by("day")
+        if not product.num_rows:
+            return pa.table({})
         actuals = to_matrix(product, targets)
         parameters, loss = regression.fit(to_matrix(product, inputs).T, actuals, levels)
         base_loss = loss
@@ -71,8 +73,8 @@ def fit_quantile_models(
             }
         )
 
-    complete = rows.select("sku_id", "day", *spec.fit_columns).dropna()
-    fitted = spread(complete, "sku_id").groupBy("sku_id").applyInArrow(fit_product, _FIT_SCHEMA)
+    numbers = rows.where(F.isnotnull("sku_id")).select("sku_id", "day", *columns)
+    fitted = spread(numbers, "sku_id").groupBy("sku_id").applyInArrow(fit_product, _FIT_SCHEMA)
     losses = ["fit_loss"] if base_inputs is None else ["fit_loss", "base_loss"]
     return fitted.select(*WEIGHT_COLUMNS, "fit_rows", *map(reported_loss, losses))
 
@@ -104,25 +106,28 @@ def fit_constant_models(rows: DataFrame, spec: ModelSpec = STANDARD) -> DataFram
 
 
 def _weights_per_product(weights: DataFrame, spec: ModelSpec) -> DataFrame:
-    """One row per product, with each parameter in a column ``{label}_{n}``, 0 the intercept.
+    """One row per product, with each model as an array ``model_{label}``, intercept first.
 
-    Plain columns keep the generated scoring code small enough for the JVM to compile; indexing
-    into arrays is ten times slower. Imported weights don't say how many rows they were fitted on.
+    Imported weights don't say how many rows they were fitted on.
     """
     fit_rows = "fit_rows" if "fit_rows" in weights.columns else "bigint(NULL)"
     models = (
-        f"first(concat(array(intercept), coefficients)) "
-        f"FILTER (WHERE horizon = {out.horizon} AND quantile = {out.quantile}D) AS {out.label}"
+        "first(concat(array(intercept), coefficients)) FILTER "
+        f"(WHERE horizon = {out.horizon} AND quantile = {out.quantile}D) AS model_{out.label}"
         for out in spec.outputs
     )
-    parameters = (
-        f"{label}[{n}] AS {label}_{n}" for label in spec.labels for n in range(len(spec.inputs) + 1)
-    )
-    return (
-        weights.groupBy("sku_id")
-        .agg(F.expr(f"max({fit_rows}) AS model_rows"), *map(F.expr, models))
-        .selectExpr("sku_id", "model_rows", *parameters)
-    )
+    return weights.groupBy("sku_id").agg(*map(F.expr, [f"max({fit_rows}) AS model_rows", *models]))
+
+
+def _forecast(label: str, inputs: Sequence[str]) -> str:
+    """SQL for one forecast.
+
+    ``value - value = 0`` tests for a finite number. Naming the value twice also makes Spark
+    generate one method per forecast; together they would be too long for the JVM to compile.
+    """
+    factors = ["1", *(f"`{name}`" for name in inputs)]
+    value = " + ".join(f"get(model_{label}, {n}) * {factor}" for n, factor in enumerate(factors))
+    return f"if(({value}) - ({value}) = 0, {value}, if(model_{label} IS NULL, 0D, NULL))"
 
 
 def predict(rows: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
@@ -131,11 +136,6 @@ def predict(rows: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) ->
     Forecasts are raw: they may be negative, and quantiles may cross. Without a model a forecast
     is 0; with one, it is null if any input is missing.
     """
-
-    def forecast(label: str) -> str:
-        terms = "".join(f" + {label}_{n} * `{name}`" for n, name in enumerate(spec.inputs, 1))
-        return f"if({label}_0 IS NULL, 0D, nanvl({label}_0{terms}, NULL)) AS {label}"
-
     models = never_broadcast(_weights_per_product(weights, spec))
     return (
         spread(rows, "sku_id")
@@ -143,8 +143,8 @@ def predict(rows: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) ->
         .selectExpr(
             *(f"`{name}`" for name in rows.columns),
             "coalesce(model_rows, 0) AS fit_rows",
-            *map(forecast, spec.labels),
-            *(f"{label}_0 IS NOT NULL AS has_{label}" for label in spec.labels),
+            *(f"{_forecast(label, spec.inputs)} AS {label}" for label in spec.labels),
+            *(f"model_{label} IS NOT NULL AS has_{label}" for label in spec.labels),
         )
     )
 

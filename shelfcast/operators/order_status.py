@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import format_day
-from shelfcast.functions.numbers import or_zero, total
-from shelfcast.operators.calendar import observed_calendar, on_every_day
+from shelfcast.functions.numbers import total
+from shelfcast.operators.calendar import observed_calendar
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.sales import PRODUCT_DAY, VARIANT, dated_lines, sort_panel, variants
+from shelfcast.operators.sales import PRODUCT_DAY, dated_lines, variants
+from shelfcast.operators.variant_grid import variant_grid
 
 # The status codes of an order that counts as a sale.
 ACCEPTED_STATUSES = (1, 3, 4, 5, 6)
@@ -53,10 +54,9 @@ def daily_sales_by_status(
 ) -> DataFrame:
     """Accepted units for every catalog variant on every day on which the shop had an order."""
     sold = daily_accepted_qty(lines, statuses.where(F.col("status_id").isin(*accepted)), accepted)
-    grid = on_every_day(variants(lines), observed_calendar(lines))
-    return sort_panel(grid.join(sold, PRODUCT_DAY, "left")).select(
-        format_day(F.col("day")).alias("day"), *VARIANT, or_zero("qty").alias("qty")
-    )
+    of_any_variant = sold.selectExpr("*", "string(NULL) AS sku", "double(NULL) AS price")
+    grid = variant_grid(variants(lines), observed_calendar(lines), of_any_variant)
+    return grid.withColumn("day", format_day(F.col("day")))
 
 
 def reconcile_statuses(

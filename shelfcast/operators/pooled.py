@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import cached
 from shelfcast.functions import regression
-from shelfcast.functions.arrow import in_blocks, to_lists, to_matrix
+from shelfcast.functions.arrow import complete_rows, in_blocks, to_lists, to_matrix
 from shelfcast.specs import STANDARD, ModelSpec
 
 POOLED_SCHEMA = (
@@ -66,7 +66,7 @@ def fit_pooled_model(
     """
     columns = list(spec.fit_columns)
     width = 1 + len(spec.inputs)
-    numbers = rows.select(F.lit(1.0).alias("_constant"), *columns).dropna()
+    numbers = rows.select(F.lit(1.0).alias("_constant"), *columns)
     with cached(_to_blocks(numbers)) as blocks:
         moments = _cross_products(blocks, len(numbers.columns))
         count = round(moments[0, 0])
@@ -102,11 +102,13 @@ def fit_pooled_model(
 
 def _to_blocks(numbers: DataFrame) -> DataFrame:
     """Pack the rows into matrices of bounded size, so that no pass has to convert them again."""
+    names = numbers.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _BLOCK_ROWS):
-            matrix = to_matrix(block, block.column_names)
-            yield pa.record_batch({"rows": [block.num_rows], "matrix": [matrix.tobytes()]})
+            matrix = to_matrix(complete_rows(block, names), names)
+            if matrix.size:
+                yield pa.record_batch({"rows": [matrix.shape[1]], "matrix": [matrix.tobytes()]})
 
     return numbers.mapInArrow(pack, "rows bigint, matrix binary")
 

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_ending
-from shelfcast.functions.numbers import nan_to_null, or_zero, total
-from shelfcast.operators.calendar import Span, contiguous_calendar, fill_calendar, on_every_day
+from shelfcast.functions.numbers import nan_to_null, total
+from shelfcast.operators.calendar import Span, contiguous_calendar, fill_calendar
 from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.variant_grid import variant_grid
 
 PRODUCT_DAY = ["sku_id", "day"]
 VARIANT = ["sku_id", "sku", "price"]
-SALES_COLUMNS = ["day", "sku_id", "sku", "price", "qty"]
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
@@ -36,10 +36,11 @@ def daily_totals(lines: DataFrame, order: Sequence[str] = ("timestamp",)) -> Dat
     """One row per product and day with lines: its ``qty`` and its first name and price.
 
     Name and price are chosen separately, each from the first line by ``order`` that has one.
+    Spark sorts the lines for this, which is quickest by day first, as they mostly arrive.
     """
     return (
         dated_lines(lines)
-        .groupBy(*PRODUCT_DAY)
+        .groupBy("day", "sku_id")
         .agg(
             earliest("sku", order)["sku"].alias("sku"),
             earliest("price", order)["price"].alias("price"),
@@ -101,16 +102,7 @@ def daily_sales_dense(lines: DataFrame) -> DataFrame:
     """
     sums = daily_qty_by_variant(lines)
     sold = lookup_join(variants(lines), sums.select("sku_id").distinct(), ["sku_id"], "left_semi")
-    grid = on_every_day(sold, contiguous_calendar(sums))
-    own = sums.withColumnsRenamed({"sku": "sold_as", "price": "sold_at"})
-    dense = grid.join(own, PRODUCT_DAY, "left").select(
-        "day",
-        "sku_id",
-        F.coalesce("sold_as", "sku").alias("sku"),
-        F.coalesce("sold_at", "price").alias("price"),
-        or_zero("qty").alias("qty"),
-    )
-    return sort_panel(dense)
+    return variant_grid(sold, contiguous_calendar(sums), sums)
 
 
 def sort_panel(sales: DataFrame) -> DataFrame:

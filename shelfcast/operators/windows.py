@@ -110,8 +110,8 @@ def _with_working_columns(
         recent, frame = source.working("recent"), source.working(f"sorted_{days}")
         gathered.setdefault(recent, f"collect_list({source.value}) {_over(1 - days, 0)} AS {recent}")
         ordered.setdefault(frame, f"sort_array(slice({recent}, -{days}, {days})) AS {frame}")
-        value = _percentile(frame, days, feature.level)
-        values.append(f"coalesce({value}, 0) AS `_raw_{feature.name}`")
+        value = percentile_of_sorted(frame, days, feature.level)
+        values.append(f"{value} AS `_raw_{feature.name}`")
     running = [column for source in series.values() for column in source.running_columns()]
     return (
         panel.selectExpr("*", *running, *gathered.values())
@@ -120,11 +120,15 @@ def _with_working_columns(
     )
 
 
-def _percentile(ordered: str, size: int, level: float) -> str:
-    """The linearly interpolated percentile of a sorted array of known size."""
+def percentile_of_sorted(ordered: str, size: int, level: float) -> str:
+    """SQL for the linearly interpolated percentile of a sorted array that should have ``size``.
+
+    It is never null. Callers test for a complete frame, and a later filter on the result then
+    needs only that test and not the sort.
+    """
     position = (size - 1) * level / 100
     below = math.floor(position)
-    lower = f"double(get({ordered}, {below}))"
-    if position == below:
-        return lower
-    return f"{lower} + (get({ordered}, {below + 1}) - {lower}) * {position - below}D"
+    value = f"double(get({ordered}, {below}))"
+    if position > below:
+        value = f"{value} + (get({ordered}, {below + 1}) - {value}) * {position - below}D"
+    return f"coalesce({value}, 0)"

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import features
 from shelfcast.operators.calendar import Span, fill_calendar
 from shelfcast.operators.market import with_category, with_market
-from shelfcast.operators.sales import PRODUCT_DAY
-from shelfcast.operators.windows import add_windows
+from shelfcast.operators.sales import PRODUCT_DAY, daily_qty
+from shelfcast.operators.series import fill_with_windows
 from shelfcast.plans.feature_files import read_features_file
 from shelfcast.plans.nightly_loads import FeatureStore, split_latest_load
 from shelfcast.queries.inputs import daily_sales, staged_features
@@ -30,15 +30,15 @@ NEXT_WEEKS = tuple(WindowSum(f"next_{days}d", "qty", days) for days in (7, 14, 2
 PREVIOUS_WEEKS = tuple(WindowSum(f"prev_{days}d", "qty", days) for days in (7, 14, 21))
 
 
-def _qty_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_calendar(daily_sales(spark, data_dir)).select(*PRODUCT_DAY, "qty")
+def _daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_qty(read_table(spark, data_dir, "order_lines"))
 
 
 def rolling_features(
     spark: SparkSession, data_dir: str, wanted: Sequence[Feature] = LONG_RANGE_FEATURES
 ) -> DataFrame:
     """Rolling means and quantiles of any sales column, for every product and day."""
-    rows = add_windows(fill_calendar(daily_sales(spark, data_dir)), wanted)
+    rows = fill_with_windows(daily_sales(spark, data_dir).drop("sku"), wanted)
     return rows.select(*PRODUCT_DAY, *(feature.name for feature in wanted))
 
 
@@ -46,14 +46,16 @@ def forward_targets(
     spark: SparkSession, data_dir: str, wanted: Sequence[WindowSum] = NEXT_WEEKS
 ) -> DataFrame:
     """The units sold in the weeks after each product-day."""
-    return add_windows(_qty_panel(spark, data_dir), targets=wanted)
+    rows = fill_with_windows(_daily_units(spark, data_dir), targets=wanted)
+    return rows.select(*PRODUCT_DAY, "qty", *(item.name for item in wanted))
 
 
 def trailing_sum(
     spark: SparkSession, data_dir: str, wanted: Sequence[WindowSum] = PREVIOUS_WEEKS
 ) -> DataFrame:
     """The units sold in the weeks before each product-day."""
-    return add_windows(_qty_panel(spark, data_dir), trailing=wanted)
+    rows = fill_with_windows(_daily_units(spark, data_dir), trailing=wanted)
+    return rows.select(*PRODUCT_DAY, "qty", *(item.name for item in wanted))
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def market_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's forecasts for every product-day of the history."""
     weights, spec = load_model(spark, table_path(data_dir, "saved_models"))
-    rows = feature_table(daily_sales(spark, data_dir), spec)
+    rows = feature_table(daily_sales(spark, data_dir).drop("sku"), spec)
     return models.predict(rows, weights, spec).select(*forecast_columns(spec))
 
 

@@ -21,6 +21,8 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 # Spark's CSV parser pads short lines and closes open quotes silently, so the shape is checked first.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _FIVE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{4}}\z"
+# The parser allocates room for ``maxColumns`` fields on every line, 20,480 by default.
+_CSV_OPTIONS = {"escape": '"', "maxColumns": "5"}
 
 
 class OrderIntake(NamedTuple):
@@ -32,7 +34,7 @@ class OrderIntake(NamedTuple):
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Type the numbered lines. A line that cannot be used gets a ``reason`` and keeps its text."""
-    fields = F.from_csv("line", FIELDS_SCHEMA, {"escape": '"'})
+    fields = F.from_csv("line", FIELDS_SCHEMA, _CSV_OPTIONS)
     split = lines.where(F.col("line_no") > 1).withColumn(
         "text", F.when(F.col("line").rlike(_FIVE_FIELDS), fields)
     )
