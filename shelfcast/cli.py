@@ -110,13 +110,15 @@ def stream_stock(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_reorders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer every stock check with the reorder rule."""
-    job = ReplenishmentAnswers(spark, args.home, ForecastStore(spark, args.store, args.spec).current)
+    store = ForecastStore(spark, args.store, args.spec)
+    job = ReplenishmentAnswers(spark, args.home, store.current)
     job.run(_arriving(spark, args.readings, "stock_readings"), every=args.every)
 
 
 def stream_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise an alert when a product turns low on stock or recovers."""
-    job = LowStockAlerts(spark, args.home, ForecastStore(spark, args.store, args.spec).current)
+    store = ForecastStore(spark, args.store, args.spec)
+    job = LowStockAlerts(spark, args.home, store.current)
     job.run(_arriving(spark, args.readings, "stock_readings"), every=args.every)
 
 
@@ -131,7 +133,7 @@ def _spec_file(path: str) -> ModelSpec:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfcast", description="Forecast demand and replenish stock.")
+    parser = argparse.ArgumentParser("shelfcast", description="Forecast demand, replenish stock.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *locations: str, spec: bool = False) -> argparse.ArgumentParser:
@@ -144,7 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
             purpose = "JSON file with features, inputs, horizons and quantiles"
             options.add_argument("--spec", type=_spec_file, default=STANDARD, help=purpose)
         if name.startswith("stream-"):
-            options.add_argument("--every", help='such as "1 hour"; without it, stop when caught up')
+            options.add_argument(
+                "--every", help='such as "1 hour"; by default, run until caught up'
+            )
         return options
 
     training = command(train, "orders", "model", spec=True)

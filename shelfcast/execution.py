@@ -11,7 +11,7 @@ SETTINGS = {
     # Adaptive execution sizes the shuffles, broadcasts by measured size and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM interprets longer methods, which a large feature spec would generate, ten times slower.
+    # A large feature spec would generate longer methods, which the JVM only interprets.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

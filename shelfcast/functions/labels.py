@@ -17,7 +17,7 @@ def forecast_label(horizon: Column, level: Column) -> Column:
 
 
 def column_named_by(chooser: str, labels: Sequence[str]) -> Column:
-    """The value of the column that the column ``chooser`` names; null if it is none of ``labels``."""
+    """The value of whichever of ``labels`` the column ``chooser`` names, else null."""
     branches = " ".join(f"WHEN '{label}' THEN {label}" for label in labels)
     return F.expr(f"CASE {chooser} {branches} END")
 

@@ -29,11 +29,13 @@ def fit(inputs, targets, levels, weights=None):
     that they reach. Constant inputs get the coefficient 0; dependent ones share theirs.
     """
     if weights is None:
-        inputs, targets, weights = _merge_repeats(inputs, targets)
+        starts, lengths = runs(np.vstack([inputs.T, targets]))
+        inputs, targets, weights = inputs[starts], targets.take(starts, axis=1), lengths[None, :]
     design = np.column_stack([np.ones(len(inputs)), inputs])
     basis, to_parameters = _orthonormal_basis(design, weights)
-    position = _minimise(basis, targets * weights, levels)
-    exact = (position[:, None, :] @ to_parameters)[:, 0]
+    position = _minimise(basis, (targets - targets[:, :1]) * weights, levels)
+    exact = _combine(to_parameters, position)
+    exact[:, 0] += targets[:, 0]
 
     # An interior method ends near the optimum, never on it. A forecast of 1e-12 instead of 0
     # would order a whole unit, so round parameters are preferred wherever they are as good.
@@ -45,12 +47,13 @@ def fit(inputs, targets, levels, weights=None):
     return np.where(use_tidy[:, None], tidy, exact), loss
 
 
-def _merge_repeats(inputs, targets):
-    """Fold each run of equal rows, such as weeks without a sale, into one weighted row."""
-    differs = np.diff(inputs, axis=0).any(axis=1) | np.diff(targets, axis=1).any(axis=0)
-    starts = np.flatnonzero(np.append(True, differs))
-    lengths = np.diff(starts, append=len(inputs)).astype(float)
-    return inputs[starts], targets.take(starts, axis=1), lengths[None, :]
+def runs(values):
+    """Start and length of each run of equal rows in a (columns, rows) matrix.
+
+    Weeks without a sale are such runs, and each can stand as one weighted row.
+    """
+    starts = np.flatnonzero(np.append(True, np.diff(values, axis=1).any(axis=0)))
+    return starts, np.diff(starts, append=values.shape[1]).astype(float)
 
 
 def _orthonormal_basis(design, weights):

@@ -22,17 +22,20 @@ def manual_forecast(daily_mean: Column, horizon: Column, margin: float = MANUAL_
 
 
 def manual_baseline(
-    daily: DataFrame,
+    sales: DataFrame,
     horizons: tuple[int, ...] = HORIZONS,
     days: int = MANUAL_DAYS,
     margin: float = MANUAL_MARGIN,
 ) -> DataFrame:
-    """The manual rule for every product on the last day; null if the history is too short."""
-    span = Span.of(daily)
+    """The manual rule for every product on the last day; null if the history is too short.
+
+    ``sales`` has ``sku_id``, ``day`` and ``qty``, per line or per day.
+    """
+    span = Span.of(sales)
     since = F.date_sub(span.last, days - 1)
     name = f"qty_{days}d_avg"
     sold = (
-        daily.withColumn("recent_qty", F.when(F.col("day") >= since, F.col("qty")))
+        sales.withColumn("recent_qty", F.when(F.col("day") >= since, F.col("qty")))
         .groupBy("sku_id")
         .agg(total("recent_qty").alias("sold"))
     )
@@ -58,7 +61,9 @@ def category_quantiles(
     rows = fill_with_windows(dated, targets=spec.targets).where("day >= first_sale")
     days = with_category(rows, settings)
     horizons = (
-        F.struct(F.lit(target.days).alias("horizon"), F.col(target.name).cast("bigint").alias("sold"))
+        F.struct(
+            F.lit(target.days).alias("horizon"), F.col(target.name).cast("bigint").alias("sold")
+        )
         for target in spec.targets
     )
     sketched = (

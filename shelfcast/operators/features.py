@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.calendar import Span
+from shelfcast.operators.sales import dated_lines, recent_totals
 from shelfcast.operators.series import fill_with_windows
 from shelfcast.specs import STANDARD, TEST_DAYS, ModelSpec
 
@@ -84,14 +87,23 @@ def holdout_split(
     )
 
 
-def scoring_set(daily: DataFrame, spec: ModelSpec = STANDARD, carry: bool = False) -> DataFrame:
-    """The model inputs of every product on the history's last day, missing ones as 0.
+def scoring_set(
+    lines: DataFrame, spec: ModelSpec = STANDARD, order: Sequence[str] = ("timestamp",)
+) -> DataFrame:
+    """The model inputs of every product on the last day of ``lines``, missing ones as 0.
 
-    Without ``carry`` a product that sold nothing that day has no price, and so is scored at
-    price 0. With it, the product keeps its last price, which is what training saw. Only the days
-    that the features reach back to are filled in.
+    The price is that day's first by ``order``, so a product that sold nothing has price 0.
     """
-    span = Span.of(daily).tail(spec.lookback)
+    span = Span.of(dated_lines(lines)).tail(spec.lookback)
+    return _last_day_inputs(recent_totals(lines, span, order), spec, span, carry=False)
+
+
+def carried_scoring_set(daily: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
+    """Like ``scoring_set``, but a product keeps its last price, which is what training saw."""
+    return _last_day_inputs(daily, spec, Span.of(daily).tail(spec.lookback), carry=True)
+
+
+def _last_day_inputs(daily: DataFrame, spec: ModelSpec, span: Span, carry: bool) -> DataFrame:
     recent = fill_with_windows(daily.drop("sku"), spec.features, span=span, carry=carry)
     last_day = recent.where(F.col("day") == span.last)
-    return last_day.select("sku_id", "day", *spec.inputs).fillna(0, subset=list(spec.inputs))
+    return last_day.select("sku_id", "day", *(or_zero(name).alias(name) for name in spec.inputs))

@@ -16,7 +16,7 @@ from shelfcast.specs import STANDARD, ModelSpec
 
 def _without_nan(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
-        [f"nanvl(`{c}`, NULL) AS `{c}`" if kind == "double" else f"`{c}`" for c, kind in rows.dtypes]
+        *(f"nanvl({name}, NULL) {name}" if kind == "double" else name for name, kind in rows.dtypes)
     )
 
 

@@ -30,9 +30,10 @@ def days_from(start: int, end: int) -> WindowSpec:
 
 
 def with_nearby_days(rows: DataFrame, daily: DataFrame, **summaries: Column) -> DataFrame:
-    """Add summaries of ``daily`` over ``days_from`` windows to ``rows``: a range join without pairs.
+    """Add summaries of ``daily`` over ``days_from`` windows to ``rows``.
 
-    Both tables have at most one row per product and day, so the calendar bounds each window.
+    This is a range join that forms no pairs. Both tables have at most one row per product and
+    day, so the calendar bounds each window.
     """
     together = rows.withColumn("wanted", F.lit(True)).unionByName(daily, allowMissingColumns=True)
     return (

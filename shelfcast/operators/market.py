@@ -54,7 +54,8 @@ def competitor_days(offers: DataFrame, span: Span, lifetime: int = OFFER_LIFETIM
         .groupBy("sku_id", "competitor", F.to_date("seen_at").alias("seen_on"))
         .agg(F.max_by("price", latest_then_lowest).alias("price"))
     )
-    next_seen = F.lead("seen_on").over(Window.partitionBy("sku_id", "competitor").orderBy("seen_on"))
+    same_rival = Window.partitionBy("sku_id", "competitor").orderBy("seen_on")
+    next_seen = F.lead("seen_on").over(same_rival)
     until = F.least(F.date_sub(next_seen, 1), F.date_add("seen_on", lifetime - 1))
     days = each_day(F.greatest("seen_on", span.first), F.least("until", span.last))
     return (

@@ -152,9 +152,8 @@ def predict(rows: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) ->
 def score(test: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
     """One row per test row and output: its forecast beside the actual and the pinball loss."""
     pairs = to_pairs(predict(test, weights, spec), spec, has_model="has_{label}")
-    return pairs.select(
-        "sku_id", "day", "horizon", "quantile", "has_model", "fit_rows", "actual", "forecast", "loss"
-    )
+    key = ("sku_id", "day", "horizon", "quantile")
+    return pairs.select(*key, "has_model", "fit_rows", "actual", "forecast", "loss")
 
 
 def merge_models(saved: DataFrame, fitted: DataFrame) -> DataFrame:
@@ -169,7 +168,9 @@ def compare_models(
     test: DataFrame, saved: DataFrame, candidate: DataFrame, spec: ModelSpec = STANDARD
 ) -> DataFrame:
     """Per product, the mean loss of two models on ``test``, and whether the candidate wins."""
-    losses = (pinball_loss(F.col(out.target), F.col(out.label), out.quantile) for out in spec.outputs)
+    losses = (
+        pinball_loss(F.col(out.target), F.col(out.label), out.quantile) for out in spec.outputs
+    )
     row_loss = sum(losses) / len(spec.outputs)
     against_saved = predict(test, saved, spec).select(*test.columns, row_loss.alias("saved_loss"))
     products = (

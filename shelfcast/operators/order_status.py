@@ -31,7 +31,7 @@ def status_counts(statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STAT
 
 
 def matched_totals(lines: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per product and day of dated lines: ``matches`` with a status record, and accepted ``qty``."""
+    """Per product and day of dated lines: ``matches`` with status records, and accepted units."""
     return (
         lookup_join(lines, counts, ["order_id"], "inner")
         .groupBy(*PRODUCT_DAY)
@@ -55,7 +55,8 @@ def daily_sales_by_status(
     """Accepted units for every catalog variant on every day on which the shop had an order."""
     sold = daily_accepted_qty(lines, statuses.where(F.col("status_id").isin(*accepted)), accepted)
     of_any_variant = sold.selectExpr("*", "string(NULL) AS sku", "double(NULL) AS price")
-    grid = variant_grid(variants(lines), observed_calendar(lines), of_any_variant)
+    catalog = variants(lines).withColumn("sales_per_day", F.lit(1))
+    grid = variant_grid(catalog, observed_calendar(lines), of_any_variant)
     return grid.withColumn("day", format_day(F.col("day")))
 
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -101,14 +102,19 @@ def fit_pooled_model(
 
 
 def _to_blocks(numbers: DataFrame) -> DataFrame:
-    """Pack the rows into matrices of bounded size, so that no pass has to convert them again."""
+    """Pack the rows into matrices of bounded size, so that no pass has to convert them again.
+
+    A run of equal rows is stored as its sum, the constant column giving its length.
+    """
     names = numbers.columns
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _BLOCK_ROWS):
             matrix = to_matrix(complete_rows(block, names), names)
             if matrix.size:
-                yield pa.record_batch({"rows": [matrix.shape[1]], "matrix": [matrix.tobytes()]})
+                starts, lengths = regression.runs(matrix)
+                summed = matrix[:, starts] * lengths
+                yield pa.record_batch({"rows": [len(starts)], "matrix": [summed.tobytes()]})
 
     return numbers.mapInArrow(pack, "rows bigint, matrix binary")
 
@@ -125,7 +131,7 @@ def _cross_products(blocks: DataFrame, size: int) -> np.ndarray:
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in _matrices(batches):
-            products = (values @ values.T).ravel()
+            products = (values / values[0] @ values.T).ravel()
             yield pa.record_batch({"entry": np.arange(size * size), "product": products})
 
     partial = blocks.mapInArrow(partial_sums, "entry bigint, product double")
@@ -184,7 +190,7 @@ def _sum_cells(blocks: DataFrame, whitening: np.ndarray, searches: list[_Search]
                 cell = region * (len(_ERROR_BANDS) + 1) + band
                 for trial in trials:
                     cell = cell * 2 + (actual > trial @ design)
-                cells, member = np.unique(cell, return_inverse=True)
+                member, cells = pd.factorize(cell)
                 totals = [np.bincount(member, column) for column in (*design, actual)]
                 yield pa.record_batch(
                     [np.full(len(cells), index), cells, *totals], names=["search", "cell", *sums]

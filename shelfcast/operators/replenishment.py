@@ -128,7 +128,7 @@ def lead_time_risk(
     forecasts: DataFrame,
     horizons: Sequence[int] = HORIZONS,
 ) -> DataFrame:
-    """Products that may sell out within their delivery time, by the lowest quantile that says so."""
+    """Products that may sell out before a delivery, rated by the lowest quantile that says so."""
     covering = (F.when(F.col("lead_time_days") <= days, days) for days in sorted(horizons))
     horizon = F.coalesce(*covering, F.lit(max(horizons)))
     verdicts = []

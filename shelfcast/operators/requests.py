@@ -55,7 +55,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     valid = (
         F.isnotnull("horizon_days")
         & F.isnotnull("confidence_level")
-        & F.forall("entries", lambda entry: entry["sku_id"].isNotNull() & entry["stock"].isNotNull())
+        & F.forall("entries", lambda item: item["sku_id"].isNotNull() & item["stock"].isNotNull())
     )
     # Filters are not pushed through a generator, so the JSON is not parsed again for each of them.
     return (
@@ -70,7 +70,9 @@ def _with_entry_rows(decoded: DataFrame) -> DataFrame:
     """One row per entry. A request without entries keeps one row, whose ``position`` is null."""
     others = [name for name in decoded.columns if name != "entries"]
     sized = decoded.withColumn("size", F.array_size("entries"))
-    exploded = sized.select(*others, "size", F.posexplode_outer("entries").alias("position", "item"))
+    exploded = sized.select(
+        *others, "size", F.posexplode_outer("entries").alias("position", "item")
+    )
     return exploded.select(*others, F.col("size").alias("entries"), "position", "item.*")
 
 

@@ -49,6 +49,25 @@ def daily_totals(lines: DataFrame, order: Sequence[str] = ("timestamp",)) -> Dat
     )
 
 
+def recent_totals(
+    lines: DataFrame, span: Span, order: Sequence[str] = ("timestamp",)
+) -> DataFrame:
+    """``daily_totals`` from the start of ``span`` on, for work that carries nothing from before.
+
+    All earlier lines of a product become one empty row, so that it is not forgotten. Only their
+    product and time are read, and no history is shuffled.
+    """
+    is_recent = F.col("timestamp") >= span.first.cast("timestamp_ntz")
+    earlier = dated_lines(lines.where(~is_recent)).groupBy("sku_id").agg(F.max("day").alias("day"))
+    recent = daily_totals(lines.where(is_recent), order)
+    return recent.unionByName(earlier, allowMissingColumns=True)
+
+
+def blank_names(lines: DataFrame) -> DataFrame:
+    """Keep only whether a line has a name. Fits ask no more, and names are most of the bytes."""
+    return lines.withColumn("sku", F.when(F.isnotnull("sku"), ""))
+
+
 def daily_qty(lines: DataFrame) -> DataFrame:
     """One row per product and day with lines, and its ``qty``."""
     return dated_lines(lines).groupBy(*PRODUCT_DAY).agg(total("qty").alias("qty"))
@@ -101,7 +120,9 @@ def daily_sales_dense(lines: DataFrame) -> DataFrame:
     with several variants therefore multiply, so features are built on ``daily_sales_panel``.
     """
     sums = daily_qty_by_variant(lines)
-    sold = lookup_join(variants(lines), sums.select("sku_id").distinct(), ["sku_id"], "left_semi")
+    per_day = sums.groupBy(*PRODUCT_DAY).count()
+    busiest = per_day.groupBy("sku_id").agg(F.max("count").alias("sales_per_day"))
+    sold = lookup_join(variants(lines), busiest, ["sku_id"], "inner")
     return variant_grid(sold, contiguous_calendar(sums), sums)
 
 

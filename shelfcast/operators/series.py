@@ -77,7 +77,7 @@ def _sum(start: int, end: int) -> str:
 
 
 def _with_series(parts: DataFrame) -> DataFrame:
-    """Give each stretch its product's ``_units`` per day since ``_origin``, and their ``_totals``."""
+    """Give each stretch its product's daily ``_units`` since ``_origin`` and their ``_totals``."""
     fields = ["since", *(name for name in parts.columns if name not in ("sku_id", "since"))]
     products = parts.groupBy("sku_id").agg(
         F.min("since").alias("_origin"),

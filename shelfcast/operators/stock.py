@@ -27,7 +27,9 @@ def latest_stock(readings: DataFrame) -> DataFrame:
     return (
         successful(readings)
         .groupBy("sku_id")
-        .agg(F.max("checked_at").alias("checked_at"), F.max_by("stock", "checked_at").alias("stock"))
+        .agg(
+            F.max("checked_at").alias("checked_at"), F.max_by("stock", "checked_at").alias("stock")
+        )
     )
 
 
@@ -132,7 +134,7 @@ def low_stock_alerts(checks: DataFrame) -> DataFrame:
 
 
 def overstock(readings: DataFrame, daily: DataFrame, days: int = 60) -> DataFrame:
-    """Products holding more than they sold in the last ``days`` days, valued at their last price."""
+    """Products holding more than they sold in the last ``days`` days, at their last price."""
     name = f"sold_{days}d"
     is_recent = F.col("day") > F.date_sub(Span.of(daily).last, days)
     sales = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.execution import full_width, never_broadcast, spread
 from shelfcast.operators.joins import lookup_join
 
-PACKET_ROWS = 10_000
+PACKET_ROWS = 3000
 
 _SALES_WITH_GAPS = """sort_array(concat(sales, transform(
     array_except(slice(days, block * stride + 1, stride), sales.day),
@@ -28,12 +28,14 @@ def variant_grid(
 
     A variant-day appears once for each row that ``sales`` (``sku_id``, ``day``, ``qty``, ``sku``,
     ``price``) has for its product and day, or once with ``qty`` 0. A sale's own name and price
-    take precedence over the variant's. All sales lie on days of the calendar.
+    take precedence over the variant's. All sales lie on days of the calendar, and ``variants``
+    tells in ``sales_per_day`` how many a day of its product has at most.
     """
     days = calendar.agg(F.sort_array(F.collect_list("day"))).scalar()
+    rows_per_day = F.sum("sales_per_day")
     layout = variants.groupBy("sku_id").agg(
-        F.ceil(F.count("*") / packet_rows).alias("chunks"),
-        F.greatest(packet_rows / F.count("*"), F.lit(1)).cast("int").alias("stride"),
+        F.ceil(rows_per_day / packet_rows).alias("chunks"),
+        F.greatest(packet_rows / rows_per_day, F.lit(1)).cast("int").alias("stride"),
     )
     chunk = F.pmod(F.xxhash64("sku", "price"), "chunks").alias("chunk")
     chunks = (

@@ -49,7 +49,9 @@ class _Series(NamedTuple):
         return f"`_{self.name}_{purpose}`"
 
     def running_columns(self) -> list[str]:
-        return [f"{kind}({self.value}) {_SO_FAR} AS {self.working(kind)}" for kind in ("count", "sum")]
+        return [
+            f"{kind}({self.value}) {_SO_FAR} AS {self.working(kind)}" for kind in ("count", "sum")
+        ]
 
     def is_complete(self, start: int, end: int) -> str:
         count = self.working("count")
@@ -108,7 +110,9 @@ def _with_working_columns(
     for feature in sorted(quantiles, key=lambda feature: -feature.days):
         source, days = series[feature.column], feature.days
         recent, frame = source.working("recent"), source.working(f"sorted_{days}")
-        gathered.setdefault(recent, f"collect_list({source.value}) {_over(1 - days, 0)} AS {recent}")
+        gathered.setdefault(
+            recent, f"collect_list({source.value}) {_over(1 - days, 0)} AS {recent}"
+        )
         ordered.setdefault(frame, f"sort_array(slice({recent}, -{days}, {days})) AS {frame}")
         value = percentile_of_sorted(frame, days, feature.level)
         values.append(f"{value} AS `_raw_{feature.name}`")

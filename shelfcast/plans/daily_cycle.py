@@ -36,13 +36,12 @@ def run_daily_cycle(
     published = published_forecasts(spark, f"{home}/published")
     published.ensure(
         training.source,
-        lambda: forecast_last_day(training.daily_sales(), model, carry_price=True),
+        lambda: forecast_last_day(training.daily_sales(), model),
         published_at=upload_time_now(),
     )
 
     store = ForecastStore(spark, f"{home}/forecasts", spec)
-    (files,), published_at = published.paths(), published.version().properties["published_at"]
-    error = store.upload(files, published_at)
+    error = store.upload(f"{home}/published", published.version().properties["published_at"])
     if error:
         raise ValueError(f"the new forecasts were refused: {error}")
 

@@ -22,8 +22,8 @@ def refit_products(
     spark, save_location = daily.sparkSession, save_location or model_location
     saved, spec = load_model(spark, model_location)
     chosen = daily.join(products.select("sku_id").distinct(), "sku_id", "left_semi")
-    rows = training_set(chosen, spec, Span.of(daily))
-    refits = VersionedTable(spark, f"{save_location}/refits").replace(fit_quantile_models(rows, spec))
+    fitted = fit_quantile_models(training_set(chosen, spec, Span.of(daily)), spec)
+    refits = VersionedTable(spark, f"{save_location}/refits").replace(fitted)
     return save_model(merge_models(saved, refits), spec, save_location).weights
 
 

@@ -13,13 +13,16 @@ from shelfcast.functions.dates import moment
 from shelfcast.operators.forecasts import first_per_product
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.uploads import judge_uploads, valid_uploads
-from shelfcast.sources.forecast_csv import forecast_columns, parse_forecast_lines
+from shelfcast.sources.forecast_csv import (
+    forecast_columns,
+    parse_forecast_lines,
+    published_forecasts,
+)
 from shelfcast.sources.tables import SCHEMAS
-from shelfcast.sources.text_lines import read_lines
+from shelfcast.sources.text_lines import FILE_ORDER, read_lines
 from shelfcast.sources.versioned import Partitioning, VersionedTable
 from shelfcast.specs import STANDARD, ModelSpec
 
-FILE_ORDER = ("file_name", "line_no")
 _ROW_KEY = ("uploaded_at", *FILE_ORDER)
 
 
@@ -43,11 +46,15 @@ class ForecastStore:
         self._log = VersionedTable(spark, f"{location}/log")
 
     def upload(self, files_location: str, uploaded_at: str) -> str | None:
-        """Take in the CSV files at a location as one upload. Returns its error, if it has one."""
+        """Take in the CSV files at a location as one upload. Returns its error, if it has one.
+
+        Where scoring publishes its forecasts, the latest version is taken.
+        """
         this_upload = F.col("uploaded_at") == moment(uploaded_at)
         verdict = self.log().where(this_upload).first() if self._log.exists() else None
         if verdict is None:
-            lines = read_lines(self._spark, files_location)
+            (files,) = published_forecasts(self._spark, files_location).paths() or [files_location]
+            lines = read_lines(self._spark, files)
             log = self.ingest(lines.withColumn("uploaded_at", moment(uploaded_at)))
             verdict = log.where(this_upload).first()
         return verdict.error if verdict else "the upload has no lines"

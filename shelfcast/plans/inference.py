@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.features import scoring_set
+from shelfcast.operators.features import carried_scoring_set, scoring_set
 from shelfcast.operators.models import predict
 from shelfcast.operators.sales import daily_totals
+from shelfcast.sources.files import fingerprint
 from shelfcast.sources.forecast_csv import forecast_columns, published_forecasts
 from shelfcast.sources.model_store import SavedModel, load_model
 from shelfcast.sources.order_csv import take_in_orders
+from shelfcast.sources.text_lines import FILE_ORDER
 
 
-def forecast_last_day(daily: DataFrame, model: SavedModel, carry_price: bool) -> DataFrame:
-    """Every product's forecasts on the history's last day, in the layout of the forecast file."""
-    inputs = scoring_set(daily, model.spec, carry_price)
+def _forecast_file(inputs: DataFrame, model: SavedModel) -> DataFrame:
     return predict(inputs, model.weights, model.spec).select(*forecast_columns(model.spec))
 
 
+def forecast_last_day(daily: DataFrame, model: SavedModel) -> DataFrame:
+    """Every product's forecasts on the history's last day, at its last known price."""
+    return _forecast_file(carried_scoring_set(daily, model.spec), model)
+
+
 def run_inference(
     spark: SparkSession,
     orders_location: str,
@@ -29,10 +34,16 @@ def run_inference(
 
     The features are those saved with the model. A day's price is its first in file order; a
     product without one on the last day is scored at price 0 unless ``carry_price`` is set.
-    Rejected lines go to the ``intake`` table. A rerun replaces the forecasts as a whole.
+    Rejected lines go to the ``intake`` table. A rerun keeps the published copy if orders and model
+    are unchanged, and otherwise replaces it as a whole.
     """
     model = load_model(spark, model_location)
-    intake = take_in_orders(spark, orders_location, f"{output_location}/intake")
-    daily = daily_totals(intake.orders, order=("file_name", "line_no"))
-    published = published_forecasts(spark, f"{output_location}/forecasts")
-    return published.replace(forecast_last_day(daily, model, carry_price))
+    source = fingerprint(spark, [orders_location, model_location], carry_price)
+
+    def build() -> DataFrame:
+        orders, _ = take_in_orders(spark, orders_location, f"{output_location}/intake", source)
+        if carry_price:
+            return forecast_last_day(daily_totals(orders, FILE_ORDER), model)
+        return _forecast_file(scoring_set(orders, model.spec, FILE_ORDER), model)
+
+    return published_forecasts(spark, f"{output_location}/forecasts").ensure(source, build)

@@ -88,7 +88,8 @@ class FeatureStore(_LoadedTable):
     def refresh(self, lines: DataFrame) -> DataFrame:
         """Add whole loads, and return the rows that had to be written for them."""
         new_lines, loads = self._admit(lines)
-        before = [date.fromisoformat(day) for day in self._rows.version().properties.get("span", [])]
+        stored_span = self._rows.version().properties.get("span", [])
+        before = [date.fromisoformat(day) for day in stored_span]
         with cached(daily_qty(new_lines)) as added:
             days = [*before, *filter(None, added.agg(F.min("day"), F.max("day")).first())]
             after = [min(days), max(days)] if days else []
@@ -105,14 +106,15 @@ class FeatureStore(_LoadedTable):
         spec = self._spec
         reach = spec.lookback - 1 + spec.lookahead
         first_change = F.least(added.agg(F.min("day")).scalar(), F.lit(before[1]))
-        stored = self.read().where(F.col("day") >= F.date_sub(first_change, reach))
+        within_reach = self.read().where(F.col("day") >= F.date_sub(first_change, reach))
+        stored = within_reach.select(*PRODUCT_DAY, F.col("qty").alias("old"))
 
         since = F.greatest(F.date_sub("day", reach), F.lit(after[0]))
         context = self._first_touched_days(added, before, after).select(
             "sku_id", F.explode(each_day(since, F.lit(after[1]))).alias("day")
         )
         panel = (
-            context.join(stored.select(*PRODUCT_DAY, F.col("qty").alias("old")), PRODUCT_DAY, "left")
+            context.join(stored, PRODUCT_DAY, "left")
             .join(added, PRODUCT_DAY, "left")
             .select(
                 *PRODUCT_DAY,
@@ -120,9 +122,8 @@ class FeatureStore(_LoadedTable):
                 (F.isnull("old") | (or_zero("qty") != 0)).alias("touched"),
             )
         )
-        frame = (
-            Window.partitionBy("sku_id").orderBy("day").rowsBetween(1 - spec.lookback, spec.lookahead)
-        )
+        by_day = Window.partitionBy("sku_id").orderBy("day")
+        frame = by_day.rowsBetween(1 - spec.lookback, spec.lookahead)
         return (
             add_windows(spread(panel, "sku_id"), spec.features, spec.targets)
             .withColumn("affected", F.max("touched").over(frame))
@@ -136,7 +137,9 @@ class FeatureStore(_LoadedTable):
         """Per product with any change, the earliest ``day`` that is new or has new lines."""
         known = self.read().where(F.col("day") == before[1]).select("sku_id")
         newcomers = added.select("sku_id").join(known, "sku_id", "left_anti")
-        touched = added.select(*PRODUCT_DAY).unionByName(newcomers.withColumn("day", F.lit(after[0])))
+        touched = added.select(*PRODUCT_DAY).unionByName(
+            newcomers.withColumn("day", F.lit(after[0]))
+        )
         if after != before:
             first_new = after[0] if after[0] < before[0] else before[1] + timedelta(days=1)
             touched = touched.unionByName(known.withColumn("day", F.lit(first_new)))

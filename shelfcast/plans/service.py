@@ -26,7 +26,9 @@ def serve_endpoint(
     side = F.when(F.col("status") == "ok", "answered").otherwise("rejected")
     table = VersionedTable(requests.sparkSession, location, Partitioning(side))
     table.replace(answer_requests(decoded, forecasts))
-    return Replies(answers(table.read(["answered"]), endpoint), rejections(table.read(["rejected"])))
+    return Replies(
+        answers(table.read(["answered"]), endpoint), rejections(table.read(["rejected"]))
+    )
 
 
 def place_orders(lines: DataFrame, location: str, cycle: str) -> DataFrame:

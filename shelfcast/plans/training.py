@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.evaluation import OUTPUT_KEY, mean_losses, per_output
 from shelfcast.operators.features import Split, split_last_days, training_set
 from shelfcast.operators.models import fit_quantile_models, score
-from shelfcast.operators.sales import daily_totals
+from shelfcast.operators.sales import blank_names, daily_totals
 from shelfcast.sources.files import fingerprint
 from shelfcast.sources.model_store import SavedModel, save_model
 from shelfcast.sources.order_csv import take_in_orders
@@ -18,15 +19,27 @@ from shelfcast.sources.versioned import VersionedTable
 from shelfcast.specs import STANDARD, TEST_DAYS, ModelSpec
 
 
-def holdout_forecasts(test: DataFrame, weights: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
-    """Each forecast for the held-out rows beside its actual and its loss."""
-    return score(test, weights, spec).drop("has_model")
+class Holdout(NamedTuple):
+    """Each forecast for the held-out rows with its actual and loss, and the mean losses."""
 
+    forecasts: DataFrame
+    losses: DataFrame
 
-def evaluate_holdout(split: Split, spec: ModelSpec = STANDARD) -> tuple[DataFrame, DataFrame]:
-    """Fit on the train rows; return the forecasts for the test rows and their mean losses."""
-    forecasts = holdout_forecasts(split.test, fit_quantile_models(split.train, spec), spec)
-    return forecasts, mean_losses(forecasts, spec)
+
+def evaluate_holdout(
+    split: Split, location: str, spec: ModelSpec = STANDARD, source: str | None = None
+) -> Holdout:
+    """Fit on the train rows and score the test rows, storing the model and both results.
+
+    Those that ``location`` already has from the same ``source`` are not computed again.
+    """
+
+    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return VersionedTable(split.test.sparkSession, f"{location}/{name}").ensure(source, build)
+
+    weights = stage("evaluation_model", lambda: fit_quantile_models(split.train, spec))
+    forecasts = stage("holdout_forecasts", lambda: score(split.test, weights, spec))
+    return Holdout(forecasts, stage("losses", lambda: mean_losses(forecasts, spec)))
 
 
 class TrainingRun:
@@ -49,9 +62,9 @@ class TrainingRun:
         self._spec = spec
         self.source = fingerprint(spark, orders_location, spec)
 
-    def _stage(self, name: str, build: Callable[[], DataFrame], variant: object = "") -> DataFrame:
+    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = VersionedTable(self._spark, f"{self._work_location}/{name}")
-        return table.ensure(f"{self.source}/{variant}", build)
+        return table.ensure(self.source, build)
 
     def daily_sales(self) -> DataFrame:
         """Totals of the accepted lines. The rejected ones wait in the ``intake`` table."""
@@ -59,7 +72,7 @@ class TrainingRun:
         def build() -> DataFrame:
             intake = f"{self._work_location}/intake"
             taken = take_in_orders(self._spark, self._orders_location, intake, self.source)
-            return daily_totals(taken.orders)
+            return daily_totals(blank_names(taken.orders))
 
         return self._stage("daily_sales", build)
 
@@ -77,14 +90,9 @@ class TrainingRun:
 
     def holdout_losses(self, test_days: int = TEST_DAYS) -> DataFrame:
         """Fit a second model without the last days, and store its forecasts and losses on them."""
-        spec, split = self._spec, split_last_days(self.training_rows(), test_days)
-        weights = self._stage(
-            "evaluation_model", lambda: fit_quantile_models(split.train, spec), test_days
-        )
-        forecasts = self._stage(
-            "holdout_forecasts", lambda: holdout_forecasts(split.test, weights, spec), test_days
-        )
-        return self._stage("losses", lambda: mean_losses(forecasts, spec), test_days)
+        split = split_last_days(self.training_rows(), test_days)
+        source = f"{self.source}/{test_days}"
+        return evaluate_holdout(split, self._work_location, self._spec, source).losses
 
 
 def run_training(

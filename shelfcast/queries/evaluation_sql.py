@@ -65,7 +65,9 @@ FROM outputs LEFT JOIN pairs USING (quantile, horizon) GROUP BY quantile, horizo
 
 BASELINE_LOSS_COMPARISON = f"""
 WITH {_PAIRS},
-both_rules AS (SELECT *, past_qty / 60 * horizon * 1.2 AS manual FROM pairs WHERE past_qty IS NOT NULL)
+both_rules AS (
+    SELECT *, past_qty / 60 * horizon * 1.2 AS manual FROM pairs WHERE past_qty IS NOT NULL
+)
 SELECT quantile, horizon, count(loss) AS pairs, avg(loss) AS model_loss,
        avg({pinball("actual", "manual")}) AS manual_loss,
        model_loss / nullif(manual_loss, 0) AS loss_ratio
@@ -147,10 +149,12 @@ steps AS MATERIALIZED (
     FROM (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY day) AS step FROM weeks)
 ),
 ledger(sku_id, quantile, step, bought, sold, lost, leftover) AS (
-    SELECT DISTINCT sku_id, quantile, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT FROM steps
+    SELECT DISTINCT sku_id, quantile, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT
+    FROM steps
     UNION ALL
     SELECT s.sku_id, s.quantile, s.step, greatest(ceil(wanted - leftover), 0)::BIGINT AS buying,
-           least(leftover + buying, demand) AS selling, demand - selling, leftover + buying - selling
+           least(leftover + buying, demand) AS selling, demand - selling,
+           leftover + buying - selling
     FROM ledger l JOIN steps s
       ON s.sku_id = l.sku_id AND s.quantile = l.quantile AND s.step = l.step + 1
 )

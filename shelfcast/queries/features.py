@@ -64,14 +64,17 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_last_days(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
-    """Which rows of the training set are trained on, and which are held out."""
+    """Which rows of the training set are trained on, and which are held out.
+
+    ``features.holdout_split`` gives the two sets themselves, with all their columns.
+    """
     split = features.holdout_split(daily_sales(spark, data_dir), test_days=test_days)
     return split.labelled().select(*PRODUCT_DAY, "qty", "cutoff", "split")
 
 
 def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's model inputs on the last day, missing ones as 0."""
-    return features.scoring_set(daily_sales(spark, data_dir))
+    return features.scoring_set(read_table(spark, data_dir, "order_lines"))
 
 
 def market_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.forecasts import first_per_product
-from shelfcast.operators.sales import daily_totals
+from shelfcast.operators.sales import blank_names, daily_totals
 from shelfcast.operators.stock import latest_stock
 from shelfcast.plans.feature_files import write_features_file, write_sales_file
 from shelfcast.sources.files import new_run_folder
@@ -17,6 +17,11 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(read_table(spark, data_dir, "order_lines"))
 
 
+def sales_for_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``daily_sales`` without the text of the names."""
+    return daily_totals(blank_names(read_table(spark, data_dir, "order_lines")))
+
+
 def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast file that replenishment works from, one row per product."""
     return first_per_product(read_table(spark, data_dir, "current_forecasts"))

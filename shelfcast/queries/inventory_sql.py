@@ -58,7 +58,8 @@ products AS (
     UNION SELECT sku_id FROM current_forecasts UNION SELECT sku_id FROM stock_readings
 ),
 counted AS (
-    SELECT sku_id, (SELECT count("timestamp") FROM order_lines o WHERE o.sku_id = p.sku_id) AS lines,
+    SELECT sku_id,
+           (SELECT count("timestamp") FROM order_lines o WHERE o.sku_id = p.sku_id) AS lines,
            (SELECT count(*) FROM saved_models m WHERE m.sku_id = p.sku_id)::INT AS models,
            list_count([{", ".join(LABELS)}])::INT AS forecasts,
            sku_id IN (SELECT sku_id FROM readings) AS has_stock

@@ -17,14 +17,14 @@ from shelfcast.operators.features import feature_table, holdout_split, training_
 from shelfcast.operators.market import MARKET_INPUTS, with_market
 from shelfcast.operators.missed_profits import WEEKLY_MEDIAN, weekly_missed_profits
 from shelfcast.operators.pooled import fit_pooled_model
-from shelfcast.operators.sales import daily_totals
+from shelfcast.operators.sales import blank_names, daily_totals, dated_lines
 from shelfcast.plans.daily_cycle import run_daily_cycle
 from shelfcast.plans.deployment import deploy_if_better, refit_products
 from shelfcast.plans.feature_files import forecast_from_date
 from shelfcast.plans.inference import forecast_last_day, run_inference
 from shelfcast.plans.nightly_loads import split_latest_load
 from shelfcast.plans.training import evaluate_holdout, run_training
-from shelfcast.queries.inputs import daily_sales, staged_features
+from shelfcast.queries.inputs import sales_for_models, staged_features
 from shelfcast.sources.files import new_run_folder
 from shelfcast.sources.forecast_csv import forecast_columns
 from shelfcast.sources.model_store import SavedModel, load_model
@@ -70,33 +70,35 @@ def fixed_date_forecast_job(
     return forecast_from_date(spark, staged_features(spark, data_dir), split_date)
 
 
-def fit_quantile_models(spark: SparkSession, data_dir: str, spec: ModelSpec = STANDARD) -> DataFrame:
+def fit_quantile_models(
+    spark: SparkSession, data_dir: str, spec: ModelSpec = STANDARD
+) -> DataFrame:
     """A linear quantile regression for every product, horizon and quantile."""
-    return models.fit_quantile_models(training_set(daily_sales(spark, data_dir), spec), spec)
+    return models.fit_quantile_models(training_set(sales_for_models(spark, data_dir), spec), spec)
 
 
 def constant_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark without inputs: each product's best constant forecasts and their loss."""
-    return models.fit_constant_models(training_set(daily_sales(spark, data_dir)))
+    return models.fit_constant_models(training_set(sales_for_models(spark, data_dir)))
 
 
 def pooled_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model over all products together, as a fallback for those without their own."""
-    return fit_pooled_model(training_set(daily_sales(spark, data_dir)))
+    return fit_pooled_model(training_set(sales_for_models(spark, data_dir)))
 
 
 def cold_start_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-day forecasts in which the pooled model stands in for every missing saved model."""
     own, spec = load_model(spark, table_path(data_dir, "saved_models"))
-    daily = daily_sales(spark, data_dir)
+    daily = sales_for_models(spark, data_dir)
     weights = models.with_fallback(own, fit_pooled_model(training_set(daily, spec), spec), daily)
-    return forecast_last_day(daily, SavedModel(weights, spec), carry_price=True)
+    return forecast_last_day(daily, SavedModel(weights, spec))
 
 
 def market_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-week models that also see promotions and competitors, beside the loss without them."""
     spec = replace(STANDARD, horizons=(7,), inputs=(*STANDARD.inputs, *MARKET_INPUTS))
-    daily = daily_sales(spark, data_dir)
+    daily = sales_for_models(spark, data_dir)
     rows = with_market(
         training_set(daily),
         read_table(spark, data_dir, "promotions"),
@@ -110,37 +112,36 @@ def market_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's forecasts for every product-day of the history."""
     weights, spec = load_model(spark, table_path(data_dir, "saved_models"))
-    rows = feature_table(daily_sales(spark, data_dir).drop("sku"), spec)
+    rows = feature_table(sales_for_models(spark, data_dir).drop("sku"), spec)
     return models.predict(rows, weights, spec).select(*forecast_columns(spec))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit without the last days and forecast them, each forecast beside its actual and loss."""
-    forecasts, _ = evaluate_holdout(holdout_split(daily_sales(spark, data_dir)))
-    return forecasts
+    split = holdout_split(sales_for_models(spark, data_dir))
+    return evaluate_holdout(split, new_run_folder(spark, "holdout")).forecasts.drop("has_model")
 
 
 def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's mean losses on the latest days whose targets are known."""
     weights, spec = load_model(spark, table_path(data_dir, "saved_models"))
-    test = holdout_split(daily_sales(spark, data_dir), spec).test
+    test = holdout_split(sales_for_models(spark, data_dir), spec).test
     cold_rows = F.count_if(~F.col("has_model")).alias("cold_rows")
     return mean_losses(models.score(test, weights, spec), spec, cold_rows)
 
 
 def refit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the products of the latest load and save them merged into the saved model."""
-    lines = read_table(spark, data_dir, "order_lines")
-    _, latest = split_latest_load(lines)
-    saved = table_path(data_dir, "saved_models")
-    merged = refit_products(daily_totals(lines), latest, saved, new_run_folder(spark, "model"))
+    _, latest = split_latest_load(read_table(spark, data_dir, "order_lines"))
+    daily, saved = sales_for_models(spark, data_dir), table_path(data_dir, "saved_models")
+    merged = refit_products(daily, latest, saved, new_run_folder(spark, "model"))
     return merged.select(*models.WEIGHT_COLUMNS, "source", "fit_loss")
 
 
 def model_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy new models only for the products where they beat the saved ones on held-out days."""
-    saved = table_path(data_dir, "saved_models")
-    return deploy_if_better(daily_sales(spark, data_dir), saved, new_run_folder(spark, "model"))
+    daily, saved = sales_for_models(spark, data_dir), table_path(data_dir, "saved_models")
+    return deploy_if_better(daily, saved, new_run_folder(spark, "model"))
 
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "backtest")
     intake = take_in_orders(spark, table_path(data_dir, "order_csv_lines"), f"{folder}/intake")
     history = VersionedTable(spark, f"{folder}/forecast_history")
-    return history.replace(weekly_forecasts(daily_totals(intake.orders)))
+    return history.replace(weekly_forecasts(daily_totals(blank_names(intake.orders))))
 
 
 def backtest_missed_profits_ci(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,13 +160,13 @@ def backtest_missed_profits_ci(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manual_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category manager's rule of thumb for every product on the last day."""
-    return baselines.manual_baseline(daily_sales(spark, data_dir))
+    return baselines.manual_baseline(dated_lines(read_table(spark, data_dir, "order_lines")))
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate sales quantiles per category and horizon, as a start for new products."""
     settings = read_table(spark, data_dir, "sku_settings")
-    return baselines.category_quantiles(daily_sales(spark, data_dir), settings)
+    return baselines.category_quantiles(sales_for_models(spark, data_dir), settings)
 
 
 def forecast_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:

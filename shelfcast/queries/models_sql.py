@@ -26,7 +26,8 @@ _LINEAR = "intercept + " + " + ".join(
 def _forecasts_of(inputs: str) -> str:
     def column(horizon: int, percent: int) -> str:
         chosen = f"FILTER (horizon = {horizon} AND quantile = {percent / 100})"
-        return f"if(count(*) {chosen} = 0, 0, max({_LINEAR}) {chosen}) AS pred_{horizon}d_q{percent}"
+        forecast = f"if(count(*) {chosen} = 0, 0, max({_LINEAR}) {chosen})"
+        return f"{forecast} AS pred_{horizon}d_q{percent}"
 
     columns = ",\n".join(column(*output) for output in OUTPUTS)
     return f"""

@@ -116,5 +116,7 @@ def accepted_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted daily sales after taking in order lines and statuses as two streams."""
     job = AcceptedSales(spark, new_run_folder(spark, "accepted-sales"))
     return job.catch_up(
-        stream_table(spark, data_dir, "order_lines"), stream_table(spark, data_dir, "order_statuses")
+        stream_table(spark, data_dir, "order_lines"), stream_table(
+            spark, data_dir, "order_statuses"
+        )
     )

@@ -73,10 +73,10 @@ export_values AS (
                 WHEN regexp_full_match(f[1], '\d{{4}}-\d\d-\d\d{_TIME}')
                 THEN try_strptime(f[1], ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d'])
            END AS "timestamp",
-           CASE WHEN regexp_full_match(f[2], '{INTEGER}') THEN try_cast(f[2] AS BIGINT) END AS sku_id,
+           if(regexp_full_match(f[2], '{INTEGER}'), try_cast(f[2] AS BIGINT), NULL) AS sku_id,
            f[3] AS sku,
-           CASE WHEN regexp_full_match(f[4], '{NUMBER}') THEN try_cast(f[4] AS DOUBLE) END AS price,
-           CASE WHEN regexp_full_match(f[5], '{INTEGER}') THEN try_cast(f[5] AS BIGINT) END AS qty
+           if(regexp_full_match(f[4], '{NUMBER}'), try_cast(f[4] AS DOUBLE), NULL) AS price,
+           if(regexp_full_match(f[5], '{INTEGER}'), try_cast(f[5] AS BIGINT), NULL) AS qty
     FROM export_fields
 ),
 exports AS (

@@ -61,8 +61,9 @@ listed AS (
 requests AS (
     SELECT * EXCLUDE (items), len(items)::INT AS size,
            horizon_days IS NOT NULL AND confidence_level IS NOT NULL AND items IS NOT NULL
-           AND request_id NOT IN (SELECT request_id FROM listed WHERE sku_id IS NULL OR stock IS NULL)
-           AS valid
+           AND request_id NOT IN (
+               SELECT request_id FROM listed WHERE sku_id IS NULL OR stock IS NULL
+           ) AS valid
     FROM headers
 ),
 entries AS (
@@ -134,7 +135,8 @@ FLATTEN_STOCK_REQUESTS = f"WITH {_REQUESTS} SELECT * FROM entries"
 
 LOOKUP_FORECAST = f"""
 WITH {_SERVED}
-SELECT request_id, position, sku_id, stock, label, status, forecast, quantity, stock_forecast, is_low
+SELECT request_id, position, sku_id, stock, label, status, forecast, quantity, stock_forecast,
+       is_low
 FROM answered"""
 
 ORDER_QUANTITY = f"""

@@ -26,7 +26,7 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def fingerprint(spark: SparkSession, location: str, *settings: object) -> str:
+def fingerprint(spark: SparkSession, location: str | list[str], *settings: object) -> str:
     """Identifies the files at ``location`` (paths, sizes and times) together with ``settings``.
 
     No content is read. A job compares it with the one stored by a finished stage.
@@ -73,5 +73,6 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path(name)) or not self._system.rename(draft, self._path(name)):
+        final = self._path(name)
+        if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"{self.location}/{name} was created by another writer")

@@ -27,8 +27,6 @@ def save_model(
     ``source``, it is kept and ``weights`` is never computed.
     """
     table = VersionedTable(weights.sparkSession, location)
-    if source is None:
-        return SavedModel(table.replace(weights, spec=spec.to_dict()), spec)
     return SavedModel(table.ensure(source, lambda: weights, spec=spec.to_dict()), spec)
 
 

@@ -18,7 +18,7 @@ FIELDS_SCHEMA = "timestamp string, sku_id string, sku string, price string, qty
 ORDER_COLUMNS = ("file_name", "line_no", "timestamp", "sku_id", "sku", "price", "qty")
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
-# Spark's CSV parser pads short lines and closes open quotes silently, so the shape is checked first.
+# Spark's parser pads short lines and closes open quotes silently, so the shape is checked first.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _FIVE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{4}}\z"
 # The parser allocates room for ``maxColumns`` fields on every line, 20,480 by default.

@@ -163,10 +163,15 @@ class VersionedTable:
                 rows = stored.join(changes, keys, "left_anti").unionByName(changes)
             self.replace_partitions(outdated, rows.select(*stored.columns), **properties)
 
-    def ensure(self, source: str, build: Callable[[], DataFrame], **properties: object) -> DataFrame:
-        """A job stage: the stored rows if they were made from ``source``, else built and stored."""
+    def ensure(
+        self, source: str | None, build: Callable[[], DataFrame], **properties: object
+    ) -> DataFrame:
+        """A job stage: the stored rows if they were made from ``source``, else built and stored.
+
+        Without a ``source`` nothing can be told about the stored rows, so they are built anew.
+        """
         version = self.version()
-        if version.properties.get("source") == source:
+        if source and version.properties.get("source") == source:
             return self.read(version=version)
         return self.replace(build(), source=source, **properties)
 

@@ -9,7 +9,7 @@ from shelfcast.execution import cached
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.order_status import matched_totals, status_counts
-from shelfcast.operators.sales import PRODUCT_DAY, dated_lines, earliest
+from shelfcast.operators.sales import PRODUCT_DAY, blank_names, dated_lines, earliest
 from shelfcast.plans.inference import forecast_last_day
 from shelfcast.sources.forecast_csv import published_forecasts
 from shelfcast.sources.model_store import load_model
@@ -28,7 +28,7 @@ class OrderFileTotals(StreamJob):
         self._quarantine = self._table("quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_order_lines(number_lines(batch)).withColumn("sku", F.lit(None))) as parsed:
+        with cached(blank_names(parse_order_lines(number_lines(batch)))) as parsed:
             orders, rejected = separate(parsed)
             if lacks_batch(self._quarantine, batch_id):
                 self._quarantine.append(rejected, batch_id=batch_id)
@@ -139,11 +139,11 @@ class ForecastRefresh(StreamJob):
             self._recent.replace(recent, batch_id=batch_id, kept_days=kept_days)
         if lacks_batch(self._published, batch_id):
             daily = self._recent.read().select(*PRODUCT_DAY, "first_priced.price", "qty")
-            forecasts = forecast_last_day(daily, model, carry_price=True)
+            forecasts = forecast_last_day(daily, model)
             self._published.replace(forecasts, batch_id=batch_id)
 
     def _with_batch(self, batch: DataFrame, kept_days: int) -> DataFrame:
-        days = batch.groupBy(*PRODUCT_DAY).agg(
+        days = batch.groupBy("day", "sku_id").agg(
             earliest("price").alias("first_priced"), total("qty").alias("qty")
         )
         if self._recent.exists():

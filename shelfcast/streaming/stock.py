@@ -49,7 +49,8 @@ class ReplenishmentAnswers(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         advice = reorder_advice(batch.distinct(), self._forecasts())
-        self._answers.append_new(advice.drop("pessimistic", "optimistic"), READING_KEY, "checked_at")
+        answers = advice.drop("pessimistic", "optimistic")
+        self._answers.append_new(answers, READING_KEY, "checked_at")
 
     def result(self) -> DataFrame:
         return self._answers.read()
@@ -85,11 +86,9 @@ class LowStockAlerts(StreamJob):
     def _derive_alerts_since(self, earliest: str, batch_id: int) -> None:
         is_open = F.col("checked_at") >= moment(earliest)
         alerts = self._alerts.read()
-        last_settled = (
-            alerts.where(~is_open)
-            .groupBy("sku_id")
-            .agg(*(F.max_by(c, "checked_at").alias(c) for c in ("checked_at", "stock", "threshold")))
-        )
+        carried = ("checked_at", "stock", "threshold")
+        latest = (F.max_by(name, "checked_at").alias(name) for name in carried)
+        last_settled = alerts.where(~is_open).groupBy("sku_id").agg(*latest)
         replayed = last_settled.unionByName(self._checks.read().where(is_open))
         outdated = self._alerts.partitions_of(alerts.where(is_open))
         settled = self._alerts.read(outdated).where(~is_open)

@@ -67,7 +67,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(
     (tmp_path / "a b+c.csv").write_bytes("\r\n".join(texts).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
     assert rows_of(text_lines.read_lines(spark, str(tmp_path))) == [
-        (name, n, text) for name in ("a b+c.csv", "packed.csv.gz") for n, text in enumerate(texts, 1)
+        (name, n, text)
+        for name in ("a b+c.csv", "packed.csv.gz")
+        for n, text in enumerate(texts, 1)
     ]
 
 

@@ -36,7 +36,9 @@ INPUTS = list(STANDARD.inputs)
 
 @pytest.fixture(scope="module")
 def exports(data_dir, tmp_path_factory):
-    return write_text_files(stored_table(data_dir, "order_csv_lines"), tmp_path_factory.mktemp("csv"))
+    return write_text_files(
+        stored_table(data_dir, "order_csv_lines"), tmp_path_factory.mktemp("csv")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -90,12 +92,14 @@ def test_published_forecasts_are_one_complete_valid_upload(spark, data_dir, expo
     assert_same_table(forecasts, expected)
 
     store = ForecastStore(spark, f"{home}/store")
-    (files,) = published_forecasts(spark, f"{home}/forecasts").paths()
-    assert store.upload(files, "2022-09-01 06:00:00") is None
+    assert commits(home) == {"intake": 1, "forecasts": 1}
+    assert store.upload(f"{home}/forecasts", "2022-09-01 06:00:00") is None
     assert_same_table(store.current().drop("source_rows"), expected)
 
 
-def test_a_restarted_daily_cycle_ends_like_an_unbroken_one(spark, data_dir, exports, features, home):
+def test_a_restarted_daily_cycle_ends_like_an_unbroken_one(
+    spark, data_dir, exports, features, home
+):
     readings = table_path(data_dir, "stock_readings")
     for stage in ("published", "log", "advice"):
         with stopping_before_commit(stage):
@@ -119,7 +123,9 @@ def test_a_restarted_daily_cycle_ends_like_an_unbroken_one(spark, data_dir, expo
         assert row.quantity == (0 if row.stock > row.pessimistic else needed)
 
 
-def test_the_command_line_trains_a_custom_model_and_retrains_on_changed_files(spark, tmp_path, home):
+def test_the_command_line_trains_a_custom_model_and_retrains_on_changed_files(
+    spark, tmp_path, home
+):
     export, spec = tmp_path / "orders.csv", tmp_path / "spec.json"
     settings = {"features": {"mean": ["qty", 3, "avg"]}, "horizons": [2], "quantiles": [0.75]}
     spec.write_text(json.dumps(settings))
@@ -129,4 +135,5 @@ def test_the_command_line_trains_a_custom_model_and_retrains_on_changed_files(sp
         export.write_text(f"timestamp,sku_id,sku,price,qty\n{days}")
         cli.main(["train", *locations, "--spec", str(spec), "--test-days", "3"])
     cli.main(["forecast", *locations, "--home", home])
-    assert rows_of(published_forecasts(spark, f"{home}/forecasts").read(), "pred_2d_q75") == [(20.0,)]
+    published = published_forecasts(spark, f"{home}/forecasts").read()
+    assert rows_of(published, "pred_2d_q75") == [(20.0,)]

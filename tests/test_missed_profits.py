@@ -82,7 +82,8 @@ def test_draws_depend_on_the_seed_and_not_on_the_row_order(spark):
     ],
 )
 def test_intervals_of_degenerate_histories(spark, values, revenue, expected):
-    assert rows_of(bootstrap.missed_profits_interval(weeks_of(spark, values, revenue))) == [expected]
+    interval = bootstrap.missed_profits_interval(weeks_of(spark, values, revenue))
+    assert rows_of(interval) == [expected]
 
 
 def test_each_product_gets_the_interval_of_its_own_weeks(spark, data_dir):

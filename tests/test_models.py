@@ -40,7 +40,9 @@ def saved(data_dir):
 def gate(spark, data_dir, tmp_path_factory):
     """The decisions, the candidate and the deployed model of one run of the quality gate."""
     home = str(tmp_path_factory.mktemp("gate"))
-    decisions = deploy_if_better(daily_sales(spark, data_dir), table_path(data_dir, "saved_models"), home)
+    decisions = deploy_if_better(
+        daily_sales(spark, data_dir), table_path(data_dir, "saved_models"), home
+    )
     candidate = VersionedTable(spark, f"{home}/candidate").read()
     return decisions.toPandas(), candidate.toPandas(), load_model(spark, home).weights.toPandas()
 
@@ -50,7 +52,9 @@ def forecast_of(model, rows, inputs=INPUTS):
 
 
 def loss_of(model, rows, inputs=INPUTS):
-    return mean_pinball(rows[f"next_{model.horizon}d"], forecast_of(model, rows, inputs), model.quantile)
+    return mean_pinball(
+        rows[f"next_{model.horizon}d"], forecast_of(model, rows, inputs), model.quantile
+    )
 
 
 def assert_optimal(model, rows, inputs=INPUTS, rel=1e-7):
@@ -103,7 +107,8 @@ def test_market_inputs_reach_their_minimum_and_never_do_worse(spark, data_dir, t
     market = run_sql(data_dir, features_sql.MARKET_FEATURES).to_pandas().drop(columns="price")
     rows = training.merge(market.fillna({"price_ratio": 1}), on=["sku_id", "day"])
     inputs = [*INPUTS, "discount_pct", "promo_days_next_7d", "price_ratio"]
-    fitted = reports.market_quantile_models(spark, data_dir).withColumn("horizon", F.lit(7)).collect()
+    next_week = reports.market_quantile_models(spark, data_dir)
+    fitted = next_week.withColumn("horizon", F.lit(7)).collect()
     assert len(fitted) == 3 * rows.sku_id.nunique()
     for model in fitted:
         own = rows[rows.sku_id == model.sku_id]
@@ -160,8 +165,12 @@ def test_the_gate_deploys_exactly_the_candidates_that_win(gate, training, saved)
     assert sorted(decisions.sku_id) == sorted(test.sku_id.unique())
     for decision in decisions.itertuples():
         rows = test[test.sku_id == decision.sku_id]
-        for weights, reported in ((saved, decision.saved_loss), (candidate, decision.candidate_loss)):
-            losses = {out: mean_pinball(rows[out.target], 0, out.quantile) for out in STANDARD.outputs}
+        for weights, reported in (
+            (saved, decision.saved_loss), (candidate, decision.candidate_loss)
+        ):
+            losses = {
+                out: mean_pinball(rows[out.target], 0, out.quantile) for out in STANDARD.outputs
+            }
             for model in weights[weights.sku_id == decision.sku_id].itertuples():
                 losses[Output(model.horizon, model.quantile)] = loss_of(model, rows)
             assert reported == pytest.approx(np.mean(list(losses.values())))
@@ -173,7 +182,9 @@ def test_the_gate_deploys_exactly_the_candidates_that_win(gate, training, saved)
     assert as_weights(deployed) == as_weights(pd.concat(expected))
 
 
-def test_holdout_forecasts_come_from_optimal_fits_on_the_train_rows(spark, data_dir, gate, training):
+def test_holdout_forecasts_come_from_optimal_fits_on_the_train_rows(
+    spark, data_dir, gate, training
+):
     is_test = training.day >= training.day.max() - timedelta(30)
     result = reports.holdout_evaluation(spark, data_dir).toPandas().sort_values("day")
     assert len(result) == 9 * is_test.sum()
@@ -192,7 +203,9 @@ def test_forecasts_from_a_date_use_only_complete_rows_before_it(spark, data_dir,
     rows = run_sql(data_dir, f"{features_sql.FEATURE_FILE_JOB} ORDER BY sku_id, day").to_pandas()
     later = rows[rows.day >= reports.EXPERIMENT_SPLIT_DATE]
     earlier = training[training.day < reports.EXPERIMENT_SPLIT_DATE]
-    result = reports.fixed_date_forecast_job(spark, data_dir).toPandas().sort_values(["sku_id", "day"])
+    result = reports.fixed_date_forecast_job(spark, data_dir).toPandas().sort_values(
+        ["sku_id", "day"]
+    )
     assert result[["sku_id", "day"]].values.tolist() == later[["sku_id", "day"]].values.tolist()
     for model in models.fit_quantile_models(spark.createDataFrame(earlier)).collect():
         own = result[result.sku_id == model.sku_id]
@@ -214,7 +227,9 @@ def test_each_backtest_week_is_fitted_on_rows_three_weeks_old(spark, data_dir):
     np.testing.assert_allclose(weeks.missed_profit, missed)
     complete = rows.dropna()
     for week in weeks.itertuples():
-        past = complete[(complete.sku_id == week.sku_id) & (complete.day <= week.day - timedelta(21))]
+        past = complete[
+            (complete.sku_id == week.sku_id) & (complete.day <= week.day - timedelta(21))
+        ]
         assert week.fit_rows == len(past)
         if past.empty:
             assert week.pred_7d_q50 == 0 and np.isnan(week.fit_loss)

@@ -16,7 +16,9 @@ START = datetime(2024, 1, 1, 12)
 def load(spark, night, *lines):
     """One load of (product, day, qty) lines."""
     loaded_at = START + timedelta(200 + night)
-    rows = [(1, START + timedelta(day), sku_id, "A", 1.0, qty, loaded_at) for sku_id, day, qty in lines]
+    rows = [
+        (1, START + timedelta(day), sku_id, "A", 1.0, qty, loaded_at) for sku_id, day, qty in lines
+    ]
     return spark.createDataFrame(rows, SCHEMAS["order_lines"])
 
 
@@ -33,7 +35,9 @@ def test_a_load_is_merged_once_despite_stops_and_repeats(spark, home, first):
         totals.merge(first)
     totals.merge(first)
     totals.merge(first.union(second))
-    assert rows_of(totals.read(), "sku_id", "qty", "lines") == [(1, 3, 3), (1, 5, 1), (2, 0, 1), (3, 7, 1)]
+    assert rows_of(totals.read(), "sku_id", "qty", "lines") == [
+        (1, 3, 3), (1, 5, 1), (2, 0, 1), (3, 7, 1)
+    ]
 
 
 def test_a_refresh_rewrites_only_the_rows_that_a_late_line_reaches(spark, home, first):

@@ -29,16 +29,20 @@ def test_an_order_with_a_third_of_all_lines_is_split_over_tasks(spark, setting,
         "1D AS price",
         "id AS qty",
     )
-    sold = daily_accepted_qty(lines, spark.range(60_000).selectExpr("id AS order_id", "1 AS status_id"))
+    sold = daily_accepted_qty(
+        lines, spark.range(60_000).selectExpr("id AS order_id", "1 AS status_id")
+    )
     assert sum(row.qty for row in sold.collect()) == sum(range(60_000))
     assert "skew=true" in plan_of(sold)
 
 
-def test_from_lines_to_fitted_models_only_aggregated_rows_are_shuffled(spark, data_dir, plan_of):
-    plan = plan_of(models.fit_quantile_models(spark, data_dir))
-    above_gap_filling, _, below = plan.partition("Generate explode")
-    assert "Exchange" not in above_gap_filling
-    assert below.count("Exchange hashpartitioning") == 2
+def test_from_lines_to_fitted_models_only_aggregated_rows_are_shuffled(spark, data_dir, capsys):
+    models.fit_quantile_models(spark, data_dir).explain("formatted")
+    operator_tree = capsys.readouterr().out.partition("\n\n")[0]
+    after_gap_filling, _, before = operator_tree.rpartition("Generate")
+    assert "Exchange" not in after_gap_filling
+    assert before.count("Exchange") == 2
+    assert "Aggregate" in before.rpartition("Exchange")[2]
 
 
 def test_scoring_stays_in_the_jvm_and_broadcasts_no_model(spark, data_dir, plan_of):
@@ -55,3 +59,15 @@ def test_names_and_prices_are_not_read_where_only_units_matter(spark, data_dir,
 def test_the_ranking_is_cut_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(evaluation.worst_forecast_skus(spark, data_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "report", [features.training_set, models.fit_quantile_models, models.predict_quantiles]
+)
+def test_generated_methods_are_short_enough_to_be_compiled(
+    spark, data_dir, setting, capsys, report
+):
+    setting("spark.sql.adaptive.enabled", "false")
+    report(spark, data_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000

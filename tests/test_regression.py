@@ -11,9 +11,8 @@ from tests.exact_regression import mean_pinball, minimum_by_enumeration, minimum
 
 LEVELS = np.array([0.1, 0.5, 0.9])
 
-small_tables = arrays(
-    float, st.tuples(st.integers(1, 9), st.integers(1, 4)), elements=st.integers(-2, 4), fill=st.nothing()
-)
+shapes = st.tuples(st.integers(1, 9), st.integers(1, 4))
+small_tables = arrays(float, shapes, elements=st.integers(-2, 4), fill=st.nothing())
 
 
 def fit_levels(inputs, actual):

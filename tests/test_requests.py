@@ -17,7 +17,8 @@ GRID = '"horizon_days": 7, "confidence_level": 0.5'
 BODIES = {
     (SINGLE, '{"sku": {"sku_id": 1}}'): (7, 0.1, [(1, 0)]),
     (SINGLE, ' {\n"x": null, "sku": {"stock": -3, "sku_id": 1, "y": []}} '): (7, 0.1, [(1, -3)]),
-    (SINGLE, '{"sku": {"sku_id": 1}, "confidence_level": 1, "Horizon_days": 9}'): (7, 1.0, [(1, 0)]),
+    (SINGLE, '{"sku": {"sku_id": 1}, "confidence_level": 1}'): (7, 1.0, [(1, 0)]),
+    (SINGLE, '{"sku": {"sku_id": 1}, "Horizon_days": 9}'): (7, 0.1, [(1, 0)]),
     (SINGLE, '{"sku": {"sku_id": 9223372036854775807}}'): (7, 0.1, [(2**63 - 1, 0)]),
     (SINGLE, '{"sku": {"sku_id": 1}, "sku_stock": "ignored"}'): (7, 0.1, [(1, 0)]),
     (SINGLE, '{"sku": {"sku_id": 9223372036854775808}}'): None,
@@ -60,14 +61,18 @@ def received(spark, calls):
 
 def forecasts_of(spark, *values):
     """Product n has the n-th value in all of its forecast columns."""
-    rows = [(0, sku_id, None, *[value] * len(STANDARD.labels)) for sku_id, value in enumerate(values)]
+    rows = [
+        (0, sku_id, None, *[value] * len(STANDARD.labels)) for sku_id, value in enumerate(values)
+    ]
     return spark.createDataFrame(rows, SCHEMAS["current_forecasts"])
 
 
 def test_bodies_are_decoded_strictly_and_redeliveries_count_once(spark):
     decoded = requests.decode_requests(received(spark, BODIES)).orderBy("request_id").collect()
     for row, (call, expected) in zip(decoded, BODIES.items(), strict=True):
-        fields = None if row.entries is None else (row.horizon_days, row.confidence_level, row.entries)
+        fields = None if row.entries is None else (
+            row.horizon_days, row.confidence_level, row.entries
+        )
         assert fields == expected, call
 
 
@@ -93,9 +98,13 @@ def test_quantity_projection_and_low_stock(spark):
 def test_a_list_keeps_its_order_and_fails_as_a_whole(spark, home):
     def call(products, level=0.5):
         entries = [{"sku_id": sku_id, "stock": 5} for sku_id in products]
-        return LIST, json.dumps({"sku_stock": entries, "horizon_days": 7, "confidence_level": level})
+        return LIST, json.dumps(
+            {"sku_stock": entries, "horizon_days": 7, "confidence_level": level}
+        )
 
-    calls = [call([3, 2, 1, 0, 3]), call([0, 9], 0.75), call([0], 0.75), call([], 0.75), (LIST, "{")]
+    calls = [
+        call([3, 2, 1, 0, 3]), call([0, 9], 0.75), call([0], 0.75), call([], 0.75), (LIST, "{")
+    ]
     forecasts = forecasts_of(spark, 5.0, 4.9, None, 8.0)
     answered, rejected = serve_endpoint(received(spark, calls), forecasts, LIST, home)
     assert rows_of(answered) == [(0, 5, [3, 0, 3]), (3, 0, [])]
@@ -108,7 +117,9 @@ def test_a_list_keeps_its_order_and_fails_as_a_whole(spark, home):
 
 def test_a_cycle_places_its_orders_once(spark, home):
     def place(quantity, cycle):
-        lines = spark.createDataFrame([(7, 1, quantity)], "supplier_id long, sku_id long, quantity long")
+        lines = spark.createDataFrame(
+            [(7, 1, quantity)], "supplier_id long, sku_id long, quantity long"
+        )
         return rows_of(place_orders(lines, home, cycle), "quantity")
 
     with stopping_before_commit("home"):

@@ -1,12 +1,15 @@
 """The definitions of daily sales, worked by hand on five order lines."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
 from shelfcast.operators import order_status, sales
+from shelfcast.operators.variant_grid import variant_grid
 from shelfcast.queries import sales as reports
 from shelfcast.queries.sales_sql import EXACT_WEEKLY_ACTIVITY
+from shelfcast.sources.tables import SCHEMAS
 from tests.support import rows_of, run_sql
 
 
@@ -19,8 +22,7 @@ def lines(spark):
         (4, datetime(2024, 3, 4, 8), 1, "A", 12.0, 4),
         (5, datetime(2024, 3, 4, 10), 2, "B", 5.0, 7),
     ]
-    schema = "order_id long, timestamp timestamp_ntz, sku_id long, sku string, price double, qty long"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame([(*row, None) for row in rows], SCHEMAS["order_lines"])
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,9 @@ def written_out(frame):
     """Per product, its rows as 'day of month:qty@price'."""
     products = {}
     for sku_id, day, price, qty in rows_of(frame, "sku_id", "day", "price", "qty"):
-        products.setdefault(sku_id, []).append(f"{str(day)[-1]}:{qty}@{int(price) if price else '-'}")
+        products.setdefault(sku_id, []).append(
+            f"{str(day)[-1]}:{qty}@{int(price) if price else '-'}"
+        )
     return [" ".join(cells) for cells in products.values()]
 
 
@@ -78,16 +82,42 @@ def test_rows_are_delivered_by_product_then_day(spark, data_dir, report):
     assert delivered.equals(delivered.sort_by([("sku_id", "ascending"), ("day", "ascending")]))
 
 
+@pytest.mark.parametrize("packet_rows", [3, 50])
+def test_a_product_cut_into_many_packets_keeps_all_rows_in_order(spark, packet_rows):
+    days = [date(2024, 3, day) for day in (1, 2, 4, 5, 9)]
+    variants = [(1, f"v{n}", 1.0, 2) for n in range(12)] + [(2, None, None, 1), (0, "z", 2.0, 1)]
+    sold = [(1, days[2], 5, "a", 3.0), (1, days[2], 6, "b", 3.0), (2, days[4], 7, None, None)]
+    grid = variant_grid(
+        spark.createDataFrame(variants, "sku_id long, sku string, price double, sales_per_day int"),
+        spark.createDataFrame([(day,) for day in days], "day date"),
+        spark.createDataFrame(sold, "sku_id long, day date, qty long, sku string, price double"),
+        packet_rows,
+    ).collect()
+    expected = [
+        (day, sku_id, sold_as or sku, sold_at or price, qty)
+        for sku_id, sku, price, _ in variants
+        for day in days
+        for qty, sold_as, sold_at in [s[2:] for s in sold if s[:2] == (sku_id, day)] or [(0, "", 0)]
+    ]
+    assert Counter(map(tuple, grid)) == Counter(expected)
+    assert grid == sorted(grid, key=lambda row: (row.sku_id, row.day))
+
+
 def test_weekly_activity_is_exact_in_volume_and_close_in_distinct_counts(spark, data_dir):
     exact = run_sql(data_dir, f"{EXACT_WEEKLY_ACTIVITY} ORDER BY week").to_pylist()
-    for row, week in zip(rows_of(reports.approx_weekly_activity(spark, data_dir)), exact, strict=True):
+    for row, week in zip(
+        rows_of(reports.approx_weekly_activity(spark, data_dir)), exact, strict=True
+    ):
         assert row[:3] == (week["week"], week["lines"], week["units"])
         assert row[3:] == pytest.approx((week["orders"], week["products"]), rel=0.05, abs=2)
 
 
 def test_distinct_counts_stay_close_in_a_busy_week(spark):
     busy = spark.range(600_000).selectExpr(
-        "id DIV 2 AS order_id", "timestamp_ntz'2024-03-01' AS timestamp", "id DIV 9 AS sku_id", "1L AS qty"
+        "id DIV 2 AS order_id",
+        "timestamp_ntz'2024-03-01' AS timestamp",
+        "id DIV 9 AS sku_id",
+        "1L AS qty",
     )
     (week,) = sales.weekly_activity(busy).collect()
     assert (week.approx_orders, week.approx_products) == pytest.approx((300_000, 66_667), rel=0.05)

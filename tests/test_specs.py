@@ -9,7 +9,12 @@ from shelfcast.specs import STANDARD, ModelSpec, Output, features_from, sums_fro
 
 @pytest.mark.parametrize(
     "values",
-    [("qty", 7, "median", None), ("qty", 7, "quantile", None), ("qty", 7, "quantile", 101), ("qty", 0, "avg")],
+    [
+        ("qty", 7, "median", None),
+        ("qty", 7, "quantile", None),
+        ("qty", 7, "quantile", 101),
+        ("qty", 0, "avg"),
+    ],
 )
 def test_impossible_features_are_refused(values):
     with pytest.raises(ValueError, match="feature"):
@@ -22,7 +27,9 @@ def test_a_target_needs_days():
 
 
 @pytest.mark.parametrize(
-    "fields", [{"quantiles": (0.28, 0.29)}, {"quantiles": (1.0,)}, {"horizons": ()}, {"horizons": (0,)}]
+    "fields", [
+        {"quantiles": (0.28, 0.29)}, {"quantiles": (1.0,)}, {"horizons": ()}, {"horizons": (0,)}
+    ]
 )
 def test_impossible_grids_are_refused(fields):
     with pytest.raises(ValueError):

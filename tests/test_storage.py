@@ -49,7 +49,9 @@ def test_two_writers_cannot_commit_the_same_version(spark, home):
 
 
 def test_a_model_is_saved_with_its_spec_and_survives_a_stop_in_mid_save(spark, home):
-    spec = ModelSpec([rolling_mean("qty", 3)], horizons=[2], quantiles=[0.75], inputs=["qty_3d_avg"])
+    spec = ModelSpec(
+        [rolling_mean("qty", 3)], horizons=[2], quantiles=[0.75], inputs=["qty_3d_avg"]
+    )
     old, new = (
         spark.createDataFrame([(1, 2, 0.75, intercept, [1.0])], SCHEMAS["saved_models"])
         for intercept in (1.0, 2.0)

@@ -86,19 +86,25 @@ def test_low_stock_alerts(spark, data_dir, home, deliver_roughly):
     assert_same_table(result, run_sql(data_dir, inventory_sql.LOW_STOCK_ALERT_STREAM))
 
 
-def test_alerts_continue_from_the_last_one_when_readings_are_punctual(spark, data_dir, tmp_path, home):
+def test_alerts_continue_from_the_last_one_when_readings_are_punctual(
+    spark, data_dir, tmp_path, home
+):
     readings = stored_table(data_dir, "stock_readings").sort_by("checked_at")
     job = LowStockAlerts(spark, home, lambda: current_forecasts(spark, data_dir))
     for rows in np.split(np.arange(readings.num_rows), [500, 1500]):
         land(tmp_path / "inbox", "stock_readings", readings.take(rows))
-    result = job.catch_up(stream_table(spark, tmp_path / "inbox", "stock_readings", files_per_batch=1))
+    result = job.catch_up(
+        stream_table(spark, tmp_path / "inbox", "stock_readings", files_per_batch=1)
+    )
     assert_same_table(result, run_sql(data_dir, inventory_sql.LOW_STOCK_ALERT_STREAM))
 
 
 def test_request_service(spark, data_dir, home, deliver_roughly):
     store = ForecastStore(spark, f"{home}/store")
     store.ingest(read_table(spark, data_dir, "forecast_upload_lines"))
-    result = deliver_roughly(RequestService(spark, home, store), ["stock_requests"], crash_at="replies")
+    result = deliver_roughly(
+        RequestService(spark, home, store), ["stock_requests"], crash_at="replies"
+    )
     assert_same_table(result, run_sql(data_dir, service_sql.REQUEST_SERVICE_STREAM))
 
 

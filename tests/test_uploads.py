@@ -64,5 +64,6 @@ def test_only_a_complete_valid_and_newer_upload_replaces_the_snapshot(spark, tmp
 
     assert upload(13, a="4,2024-01-01,4,4") is None
     assert upload(12, a="5,2024-01-01,5,5") is None
-    assert [row[1:] for row in rows_of(store.snapshot())] == [("a.csv", 2, 4, date(2024, 1, 1), 4, 4)]
-    assert [success for _, success in rows_of(store.log(), "uploaded_at", "success")] == [1, 0, 1, 1]
+    (only_line,) = store.snapshot().collect()
+    assert only_line[1:] == ("a.csv", 2, 4, date(2024, 1, 1), 4, 4)
+    assert [row.success for row in store.log().orderBy("uploaded_at").collect()] == [1, 0, 1, 1]

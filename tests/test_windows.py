@@ -5,8 +5,11 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import features
+from shelfcast.operators.calendar import Span, fill_calendar
+from shelfcast.operators.series import fill_with_windows
 from shelfcast.operators.windows import add_windows
 from shelfcast.specs import Feature, WindowSum, rolling_mean, rolling_quantile
 from tests.support import assert_same_table, rows_of
@@ -23,7 +26,9 @@ def history(spark, days):
 def test_windows_equal_a_direct_computation_also_around_missing_values(spark):
     random = np.random.default_rng(0)
     series = {
-        sku_id: {"qty": random.integers(-3, 30, size).tolist(), "price": random.random(size).tolist()}
+        sku_id: {
+            "qty": random.integers(-3, 30, size).tolist(), "price": random.random(size).tolist()
+        }
         for sku_id, size in enumerate([40, 40, 3, 1])
     }
     series[0]["qty"][0] = series[0]["qty"][17] = series[0]["price"][9] = None
@@ -78,7 +83,33 @@ def test_the_split_date_belongs_to_the_test_set(spark):
     assert rows_of(split.labelled(), "qty", "split") == [(3, "train"), (4, "test")]
 
 
-@pytest.mark.parametrize(("carry", "price"), [(False, 0.0), (True, 2.0)])
-def test_scoring_a_short_history_fills_what_is_missing_with_zero(spark, carry, price):
-    inputs = features.scoring_set(history(spark, 14), carry=carry)
-    assert rows_of(inputs, "price", "qty", "qty_14d_avg", "qty_21d_avg") == [(price, 4, 0.5, 0.0)]
+def test_scoring_a_short_history_fills_what_is_missing_with_zero(spark):
+    daily = history(spark, 14)
+    lines = daily.withColumn("timestamp", daily.day.cast("timestamp_ntz"))
+    columns = ("price", "qty", "qty_14d_avg", "qty_21d_avg")
+    assert rows_of(features.scoring_set(lines), *columns) == [(0.0, 4, 0.5, 0.0)]
+    assert rows_of(features.carried_scoring_set(daily), *columns) == [(2.0, 4, 0.5, 0.0)]
+
+
+@pytest.mark.parametrize("carry", [True, False])
+def test_windows_from_arrays_equal_window_functions_on_any_span(spark, carry):
+    sale_days = {1: range(0, 60, 3), 2: [2], 3: [55], 4: [10, 40], 5: [9, 25, 41], 6: range(60)}
+    rows = [
+        (sku_id, START + timedelta(day), float(day) if day % 2 else None, day % 7 - 1)
+        for sku_id, days in sale_days.items()
+        for day in days
+    ]
+    daily = spark.createDataFrame(rows, "sku_id long, day date, price double, qty long")
+    span = Span(F.lit(START + timedelta(10)), F.lit(START + timedelta(40)))
+    quantiles = [
+        rolling_quantile("qty", days, level) for days in (1, 6, 40) for level in (0, 30, 100)
+    ]
+    wanted = (
+        [rolling_mean("price", 2), rolling_mean("qty", 5), *quantiles],
+        [WindowSum("next", "qty", 4)],
+        [WindowSum("previous", "qty", 3)],
+    )
+    assert_same_table(
+        fill_with_windows(daily, *wanted, span, carry),
+        add_windows(fill_calendar(daily, span, carry), *wanted),
+    )
