@@ -6,11 +6,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     # Adaptive execution sizes the shuffles, broadcasts by measured size and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A large feature spec would generate longer methods, which the JVM only interprets.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation triples the time to build a plan.
@@ -28,7 +30,8 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def full_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle has unless adaptive execution merges them."""
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
@@ -48,6 +51,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so needs no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Lost blocks are recomputed from their lineage."""

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.execution import cached
+from shelfcast.execution import cached, no_rows
 from shelfcast.functions import regression
 from shelfcast.functions.arrow import complete_rows, in_blocks, to_lists, to_matrix
 from shelfcast.specs import STANDARD, ModelSpec
@@ -72,7 +72,7 @@ def fit_pooled_model(
         moments = _cross_products(blocks, len(numbers.columns))
         count = round(moments[0, 0])
         if not count:
-            return rows.sparkSession.createDataFrame([], POOLED_SCHEMA)
+            return no_rows(rows.sparkSession, POOLED_SCHEMA)
         moments /= count
         whitening = _whitening(moments[:width, :width])
         searches = [

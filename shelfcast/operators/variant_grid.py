@@ -8,7 +8,7 @@ a block is a single day, its variants are salted into several chunks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.execution import full_width, never_broadcast, spread
@@ -37,33 +37,47 @@ def variant_grid(
         F.ceil(rows_per_day / packet_rows).alias("chunks"),
         F.greatest(packet_rows / rows_per_day, F.lit(1)).cast("int").alias("stride"),
     )
+    packets = _variant_packets(variants, layout, days).join(
+        never_broadcast(_sales_per_block(sales, layout, days)), ["sku_id", "block"], "left"
+    )
+    # A global sort, spelled out so that the small packets are not merged into a few tasks.
+    ranges = packets.repartitionByRange(full_width(packets), "sku_id", "block", "chunk")
+    return _unpack(ranges.sortWithinPartitions("sku_id", "block"), days)
+
+
+def _variant_packets(variants: DataFrame, layout: DataFrame, days: Column) -> DataFrame:
+    """Each ``chunk`` of a product's ``variants``, once for every ``block`` of ``stride`` days."""
     chunk = F.pmod(F.xxhash64("sku", "price"), "chunks").alias("chunk")
     chunks = (
         lookup_join(variants, layout, ["sku_id"], "inner")
         .groupBy("sku_id", "stride", chunk)
         .agg(F.collect_list(F.struct("sku", "price")).alias("variants"))
     )
-    last_block = ((F.size(days) - 1) / F.col("stride")).cast("int")
-    blocks = spread(chunks, F.xxhash64("sku_id", "chunk")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.greatest(last_block, F.lit(0)))).alias("block")
-    )
+    last_block = F.greatest((F.size(days) - 1) / F.col("stride"), F.lit(0)).cast("int")
+    blocks = F.explode(F.sequence(F.lit(0), last_block))
+    return spread(chunks, F.xxhash64("sku_id", "chunk")).withColumn("block", blocks)
+
 
+def _sales_per_block(sales: DataFrame, layout: DataFrame, days: Column) -> DataFrame:
     sale = F.struct("day", "qty", F.col("sku").alias("sold_as"), F.col("price").alias("sold_at"))
     block = ((F.array_position(days, F.col("day")) - 1) / F.col("stride")).cast("int")
-    sold = (
+    return (
         lookup_join(sales, layout, ["sku_id"], "inner")
         .withColumn("block", F.when(F.col("stride") < F.size(days), block).otherwise(0))
         .groupBy("sku_id", "block")
         .agg(F.collect_list(sale).alias("sales"))
     )
-    packets = (
-        blocks.join(never_broadcast(sold), ["sku_id", "block"], "left")
-        .repartitionByRange(full_width(variants), "sku_id", "block", "chunk")
-        .sortWithinPartitions("sku_id", "block")
-        .withColumns({"days": days, "sales": F.coalesce("sales", F.array())})
-    )
+
+
+def _unpack(packets: DataFrame, days: Column) -> DataFrame:
+    """Day by day, and within a day variant by variant, which keeps the packets' order.
+
+    The generators are outer ones, because Spark would otherwise fill the gaps a second time just
+    to test the result for emptiness.
+    """
     return (
-        packets.selectExpr("sku_id", "variants", f"{_SALES_WITH_GAPS} AS filled")
+        packets.withColumns({"days": days, "sales": F.coalesce("sales", F.array())})
+        .selectExpr("sku_id", "variants", f"{_SALES_WITH_GAPS} AS filled")
         .select("sku_id", "variants", F.inline_outer("filled"))
         .select("*", F.inline_outer("variants"))
         .where(F.isnotnull("day"))

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.execution import cached
+from shelfcast.execution import cached, no_rows
 from shelfcast.functions.dates import moment
 from shelfcast.operators.forecasts import first_per_product
 from shelfcast.operators.joins import lookup_join
@@ -68,7 +68,7 @@ class ForecastStore:
         if earlier is not None:
             lines = lookup_join(lines, earlier.select("uploaded_at"), ["uploaded_at"], "left_anti")
         parsed = parse_forecast_lines(lines, self.spec).drop("line")
-        with cached(parsed), cached(judge_uploads(parsed)) as verdicts:
+        with cached(parsed), cached(judge_uploads(parsed).coalesce(1)) as verdicts:
             data = self._data_rows(parsed)
             valid = lookup_join(data, valid_uploads(verdicts), ["uploaded_at"], "left_semi")
             self._rows.append_new(valid, _ROW_KEY, at="uploaded_at")
@@ -107,5 +107,5 @@ class ForecastStore:
 
     def _nothing_parsed(self) -> DataFrame:
         """Before the first upload the store is empty, not broken: the service must still answer."""
-        no_lines = self._spark.createDataFrame([], SCHEMAS["forecast_upload_lines"]).limit(0)
+        no_lines = no_rows(self._spark, SCHEMAS["forecast_upload_lines"])
         return parse_forecast_lines(no_lines, self.spec)

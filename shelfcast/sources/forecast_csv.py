@@ -35,7 +35,7 @@ def parse_forecast_lines(lines: DataFrame, spec: ModelSpec = STANDARD) -> DataFr
     names = forecast_columns(spec)
     schema = ", ".join(f"{name} string" for name in names)
     has_all_fields = F.regexp_count("line", F.lit(",")) == len(names) - 1
-    fields = F.from_csv("line", schema, {"quote": "", "maxColumns": str(len(names))})
+    fields = F.from_csv("line", schema, {"quote": ""})
     split = lines.withColumn("text", F.when(has_all_fields, fields))
     typed = split.withColumns(
         {

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.execution import cached
+from shelfcast.execution import cached, no_rows
 from shelfcast.functions.dates import month_start
 from shelfcast.sources.files import Folder
 
@@ -103,9 +103,10 @@ class VersionedTable:
         version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been written at {self._root.location}")
-        reader = self._spark.read.format(self._format.name).options(**self._format.read_options)
-        reader = reader.schema(StructType.fromJson(version.schema))
-        return reader.load(self.paths(partitions, version))
+        schema, paths = StructType.fromJson(version.schema), self.paths(partitions, version)
+        if not paths:
+            return no_rows(self._spark, schema)
+        return self._spark.read.load(paths, self._format.name, schema, **self._format.read_options)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""

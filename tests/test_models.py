@@ -147,6 +147,18 @@ def test_the_pooled_model_stands_in_only_where_a_model_is_missing(spark):
     ]
 
 
+def test_cold_start_forecasts_differ_from_plain_ones_only_without_a_model(spark, data_dir, saved):
+    plain = run_sql(data_dir, models_sql.FORECAST_REFRESH_STREAM).to_pandas().set_index("sku_id")
+    rows = run_sql(data_dir, features_sql.FEATURE_FILE_JOB).to_pandas()
+    today = rows[rows.day == rows.day.max()].set_index("sku_id")[INPUTS].fillna(0).loc[plain.index]
+    result = reports.cold_start_forecasts(spark, data_dir).toPandas().set_index("sku_id")
+    for model in reports.pooled_quantile_model(spark, data_dir).collect():
+        own = saved[(saved.horizon == model.horizon) & (saved["quantile"] == model.quantile)]
+        label = Output(model.horizon, model.quantile).label
+        expected = plain[label].where(plain.index.isin(own.sku_id), forecast_of(model, today))
+        assert result[label].to_dict() == pytest.approx(expected.to_dict(), abs=1e-6)
+
+
 def test_a_refit_replaces_the_products_of_the_latest_load(spark, data_dir, training, saved):
     lines = stored_table(data_dir, "order_lines").to_pandas()
     products = set(lines[lines.loaded_at == lines.loaded_at.max()].sku_id) & set(training.sku_id)
@@ -217,10 +229,24 @@ def test_forecasts_from_a_date_use_only_complete_rows_before_it(spark, data_dir,
     assert (never_named.fit_rows > 0).all()
 
 
-def test_each_backtest_week_is_fitted_on_rows_three_weeks_old(spark, data_dir):
+@pytest.fixture(scope="module")
+def weeks(spark, data_dir):
+    return reports.weekly_backtest(spark, data_dir).toPandas().sort_values(["sku_id", "day"])
+
+
+def test_the_backtest_interval_surrounds_its_weekly_average(spark, data_dir, weeks):
+    totals = weeks.assign(revenue=weeks.sales * weeks.price).groupby("day").sum()
+    error = totals.missed_profit.std(ddof=0) / np.sqrt(len(totals))
+    (row,) = reports.backtest_missed_profits_ci(spark, data_dir).collect()
+    assert row.weeks == len(totals)
+    assert row.mean_revenue == pytest.approx(np.trunc(totals.revenue.round(2)).mean())
+    assert row.mean_missed == pytest.approx(totals.missed_profit.mean(), abs=0.2 * error)
+    assert row.ci_low < totals.missed_profit.mean() < row.ci_high
+
+
+def test_each_backtest_week_is_fitted_on_rows_three_weeks_old(data_dir, weeks):
     rows = run_sql(data_dir, f"{models_sql.EXPORTED_FEATURES} ORDER BY sku_id, day").to_pandas()
     sundays = rows[(pd.to_datetime(rows.day).dt.weekday == 6) & rows.next_7d.notna()]
-    weeks = reports.weekly_backtest(spark, data_dir).toPandas().sort_values(["sku_id", "day"])
     assert weeks[["sku_id", "day"]].values.tolist() == sundays[["sku_id", "day"]].values.tolist()
     np.testing.assert_allclose(weeks[["price", "sales"]], sundays[["price", "next_7d"]])
     missed = (weeks.pred_7d_q50 - weeks.sales).clip(lower=0) * weeks.price

@@ -1,11 +1,16 @@
 """Every report with one exact result gives what its plain SQL statement gives."""
 
+import shutil
+from datetime import datetime
 from importlib import import_module
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.cli import REPORTS
-from tests.support import assert_same_table, run_sql
+from shelfcast.sources.tables import table_path
+from tests.support import assert_same_table, run_sql, stored_table
 
 
 def statement_of(name):
@@ -23,3 +28,22 @@ def test_report_equals_its_sql(spark, data_dir, name, capsys):
     plan = capsys.readouterr().out
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
+
+
+@pytest.fixture(scope="module")
+def short_history(data_dir, tmp_path_factory):
+    """The same tables, but with the orders of only the last ten days."""
+    folder = shutil.copytree(data_dir, tmp_path_factory.mktemp("short") / "tables")
+    recent = pc.field("timestamp") >= datetime(2022, 8, 22)
+    lines = stored_table(data_dir, "order_lines").filter(recent)
+    pq.write_table(lines, table_path(folder, "order_lines"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["scoring_set", "manual_baseline_forecast", "saved_model_evaluation", "overstock_skus"],
+)
+def test_report_equals_its_sql_when_windows_exceed_the_history(spark, short_history, name):
+    expected = run_sql(short_history, statement_of(name))
+    assert_same_table(REPORTS[name](spark, short_history), expected)
