@@ -11,10 +11,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.execution import start_session
+from shelfcast.operators.replenishment import purchase_lines, service_level_orders
+from shelfcast.operators.sales import blank_names, daily_totals
+from shelfcast.operators.stock import latest_stock
 from shelfcast.plans.daily_cycle import run_daily_cycle
+from shelfcast.plans.deployment import deploy_if_better, refit_products
 from shelfcast.plans.forecast_store import ForecastStore, upload_time_now
 from shelfcast.plans.inference import run_inference
-from shelfcast.plans.nightly_loads import DailyTotals, FeatureStore
+from shelfcast.plans.nightly_loads import DailyTotals, FeatureStore, split_latest_load
+from shelfcast.plans.service import place_orders
 from shelfcast.plans.training import run_training
 from shelfcast.queries import evaluation, features, inventory, models, sales, service
 from shelfcast.sources.tables import SCHEMAS, read_at, stream_parquet
@@ -37,6 +42,7 @@ _LOCATIONS = {
     "statuses": "order statuses, as Parquet",
     "readings": "stock readings, as Parquet",
     "requests": "service requests, as Parquet",
+    "settings": "purchasing settings per product, as Parquet",
     "model": "the saved model",
     "store": "the forecast store",
     "files": "the forecast CSV files of one upload",
@@ -67,6 +73,31 @@ def daily_cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_daily_cycle(spark, args.orders, args.readings, args.home, args.spec)
 
 
+def refit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refit the products of the latest load, and save the merged model as the next version."""
+    lines = read_at(spark, args.lines, "order_lines")
+    _, latest = split_latest_load(lines)
+    merged = refit_products(daily_totals(blank_names(lines)), latest, args.model)
+    return merged.groupBy("source").count()
+
+
+def gate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refit all products, and deploy the models that beat the saved ones on held-out days."""
+    lines = read_at(spark, args.lines, "order_lines")
+    return deploy_if_better(daily_totals(blank_names(lines)), args.model)
+
+
+def purchase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Place a cycle's purchase orders, each product at its own horizon and service level."""
+    orders = service_level_orders(
+        read_at(spark, args.settings, "sku_settings"),
+        latest_stock(read_at(spark, args.readings, "stock_readings")),
+        ForecastStore(spark, args.store, args.spec).current(),
+        args.spec,
+    )
+    return place_orders(purchase_lines(orders), args.home, args.cycle)
+
+
 def merge_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge nightly loads into the stored daily totals and features."""
     lines = read_at(spark, args.lines, "order_lines")
@@ -158,6 +189,10 @@ def build_parser() -> argparse.ArgumentParser:
     uploading = command(upload, "files", "store", spec=True)
     uploading.add_argument("--at", default=upload_time_now(), help="upload time; default now, UTC")
     command(daily_cycle, "orders", "readings", "home", spec=True)
+    command(refit, "lines", "model")
+    command(gate, "lines", "model")
+    purchasing = command(purchase, "settings", "readings", "store", "home", spec=True)
+    purchasing.add_argument("--cycle", required=True, help="such as the date; placed only once")
     command(merge_load, "lines", "home", spec=True)
     reporting = command(report, "data")
     reporting.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")

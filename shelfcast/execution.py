@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A large feature spec would generate longer methods, which the JVM only interprets.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation triples the time to build a plan.

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.execution import full_width
+
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 1000
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -24,6 +29,31 @@ def lookup_join(
     return facts.join(lookup, matching, how).drop(*renamed.values())
 
 
+def hot_keys(facts: DataFrame, key: str, fraction: float = 0.001) -> list:
+    """The few values of ``key`` with very many rows, judged at once from a sample.
+
+    The answer only decides where rows are processed, never which rows are.
+    """
+    counts = facts.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
+    return [row[key] for row in heavy.take(MAX_HOT_KEYS)]
+
+
+def salted_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """``lookup_join`` for a lookup too large ever to be broadcast, with the hottest keys salted.
+
+    The facts of such a key go to a different task from each input partition, which also parts
+    identical rows, and only its one lookup row is copied to all of those tasks.
+    """
+    hot = hot_keys(facts, key)
+    if not hot:
+        return lookup_join(facts, lookup, [key], how)
+    salts = F.when(F.col(key).isin(hot), full_width(facts)).otherwise(1)
+    salted = facts.withColumn("salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(salted, copied, [key, "salt"], how).drop("salt")
+
+
 def days_from(start: int, end: int) -> WindowSpec:
     """For ``with_nearby_days``: the days from ``start`` to ``end`` relative to a row's own."""
     return Window.partitionBy("sku_id").orderBy("day_number").rangeBetween(start, end)

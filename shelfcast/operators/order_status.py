@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import format_day
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import observed_calendar
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import salted_lookup_join
 from shelfcast.operators.sales import PRODUCT_DAY, dated_lines, variants
 from shelfcast.operators.variant_grid import variant_grid
 
@@ -33,7 +33,7 @@ def status_counts(statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STAT
 def matched_totals(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """Per product and day of dated lines: ``matches`` with status records, and accepted units."""
     return (
-        lookup_join(lines, counts, ["order_id"], "inner")
+        salted_lookup_join(lines, counts, "order_id", "inner")
         .groupBy(*PRODUCT_DAY)
         .agg(
             F.sum("records").alias("matches"),
@@ -64,9 +64,9 @@ def reconcile_statuses(
     lines: DataFrame, statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STATUSES
 ) -> DataFrame:
     """Per product, all ordered units split into accepted, refused and without status."""
-    qty = F.col("qty")
+    qty, counts = F.col("qty"), status_counts(statuses, accepted)
     return (
-        lookup_join(dated_lines(lines), status_counts(statuses, accepted), ["order_id"])
+        salted_lookup_join(dated_lines(lines), counts, "order_id", "left")
         .groupBy("sku_id")
         .agg(
             total(qty).alias("ordered_qty"),

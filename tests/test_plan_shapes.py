@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.operators.order_status import daily_accepted_qty
+from shelfcast.operators.joins import lookup_join, salted_lookup_join
 from shelfcast.queries import evaluation, features, models
 
+ROWS = 300_000
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -17,23 +20,32 @@ def plan_of(capsys):
     return explain
 
 
-def test_an_order_with_a_third_of_all_lines_is_split_over_tasks(spark, setting, plan_of):
+@pytest.fixture
+def hot_join(spark, setting):
+    """Facts of which a third are copies of one row, and a lookup that may not be broadcast."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.shuffle.partitions", "32")
+    ids = spark.range(ROWS, numPartitions=32)
+    lookup = ids.selectExpr("id AS order_id").groupBy("order_id").count()
+    return ids.selectExpr("if(id % 3 = 0, 0, id) AS order_id"), lookup
+
+
+def test_adaptive_execution_splits_a_hot_key_of_a_lookup_join(hot_join, setting, plan_of):
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    lines = spark.range(60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS order_id",
-        "timestamp_ntz'2024-01-01' AS timestamp",
-        "id % 100 AS sku_id",
-        "1D AS price",
-        "id AS qty",
-    )
-    sold = daily_accepted_qty(
-        lines, spark.range(60_000).selectExpr("id AS order_id", "1 AS status_id")
-    )
-    assert sum(row.qty for row in sold.collect()) == sum(range(60_000))
-    assert "skew=true" in plan_of(sold)
+    facts, lookup = hot_join
+    wide = facts.withColumn("payload", F.rand(0))
+    totals = lookup_join(wide, lookup, ["order_id"]).agg(F.sum("count"), F.sum("payload"))
+    assert totals.collect()[0][0] == ROWS
+    assert "skew=true" in plan_of(totals)
+
+
+def test_salting_balances_a_hot_key_without_adaptive_execution(hot_join, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    joined = salted_lookup_join(*hot_join, "order_id", "inner")
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).sum("count").collect()]
+    assert sum(per_task) == ROWS
+    assert max(per_task) < ROWS / 10
 
 
 def test_from_lines_to_fitted_models_only_aggregated_rows_are_shuffled(spark, data_dir, capsys):
