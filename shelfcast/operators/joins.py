@@ -11,6 +11,7 @@ from shelfcast.execution import full_width
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
+MIN_SALTS = 256
 
 
 def lookup_join(
@@ -39,17 +40,19 @@ def hot_keys(facts: DataFrame, key: str, fraction: float = 0.001) -> list:
     return [row[key] for row in heavy.take(MAX_HOT_KEYS)]
 
 
-def salted_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """``lookup_join`` for a lookup too large ever to be broadcast, with the hottest keys salted.
+def salted_lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """``lookup_join`` for a lookup that grows like the facts, with the hottest keys salted.
 
-    The facts of such a key go to a different task from each input partition, which also parts
-    identical rows, and only its one lookup row is copied to all of those tasks.
+    The facts of such a key are scattered by the columns ``salt_by`` and by their input partition,
+    which also parts identical rows. Only that key's one lookup row is copied for each salt.
     """
     hot = hot_keys(facts, key)
     if not hot:
         return lookup_join(facts, lookup, [key], how)
-    salts = F.when(F.col(key).isin(hot), full_width(facts)).otherwise(1)
-    salted = facts.withColumn("salt", F.spark_partition_id() % salts)
+    salts = F.when(F.col(key).isin(hot), max(full_width(facts), MIN_SALTS)).otherwise(1)
+    salted = facts.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *salt_by), salts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup_join(salted, copied, [key, "salt"], how).drop("salt")
 

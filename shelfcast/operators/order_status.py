@@ -33,7 +33,7 @@ def status_counts(statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STAT
 def matched_totals(lines: DataFrame, counts: DataFrame) -> DataFrame:
     """Per product and day of dated lines: ``matches`` with status records, and accepted units."""
     return (
-        salted_lookup_join(lines, counts, "order_id", "inner")
+        salted_lookup_join(lines, counts, "order_id", "inner", salt_by=PRODUCT_DAY)
         .groupBy(*PRODUCT_DAY)
         .agg(
             F.sum("records").alias("matches"),
@@ -66,7 +66,7 @@ def reconcile_statuses(
     """Per product, all ordered units split into accepted, refused and without status."""
     qty, counts = F.col("qty"), status_counts(statuses, accepted)
     return (
-        salted_lookup_join(dated_lines(lines), counts, "order_id", "left")
+        salted_lookup_join(dated_lines(lines), counts, "order_id", "left", salt_by=PRODUCT_DAY)
         .groupBy("sku_id")
         .agg(
             total(qty).alias("ordered_qty"),

@@ -19,6 +19,7 @@ READING_KEY = ["sku_id", "checked_at"]
 
 
 def successful(readings: DataFrame) -> DataFrame:
+    """The readings that have a stock value."""
     return readings.where(F.isnotnull("stock"))
 
 

@@ -1,4 +1,4 @@
-"""Judging forecast uploads. An upload is all files with one ``uploaded_at``."""
+"""Validating forecast uploads. An upload is all files with one ``uploaded_at``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.joins import with_latest_moment
 
 
-def judge_uploads(parsed: DataFrame) -> DataFrame:
+def check_uploads(parsed: DataFrame) -> DataFrame:
     """One row per upload. A single bad line fails it, and ``error`` names the first."""
     fault = F.when(F.isnotnull("problem"), F.struct("file_name", "line_no", "problem"))
     files = parsed.groupBy("uploaded_at", "file_name", "problem").agg(

@@ -12,7 +12,7 @@ from shelfcast.execution import cached, no_rows
 from shelfcast.functions.dates import moment
 from shelfcast.operators.forecasts import first_per_product
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.uploads import judge_uploads, valid_uploads
+from shelfcast.operators.uploads import check_uploads, valid_uploads
 from shelfcast.sources.forecast_csv import (
     forecast_columns,
     parse_forecast_lines,
@@ -68,7 +68,7 @@ class ForecastStore:
         if earlier is not None:
             lines = lookup_join(lines, earlier.select("uploaded_at"), ["uploaded_at"], "left_anti")
         parsed = parse_forecast_lines(lines, self.spec).drop("line")
-        with cached(parsed), cached(judge_uploads(parsed).coalesce(1)) as verdicts:
+        with cached(parsed), cached(check_uploads(parsed).coalesce(1)) as verdicts:
             data = self._data_rows(parsed)
             valid = lookup_join(data, valid_uploads(verdicts), ["uploaded_at"], "left_semi")
             self._rows.append_new(valid, _ROW_KEY, at="uploaded_at")
@@ -79,7 +79,7 @@ class ForecastStore:
     def log(self) -> DataFrame:
         """One row per upload, with ``success`` or the ``error`` that refused it."""
         if not self._log.exists():
-            return judge_uploads(self._nothing_parsed())
+            return check_uploads(self._nothing_parsed())
         return self._log.read()
 
     def snapshot(self) -> DataFrame:

@@ -91,28 +91,30 @@ class FeatureStore(_LoadedTable):
         stored_span = self._rows.version().properties.get("span", [])
         before = [date.fromisoformat(day) for day in stored_span]
         with cached(daily_qty(new_lines)) as added:
-            days = [*before, *filter(None, added.agg(F.min("day"), F.max("day")).first())]
+            loaded = [day for day in added.agg(F.min("day"), F.max("day")).first() if day]
+            days = before + loaded
             after = [min(days), max(days)] if days else []
             properties = {"loads": loads, "span": [day.isoformat() for day in after]}
             if not before:
                 rows = feature_table(added, self._spec).select(*self._columns)
                 return self._rows.replace(rows, **properties)
-            changes = self._changes.replace(self._affected_rows(added, before, after))
+            touched = self._first_touched_days(added, before, after)
+            affected = self._affected_rows(added, touched, min([before[1], *loaded]), after)
+            changes = self._changes.replace(affected)
         self._rows.upsert(changes, PRODUCT_DAY, **properties)
         return changes
 
-    def _affected_rows(self, added: DataFrame, before: list[date], after: list[date]) -> DataFrame:
+    def _affected_rows(
+        self, added: DataFrame, touched: DataFrame, first_change: date, after: list[date]
+    ) -> DataFrame:
         """Recompute the rows whose windows hold a new day or a day whose ``qty`` changed."""
         spec = self._spec
         reach = spec.lookback - 1 + spec.lookahead
-        first_change = F.least(added.agg(F.min("day")).scalar(), F.lit(before[1]))
-        within_reach = self.read().where(F.col("day") >= F.date_sub(first_change, reach))
+        within_reach = self._rows.read_months_from(first_change - timedelta(days=reach))
         stored = within_reach.select(*PRODUCT_DAY, F.col("qty").alias("old"))
 
-        since = F.greatest(F.date_sub("day", reach), F.lit(after[0]))
-        context = self._first_touched_days(added, before, after).select(
-            "sku_id", F.explode(each_day(since, F.lit(after[1]))).alias("day")
-        )
+        days = each_day(F.greatest(F.date_sub("day", reach), F.lit(after[0])), F.lit(after[1]))
+        context = touched.select("sku_id", F.explode(days).alias("day"))
         panel = (
             context.join(stored, PRODUCT_DAY, "left")
             .join(added, PRODUCT_DAY, "left")
@@ -135,7 +137,8 @@ class FeatureStore(_LoadedTable):
         self, added: DataFrame, before: list[date], after: list[date]
     ) -> DataFrame:
         """Per product with any change, the earliest ``day`` that is new or has new lines."""
-        known = self.read().where(F.col("day") == before[1]).select("sku_id")
+        last_month = self._rows.read_months_from(before[1])
+        known = last_month.where(F.col("day") == before[1]).select("sku_id")
         newcomers = added.select("sku_id").join(known, "sku_id", "left_anti")
         touched = added.select(*PRODUCT_DAY).unionByName(
             newcomers.withColumn("day", F.lit(after[0]))

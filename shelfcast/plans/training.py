@@ -77,6 +77,8 @@ class TrainingRun:
         return self._stage("daily_sales", build)
 
     def training_rows(self) -> DataFrame:
+        """The complete rows, stored once for the split and both fits."""
+
         def build() -> DataFrame:
             rows = training_set(self.daily_sales(), self._spec)
             return rows.select("sku_id", "day", *self._spec.fit_columns)

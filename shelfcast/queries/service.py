@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import forecasts, requests
 from shelfcast.operators.replenishment import answer_positions
-from shelfcast.operators.uploads import judge_uploads, with_active_upload
+from shelfcast.operators.uploads import check_uploads, with_active_upload
 from shelfcast.plans.forecast_store import ForecastStore
 from shelfcast.plans.service import serve_endpoint
 from shelfcast.queries.inputs import current_forecasts
@@ -42,7 +42,7 @@ def forecast_upload_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every upload, and which one was in force after it."""
     parsed = parse_forecast_lines(read_table(spark, data_dir, "forecast_upload_lines"))
     log = VersionedTable(spark, new_run_folder(spark, "upload-log"))
-    return with_active_upload(log.replace(judge_uploads(parsed))).drop("error")
+    return with_active_upload(log.replace(check_uploads(parsed))).drop("error")
 
 
 def first_forecast_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:

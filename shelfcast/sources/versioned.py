@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +84,7 @@ class VersionedTable:
         return Version(**json.loads(self._root.read_text(f"versions/{name}")))
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return self.version().number > 0
 
     def paths(
@@ -108,6 +110,11 @@ class VersionedTable:
             return no_rows(self._spark, schema)
         return self._spark.read.load(paths, self._format.name, schema, **self._format.read_options)
 
+    def read_months_from(self, day: date | str) -> DataFrame:
+        """Of a table ``by_month``, the month of a date or an ISO time, and all later ones."""
+        version, month = self.version(), str(day)[: len("yyyy-mm")]
+        return self.read([name for name in version.folders if name >= month], version)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
         value = self._partitioning.value.cast("string") if self._partitioning else F.lit("")
@@ -125,6 +132,7 @@ class VersionedTable:
         self._commit(self.version(), rows, partitions, properties)
 
     def append(self, rows: DataFrame, **properties: object) -> None:
+        """Add ``rows``, creating the table if need be."""
         self.replace_partitions((), rows, **properties)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], at: str) -> None:

@@ -89,7 +89,7 @@ class LowStockAlerts(StreamJob):
         carried = ("checked_at", "stock", "threshold")
         latest = (F.max_by(name, "checked_at").alias(name) for name in carried)
         last_settled = alerts.where(~is_open).groupBy("sku_id").agg(*latest)
-        replayed = last_settled.unionByName(self._checks.read().where(is_open))
+        replayed = last_settled.unionByName(self._checks.read_months_from(earliest).where(is_open))
         outdated = self._alerts.partitions_of(alerts.where(is_open))
         settled = self._alerts.read(outdated).where(~is_open)
         rows = settled.unionByName(low_stock_alerts(replayed).where(is_open))

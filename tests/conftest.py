@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Hundreds of tiny queries end before the JVM's optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
