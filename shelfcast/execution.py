@@ -17,7 +17,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A large feature spec would generate longer methods, which the JVM only interprets.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Let stages and micro-batches reuse each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

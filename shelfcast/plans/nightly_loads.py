@@ -81,6 +81,8 @@ class FeatureStore(_LoadedTable):
 
     def __init__(self, spark: SparkSession, location: str, spec: ModelSpec = STANDARD) -> None:
         super().__init__(spark, location)
+        # The first fill is far too large to be shuffled again just for the sake of fewer files.
+        self._first_fill = VersionedTable(spark, f"{location}/rows", by_month("day", gather=False))
         self._changes = VersionedTable(spark, f"{location}/last_changes")
         self._spec = spec
         self._columns = [*PRODUCT_DAY, "qty", *(c.name for c in (*spec.features, *spec.targets))]
@@ -97,7 +99,7 @@ class FeatureStore(_LoadedTable):
             properties = {"loads": loads, "span": [day.isoformat() for day in after]}
             if not before:
                 rows = feature_table(added, self._spec).select(*self._columns)
-                return self._rows.replace(rows, **properties)
+                return self._first_fill.replace(rows, **properties)
             touched = self._first_touched_days(added, before, after)
             affected = self._affected_rows(added, touched, min([before[1], *loaded]), after)
             changes = self._changes.replace(affected)

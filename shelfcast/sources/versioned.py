@@ -46,9 +46,9 @@ class Partitioning:
     gather: bool = False
 
 
-def by_month(column: str) -> Partitioning:
+def by_month(column: str, gather: bool = True) -> Partitioning:
     """For tables over time, whose changes mostly touch the last few months."""
-    return Partitioning(month_start(F.to_date(column)), gather=True)
+    return Partitioning(month_start(F.to_date(column)), gather)
 
 
 @dataclass(frozen=True)
