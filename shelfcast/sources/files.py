@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +16,27 @@ from pyspark.sql import functions as F
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh location for one run's tables, inside the cluster's ``spark.checkpoint.dir``.
 
-    Only a local session may go without that setting: executors elsewhere could not see a
-    temporary folder of this machine.
+    Only a session whose tasks run in this very process may go without that setting: executors
+    elsewhere could not see a temporary folder of this machine.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if shared:
+        return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{tempfile.mkdtemp(prefix='shelfcast-')}/{purpose}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_run_folder`` for tables that nothing reads after the block, which removes it."""
+    location = new_run_folder(spark, purpose)
+    try:
+        yield location
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def fingerprint(spark: SparkSession, location: str | list[str], *settings: object) -> str:
