@@ -1,0 +1,40 @@
+"""Cutting lineage with Parquet tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.sources.files import new_run_folder, scratch_folder
+
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
+    """Once a table is written, nothing needs the shuffles behind it, so Spark may free them."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(location, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` now, into a table that stays for as long as the shared folder does."""
+    return _write_and_read(rows, new_run_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``stored`` whose tables are removed at the end of the block."""
+    numbers = itertools.count()
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
