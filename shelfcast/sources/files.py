@@ -61,6 +61,11 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its full address."""
+        self._system.mkdirs(self._path(""))
+        return self._system.makeQualified(self._path("")).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted base names of the entries that match a glob pattern."""
         found = self._system.globStatus(self._path(pattern))
