@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.execution import spread
+
 
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id, with a null text made empty."""
@@ -13,6 +15,12 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """``identified_texts`` partitioned by id, with the greatest text where an id repeats."""
+    by_id = spread(identified_texts(docs), "doc_id").groupBy("doc_id")
+    return by_id.agg(F.max("text").alias("text"))
+
+
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for every ``doc_id`` in ``chosen``."""
     rows = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")

@@ -5,9 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm import tables
+from shelfcast.llm.decontamination import contamination
+from shelfcast.llm.exact_dedup import exact_duplicates
 from shelfcast.llm.jaccard_join import jaccard_join
+from shelfcast.llm.language_id import fit_languages, identify_languages
+from shelfcast.llm.packing import plan_packing
+from shelfcast.llm.sharding import assign_shards
 from shelfcast.llm.suffix_dedup import remove_repeats
 from shelfcast.llm.tables import read_corpus_table
+from shelfcast.llm.tokenizer import read_vocabulary
+from shelfcast.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from shelfcast.llm.url_filter import Rule, judge_urls
+from shelfcast.llm.warc import page_id_in, read_warc, write_warc
+from shelfcast.sources.files import new_run_folder
+
+SHARDS = 8
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 512 to 8,192 tokens."""
+    return plan_packing(read_corpus_table(spark, data_dir, "documents"), read_vocabulary())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +41,65 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score: ``predicted`` by one common threshold, ``rejected`` by its own."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return judge_toxicity(docs, tables.toxicity_labels(spark, data_dir)).select(
+        "doc_id",
+        tables.held_out_from_toxicity().alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, with revisits for repeated payloads, and report what the archives hold."""
+    folder = new_run_folder(spark, "warc")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder).select(
+        page_id_in("warc-record-id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id_in("warc-refers-to").alias("refers_to"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, or else by trees trained on what they decide."""
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the copy that stays among those equal but for white space."""
+    return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of every document, learned from those that are not ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), tables.held_out_from_languages()
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's slot in one of eight shards of nearly equal bytes.
+
+    Such shards are dealt anew when their number changes, so there is no ``grown_shard``.
+    """
+    return assign_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cutting all repeated 200-byte strings takes from each document, and what is left."""
     cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
@@ -25,3 +110,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))

@@ -20,7 +20,7 @@ from shelfcast.execution import never_broadcast, spread
 from shelfcast.llm import suffixes
 from shelfcast.llm.arrays import unpack
 from shelfcast.llm.census import with_corpus_counts
-from shelfcast.llm.documents import identified_texts
+from shelfcast.llm.documents import identified_texts, one_text_each
 from shelfcast.llm.ranges import MAX_RANGES, range_number, sample_splitters
 from shelfcast.llm.skew import with_group_totals
 from shelfcast.llm.storage import scratch_tables, stored
@@ -120,7 +120,6 @@ def remove_repeats(
     """
     spans = repeated_spans(docs, min_bytes, bucket_suffixes).groupBy("doc_id")
     spans = spans.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    texts = spread(identified_texts(docs), "doc_id").groupBy("doc_id")
-    texts = texts.agg(F.max("text").cast("binary").alias("text"))
+    texts = one_text_each(docs).withColumn("text", F.col("text").cast("binary"))
     texts = texts.withColumn("n_bytes", F.length("text").cast("long"))
     return texts.join(never_broadcast(spans), "doc_id", "left").mapInArrow(_cut, _CUT)
