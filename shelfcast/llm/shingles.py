@@ -124,14 +124,14 @@ def _overlaps(bitsets: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
 def _group_pairs(
     prefixes: np.ndarray, sizes: np.ndarray, n_left: int, within: bool, similarity: Similarity
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left group with the later or right groups that pass the three filters.
+    """Each left group with the groups that pass three filters: right ones, or itself and later ones.
 
     Their prefixes must meet, their sizes must be close enough, and what the prefixes share plus
     the longer suffix must be enough for a link.
     """
     suffixes = similarity.suffix_length(sizes)
     for group in range(n_left):
-        others = np.arange(group + 1 if within else n_left, len(sizes))
+        others = np.arange(group if within else n_left, len(sizes))
         common = _overlaps(prefixes, group, others)
         most = np.minimum(
             common + np.maximum(suffixes[group], suffixes[others]),
@@ -166,8 +166,9 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
     for group, partners in _group_pairs(prefixes, sizes[leaders], n_left, within, similarity):
         counts = group_sizes[partners]
-        others = np.repeat(leaders[partners], counts) + arrays.positions_within(counts)
+        expanded = np.repeat(leaders[partners], counts) + arrays.positions_within(counts)
         for member in range(leaders[group], leaders[group] + group_sizes[group]):
+            others = expanded[expanded > member]
             overlaps = _overlaps(sets, member, others)
             linked = others[similarity.reached(overlaps, sizes[member], sizes[others])]
             n_links[member] += copies[linked].sum()
