@@ -15,10 +15,10 @@ from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.exact_dedup import drop_exact_duplicates
 from shelfcast.llm.jaccard_join import drop_near_duplicates
 from shelfcast.llm.packing import plan_packing
-from shelfcast.llm.storage import scratch_tables, stored
 from shelfcast.llm.tables import read_corpus_table, toxicity_labels
 from shelfcast.llm.tokenizer import read_vocabulary
 from shelfcast.llm.toxicity import drop_toxic
+from shelfcast.sources.staging import scratch_tables, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
