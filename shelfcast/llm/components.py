@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.skew import look_up, with_group_totals
-from shelfcast.llm.storage import Store
+from shelfcast.sources.staging import Store
 
 
 def _all_stars(edges: DataFrame) -> bool:

@@ -28,7 +28,7 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.documents import identified_texts, one_row_each
 from shelfcast.llm.shingles import Similarity
 from shelfcast.llm.skew import look_up, with_group_totals
-from shelfcast.llm.storage import Store, scratch_tables, stored
+from shelfcast.sources.staging import Store, scratch_tables, stored
 
 BLOCK_WEIGHT = 1 << 18
 _CLASS_WEIGHT = 256

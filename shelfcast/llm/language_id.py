@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays, language_mixture
 from shelfcast.llm.language_mixture import BUCKET_BITS, ORDERS, Mixture
-from shelfcast.llm.storage import scratch_tables
+from shelfcast.sources.staging import scratch_tables
 
 UNDETERMINED = "und"
 

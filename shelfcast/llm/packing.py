@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import never_broadcast, spread
 from shelfcast.llm.documents import one_text_each
-from shelfcast.llm.storage import stored
 from shelfcast.llm.tokenizer import Tokenizer
+from shelfcast.sources.staging import stored
 
 # What a sequence of each length costs to train on, in tokens: a fixed overhead, its positions, and
 # attention between them. Per token, 2,048 is cheapest, so longer ones open for long pieces only.

@@ -9,7 +9,7 @@ import pytest
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.shingles import Similarity
-from shelfcast.llm.storage import scratch_tables
+from shelfcast.sources.staging import scratch_tables
 from tests.llm.support import documents, edited, prose, texts_by_id, with_odd_rows
 from tests.support import rows_of
 

@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfcast.llm.storage import stored
 from shelfcast.llm.tables import SCHEMAS
+from shelfcast.sources.staging import stored
 from shelfcast.sources.tables import table_path
 from tests.llm.support import documents, edited, prose
 from tests.support import rows_of
