@@ -1,7 +1,8 @@
-"""Strictly typed JSON fields.
+"""Strictly typed JSON fields, where the last value of a repeated key counts.
 
-``from_json`` cannot tell an absent field from an explicit null, and it coerces between types.
-These expressions go through Spark's variant type, which keeps both distinctions.
+``from_json`` with a schema cannot tell an absent field from an explicit null and coerces between
+types, and the variant type refuses repeated keys. So objects are read as their entries with the
+values as text. All strings get a mark first, which keeps ``"7"`` apart from ``7``.
 """
 
 from __future__ import annotations
@@ -9,35 +10,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import NUMBER_PATTERN, parse_integer
+
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "@"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_document(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
+    """The entries of a text that is exactly one JSON object, else null.
 
     Spark stops reading after the first value and would accept ``{"a": 1} junk``. So the text is
     parsed as the first item of a list whose second item, the text's own hash, must be reached.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    whole = F.filter(F.array(sealed), lambda x: F.try_variant_get(x, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+    seal = F.xxhash64(text).cast("string")
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1"')
+    sealed = F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]"))
+    items = F.from_json(sealed, "array<string>", _STRICT)
+    whole = F.filter(F.array(items), lambda pair: F.get(pair, 1) == seal)
+    return as_object(F.get(F.get(whole, 0), 0))
 
 
-def member(document: Column, key: str) -> Column:
+def member(entries: Column, key: str) -> Column:
     """An object's member. It is SQL null only if absent; a JSON null is a value."""
-    return F.try_variant_get(document, f"$.{key}", "variant")
+    named = F.filter(entries, lambda entry: entry["key"] == _MARK + key)
+    values = F.transform(named, lambda entry: F.coalesce(entry["value"], F.lit("null")))
+    return F.try_element_at(values, F.lit(-1))
+
+
+def as_object(value: Column) -> Column:
+    """The entries of a JSON object in their order, else null."""
+    return F.map_entries(F.from_json(value, "map<string, string>", _STRICT))
 
 
 def as_integer(value: Column, data_type: str = "bigint") -> Column:
     """A JSON integer that fits ``data_type``; null for ``7.0``, ``"7"``, ``true`` and the like."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+    return parse_integer(value).try_cast(data_type)
 
 
 def as_number(value: Column) -> Column:
     """Any JSON number as a double, else null."""
-    numeric = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(numeric, value.try_cast("double"))
+    return F.when(value.rlike(NUMBER_PATTERN), value.try_cast("double"))
 
 
 def as_list(value: Column) -> Column:
     """The items of a JSON list, else null."""
-    return value.try_cast("array<variant>")
+    return F.from_json(value, "array<string>", _STRICT)

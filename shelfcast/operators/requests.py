@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.json_fields import as_integer, as_list, as_number, member, parse_document
+from shelfcast.functions.json_fields import (
+    as_integer,
+    as_list,
+    as_number,
+    as_object,
+    member,
+    parse_document,
+)
 from shelfcast.operators.replenishment import DEFAULT_HORIZON, DEFAULT_LEVEL, answer_positions
 from shelfcast.specs import STANDARD, ModelSpec
 
@@ -35,7 +42,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     """Replace the ``body`` of each distinct request by its fields, with defaults applied.
 
     ``entries`` lists the products and their stock. It is null if anything about the request is
-    invalid: its endpoint, its JSON, a missing field, an explicit null or a wrong type.
+    invalid: its endpoint, its JSON, a missing field, an explicit null or a wrong type. Where an
+    object repeats a key, its last value counts.
     """
     single = F.col("endpoint").isin(ORDER_QUANTITY, PROJECTED_STOCK)
     document = F.col("document")
@@ -50,7 +58,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         F.when(single & level.isNull(), DEFAULT_LEVEL)
         .otherwise(as_number(level))
         .alias("confidence_level"),
-        F.transform(items, _entry).alias("entries"),
+        F.transform(F.transform(items, as_object), _entry).alias("entries"),
     )
     valid = (
         F.isnotnull("horizon_days")

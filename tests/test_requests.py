@@ -21,6 +21,11 @@ BODIES = {
     (SINGLE, '{"sku": {"sku_id": 1}, "Horizon_days": 9}'): (7, 0.1, [(1, 0)]),
     (SINGLE, '{"sku": {"sku_id": 9223372036854775807}}'): (7, 0.1, [(2**63 - 1, 0)]),
     (SINGLE, '{"sku": {"sku_id": 1}, "sku_stock": "ignored"}'): (7, 0.1, [(1, 0)]),
+    (SINGLE, '{"sku": {"sku_id": 1}, "tag": 1, "tag": {"a": 1, "a": 1}}'): (7, 0.1, [(1, 0)]),
+    (SINGLE, '{"sku": 5, "sku": {"sku_id": null, "sku_id": 2}}'): (7, 0.1, [(2, 0)]),
+    (SINGLE, r'{"\u0073ku": {"sku_id": 1}, "note": "\"sku\": \\"}'): (7, 0.1, [(1, 0)]),
+    (SINGLE, '{"sku": {"sku_id": 1, "sku_id": null}}'): None,
+    (SINGLE, r'{"sku": "{\"sku_id\": 1}"}'): None,
     (SINGLE, '{"sku": {"sku_id": 9223372036854775808}}'): None,
     (SINGLE, '{"sku": {"sku_id": 1}, "horizon_days": 2147483648}'): None,
     (SINGLE, '{"sku": {"sku_id": 1}, "horizon_days": 7.0}'): None,
