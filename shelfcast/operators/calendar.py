@@ -24,14 +24,18 @@ class Span:
         """From the first to the last ``day`` of a whole table."""
         return cls(rows.agg(F.min("day")).scalar(), rows.agg(F.max("day")).scalar())
 
+    def head(self, days: int) -> Span:
+        """The first ``days`` days, or all if there are fewer."""
+        return Span(self.first, F.least(self.last, F.date_add(self.first, days - 1)))
+
     def tail(self, days: int) -> Span:
         """The last ``days`` days, or all if there are fewer."""
         return Span(F.greatest(self.first, F.date_sub(self.last, days - 1)), self.last)
 
 
-def observed_calendar(lines: DataFrame) -> DataFrame:
-    """The days with at least one order line, whatever its product or status."""
-    return lines.select(F.to_date("timestamp").alias("day")).dropna().distinct()
+def observed_calendar(rows: DataFrame) -> DataFrame:
+    """Every ``day`` that occurs in a table, and none between."""
+    return rows.select("day").dropna().distinct()
 
 
 def contiguous_calendar(rows: DataFrame) -> DataFrame:

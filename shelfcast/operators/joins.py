@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import full_width
 
-HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1000
 MIN_SALTS = 256
 
+# Rows of a key and a few numbers, so this many make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -30,30 +31,44 @@ def lookup_join(
     return facts.join(lookup, matching, how).drop(*renamed.values())
 
 
-def hot_keys(facts: DataFrame, key: str, fraction: float = 0.001) -> list:
-    """The few values of ``key`` with very many rows, judged at once from a sample.
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a narrow join side now, and have it broadcast only if it is small."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def hot_keys(counts: DataFrame, key: str) -> DataFrame:
+    """The keys whose ``count`` would fill more than a quarter of an even partition.
 
-    The answer only decides where rows are processed, never which rows are.
+    There cannot be more than four of them per partition, however large the data is.
     """
-    counts = facts.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heavy.take(MAX_HOT_KEYS)]
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("count") > total / (4 * full_width(counts))).select(key)
 
 
 def salted_lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, salt_by: Sequence[str] = ()
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    salt_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup_join`` for a lookup that grows like the facts, with the hottest keys salted.
+    """``lookup_join`` for a lookup that grows like the facts, with all ``hot_keys`` salted.
 
     The facts of such a key are scattered by the columns ``salt_by`` and by their input partition,
-    which also parts identical rows. Only that key's one lookup row is copied for each salt.
+    which also parts identical rows. Only that key's one lookup row is copied for each salt. Keys
+    are counted in a pass of their own, unless ``counts`` has them from a stored sample.
     """
-    hot = hot_keys(facts, key)
-    if not hot:
-        return lookup_join(facts, lookup, [key], how)
-    salts = F.when(F.col(key).isin(hot), max(full_width(facts), MIN_SALTS)).otherwise(1)
-    salted = facts.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *salt_by), salts))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if counts is None:
+        counts = facts.where(F.isnotnull(key)).groupBy(key).count()
+    hot = hot_keys(counts, key).withColumn("salts", F.lit(max(full_width(facts), MIN_SALTS)))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(hot), key, "left").withColumn("salt", salt).drop("salts")
+
+    salted = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *salt_by), salts))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup_join(salted, copied, [key, "salt"], how).drop("salt")
 
 

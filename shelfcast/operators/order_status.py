@@ -15,12 +15,16 @@ from shelfcast.functions.dates import format_day
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import observed_calendar
 from shelfcast.operators.joins import salted_lookup_join
-from shelfcast.operators.sales import PRODUCT_DAY, dated_lines, variants
+from shelfcast.operators.sales import PRODUCT_DAY, dated_lines, variant_days, variants
 from shelfcast.operators.variant_grid import variant_grid
+from shelfcast.sources.staging import stored
 
 # The status codes of an order that counts as a sale.
 ACCEPTED_STATUSES = (1, 3, 4, 5, 6)
 
+# The share of lines by which very large orders are told from the others.
+ORDER_SAMPLE = 0.001
+
 
 def status_counts(statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STATUSES) -> DataFrame:
     """Per order, its number of status ``records`` and how many of them are ``accepted``."""
@@ -30,10 +34,12 @@ def status_counts(statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STAT
     )
 
 
-def matched_totals(lines: DataFrame, counts: DataFrame) -> DataFrame:
+def matched_totals(
+    lines: DataFrame, counts: DataFrame, order_sizes: DataFrame | None = None
+) -> DataFrame:
     """Per product and day of dated lines: ``matches`` with status records, and accepted units."""
     return (
-        salted_lookup_join(lines, counts, "order_id", "inner", salt_by=PRODUCT_DAY)
+        salted_lookup_join(lines, counts, "order_id", "inner", PRODUCT_DAY, order_sizes)
         .groupBy(*PRODUCT_DAY)
         .agg(
             F.sum("records").alias("matches"),
@@ -52,11 +58,19 @@ def daily_accepted_qty(
 def daily_sales_by_status(
     lines: DataFrame, statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STATUSES
 ) -> DataFrame:
-    """Accepted units for every catalog variant on every day on which the shop had an order."""
-    sold = daily_accepted_qty(lines, statuses.where(F.col("status_id").isin(*accepted)), accepted)
+    """Accepted units for every catalog variant on every day on which the shop had an order.
+
+    The lines are read twice: to meet their statuses, and for a stored summary that gives the
+    catalog, the calendar and a sample of the orders.
+    """
+    sampled = F.when(F.rand(0) < ORDER_SAMPLE, F.col("order_id"))
+    summary = stored(variant_days(lines.withColumn("order_id", sampled), "order_id"), "variant-days")
+    sizes = summary.dropna(subset="order_id").groupBy("order_id").agg(F.sum("lines").alias("count"))
+    counts = status_counts(statuses.where(F.col("status_id").isin(*accepted)), accepted)
+    sold = matched_totals(dated_lines(lines), counts, sizes)
     of_any_variant = sold.selectExpr("*", "string(NULL) AS sku", "double(NULL) AS price")
-    catalog = variants(lines).withColumn("sales_per_day", F.lit(1))
-    grid = variant_grid(catalog, observed_calendar(lines), of_any_variant)
+    catalog = variants(summary).withColumn("sales_per_day", F.lit(1))
+    grid = variant_grid(catalog, observed_calendar(summary), of_any_variant)
     return grid.withColumn("day", format_day(F.col("day")))
 
 

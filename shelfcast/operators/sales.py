@@ -16,6 +16,7 @@ from shelfcast.functions.numbers import nan_to_null, total
 from shelfcast.operators.calendar import Span, contiguous_calendar, fill_calendar
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.variant_grid import variant_grid
+from shelfcast.sources.staging import stored
 
 PRODUCT_DAY = ["sku_id", "day"]
 VARIANT = ["sku_id", "sku", "price"]
@@ -98,6 +99,17 @@ def variants(lines: DataFrame) -> DataFrame:
     return _product_lines(lines).select(*VARIANT).distinct()
 
 
+def variant_days(lines: DataFrame, *more_keys: str) -> DataFrame:
+    """``qty`` and ``lines`` per day, product, name and price, also where some of these are null.
+
+    Catalogs, calendars and sums can all be taken from this without reading the lines again.
+    """
+    keyed = lines.withColumns({"day": F.to_date("timestamp"), "price": nan_to_null("price")})
+    return keyed.groupBy("day", *VARIANT, *more_keys).agg(
+        total("qty").alias("qty"), F.count("*").alias("lines")
+    )
+
+
 def sku_catalog(lines: DataFrame) -> DataFrame:
     """Each variant with its lines, its first and last day, and its product's variant count."""
     catalog = (
@@ -119,10 +131,11 @@ def daily_sales_dense(lines: DataFrame) -> DataFrame:
     A day without sales takes the variant's name and price; a day's sum keeps its own. Products
     with several variants therefore multiply, so features are built on ``daily_sales_panel``.
     """
-    sums = daily_qty_by_variant(lines)
+    summary = stored(variant_days(lines).drop("lines"), "variant-days")
+    sums = summary.dropna()
     per_day = sums.groupBy(*PRODUCT_DAY).count()
     busiest = per_day.groupBy("sku_id").agg(F.max("count").alias("sales_per_day"))
-    sold = lookup_join(variants(lines), busiest, ["sku_id"], "inner")
+    sold = lookup_join(variants(summary), busiest, ["sku_id"], "inner")
     return variant_grid(sold, contiguous_calendar(sums), sums)
 
 
@@ -141,6 +154,18 @@ def head(sales: DataFrame, rows: int = 10, sku_id: int | None = None) -> DataFra
     return numbered.select((F.col("index") + 1).alias("position"), "row.*")
 
 
+def preview(lines: DataFrame, rows: int = 10, sku_id: int | None = None) -> DataFrame:
+    """The ``head`` of the gap-free daily units, filling only products and days that can be in it."""
+    dated = dated_lines(lines)
+    history = Span.of(dated)
+    if sku_id is None:
+        first_products = dated.select("sku_id").distinct().orderBy("sku_id").limit(rows)
+        shown = F.col("sku_id") <= first_products.agg(F.max("sku_id")).scalar()
+    else:
+        shown = F.col("sku_id") == sku_id
+    return head(fill_calendar(daily_qty(lines.where(shown)), history.head(rows)), rows)
+
+
 def price_history(daily: DataFrame) -> DataFrame:
     """Periods of unchanged daily price, covering the whole history, and the units sold in each.
 
@@ -176,23 +201,19 @@ def order_calendar(lines: DataFrame) -> DataFrame:
     return contiguous_calendar(observed).join(observed, "day", "left").fillna({"lines": 0})
 
 
-def weekly_activity(lines: DataFrame, precision: int = 14) -> DataFrame:
+def weekly_activity(lines: DataFrame, error: float = 0.01) -> DataFrame:
     """Lines and units per week, with sketched counts of distinct orders and products.
 
-    A sketch of ``2 ** precision`` registers has a standard error of 0.8% by default, and is all
-    that a task sends on for a week.
+    A sketch with this standard ``error`` is all that a task sends on for a week. The estimate
+    follows from its registers alone, so repeated rows and the partitioning cannot change it.
     """
-
-    def distinct(name: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(name, precision))
-
     return (
         lines.where(F.isnotnull("timestamp"))
         .groupBy(week_ending(F.to_date("timestamp")).alias("week"))
         .agg(
             F.count("*").alias("lines"),
             total("qty").alias("units"),
-            distinct("order_id").alias("approx_orders"),
-            distinct("sku_id").alias("approx_products"),
+            F.approx_count_distinct("order_id", error).alias("approx_orders"),
+            F.approx_count_distinct("sku_id", error).alias("approx_products"),
         )
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import order_status, sales
-from shelfcast.operators.calendar import fill_calendar
 from shelfcast.plans.nightly_loads import DailyTotals, split_latest_load
 from shelfcast.sources.files import new_run_folder
 from shelfcast.sources.order_csv import OrderIntake, take_in_orders
@@ -85,7 +84,7 @@ def sku_head(
     spark: SparkSession, data_dir: str, rows: int = 10, sku_id: int | None = None
 ) -> DataFrame:
     """A preview of the daily sales: the first rows by product and day."""
-    return sales.head(fill_calendar(sales.daily_qty(_lines(spark, data_dir))), rows, sku_id)
+    return sales.preview(_lines(spark, data_dir), rows, sku_id)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +115,6 @@ def accepted_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted daily sales after taking in order lines and statuses as two streams."""
     job = AcceptedSales(spark, new_run_folder(spark, "accepted-sales"))
     return job.catch_up(
-        stream_table(spark, data_dir, "order_lines"), stream_table(
-            spark, data_dir, "order_statuses"
-        )
+        stream_table(spark, data_dir, "order_lines"),
+        stream_table(spark, data_dir, "order_statuses"),
     )

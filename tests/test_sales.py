@@ -76,6 +76,14 @@ def test_the_preview_takes_a_row_count_and_a_product(lines):
     assert rows_of(preview, "position", "sku_id", "qty") == [(1, 2, 0), (2, 2, 1)]
 
 
+@pytest.mark.parametrize(
+    ("rows", "sku_id", "units"), [(1, None, [5]), (6, None, [5, 0, 0, 4, 0, 1]), (9, 2, [0, 1, 0, 7])]
+)
+def test_a_preview_straight_from_the_lines_shows_the_same_rows(lines, rows, sku_id, units):
+    found = rows_of(sales.preview(lines, rows, sku_id), "position", "qty")
+    assert found == list(enumerate(units, 1))
+
+
 @pytest.mark.parametrize("report", [reports.daily_sales_by_status, reports.daily_sales_dense])
 def test_rows_are_delivered_by_product_then_day(spark, data_dir, report):
     delivered = report(spark, data_dir).toArrow().select(["sku_id", "day"])
@@ -121,3 +129,17 @@ def test_distinct_counts_stay_close_in_a_busy_week(spark):
     )
     (week,) = sales.weekly_activity(busy).collect()
     assert (week.approx_orders, week.approx_products) == pytest.approx((300_000, 66_667), rel=0.05)
+
+
+def test_repeating_lines_in_other_files_changes_no_estimate(spark):
+    lines = spark.range(30_000, numPartitions=1).selectExpr(
+        "id AS order_id",
+        "timestamp_ntz'2024-03-01' + make_dt_interval(int(id % 6 * 7)) AS timestamp",
+        "id DIV 9 AS sku_id",
+        "1L AS qty",
+    )
+    once, twice = (
+        rows_of(sales.weekly_activity(rows), "week", "approx_orders", "approx_products")
+        for rows in (lines, lines.union(lines.repartition(3)))
+    )
+    assert once == twice
