@@ -15,6 +15,10 @@ MARKET_INPUTS = ("discount_pct", "promo_days_next_7d", "price_ratio")
 PROMOTION_LOOKAHEAD = 7
 OFFER_LIFETIME = 30
 
+_VALUES_WITH_GAPS = """flatten(transform(known, (entry, n) -> concat(
+    array_repeat(NULL, coalesce(datediff(entry.day, get(known, n - 1).day) - 1, 0)),
+    array(entry.values))))"""
+
 
 def with_category(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Add each product's ``category``; null for products without settings."""
@@ -25,9 +29,9 @@ def promotion_days(promotions: DataFrame, span: Span) -> DataFrame:
     """For days in or shortly before a promotion: the best discount and the covered days ahead."""
     reach = F.date_add(span.last, PROMOTION_LOOKAHEAD)
     days = each_day(F.greatest("start_day", span.first), F.least("end_day", reach))
+    periods = promotions.groupBy("sku_id", "start_day", "end_day")
     covered = (
-        promotions.groupBy("sku_id", "start_day", "end_day")
-        .agg(F.max(or_zero("discount_pct")).alias("discount"))
+        spread(periods.agg(F.max(or_zero("discount_pct")).alias("discount")), "sku_id")
         .withColumn("covered_day", F.explode(days))
         .groupBy("sku_id", "covered_day")
         .agg(F.max("discount").alias("discount"))
@@ -59,7 +63,7 @@ def competitor_days(offers: DataFrame, span: Span, lifetime: int = OFFER_LIFETIM
     until = F.least(F.date_sub(next_seen, 1), F.date_add("seen_on", lifetime - 1))
     days = each_day(F.greatest("seen_on", span.first), F.least("until", span.last))
     return (
-        spread(closing, "sku_id", "competitor")
+        spread(closing, "sku_id")
         .withColumn("until", until)
         .withColumn("day", F.explode(days))
         .groupBy(*PRODUCT_DAY)
@@ -67,11 +71,29 @@ def competitor_days(offers: DataFrame, span: Span, lifetime: int = OFFER_LIFETIM
     )
 
 
-def with_market(rows: DataFrame, promotions: DataFrame, offers: DataFrame, span: Span) -> DataFrame:
-    """Add promotion and competitor columns to priced product-days that lie within ``span``."""
-    return (
-        rows.join(never_broadcast(promotion_days(promotions, span)), PRODUCT_DAY, "left")
-        .fillna(0, subset=["discount_pct", "promo_days_next_7d"])
-        .join(never_broadcast(competitor_days(offers, span)), PRODUCT_DAY, "left")
-        .withColumn("price_ratio", F.col("price") / F.col("competitor_price"))
+def _with_own_day(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Left join on product and day that leaves both sides partitioned by product alone.
+
+    A product's ``days`` become one array, as long as the calendar at most, that its rows index.
+    """
+    names = days.drop(*PRODUCT_DAY).columns
+    entry = F.struct("day", F.struct(*names).alias("values"))
+    series = (
+        days.groupBy("sku_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("known"))
+        .selectExpr("sku_id", "known[0].day AS _since", f"{_VALUES_WITH_GAPS} AS _series")
     )
+    own = F.get("_series", F.datediff("day", "_since"))
+    joined = spread(rows, "sku_id").join(never_broadcast(series), "sku_id", "left")
+    return joined.select(*rows.columns, *(own[name].alias(name) for name in names))
+
+
+def with_market(rows: DataFrame, promotions: DataFrame, offers: DataFrame, span: Span) -> DataFrame:
+    """Add promotion and competitor columns to priced product-days that lie within ``span``.
+
+    Promotions and offers go to their product's partition first and are expanded to days there.
+    """
+    promoted = _with_own_day(rows, promotion_days(promotions, span))
+    promoted = promoted.fillna(0, subset=["discount_pct", "promo_days_next_7d"])
+    priced = _with_own_day(promoted, competitor_days(offers, span))
+    return priced.withColumn("price_ratio", F.col("price") / F.col("competitor_price"))
