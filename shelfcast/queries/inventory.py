@@ -7,6 +7,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import replenishment, stock
+from shelfcast.operators.demand import corrected_demand
+from shelfcast.operators.sales import daily_qty
 from shelfcast.plans.service import place_orders
 from shelfcast.queries.inputs import current_forecasts, current_stock, daily_sales
 from shelfcast.sources.files import new_run_folder
@@ -78,6 +80,12 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stockout_spells(_readings(spark, data_dir))
 
 
+def stockout_corrected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand: sales, lifted to the product's usual level on days when it was out of stock."""
+    daily = daily_qty(read_table(spark, data_dir, "order_lines"))
+    return corrected_demand(daily, _readings(spark, data_dir))
+
+
 def overstock_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products holding more than they sold in 60 days, and the money frozen in them."""
     return stock.overstock(_readings(spark, data_dir), daily_sales(spark, data_dir))

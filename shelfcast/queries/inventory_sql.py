@@ -124,3 +124,20 @@ states AS (
 )
 SELECT * FROM states
 QUALIFY alert <> lag(alert, 1, 'recovered') OVER (PARTITION BY sku_id ORDER BY checked_at)"""
+
+STOCKOUT_CORRECTED_DEMAND = f"""
+WITH {PANEL}, {_STOCK},
+states AS (
+    SELECT sku_id, day, qty,
+           CASE WHEN lowest <= 0 THEN 'out' WHEN lowest > 0 THEN 'in' ELSE 'unknown' END
+           AS stock_state
+    FROM panel LEFT JOIN (
+        SELECT sku_id, checked_at::DATE AS day, min(stock) AS lowest FROM readings GROUP BY ALL
+    ) USING (sku_id, day)
+),
+usual AS (
+    SELECT o.sku_id, o.day, list_avg(list(e.qty ORDER BY e.day DESC)[:60]) AS usual_qty
+    FROM states o JOIN states e ON e.sku_id = o.sku_id AND e.day < o.day
+    WHERE o.stock_state = 'out' AND e.stock_state <> 'out' GROUP BY o.sku_id, o.day
+)
+SELECT *, greatest(qty, usual_qty) AS demand FROM states LEFT JOIN usual USING (sku_id, day)"""
