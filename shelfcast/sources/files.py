@@ -66,6 +66,13 @@ class Folder:
         self._system.mkdirs(self._path(""))
         return self._system.makeQualified(self._path("")).toString()
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._system.makeQualified(self._path("")).depth()
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted base names of the entries that match a glob pattern."""
         found = self._system.globStatus(self._path(pattern))

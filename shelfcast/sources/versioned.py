@@ -4,10 +4,15 @@
 between finds half a table. Here Spark writes every change to a new folder, and only then a small
 numbered record names the folders that make up the table. Readers follow the latest record, a
 failed write is never seen, and earlier versions stay readable. One job writes a table at a time.
+
+Appended folders are merged eight at a time, and those eight at a time again. So a record names
+only a few folders per partition, and a row is rewritten only a few times in its life.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -24,6 +29,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.sources.files import Folder
 
 _PARTITION = "part"
+_FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,11 @@ def by_month(column: str, gather: bool = True) -> Partitioning:
     return Partitioning(month_start(F.to_date(column)), gather)
 
 
+def by_hash(column: str, buckets: int = 32) -> Partitioning:
+    """For tables that are looked up by an id which says nothing about time."""
+    return Partitioning(F.pmod(F.xxhash64(column), F.lit(buckets)), gather=True)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number 0 is a table that was never written."""
@@ -61,6 +72,10 @@ class Version:
     properties: dict = field(default_factory=dict)
 
 
+def _record(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
 class VersionedTable:
     """A table at ``location``. Every write takes JSON ``properties`` that commit with it."""
 
@@ -78,14 +93,17 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or the one with the given number."""
-        name = f"{number:010d}.json" if number else self._root.last_name("versions/*.json")
-        if name is None:
-            return Version()
-        return Version(**json.loads(self._root.read_text(f"versions/{name}")))
+        number = number or self._latest_number()
+        return Version(**json.loads(self._root.read_text(_record(number)))) if number else Version()
+
+    def _latest_number(self) -> int:
+        """Records are numbered without gaps, so bisection finds the last without listing them."""
+        beyond = next(2**n for n in itertools.count() if not self._root.has(_record(2**n)))
+        return bisect.bisect(range(1, beyond), False, key=lambda n: not self._root.has(_record(n)))
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self.version().number > 0
+        return self._root.has(_record(1))
 
     def paths(
         self, partitions: Collection[str] | None = None, version: Version | None = None
@@ -98,6 +116,12 @@ class VersionedTable:
             for folder in folders
         ]
 
+    def superseded(self) -> list[str]:
+        """The folders that the latest version does not use, for a retention job to expire."""
+        in_use = {name.split("/")[1] for names in self.version().folders.values() for name in names}
+        unused = (name for name in self._root.names("data/*") if name not in in_use)
+        return [f"{self._root.location}/data/{name}" for name in unused]
+
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
@@ -123,13 +147,15 @@ class VersionedTable:
     def replace(self, rows: DataFrame, **properties: object) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         base = self.version()
-        return self.read(version=self._commit(base, rows, base.folders, properties))
+        return self.read(version=self._commit(base, {}, rows, properties))
 
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, **properties: object
     ) -> None:
         """Drop ``partitions`` and add ``rows``."""
-        self._commit(self.version(), rows, partitions, properties)
+        base = self.version()
+        kept = {name: folders for name, folders in base.folders.items() if name not in partitions}
+        self._merge_folders(self._commit(base, kept, rows, properties))
 
     def append(self, rows: DataFrame, **properties: object) -> None:
         """Add ``rows``, creating the table if need be."""
@@ -184,19 +210,30 @@ class VersionedTable:
             return self.read(version=version)
         return self.replace(build(), source=source, **properties)
 
+    def _merge_folders(self, base: Version, level: int = 0) -> None:
+        crowded, kept = {}, dict(base.folders)
+        for name, folders in base.folders.items():
+            peers = [folder for folder in folders if folder.startswith(f"data/{level}-")]
+            if len(peers) >= _FOLDERS_PER_MERGE:
+                crowded[name], kept[name] = peers, [f for f in folders if f not in peers]
+        if crowded:
+            rows = self.read(version=Version(base.number, base.schema, crowded))
+            merged = self._commit(base, kept, rows, base.properties, level + 1)
+            self._merge_folders(merged, level + 1)
+
     def _commit(
-        self, base: Version, rows: DataFrame, dropped: Collection[str], properties: dict
+        self, base: Version, kept: dict, rows: DataFrame, properties: dict, level: int = 0
     ) -> Version:
-        folders = {name: list(kept) for name, kept in base.folders.items() if name not in dropped}
-        for partition, folder in self._write(rows).items():
+        folders = {name: list(names) for name, names in kept.items()}
+        for partition, folder in self._write(rows, level).items():
             folders.setdefault(partition, []).append(folder)
         version = Version(base.number + 1, rows.schema.jsonValue(), folders, properties)
-        self._root.create_text(f"versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._root.create_text(_record(version.number), json.dumps(asdict(version)))
         return version
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, level: int) -> dict[str, str]:
         """Write to a new folder, and tell where each partition went."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{level}-{uuid.uuid4().hex}"
         if self._partitioning:
             rows = rows.withColumn(_PARTITION, self._partitioning.value.cast("string"))
             if self._partitioning.gather:

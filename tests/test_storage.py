@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.sources import versioned
 from shelfcast.sources.files import Folder, new_run_folder
 from shelfcast.sources.model_store import load_model, save_model
 from shelfcast.sources.tables import SCHEMAS
@@ -41,6 +42,16 @@ def test_an_upsert_rewrites_only_months_with_updated_rows(spark, home, adding, m
     assert march not in table.paths()
 
 
+def test_appended_folders_are_merged_and_the_old_ones_are_listed(spark, home, monkeypatch):
+    monkeypatch.setattr(versioned, "_FOLDERS_PER_MERGE", 3)
+    table = VersionedTable(spark, home)
+    for batch in range(10):
+        table.append(spark.range(batch, batch + 1), batch_id=batch)
+    assert rows_of(table.read()) == [(batch,) for batch in range(10)]
+    assert (len(table.paths()), table.version().properties) == (2, {"batch_id": 9})
+    assert len(set(table.superseded()) - set(table.paths())) == table.version().number - 2
+
+
 def test_two_writers_cannot_commit_the_same_version(spark, home):
     Folder(spark, home).create_text("versions/1.json", "first")
     with pytest.raises(FileExistsError):
