@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,19 @@ def parse_day_first(text: Column) -> Column:
     return F.when(well_formed, year_first.try_cast("timestamp_ntz"))
 
 
+def parse_formatted(text: Column, formats: Sequence[str]) -> Column:
+    """A zoneless timestamp by the first of Spark's datetime patterns that fits, else null.
+
+    The CSV parser is the one built-in that neither fails on bad text nor applies a time zone.
+    """
+    whole_text = {"sep": "\x01", "quote": ""}
+    attempts = (
+        F.from_csv(text, "moment timestamp_ntz", {**whole_text, "timestampNTZFormat": pattern})
+        for pattern in formats
+    )
+    return F.coalesce(*(attempt["moment"] for attempt in attempts))
+
+
 def parse_iso_day(text: Column) -> Column:
     """A date from exactly ``yyyy-MM-dd``, else null."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))

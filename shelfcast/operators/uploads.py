@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import with_latest_moment
 
+TIME_TAKEN = "an upload with other content already has this time; send all files with a new one"
+
 
 def check_uploads(parsed: DataFrame) -> DataFrame:
-    """One row per upload. A single bad line fails it, and ``error`` names the first."""
+    """One row per upload. A single bad line fails it, and ``error`` names the first.
+
+    ``content`` is a hash of all its file names, line numbers and lines.
+    """
     fault = F.when(F.isnotnull("problem"), F.struct("file_name", "line_no", "problem"))
     files = parsed.groupBy("uploaded_at", "file_name", "problem").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("line_no") != 1).alias("data_lines"),
         F.min("line_no").alias("line_no"),
+        F.bit_xor("line_hash").alias("content"),
     )
     uploads = files.groupBy("uploaded_at").agg(
         F.count_distinct("file_name").alias("files"),
         F.sum("data_lines").alias("data_lines"),
         F.sum(F.when(F.isnotnull("problem"), F.col("lines")).otherwise(0)).alias("bad_lines"),
         F.min(fault).alias("fault"),
+        F.bit_xor("content").alias("content"),
     )
     error = F.format_string("%s, line %d: %s", "fault.file_name", "fault.line_no", "fault.problem")
     return uploads.withColumns(
@@ -28,6 +35,19 @@ def check_uploads(parsed: DataFrame) -> DataFrame:
     ).drop("fault")
 
 
+def against_log(verdicts: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``verdicts`` that are not logged yet. Other content at a logged time is refused."""
+    logged = log.groupBy("uploaded_at").agg(F.collect_set("content").alias("logged"))
+    is_taken = F.isnotnull("logged")
+    return (
+        verdicts.join(logged, "uploaded_at", "left")
+        .where(~is_taken | ~F.array_contains("logged", F.col("content")))
+        .withColumn("error", F.when(is_taken, TIME_TAKEN).otherwise(F.col("error")))
+        .withColumn("success", F.isnull("error").cast("int"))
+        .drop("logged")
+    )
+
+
 def valid_uploads(verdicts: DataFrame) -> DataFrame:
     """The ``uploaded_at`` of each successful upload."""
     return verdicts.where(F.col("success") == 1).select("uploaded_at")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,8 @@ from shelfcast.execution import cached, no_rows
 from shelfcast.functions.dates import moment
 from shelfcast.operators.forecasts import first_per_product
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.uploads import check_uploads, valid_uploads
+from shelfcast.operators.uploads import against_log, check_uploads, valid_uploads
+from shelfcast.sources.files import scratch_folder
 from shelfcast.sources.forecast_csv import (
     forecast_columns,
     parse_forecast_lines,
@@ -41,8 +44,8 @@ class ForecastStore:
     def __init__(self, spark: SparkSession, location: str, spec: ModelSpec = STANDARD) -> None:
         self.spec = spec
         self._spark = spark
-        by_upload_day = Partitioning(F.to_date("uploaded_at"))
-        self._rows = VersionedTable(spark, f"{location}/snapshots", by_upload_day)
+        by_upload = Partitioning(F.translate(F.col("uploaded_at").cast("string"), " :", "--"))
+        self._rows = VersionedTable(spark, f"{location}/snapshots", by_upload)
         self._log = VersionedTable(spark, f"{location}/log")
 
     def upload(self, files_location: str, uploaded_at: str) -> str | None:
@@ -50,31 +53,41 @@ class ForecastStore:
 
         Where scoring publishes its forecasts, the latest version is taken.
         """
-        this_upload = F.col("uploaded_at") == moment(uploaded_at)
-        verdict = self.log().where(this_upload).first() if self._log.exists() else None
-        if verdict is None:
-            (files,) = published_forecasts(self._spark, files_location).paths() or [files_location]
-            lines = read_lines(self._spark, files)
-            log = self.ingest(lines.withColumn("uploaded_at", moment(uploaded_at)))
-            verdict = log.where(this_upload).first()
+        (files,) = published_forecasts(self._spark, files_location).paths() or [files_location]
+        with scratch_folder(self._spark, "text-lines") as landing:
+            lines = read_lines(self._spark, files, landing)
+            with self._judged(lines.withColumn("uploaded_at", moment(uploaded_at))) as verdicts:
+                verdict = self.log().join(verdicts, ["uploaded_at", "content"], "left_semi").first()
         return verdict.error if verdict else "the upload has no lines"
 
     def ingest(self, lines: DataFrame) -> DataFrame:
-        """Take in numbered lines of any number of uploads, and return the whole log.
+        """Take in numbered lines of any number of whole uploads, and return the whole log.
 
-        The latest valid upload wholly replaces the snapshot. Uploads already logged are skipped.
+        The latest valid upload wholly replaces the snapshot. An exact repeat of a logged upload
+        changes nothing. Other content at a logged time is refused, with a row of its own.
         """
-        earlier = self.log() if self._log.exists() else None
-        if earlier is not None:
-            lines = lookup_join(lines, earlier.select("uploaded_at"), ["uploaded_at"], "left_anti")
+        with self._judged(lines):
+            return self.log()
+
+    @contextmanager
+    def _judged(self, lines: DataFrame) -> Iterator[DataFrame]:
+        """Store and log the new uploads, and lend out the verdicts on all that were given."""
         parsed = parse_forecast_lines(lines, self.spec).drop("line")
         with cached(parsed), cached(check_uploads(parsed).coalesce(1)) as verdicts:
-            data = self._data_rows(parsed)
-            valid = lookup_join(data, valid_uploads(verdicts), ["uploaded_at"], "left_semi")
-            self._rows.append_new(valid, _ROW_KEY, at="uploaded_at")
-            log = verdicts if earlier is None else earlier.unionByName(verdicts)
-            (latest,) = valid_uploads(log).agg(F.max("uploaded_at").cast("string")).first()
-            return self._log.replace(log, in_force=latest)
+            if not self._log.exists():
+                self._store(parsed, verdicts, verdicts)
+            elif not (new := against_log(verdicts, self.log())).isEmpty():
+                self._store(parsed, new, self.log().unionByName(new))
+            yield verdicts
+
+    def _store(self, parsed: DataFrame, new: DataFrame, log: DataFrame) -> None:
+        """Rows that a stopped attempt left at one of the new times are replaced."""
+        accepted = valid_uploads(new)
+        rows = lookup_join(self._data_rows(parsed), accepted, ["uploaded_at"], "left_semi")
+        leftovers = self._rows.partitions_of(accepted) if self._rows.exists() else ()
+        self._rows.replace_partitions(leftovers, rows)
+        (latest,) = valid_uploads(log).agg(F.max("uploaded_at").cast("string")).first()
+        self._log.replace(log, in_force=latest)
 
     def log(self) -> DataFrame:
         """One row per upload, with ``success`` or the ``error`` that refused it."""
@@ -85,8 +98,7 @@ class ForecastStore:
     def snapshot(self) -> DataFrame:
         """All lines of the upload in force; none if no upload was valid."""
         in_force = self._log.version().properties.get("in_force")
-        days = [in_force.split()[0]] if in_force else []
-        return self._stored(days).where(F.col("uploaded_at") == moment(in_force))
+        return self._stored([re.sub("[ :]", "-", in_force)] if in_force else [])
 
     def current(self) -> DataFrame:
         """The forecasts in force, one row per product."""
@@ -100,10 +112,10 @@ class ForecastStore:
     def _data_rows(self, parsed: DataFrame) -> DataFrame:
         return parsed.where(F.col("line_no") != 1).select(*_ROW_KEY, *forecast_columns(self.spec))
 
-    def _stored(self, upload_days: Collection[str]) -> DataFrame:
+    def _stored(self, uploads: Collection[str]) -> DataFrame:
         if not self._rows.exists():
             return self._data_rows(self._nothing_parsed())
-        return self._rows.read(upload_days)
+        return self._rows.read(uploads)
 
     def _nothing_parsed(self) -> DataFrame:
         """Before the first upload the store is empty, not broken: the service must still answer."""

@@ -10,7 +10,7 @@ from shelfcast.operators.sales import daily_totals
 from shelfcast.sources.files import fingerprint
 from shelfcast.sources.forecast_csv import forecast_columns, published_forecasts
 from shelfcast.sources.model_store import SavedModel, load_model
-from shelfcast.sources.order_csv import take_in_orders
+from shelfcast.sources.order_csv import OrderLayout, take_in_orders
 from shelfcast.sources.text_lines import FILE_ORDER
 
 
@@ -29,19 +29,20 @@ def run_inference(
     model_location: str,
     output_location: str,
     carry_price: bool = False,
+    layout: OrderLayout = OrderLayout(),
 ) -> DataFrame:
     """Publish the forecasts as CSV under ``output_location``, and return them as published.
 
     The features are those saved with the model. A day's price is its first in file order; a
     product without one on the last day is scored at price 0 unless ``carry_price`` is set.
-    Rejected lines go to the ``intake`` table. A rerun keeps the published copy if orders and model
-    are unchanged, and otherwise replaces it as a whole.
+    Only new and changed exports are parsed, and rejected lines go to the ``intake`` table. A rerun
+    keeps the published copy if orders and model are unchanged, and otherwise replaces it whole.
     """
     model = load_model(spark, model_location)
-    source = fingerprint(spark, [orders_location, model_location], carry_price)
+    source = fingerprint(spark, [orders_location, model_location], carry_price, layout)
 
     def build() -> DataFrame:
-        orders, _ = take_in_orders(spark, orders_location, f"{output_location}/intake", source)
+        orders, _ = take_in_orders(spark, orders_location, f"{output_location}/intake", layout)
         if carry_price:
             return forecast_last_day(daily_totals(orders, FILE_ORDER), model)
         return _forecast_file(scoring_set(orders, model.spec, FILE_ORDER), model)

@@ -42,7 +42,7 @@ def forecast_upload_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every upload, and which one was in force after it."""
     parsed = parse_forecast_lines(read_table(spark, data_dir, "forecast_upload_lines"))
     log = VersionedTable(spark, new_run_folder(spark, "upload-log"))
-    return with_active_upload(log.replace(check_uploads(parsed))).drop("error")
+    return with_active_upload(log.replace(check_uploads(parsed))).drop("error", "content")
 
 
 def first_forecast_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def parse_forecast_lines(lines: DataFrame, spec: ModelSpec = STANDARD) -> DataFr
             **{label: parse_number(F.col("text")[label]) for label in spec.labels},
         }
     )
-    return typed.withColumn("problem", _problem(spec)).drop("text")
+    line_hash = F.xxhash64("file_name", "line_no", "line")
+    return typed.withColumns({"problem": _problem(spec), "line_hash": line_hash}).drop("text")
 
 
 def _problem(spec: ModelSpec) -> Column:

@@ -1,26 +1,47 @@
-"""The stores' order exports: CSV with a header and day-first timestamps."""
+"""The stores' order exports: CSV with a header, by default in one layout with day-first times."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import parse_day_first
+from shelfcast.execution import no_rows
+from shelfcast.functions.dates import month_start, parse_day_first, parse_formatted
 from shelfcast.functions.numbers import parse_integer, parse_number
-from shelfcast.sources.files import fingerprint
-from shelfcast.sources.text_lines import read_lines
+from shelfcast.sources.files import scratch_folder
+from shelfcast.sources.tables import TEXT_LINES
+from shelfcast.sources.text_lines import file_stamps, read_lines
 from shelfcast.sources.versioned import Partitioning, VersionedTable
 
-# Fields are split as text and typed afterwards, so that a rejection can name the faulty one.
-FIELDS_SCHEMA = "timestamp string, sku_id string, sku string, price string, qty string"
-ORDER_COLUMNS = ("file_name", "line_no", "timestamp", "sku_id", "sku", "price", "qty")
+FIELDS = ("timestamp", "sku_id", "sku", "price", "qty")
+ORDER_COLUMNS = ("file_name", "line_no", *FIELDS)
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
+MAX_BROADCAST_HEADERS = 500_000
 
 # Spark's parser pads short lines and closes open quotes silently, so the shape is checked first.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _FIVE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{4}}\z"
+_ANY_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+# The partitions of an intake table beside the months of its orders.
+_QUARANTINE, _FILES = "quarantine", "files"
+
+
+@dataclass(frozen=True)
+class OrderLayout:
+    """How exports are written.
+
+    With ``by_header``, each file's header tells where the ``FIELDS`` are, and other columns are
+    ignored. ``timestamp_formats`` are Spark datetime patterns that replace the day-first forms.
+    """
+
+    by_header: bool = False
+    timestamp_formats: tuple[str, ...] = ()
 
 
 class OrderIntake(NamedTuple):
@@ -30,15 +51,55 @@ class OrderIntake(NamedTuple):
     quarantine: DataFrame
 
 
-def parse_order_lines(lines: DataFrame) -> DataFrame:
-    """Type the numbered lines. A line that cannot be used gets a ``reason`` and keeps its text."""
-    fields = F.from_csv("line", FIELDS_SCHEMA, {"escape": '"'})
-    split = lines.where(F.col("line_no") > 1).withColumn(
-        "text", F.when(F.col("line").rlike(_FIVE_FIELDS), fields)
+def _split_by_position(lines: DataFrame) -> DataFrame:
+    fields = F.from_csv("line", ", ".join(f"{name} string" for name in FIELDS), {"escape": '"'})
+    return lines.where(F.col("line_no") > 1).withColumns(
+        {"text": F.when(F.col("line").rlike(_FIVE_FIELDS), fields), "refused": F.lit(False)}
     )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(text != "", text)
+
+
+def _split_by_header(lines: DataFrame) -> DataFrame:
+    """A file is ``refused``, header and all, unless that names each of the ``FIELDS`` once."""
+    each_field = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    lines = lines.withColumn("fields", F.when(F.col("line").rlike(_ANY_FIELDS), each_field))
+    needed = F.sort_array(F.filter("names", lambda name: name.isin(*FIELDS)))
+    headers = (
+        lines.where(F.col("line_no") == 1)
+        .withColumn("names", F.transform("fields", _unquoted))
+        .select(
+            "file_name",
+            F.size("names").alias("width"),
+            (~needed.eqNullSafe(F.lit(sorted(FIELDS)))).alias("refused"),
+            *(F.array_position("names", name).cast("int").alias(f"{name}_at") for name in FIELDS),
+        )
+    )
+    if headers.count() <= MAX_BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
+    fields = (_unquoted(F.get("fields", F.col(f"{name}_at") - 1)).alias(name) for name in FIELDS)
+    return (
+        lines.join(headers, "file_name", "left")
+        .fillna({"refused": True})
+        .where((F.col("line_no") > 1) | F.col("refused"))
+        .withColumn("text", F.when(F.size("fields") == F.col("width"), F.struct(*fields)))
+    )
+
+
+def parse_order_lines(lines: DataFrame, layout: OrderLayout = OrderLayout()) -> DataFrame:
+    """Type the numbered lines. A line that cannot be used gets a ``reason`` and keeps its text.
+
+    Fields are split as text and typed afterwards, so that a rejection can name the faulty one.
+    """
+    split = _split_by_header(lines) if layout.by_header else _split_by_position(lines)
+    time, formats = F.col("text.timestamp"), layout.timestamp_formats
     typed = split.withColumns(
         {
-            "timestamp": parse_day_first(F.col("text.timestamp")),
+            "timestamp": parse_formatted(time, formats) if formats else parse_day_first(time),
             "sku_id": parse_integer(F.col("text.sku_id")),
             "sku": F.col("text.sku"),
             "price": parse_number(F.col("text.price")),
@@ -46,14 +107,18 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         }
     )
     reason = (
-        F.when(F.isnull("text"), "field_count")
+        F.when(F.col("refused"), "header")
+        .when(F.isnull("text"), "field_count")
         .when(F.isnull("timestamp"), "timestamp")
         .when(F.isnull("sku_id"), "sku_id")
         .when(F.isnull("price") & F.isnotnull("text.price"), "price")
         .when(F.isnull("qty") & F.isnotnull("text.qty"), "qty")
     )
     return typed.withColumn("reason", reason).select(
-        *ORDER_COLUMNS, F.when(F.isnotnull("reason"), F.col("line")).alias("line"), "reason"
+        *ORDER_COLUMNS,
+        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+        "reason",
+        *lines.drop("file_name", "line_no", "line").columns,
     )
 
 
@@ -66,19 +131,61 @@ def separate(parsed: DataFrame) -> OrderIntake:
 
 
 def take_in_orders(
-    spark: SparkSession, orders_location: str, intake_location: str, source: str | None = None
+    spark: SparkSession,
+    orders_location: str,
+    intake_location: str,
+    layout: OrderLayout = OrderLayout(),
 ) -> OrderIntake:
-    """Parse the exports once, storing the typed orders and the quarantine side by side.
+    """Bring the typed orders, filed by month, and the quarantine up to date with the exports.
 
-    Unchanged files are not parsed again. ``source`` is their fingerprint, if already known.
+    Only new and changed files are parsed, and only months with lines of changed or removed files
+    are rewritten. The table lists its files in a partition of its own, so both commit together.
     """
-    side = F.when(F.isnull("reason"), "orders").otherwise("quarantine")
-    table = VersionedTable(spark, intake_location, Partitioning(side))
-    table.ensure(
-        source or fingerprint(spark, orders_location),
-        lambda: parse_order_lines(read_lines(spark, orders_location)),
-    )
+    month = month_start(F.to_date("timestamp")).cast("string")
+    side = F.when(F.isnull("file_name"), _FILES).when(F.isnotnull("reason"), _QUARANTINE)
+    table = VersionedTable(spark, intake_location, Partitioning(side.otherwise(month)))
+    version, present = table.version(), file_stamps(spark, orders_location)
+    reusable = version.properties.get("layout") == repr(layout)
+    taken = {row.file_stamp for row in table.read([_FILES]).collect()} if reusable else set()
+    if present != taken or not reusable:
+        with scratch_folder(spark, "text-lines") as landing:
+            rows = _parse_files(spark, orders_location, landing, present - taken, layout)
+            outdated = set() if reusable else set(version.folders)
+            if taken - present:
+                is_gone = F.col("file_stamp").isin(taken - present)
+                outdated = table.partitions_of(table.read().where(is_gone))
+                rows = rows.unionByName(table.read(outdated).where(~is_gone))
+            table.replace_partitions(outdated, rows, layout=repr(layout))
+    months = set(table.version().folders) - {_QUARANTINE, _FILES}
     return OrderIntake(
-        table.read(["orders"]).select(*ORDER_COLUMNS),
-        table.read(["quarantine"]).select(*QUARANTINE_COLUMNS),
+        table.read(months).select(*ORDER_COLUMNS),
+        table.read([_QUARANTINE]).select(*QUARANTINE_COLUMNS),
     )
+
+
+def _parse_files(
+    spark: SparkSession, location: str, landing: str, stamps: set[int], layout: OrderLayout
+) -> DataFrame:
+    """The parsed lines of the files with these stamps, and one row without a line for each."""
+    if not stamps:
+        return parse_order_lines(no_rows(spark, f"{TEXT_LINES}, file_stamp bigint"))
+    parsed = parse_order_lines(read_lines(spark, location, landing, stamps), layout)
+    files = spark.createDataFrame(pa.table({"file_stamp": sorted(stamps)})).coalesce(1)
+    return parsed.unionByName(files, allowMissingColumns=True)
+
+
+def take_in_exports(
+    spark: SparkSession,
+    exports_location: str,
+    timestamp_formats: Sequence[str],
+    intake_location: str,
+) -> OrderIntake:
+    """``take_in_orders`` for folders of exports that differ in columns and timestamp form.
+
+    Each file's header binds its columns, and a file whose header lacks one goes to the quarantine
+    whole. An order's ``export_name`` is its file's folder within the location.
+    """
+    layout = OrderLayout(by_header=True, timestamp_formats=tuple(timestamp_formats))
+    orders, quarantine = take_in_orders(spark, exports_location, intake_location, layout)
+    export_name = F.regexp_extract("file_name", "^(.*)/", 1).alias("export_name")
+    return OrderIntake(orders.select(export_name, *FIELDS), quarantine)

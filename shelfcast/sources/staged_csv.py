@@ -6,11 +6,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.sources.versioned import FileFormat, VersionedTable
 from shelfcast.specs import STANDARD, ModelSpec
 
 SALES_SCHEMA = "day date, sku_id bigint, sku string, price double, qty bigint"
+LARGE_FILE_BYTES = 512 << 20
 
 # A name may hold a line break, which makes a file unsplittable; the row limit keeps files small.
 # Reading with a null marker that never occurs keeps a quoted empty name apart from a missing one.
@@ -49,5 +51,17 @@ def write_staged(rows: DataFrame, location: str) -> list[str]:
 
 
 def read_staged(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
-    """Read CSV files. A header or a value that does not fit ``schema`` fails the job."""
-    return spark.read.schema(schema).options(**STAGED_CSV.read_options).csv(paths)
+    """Read CSV files. A header or a value that does not fit ``schema`` fails the job.
+
+    Large files are split over tasks, unless a name in one of them does hold a line break.
+    """
+
+    def read(**options: object) -> DataFrame:
+        return spark.read.load(paths, "csv", schema, **{**STAGED_CSV.read_options, **options})
+
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    large_lines = spark.read.text(paths).where(is_large)
+    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    if large_lines.isEmpty() or not large_lines.where(ends_in_quotes).isEmpty():
+        return read()
+    return read().where(~is_large).union(read(multiLine=False).where(is_large))

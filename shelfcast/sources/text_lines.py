@@ -8,35 +8,67 @@ already holds such files line by line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.sources.files import new_run_folder
+from shelfcast.sources.files import Folder
 from shelfcast.sources.tables import TEXT_LINES, stream_parquet
 
 FILE_ORDER = ("file_name", "line_no")
 MAX_BROADCAST_SPLITS = 500_000
 
+_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("value").alias("line"),
+def _name_within(spark: SparkSession, location: str) -> Column:
+    """A file's path from ``location`` on, or its base name if the location is that file."""
+    depth = Folder(spark, re.split(r"[^/]*[*?{[]", location)[0] or ".").depth()
+    inner = F.regexp_extract(
+        "_metadata.file_path", rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/(.+)", 1
     )
+    encoded = F.when(inner != "", inner).otherwise(F.col("_metadata.file_name"))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The numbered lines of all files at ``location``."""
-    if _is_archive(location):
-        return spark.read.schema(TEXT_LINES).parquet(location)
-    return number_lines(_with_origin(spark.read.text(location, recursiveFileLookup=True)))
+def _with_origin(text: DataFrame, location: str) -> DataFrame:
+    return text.withColumns(
+        {
+            "file_name": _name_within(text.sparkSession, location),
+            "split": F.col("_metadata.file_block_start"),
+        }
+    ).withColumnRenamed("value", "line")
+
+
+def file_stamps(spark: SparkSession, location: str) -> set[int]:
+    """One number per stored file, which changes with its path, size or time. Nothing is read.
+
+    This takes less room than the listing that Spark keeps to read the same files.
+    """
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return {row[0] for row in files.selectExpr(_STAMP).collect()}
+
+
+def read_lines(
+    spark: SparkSession, location: str, landing: str, stamps: Collection[int] = ()
+) -> DataFrame:
+    """The numbered lines of the files at ``location``; see ``number_lines`` for ``landing``.
+
+    Given ``stamps``, only those files are opened, and each line tells its ``file_stamp``.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    is_archive = _is_archive(location)
+    lines = reader.schema(TEXT_LINES).parquet(location) if is_archive else reader.text(location)
+    if stamps:
+        wanted = f"{_STAMP} IN ({', '.join(f'{stamp}L' for stamp in stamps)})"
+        lines = lines.where(wanted).withColumn("file_stamp", F.expr(_STAMP))
+    return lines if is_archive else number_lines(_with_origin(lines, location), landing)
 
 
 def stream_lines(
@@ -48,32 +80,34 @@ def stream_lines(
     reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(location, recursiveFileLookup=True))
+    return _with_origin(reader.text(location, recursiveFileLookup=True), location)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, landing: str) -> DataFrame:
     """Number the lines of each file without sending any file through a single task.
 
     Lines are counted within each split, and a split starts where the earlier ones of its file
-    end. The scan is stored once, because a second one might cut the files at other places.
+    end. A second scan might cut the files at other places, so the text is copied once to the new
+    folder ``landing``, which must stay for as long as the result is used.
     """
     if "line_no" in lines.columns:
         return lines
     spark = lines.sparkSession
-    landing = new_run_folder(spark, "text-lines")
     counted = lines.withColumn("counter", F.monotonically_increasing_id())
     counted.write.parquet(landing)
     landed = spark.read.schema(counted.schema).parquet(landing)
 
-    splits = landed.groupBy("file_path", "split").agg(
+    splits = landed.groupBy("file_name", "split").agg(
         F.count("*").alias("lines"), F.max("counter").alias("last_counter")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select(
-        "file_path", "split", (last_line_no - F.col("last_counter")).alias("shift")
+        "file_name", "split", (last_line_no - F.col("last_counter")).alias("shift")
     )
     if splits.count() <= MAX_BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
-    return landed.join(shifts, ["file_path", "split"]).select(
-        "file_name", (F.col("counter") + F.col("shift")).alias("line_no"), "line"
+    return landed.join(shifts, ["file_name", "split"]).select(
+        "file_name",
+        (F.col("counter") + F.col("shift")).alias("line_no"),
+        *lines.drop("file_name", "split").columns,
     )

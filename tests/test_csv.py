@@ -2,14 +2,22 @@
 
 import gzip
 import itertools
+import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from shelfcast.sources import text_lines
-from shelfcast.sources.order_csv import parse_order_lines, separate, take_in_orders
+from shelfcast.sources import staged_csv, text_lines
+from shelfcast.sources.order_csv import (
+    parse_order_lines,
+    separate,
+    take_in_exports,
+    take_in_orders,
+)
 from shelfcast.sources.staged_csv import SALES_SCHEMA, read_staged, write_staged
 from shelfcast.sources.tables import TEXT_LINES
+from shelfcast.sources.versioned import VersionedTable
 from tests.support import rows_of
 
 # All lines are made up for the test, the broken ones on purpose.
@@ -59,14 +67,14 @@ def test_every_line_after_the_header_is_typed_or_rejected_with_its_first_fault(s
 
 @pytest.mark.parametrize("broadcast_limit", [text_lines.MAX_BROADCAST_SPLITS, 0])
 def test_lines_are_numbered_across_the_splits_of_a_file(
-    spark, tmp_path, setting, monkeypatch, broadcast_limit
+    spark, tmp_path, home, setting, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(text_lines, "MAX_BROADCAST_SPLITS", broadcast_limit)
     setting("spark.sql.files.maxPartitionBytes", "1000")
     texts = ["" if n % 7 == 3 else f"línea {n}" for n in range(1, 1001)]
     (tmp_path / "a b+c.csv").write_bytes("\r\n".join(texts).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
-    assert rows_of(text_lines.read_lines(spark, str(tmp_path))) == [
+    assert rows_of(text_lines.read_lines(spark, str(tmp_path), home)) == [
         (name, n, text)
         for name in ("a b+c.csv", "packed.csv.gz")
         for n, text in enumerate(texts, 1)
@@ -81,6 +89,73 @@ def test_a_clean_export_leaves_the_quarantine_empty(spark, tmp_path, home):
     assert quarantine.isEmpty()
 
 
+def write_export(folder, name, *lines):
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines))
+
+
+def test_intake_follows_new_changed_and_removed_files_and_opens_no_other(spark, tmp_path, home):
+    exports, table = tmp_path / "all exports", VersionedTable(spark, home)
+
+    def take_in():
+        orders, quarantine = take_in_orders(spark, str(exports), home)
+        return rows_of(orders, "file_name", "line_no", "qty"), rows_of(quarantine, "file_name")
+
+    write_export(exports, "a/orders.csv", "header", "01.01.2021,1,a,2,1")
+    assert take_in() == ([("a/orders.csv", 2, 1)], [])
+    january = table.paths(["2021-01-01"])
+
+    # Other content under the same size and time would show if the file were opened again.
+    before = (exports / "a/orders.csv").stat()
+    write_export(exports, "a/orders.csv", "header", "01.01.2021,1,a,2,9")
+    os.utime(exports / "a/orders.csv", ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    write_export(exports, "b/orders.csv", "header", "01.02.2021,1,a,2,2", "broken")
+    assert take_in() == ([("a/orders.csv", 2, 1), ("b/orders.csv", 2, 2)], [("b/orders.csv",)])
+    write_export(exports, "b/orders.csv", "header", "01.03.2021,1,a,2,3")
+    assert take_in() == ([("a/orders.csv", 2, 1), ("b/orders.csv", 2, 3)], [])
+    (exports / "b/orders.csv").unlink()
+    assert take_in() == take_in() == ([("a/orders.csv", 2, 1)], [])
+    assert (table.version().number, table.paths(["2021-01-01"])) == (4, january)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("text-lines-*"))
+
+
+def test_each_header_binds_the_columns_of_its_own_file(spark, tmp_path, home):
+    exports = tmp_path / "exports"
+    iso = ["order_id,timestamp,sku_id,sku,qty,price", '9,2021-03-28T02:30:00.000001,1," a,""b",3,2']
+    write_export(exports, "north/1.csv", *iso, "9,28.03.2021,1,a,3,2", "9,,1,a,3")
+    day_first = ['"sku",price,qty,sku_id,timestamp', ",,,2,01.02.2021 09:05", "a,1,1,,01.02.2021 09:05"]
+    write_export(exports, "south/1.csv", *day_first)
+    write_export(exports, "south/2.csv", "sku,price,sku_id,timestamp", "a,1,2,01.02.2021 09:05")
+    formats = ["yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dd.MM.yyyy HH:mm"]
+    orders, quarantine = take_in_exports(spark, str(exports), formats, home)
+    assert rows_of(orders) == [
+        ("north", datetime(2021, 3, 28, 2, 30, 0, 1), 1, ' a,"b', 2.0, 3),
+        ("south", datetime(2021, 2, 1, 9, 5), 2, None, None, None),
+    ]
+    assert rows_of(quarantine, "file_name", "line_no", "reason") == [
+        ("north/1.csv", 3, "timestamp"),
+        ("north/1.csv", 4, "field_count"),
+        ("south/1.csv", 3, "sku_id"),
+        ("south/2.csv", 1, "header"),
+        ("south/2.csv", 2, "header"),
+    ]
+    assert take_in_orders(spark, str(exports), home).orders.isEmpty()
+
+
+@pytest.mark.parametrize("name", ['a "b", c', "two\nlines"])
+def test_a_large_staged_file_is_split_unless_a_name_has_a_line_break(
+    spark, home, setting, monkeypatch, name
+):
+    monkeypatch.setattr(staged_csv, "LARGE_FILE_BYTES", 1000)
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    rows = [(date(2024, 1, 1), n, [name, "", None][n % 3], 1.5, 1) for n in range(200)]
+    files = write_staged(spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1), home)
+    staged = read_staged(spark, files, SALES_SCHEMA)
+    assert rows_of(staged) == rows
+    assert (staged.selectExpr("spark_partition_id()").distinct().count() == 1) == ("\n" in name)
+
+
 def test_a_staged_file_gives_back_every_name_and_number_exactly(spark, home):
     pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "é", "\U0001f33f", "null"]
     names = [None, *map("".join, itertools.product(pieces, repeat=3))]

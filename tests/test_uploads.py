@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from shelfcast.operators.uploads import TIME_TAKEN
 from shelfcast.plans.forecast_store import ForecastStore
 from shelfcast.sources.forecast_csv import parse_forecast_lines
 from shelfcast.sources.tables import TEXT_LINES
@@ -67,3 +68,18 @@ def test_only_a_complete_valid_and_newer_upload_replaces_the_snapshot(spark, tmp
     (only_line,) = store.snapshot().collect()
     assert only_line[1:] == ("a.csv", 2, 4, date(2024, 1, 1), 4, 4)
     assert [row.success for row in store.log().orderBy("uploaded_at").collect()] == [1, 0, 1, 1]
+
+
+def test_other_content_at_a_logged_time_is_refused_and_a_repeat_is_not(spark, tmp_path, home):
+    store, file = ForecastStore(spark, home, TWO_FORECASTS), tmp_path / "forecasts.csv"
+
+    def upload(*lines):
+        file.write_text("\n".join(lines))
+        return store.upload(str(file), "2024-01-01 10:00:00.5")
+
+    with stopping_before_commit("log"):
+        upload(HEADER, "7,2024-01-01,7,7", "8,2024-01-01,8,8")
+    assert [upload(HEADER, "1,2024-01-01,1,1") for _ in range(2)] == [None, None]
+    assert [upload("garbage"), upload(HEADER, "2,2024-01-01,2,2")] == [TIME_TAKEN] * 2
+    assert rows_of(store.current(), "sku_id", "pred_7d_q10") == [(1, 1.0)]
+    assert rows_of(store.log(), "success") == [(0,), (0,), (1,)]
