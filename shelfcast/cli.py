@@ -11,9 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.execution import start_session
-from shelfcast.operators.replenishment import purchase_lines, service_level_orders
+from shelfcast.operators.replenishment import purchase_lines, reorder_rule, service_level_orders
 from shelfcast.operators.sales import blank_names, daily_totals
 from shelfcast.operators.stock import latest_stock
+from shelfcast.plans.custom_model import train_and_forecast
 from shelfcast.plans.daily_cycle import run_daily_cycle
 from shelfcast.plans.deployment import deploy_if_better, refit_products
 from shelfcast.plans.forecast_store import ForecastStore, upload_time_now
@@ -22,8 +23,10 @@ from shelfcast.plans.nightly_loads import DailyTotals, FeatureStore, split_lates
 from shelfcast.plans.service import place_orders
 from shelfcast.plans.training import run_training
 from shelfcast.queries import evaluation, features, inventory, models, sales, service
+from shelfcast.sources.order_csv import OrderLayout, take_in_orders
 from shelfcast.sources.tables import SCHEMAS, read_at, stream_parquet
 from shelfcast.sources.text_lines import stream_lines
+from shelfcast.sources.versioned import VersionedTable
 from shelfcast.specs import STANDARD, TEST_DAYS, ModelSpec
 from shelfcast.streaming.orders import AcceptedSales, ForecastRefresh, OrderFileTotals
 from shelfcast.streaming.requests import RequestService
@@ -48,17 +51,34 @@ _LOCATIONS = {
     "files": "the forecast CSV files of one upload",
     "data": "a folder with one NAME.parquet per input table",
     "home": "where the job keeps its tables from run to run",
+    "table": "a table that one of the jobs keeps",
 }
 
 
+def _layout(args: argparse.Namespace) -> OrderLayout:
+    return OrderLayout(args.by_header, tuple(args.timestamp_format or ()))
+
+
+def take_in(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the typed order table up to date with the exports, and count the rejected lines."""
+    intake = take_in_orders(spark, args.orders, args.home, _layout(args))
+    return intake.quarantine.groupBy("file_name", "reason").count()
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit and save the production model, and show its losses."""
-    return run_training(spark, args.orders, args.model, spec=args.spec, test_days=args.test_days)
+    settings = {"spec": args.spec, "test_days": args.test_days, "layout": _layout(args)}
+    return run_training(spark, args.orders, args.model, **settings)
+
+
+def custom_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train on order lines under a spec, save the model and publish its forecasts."""
+    return train_and_forecast(read_at(spark, args.lines, "order_lines"), args.spec, args.home)
 
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the saved model's forecasts for the last day."""
-    return run_inference(spark, args.orders, args.model, args.home, args.carry_price)
+    return run_inference(spark, args.orders, args.model, args.home, args.carry_price, _layout(args))
 
 
 def upload(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,7 +90,8 @@ def upload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def daily_cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Retrain, forecast, put the forecasts in force and advise orders."""
-    return run_daily_cycle(spark, args.orders, args.readings, args.home, args.spec)
+    settings = (args.spec, args.trigger, args.goal, _layout(args))
+    return run_daily_cycle(spark, args.orders, args.readings, args.home, *settings)
 
 
 def refit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,8 +122,14 @@ def purchase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def merge_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge nightly loads into the stored daily totals and features."""
     lines = read_at(spark, args.lines, "order_lines")
-    DailyTotals(spark, f"{args.home}/totals").merge(lines)
     FeatureStore(spark, f"{args.home}/features", args.spec).refresh(lines)
+    DailyTotals(spark, f"{args.home}/totals").merge(lines)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table that its latest version no longer uses."""
+    for folder in VersionedTable(spark, args.table).superseded():
+        print(folder)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -142,14 +169,15 @@ def stream_stock(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream_reorders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer every stock check with the reorder rule."""
     store = ForecastStore(spark, args.store, args.spec)
-    job = ReplenishmentAnswers(spark, args.home, store.current)
+    rule = reorder_rule(args.spec, args.trigger, args.goal)
+    job = ReplenishmentAnswers(spark, args.home, store.current, rule)
     job.run(_arriving(spark, args.readings, "stock_readings"), every=args.every)
 
 
 def stream_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise an alert when a product turns low on stock or recovers."""
     store = ForecastStore(spark, args.store, args.spec)
-    job = LowStockAlerts(spark, args.home, store.current)
+    job = LowStockAlerts(spark, args.home, store.current, reorder_rule(args.spec, args.trigger))
     job.run(_arriving(spark, args.readings, "stock_readings"), every=args.every)
 
 
@@ -174,14 +202,23 @@ def build_parser() -> argparse.ArgumentParser:
         for location in locations:
             options.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if spec:
-            purpose = "JSON file with features, inputs, horizons and quantiles"
+            purpose = "JSON file with features, inputs, targets, horizons and quantiles"
             options.add_argument("--spec", type=_spec_file, default=STANDARD, help=purpose)
+        if run in (take_in, train, forecast, daily_cycle):
+            options.add_argument("--by-header", action="store_true", help="find columns by name")
+            purpose = "a Spark datetime pattern; may be repeated; default day-first"
+            options.add_argument("--timestamp-format", action="append", help=purpose)
+        if run in (daily_cycle, stream_reorders, stream_alerts):
+            options.add_argument("--trigger", help="the forecast that makes stock low: pred_21d_q10")
+        if run in (daily_cycle, stream_reorders):
+            options.add_argument("--goal", help="the forecast to order up to: pred_21d_q90")
         if name.startswith("stream-"):
             options.add_argument(
                 "--every", help='such as "1 hour"; by default, run until caught up'
             )
         return options
 
+    command(take_in, "orders", "home")
     training = command(train, "orders", "model", spec=True)
     training.add_argument("--test-days", type=int, default=TEST_DAYS)
     scoring = command(forecast, "orders", "model", "home")
@@ -189,11 +226,13 @@ def build_parser() -> argparse.ArgumentParser:
     uploading = command(upload, "files", "store", spec=True)
     uploading.add_argument("--at", default=upload_time_now(), help="upload time; default now, UTC")
     command(daily_cycle, "orders", "readings", "home", spec=True)
+    command(custom_model, "lines", "home", spec=True)
     command(refit, "lines", "model")
     command(gate, "lines", "model")
     purchasing = command(purchase, "settings", "readings", "store", "home", spec=True)
     purchasing.add_argument("--cycle", required=True, help="such as the date; placed only once")
     command(merge_load, "lines", "home", spec=True)
+    command(superseded, "table")
     reporting = command(report, "data")
     reporting.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
     reporting.add_argument("--output", help="a new folder for the result, as Parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.sales import dated_lines, recent_totals
-from shelfcast.operators.series import fill_with_windows
+from shelfcast.operators.series import fill_with_windows, with_revenue
 from shelfcast.specs import STANDARD, TEST_DAYS, ModelSpec
 
 
@@ -34,7 +34,8 @@ def feature_table(
     daily: DataFrame, spec: ModelSpec = STANDARD, span: Span | None = None
 ) -> DataFrame:
     """Every product-day of ``span`` with its features and targets, null where days are lacking."""
-    return fill_with_windows(daily, spec.features, spec.targets, span=span)
+    rows = fill_with_windows(daily, spec.features, spec.targets, span=span)
+    return with_revenue(rows) if "revenue" in spec.inputs else rows
 
 
 def has_all(*names: str) -> Column:
@@ -71,13 +72,16 @@ def split_last_days(rows: DataFrame, test_days: int = TEST_DAYS) -> Split:
 
 
 def holdout_split(
-    daily: DataFrame, spec: ModelSpec = STANDARD, test_days: int = TEST_DAYS
+    daily: DataFrame,
+    spec: ModelSpec = STANDARD,
+    test_days: int = TEST_DAYS,
+    span: Span | None = None,
 ) -> Split:
     """``split_last_days`` of the training set, without computing all its features three times.
 
     The last complete day follows from the calendar, and the test rows need only recent days.
     """
-    span = Span.of(daily)
+    span = span or Span.of(daily)
     cutoff = F.date_sub(span.last, spec.lookahead + test_days)
     recent = span.tail(spec.lookback + test_days + spec.lookahead)
     return Split(
@@ -105,5 +109,5 @@ def carried_scoring_set(daily: DataFrame, spec: ModelSpec = STANDARD) -> DataFra
 
 def _last_day_inputs(daily: DataFrame, spec: ModelSpec, span: Span, carry: bool) -> DataFrame:
     recent = fill_with_windows(daily.drop("sku"), spec.features, span=span, carry=carry)
-    last_day = recent.where(F.col("day") == span.last)
+    last_day = with_revenue(recent.where(F.col("day") == span.last))
     return last_day.select("sku_id", "day", *(or_zero(name).alias(name) for name in spec.inputs))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,37 @@ from shelfcast.specs import HORIZONS, STANDARD, ModelSpec, Output
 DEFAULT_HORIZON = 7
 DEFAULT_LEVEL = 0.1
 
-# Stock is reordered once it is down to the first of these forecasts, and up to the second.
-PESSIMISTIC = Output(horizon=21, quantile=0.1)
-OPTIMISTIC = Output(horizon=21, quantile=0.9)
-
 RISKS = {"high": 0.1, "medium": 0.5, "low": 0.9}
 
 
+class ReorderRule(NamedTuple):
+    """Stock is reordered once it is down to the forecast ``trigger``, and up to ``goal``."""
+
+    trigger: Output
+    goal: Output
+
+
+def reorder_rule(
+    spec: ModelSpec = STANDARD, trigger: str | None = None, goal: str | None = None
+) -> ReorderRule:
+    """The rule with these labels; by default the longest horizon's lowest and highest quantile.
+
+    Forecasts that the model lacks, or that are not of units, are refused.
+    """
+    longest = max(spec.horizons)
+    rule = ReorderRule(
+        spec.output(trigger or Output(longest, min(spec.quantiles)).label),
+        spec.output(goal or Output(longest, max(spec.quantiles)).label),
+    )
+    in_units = {target.name for target in spec.targets if target.column == "qty"}
+    if not {output.target for output in rule} <= in_units:
+        raise ValueError("stock can only be compared with forecasts of qty")
+    return rule
+
+
+STANDARD_RULE = reorder_rule()
+
+
 def answer_positions(
     positions: DataFrame,
     forecasts: DataFrame,
@@ -64,16 +89,14 @@ def answer_positions(
 
 
 def reorder_advice(
-    stock_levels: DataFrame,
-    forecasts: DataFrame,
-    trigger: Output = PESSIMISTIC,
-    goal: Output = OPTIMISTIC,
+    stock_levels: DataFrame, forecasts: DataFrame, rule: ReorderRule = STANDARD_RULE
 ) -> DataFrame:
     """Apply the reorder rule to rows of ``sku_id`` and ``stock``, any number per product.
 
     Adds both forecasts, a ``status`` and, where that is 'ok', ``is_low``, ``stock_forecast`` and
     the ``quantity`` to order, which is 0 unless stock is low.
     """
+    trigger, goal = rule
     limits = forecasts.select(
         "sku_id",
         F.col(trigger.label).alias("pessimistic"),

@@ -64,7 +64,14 @@ def fill_with_windows(
     if not any(others):
         return rows
     names = [*sales, *(item.name for items in wanted for item in items)]
-    return add_windows(rows, *others).selectExpr([f"`{name}`" for name in names])
+    return add_windows(with_revenue(rows), *others).selectExpr([f"`{name}`" for name in names])
+
+
+def with_revenue(rows: DataFrame) -> DataFrame:
+    """Add ``revenue`` to priced product-days. A day without sales has 0, whatever its price."""
+    if "price" not in rows.columns or "revenue" in rows.columns:
+        return rows
+    return rows.withColumn("revenue", F.expr("if(qty = 0, 0D, qty * price)"))
 
 
 def _on_qty(items: Sequence) -> list:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.replenishment import reorder_advice
+from shelfcast.operators.replenishment import ReorderRule, reorder_advice, reorder_rule
 from shelfcast.operators.stock import latest_stock
 from shelfcast.plans.forecast_store import ForecastStore, upload_time_now
 from shelfcast.plans.inference import forecast_last_day
 from shelfcast.plans.training import TrainingRun
 from shelfcast.sources.files import fingerprint
 from shelfcast.sources.forecast_csv import published_forecasts
+from shelfcast.sources.order_csv import OrderLayout
 from shelfcast.sources.tables import read_at
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.specs import STANDARD, ModelSpec
@@ -23,14 +24,19 @@ def run_daily_cycle(
     readings_location: str,
     home: str,
     spec: ModelSpec = STANDARD,
+    trigger: str | None = None,
+    goal: str | None = None,
+    layout: OrderLayout = OrderLayout(),
 ) -> DataFrame:
     """Run the whole cycle and return the advice, one row per forecast product with a stock.
 
     ``home`` keeps ``training``, ``model``, ``published``, ``forecasts`` and ``advice`` from day
     to day. Every stage records the input it was made from, so a restart continues after the last
     finished one. Forecasts that fail validation stop the cycle and leave the old ones in force.
+    ``trigger`` and ``goal`` are those of ``reorder_rule``, and are checked before any write.
     """
-    training = TrainingRun(spark, orders_location, f"{home}/training", spec)
+    rule = reorder_rule(spec, trigger, goal)
+    training = TrainingRun(spark, orders_location, f"{home}/training", spec, layout)
     model = training.save_production_model(f"{home}/model")
 
     published = published_forecasts(spark, f"{home}/published")
@@ -47,12 +53,14 @@ def run_daily_cycle(
 
     readings = read_at(spark, readings_location, "stock_readings")
     return VersionedTable(spark, f"{home}/advice").ensure(
-        fingerprint(spark, readings_location, training.source),
-        lambda: _advise(latest_stock(readings), store.current(), model.weights),
+        fingerprint(spark, readings_location, training.source, rule),
+        lambda: _advise(latest_stock(readings), store.current(), model.weights, rule),
     )
 
 
-def _advise(stock_levels: DataFrame, forecasts: DataFrame, weights: DataFrame) -> DataFrame:
+def _advise(
+    stock_levels: DataFrame, forecasts: DataFrame, weights: DataFrame, rule: ReorderRule
+) -> DataFrame:
     modelled = weights.select("sku_id", F.lit(True).alias("has_model")).distinct()
     products = (
         forecasts.select("sku_id", "day")
@@ -60,5 +68,5 @@ def _advise(stock_levels: DataFrame, forecasts: DataFrame, weights: DataFrame) -
         .join(modelled, "sku_id", "left")
         .fillna({"has_model": False})
     )
-    advice = reorder_advice(products, forecasts)
+    advice = reorder_advice(products, forecasts, rule)
     return advice.select(*products.columns, "pessimistic", "optimistic", "quantity")

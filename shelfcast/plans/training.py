@@ -8,13 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.calendar import Span
 from shelfcast.operators.evaluation import OUTPUT_KEY, mean_losses, per_output
-from shelfcast.operators.features import Split, split_last_days, training_set
+from shelfcast.operators.features import Split, holdout_split, training_set
 from shelfcast.operators.models import fit_quantile_models, score
 from shelfcast.operators.sales import blank_names, daily_totals
 from shelfcast.sources.files import fingerprint
 from shelfcast.sources.model_store import SavedModel, save_model
-from shelfcast.sources.order_csv import take_in_orders
+from shelfcast.sources.order_csv import OrderLayout, take_in_orders
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.specs import STANDARD, TEST_DAYS, ModelSpec
 
@@ -55,12 +56,15 @@ class TrainingRun:
         orders_location: str,
         work_location: str,
         spec: ModelSpec = STANDARD,
+        layout: OrderLayout = OrderLayout(),
     ) -> None:
+        spec.require_columns()
         self._spark = spark
         self._orders_location = orders_location
         self._work_location = work_location
         self._spec = spec
-        self.source = fingerprint(spark, orders_location, spec)
+        self._layout = layout
+        self.source = fingerprint(spark, orders_location, spec, layout)
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = VersionedTable(self._spark, f"{self._work_location}/{name}")
@@ -71,29 +75,29 @@ class TrainingRun:
 
         def build() -> DataFrame:
             intake = f"{self._work_location}/intake"
-            taken = take_in_orders(self._spark, self._orders_location, intake, self.source)
+            taken = take_in_orders(self._spark, self._orders_location, intake, self._layout)
             return daily_totals(blank_names(taken.orders))
 
         return self._stage("daily_sales", build)
 
-    def training_rows(self) -> DataFrame:
-        """The complete rows, stored once for the split and both fits."""
+    def split(self, test_days: int = TEST_DAYS) -> Split:
+        """The train and test rows, as the stored daily sales between the stored ends of history.
 
-        def build() -> DataFrame:
-            rows = training_set(self.daily_sales(), self._spec)
-            return rows.select("sku_id", "day", *self._spec.fit_columns)
-
-        return self._stage("training_rows", build)
+        A task expands its products' rows faster than they could be stored and shuffled again.
+        """
+        daily = self.daily_sales()
+        ends = self._stage("split", lambda: daily.agg(F.min("day"), F.max("day")).toDF("from", "to"))
+        span = Span(ends.select("from").scalar(), ends.select("to").scalar())
+        return holdout_split(daily, self._spec, test_days, span)
 
     def save_production_model(self, model_location: str) -> SavedModel:
         """Fit on all rows and save the result as the latest version."""
-        weights = fit_quantile_models(self.training_rows(), self._spec)
+        weights = fit_quantile_models(training_set(self.daily_sales(), self._spec), self._spec)
         return save_model(weights, self._spec, model_location, self.source)
 
     def holdout_losses(self, test_days: int = TEST_DAYS) -> DataFrame:
         """Fit a second model without the last days, and store its forecasts and losses on them."""
-        split = split_last_days(self.training_rows(), test_days)
-        source = f"{self.source}/{test_days}"
+        split, source = self.split(test_days), f"{self.source}/{test_days}"
         return evaluate_holdout(split, self._work_location, self._spec, source).losses
 
 
@@ -104,13 +108,15 @@ def run_training(
     work_location: str | None = None,
     spec: ModelSpec = STANDARD,
     test_days: int = TEST_DAYS,
+    layout: OrderLayout = OrderLayout(),
 ) -> DataFrame:
     """Evaluate, then save the production model whatever the losses, and report on both.
 
     The report has one row per quantile and horizon. Stages are kept beside the model unless
     ``work_location`` says otherwise.
     """
-    run = TrainingRun(spark, orders_location, work_location or f"{model_location}/training", spec)
+    work_location = work_location or f"{model_location}/training"
+    run = TrainingRun(spark, orders_location, work_location, spec, layout)
     losses = run.holdout_losses(test_days)
     fits = per_output(
         run.save_production_model(model_location).weights,

@@ -30,31 +30,36 @@ NEXT_WEEKS = tuple(WindowSum(f"next_{days}d", "qty", days) for days in (7, 14, 2
 PREVIOUS_WEEKS = tuple(WindowSum(f"prev_{days}d", "qty", days) for days in (7, 14, 21))
 
 
-def _daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_qty(read_table(spark, data_dir, "order_lines"))
+def _daily_for(
+    spark: SparkSession, data_dir: str, wanted: Sequence[Feature | WindowSum]
+) -> DataFrame:
+    """Daily sales, with prices only if one of the windows needs them."""
+    if all(window.column == "qty" for window in wanted):
+        return daily_qty(read_table(spark, data_dir, "order_lines"))
+    return daily_sales(spark, data_dir).drop("sku")
 
 
 def rolling_features(
     spark: SparkSession, data_dir: str, wanted: Sequence[Feature] = LONG_RANGE_FEATURES
 ) -> DataFrame:
     """Rolling means and quantiles of any sales column, for every product and day."""
-    rows = fill_with_windows(daily_sales(spark, data_dir).drop("sku"), wanted)
+    rows = fill_with_windows(_daily_for(spark, data_dir, wanted), wanted)
     return rows.select(*PRODUCT_DAY, *(feature.name for feature in wanted))
 
 
 def forward_targets(
     spark: SparkSession, data_dir: str, wanted: Sequence[WindowSum] = NEXT_WEEKS
 ) -> DataFrame:
-    """The units sold in the weeks after each product-day."""
-    rows = fill_with_windows(_daily_units(spark, data_dir), targets=wanted)
+    """Sums of any sales column after each product-day; by default units, week by week."""
+    rows = fill_with_windows(_daily_for(spark, data_dir, wanted), targets=wanted)
     return rows.select(*PRODUCT_DAY, "qty", *(item.name for item in wanted))
 
 
 def trailing_sum(
     spark: SparkSession, data_dir: str, wanted: Sequence[WindowSum] = PREVIOUS_WEEKS
 ) -> DataFrame:
-    """The units sold in the weeks before each product-day."""
-    rows = fill_with_windows(_daily_units(spark, data_dir), trailing=wanted)
+    """Sums of any sales column before each product-day; by default units, week by week."""
+    rows = fill_with_windows(_daily_for(spark, data_dir, wanted), trailing=wanted)
     return rows.select(*PRODUCT_DAY, "qty", *(item.name for item in wanted))
 
 

@@ -18,6 +18,7 @@ from shelfcast.operators.market import MARKET_INPUTS, with_market
 from shelfcast.operators.missed_profits import WEEKLY_MEDIAN, weekly_missed_profits
 from shelfcast.operators.pooled import fit_pooled_model
 from shelfcast.operators.sales import blank_names, daily_totals, dated_lines
+from shelfcast.plans.custom_model import train_and_forecast
 from shelfcast.plans.daily_cycle import run_daily_cycle
 from shelfcast.plans.deployment import deploy_if_better, refit_products
 from shelfcast.plans.feature_files import forecast_from_date
@@ -31,11 +32,22 @@ from shelfcast.sources.model_store import SavedModel, load_model
 from shelfcast.sources.order_csv import take_in_orders
 from shelfcast.sources.tables import read_table, stream_table, table_path
 from shelfcast.sources.versioned import VersionedTable
-from shelfcast.specs import STANDARD, ModelSpec
+from shelfcast.specs import STANDARD, ModelSpec, rolling_mean, rolling_quantile, sums_from
 from shelfcast.streaming.orders import ForecastRefresh
 
 EXPERIMENT_SPLIT_DATE = datetime.date(2022, 6, 1)
 
+REVENUE_MODEL = ModelSpec(
+    features=(
+        rolling_mean("revenue", 7),
+        rolling_mean("revenue", 30),
+        rolling_quantile("qty", 30, 75),
+    ),
+    targets=sums_from({"next_7d": ("revenue", 7), "next_28d": ("revenue", 28)}),
+    horizons=(7, 28),
+    quantiles=(0.5, 0.75),
+)
+
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the stores' exports and save the model; report fit and holdout losses."""
@@ -63,6 +75,14 @@ def daily_replenishment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_forecast_job(
+    spark: SparkSession, data_dir: str, spec: ModelSpec = REVENUE_MODEL
+) -> DataFrame:
+    """Train, save and score under any spec; by default for revenue one and four weeks ahead."""
+    lines = read_table(spark, data_dir, "order_lines")
+    return train_and_forecast(lines, spec, new_run_folder(spark, "custom-model"))
+
+
 def fixed_date_forecast_job(
     spark: SparkSession, data_dir: str, split_date: datetime.date = EXPERIMENT_SPLIT_DATE
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, astuple, dataclass
 
 HORIZONS = (7, 14, 21)
@@ -10,6 +10,9 @@ QUANTILES = (0.1, 0.5, 0.9)
 STATISTICS = ("avg", "quantile")
 TEST_DAYS = 30
 
+# The numbers of a product-day that windows can be taken over. Revenue is qty times price.
+SALES_COLUMNS = ("qty", "price", "revenue")
+
 
 def _require_days(name: str, days: int) -> None:
     if not isinstance(days, int) or days < 1:
@@ -86,10 +89,14 @@ STANDARD_FEATURES = tuple(
 
 @dataclass(frozen=True)
 class Output:
-    """One forecast: a quantile of the units sold in the next ``horizon`` days."""
+    """One forecast: a quantile of ``target``, by default the units of the next ``horizon`` days."""
 
     horizon: int
     quantile: float
+    target: str = ""
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "target", self.target or target_name(self.horizon))
 
     @property
     def percent(self) -> int:
@@ -100,28 +107,30 @@ class Output:
     def label(self) -> str:
         return f"pred_{self.horizon}d_q{self.percent}"
 
-    @property
-    def target(self) -> str:
-        return target_name(self.horizon)
-
 
 @dataclass(frozen=True)
 class ModelSpec:
     """Everything that training and scoring must agree on. It is saved with the model.
 
     ``inputs`` names the columns in coefficient order; by default price, qty and all features.
+    ``targets`` are by default the units sold within each horizon. A horizon forecasts the target
+    named ``next_{horizon}d``, or else the only one that spans as many days.
     """
 
     features: tuple[Feature, ...] = STANDARD_FEATURES
     horizons: tuple[int, ...] = HORIZONS
     quantiles: tuple[float, ...] = QUANTILES
     inputs: tuple[str, ...] | None = None
+    targets: tuple[WindowSum, ...] | None = None
 
     def __post_init__(self) -> None:
         if self.inputs is None:
             names = (feature.name for feature in self.features)
             object.__setattr__(self, "inputs", ("price", "qty", *names))
-        for field in ("features", "horizons", "quantiles", "inputs"):
+        if self.targets is None:
+            units = (WindowSum(target_name(days), "qty", days) for days in self.horizons)
+            object.__setattr__(self, "targets", units)
+        for field in ("features", "horizons", "quantiles", "inputs", "targets"):
             object.__setattr__(self, field, tuple(getattr(self, field)))
         if not self.outputs:
             raise ValueError("a model needs at least one horizon and one quantile")
@@ -131,20 +140,41 @@ class ModelSpec:
             raise ValueError(f"quantiles must lie between 0 and 1: {self.quantiles}")
         if len(set(self.labels)) < len(self.labels):
             raise ValueError(f"two forecasts would share a column: {self.labels}")
+        names = [*SALES_COLUMNS, *(column.name for column in (*self.features, *self.targets))]
+        if len(set(names)) < len(names):
+            raise ValueError(f"features and targets need names of their own: {names}")
+
+    def _target_of(self, horizon: int) -> str:
+        named = [target for target in self.targets if target.name == target_name(horizon)]
+        fitting = named or [target for target in self.targets if target.days == horizon]
+        if len(fitting) != 1:
+            raise ValueError(f"horizon {horizon} needs one target, such as {target_name(horizon)}")
+        return fitting[0].name
+
+    def require_columns(self, available: Collection[str] = SALES_COLUMNS) -> None:
+        """Refuse a spec that reads anything but these columns and its own features."""
+        windows = {window.column for window in (*self.features, *self.targets)}
+        inputs = set(self.inputs) - {feature.name for feature in self.features}
+        if unknown := sorted((windows | inputs) - set(available)):
+            raise ValueError(f"unknown columns {unknown}; there are {list(available)}")
+
+    def output(self, label: str) -> Output:
+        """The forecast in the column ``label``."""
+        if label not in self.labels:
+            raise ValueError(f"the model has no forecast {label}; it has {list(self.labels)}")
+        return self.outputs[self.labels.index(label)]
 
     @property
     def outputs(self) -> tuple[Output, ...]:
         """The forecasts in column order: by quantile, then horizon."""
-        return tuple(Output(h, q) for q in self.quantiles for h in self.horizons)
+        return tuple(
+            Output(h, q, self._target_of(h)) for q in self.quantiles for h in self.horizons
+        )
 
     @property
     def labels(self) -> tuple[str, ...]:
         return tuple(output.label for output in self.outputs)
 
-    @property
-    def targets(self) -> tuple[WindowSum, ...]:
-        return tuple(WindowSum(target_name(h), "qty", h) for h in self.horizons)
-
     @property
     def fit_columns(self) -> tuple[str, ...]:
         """The columns that a row must have to be fitted on."""
@@ -158,12 +188,13 @@ class ModelSpec:
     @property
     def lookahead(self) -> int:
         """Days that must pass before all targets of a day are known."""
-        return max(self.horizons)
+        return max(target.days for target in self.targets)
 
     def to_dict(self) -> dict:
-        """As JSON values, with the features in the form that ``features_from`` takes."""
+        """As JSON values, in the forms that ``features_from`` and ``sums_from`` take."""
         features = {feature.name: astuple(feature)[1:] for feature in self.features}
-        return {**asdict(self), "features": features}
+        targets = {target.name: astuple(target)[1:] for target in self.targets}
+        return {**asdict(self), "features": features, "targets": targets}
 
     @classmethod
     def from_dict(cls, stored: Mapping) -> ModelSpec:
@@ -171,6 +202,8 @@ class ModelSpec:
         fields = dict(stored)
         if "features" in fields:
             fields["features"] = features_from(fields["features"])
+        if "targets" in fields:
+            fields["targets"] = sums_from(fields["targets"])
         return cls(**fields)
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfcast.sources.files import Folder
 from shelfcast.sources.tables import SCHEMAS, table_path
@@ -22,6 +22,8 @@ from shelfcast.sources.tables import SCHEMAS, table_path
 
 def sample_data(scale: str) -> str:
     """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -77,6 +79,28 @@ def write_text_files(lines: pa.Table, folder: Path) -> str:
     return str(folder)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The operator tree, followed by the details of its nodes and by its subqueries."""
+    return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the ``physical_plan`` of every table that is written within the block."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    methods = {name: recording(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with patch.multiple(DataFrameWriter, **methods):
+        yield plans
+
+
 class Stop(Exception):
     """Stands for a crash of the job."""
 

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup_join, salted_lookup_join
-from shelfcast.queries import evaluation, features, models
+from shelfcast.operators.joins import hot_keys, lookup_join, salted_lookup_join
+from shelfcast.queries import evaluation, features, inventory, models, sales
+from tests.support import physical_plan, written_plans
 
 ROWS = 300_000
 
@@ -48,6 +49,54 @@ def test_salting_balances_a_hot_key_without_adaptive_execution(hot_join, setting
     assert max(per_task) < ROWS / 10
 
 
+def test_every_hot_key_is_found_however_many_a_wide_cluster_has(spark, setting):
+    counts = spark.range(3000).selectExpr("id AS order_id", "if(id < 1500, 10000, 3) AS count")
+    setting("spark.sql.shuffle.partitions", "20000")
+    assert hot_keys(counts, "order_id").count() == 1500
+
+
+@pytest.mark.parametrize(
+    ("report", "scans"), [(sales.daily_sales_by_status, 2), (sales.daily_sales_dense, 1)]
+)
+def test_the_variant_grids_read_the_order_lines_at_most_twice(spark, data_dir, report, scans):
+    with written_plans() as plans:
+        plans.append(physical_plan(report(spark, data_dir)))
+    assert len(re.findall(r"Location: .*order_lines\.parquet", "".join(plans))) == scans
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        models.training_job,
+        models.revenue_forecast_job,
+        models.market_quantile_models,
+        features.market_features,
+        inventory.stockout_corrected_demand,
+    ],
+)
+def test_gap_filled_days_are_never_shuffled(spark, data_dir, report):
+    with written_plans() as plans:
+        plans.append(physical_plan(report(spark, data_dir)))
+    fillings = [
+        (plan, number)
+        for plan in plans
+        for number in re.findall(r"\((\d+)\) Generate\n.*\nArguments: .*\[offset#\d+\]", plan)
+    ]
+    assert fillings
+    for plan, number in fillings:
+        assert "Exchange" not in operators_above(plan, f"Generate ({number})")
+
+
+def operators_above(plan, node):
+    """The names of the operators from a node of a formatted plan up to its root."""
+    names, depth = [], len(plan)
+    for line in reversed(plan[: plan.index(node) + len(node)].splitlines()):
+        name = re.search(r"\w+", line)
+        if name and name.start() < depth:
+            names, depth = [*names, name[0]], name.start()
+    return names
+
+
 def test_from_lines_to_fitted_models_only_aggregated_rows_are_shuffled(spark, data_dir, capsys):
     models.fit_quantile_models(spark, data_dir).explain("formatted")
     operator_tree = capsys.readouterr().out.partition("\n\n")[0]

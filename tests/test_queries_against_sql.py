@@ -10,7 +10,7 @@ import pytest
 
 from shelfcast.cli import REPORTS
 from shelfcast.sources.tables import table_path
-from tests.support import assert_same_table, run_sql, stored_table
+from tests.support import assert_same_table, physical_plan, run_sql, stored_table, written_plans
 
 
 def statement_of(name):
@@ -18,14 +18,14 @@ def statement_of(name):
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if statement_of(name)])
-def test_report_equals_its_sql(spark, data_dir, name, capsys):
-    result = REPORTS[name](spark, data_dir)
+def test_report_equals_its_sql(spark, data_dir, name):
+    with written_plans() as plans:
+        result = REPORTS[name](spark, data_dir)
     expected = run_sql(data_dir, statement_of(name))
     assert expected.num_rows > 0
     assert_same_table(result, expected)
 
-    result.explain()
-    plan = capsys.readouterr().out
+    plan = "\n".join([*plans, physical_plan(result)])
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
 
