@@ -5,42 +5,42 @@ A load is all order lines with one ``loaded_at``. Its lines may belong to days l
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.execution import cached, spread
-from shelfcast.functions.dates import each_day
+from shelfcast.functions.dates import each_day, moment, month_start
 from shelfcast.functions.numbers import or_zero, total
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.sales import PRODUCT_DAY, daily_qty, dated_lines
+from shelfcast.operators.sales import PRODUCT_DAY, dated_lines
 from shelfcast.operators.windows import add_windows
-from shelfcast.sources.versioned import VersionedTable, by_month
+from shelfcast.sources.versioned import Partitioning, VersionedTable, by_month
 from shelfcast.specs import STANDARD, ModelSpec
 
+_PATCHES = "patches"
+
 
 def split_latest_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of all earlier loads, and those of the latest."""
-    latest = lines.agg(F.max("loaded_at")).scalar()
+    latest = moment(lines.agg(F.max("loaded_at").cast("string")).first()[0])
     return lines.where(F.col("loaded_at") < latest), lines.where(F.col("loaded_at") == latest)
 
 
 class _LoadedTable:
-    """A table by month that remembers which loads are in it.
+    """A table that remembers which loads are in it.
 
     The list of loads is written first and counts only once the table's commit names its
     version, so a stop at any point neither loses a load nor lets it in twice.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._rows = VersionedTable(spark, f"{location}/rows", by_month("day"))
+    def __init__(self, spark: SparkSession, location: str, partitioning: Partitioning) -> None:
+        self._rows = VersionedTable(spark, f"{location}/rows", partitioning)
         self._loads = VersionedTable(spark, f"{location}/loads")
 
-    def read(self) -> DataFrame:
-        return self._rows.read()
-
     def _admit(self, lines: DataFrame) -> tuple[DataFrame, int]:
         """The lines of loads not merged yet, and the version of the list that includes them."""
         loads = lines.select("loaded_at")
@@ -56,6 +56,12 @@ class _LoadedTable:
 class DailyTotals(_LoadedTable):
     """Units and lines per product and day with lines."""
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location, by_month("day"))
+
+    def read(self) -> DataFrame:
+        return self._rows.read()
+
     def merge(self, lines: DataFrame) -> None:
         """Add whole loads, rewriting only the months that they correct."""
         new_lines, loads = self._admit(lines)
@@ -77,34 +83,73 @@ class DailyTotals(_LoadedTable):
 
 
 class FeatureStore(_LoadedTable):
-    """Daily ``qty`` with its features and targets for every product and calendar day."""
+    """Daily ``qty`` with its features and targets for every product and calendar day.
 
-    def __init__(self, spark: SparkSession, location: str, spec: ModelSpec = STANDARD) -> None:
-        super().__init__(spark, location)
-        # The first fill is far too large to be shuffled again just for the sake of fewer files.
-        self._first_fill = VersionedTable(spark, f"{location}/rows", by_month("day", gather=False))
-        self._changes = VersionedTable(spark, f"{location}/last_changes")
+    Late lines reach into old months on most nights. So a refresh only appends the rows that it
+    changes, as a numbered ``patch``, and the latest patch of a row wins on reading. After
+    ``max_patches`` refreshes they are folded into their months, where ``patch`` is 0.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, spec: ModelSpec = STANDARD, max_patches: int = 30
+    ) -> None:
+        windows = (*spec.features, *spec.targets)
+        if others := [window.name for window in windows if window.column != "qty"]:
+            raise ValueError(f"the feature store keeps only qty, which is not enough for {others}")
+        month = month_start("day").cast("string")
+        side = F.when(F.col("patch") > 0, _PATCHES).otherwise(month)
+        super().__init__(spark, location, Partitioning(side))
         self._spec = spec
-        self._columns = [*PRODUCT_DAY, "qty", *(c.name for c in (*spec.features, *spec.targets))]
+        self._max_patches = max_patches
+        self._columns = [*PRODUCT_DAY, "qty", *(window.name for window in windows)]
+
+    def read(self, since: date = date.min) -> DataFrame:
+        """The current rows, of all days or of those from ``since`` on."""
+        months = [name for name in self._rows.version().folders if name >= since.isoformat()[:7]]
+        return self._patched(months).where(F.col("day") >= F.lit(since.isoformat()).cast("date"))
+
+    def _patched(self, months: Collection[str]) -> DataFrame:
+        version = self._rows.version()
+        patches = self._rows.read([_PATCHES], version)
+        recency = F.row_number().over(Window.partitionBy(*PRODUCT_DAY).orderBy(F.desc("patch")))
+        latest = patches.withColumn("recency", recency).where("recency = 1")
+        settled = self._rows.read(set(months) - {_PATCHES}, version)
+        unpatched = settled.join(patches, PRODUCT_DAY, "left_anti")
+        return unpatched.select(*self._columns).union(latest.select(*self._columns))
+
+    def _fold_patches(self) -> None:
+        patched = self._rows.read([_PATCHES]).withColumn("patch", F.lit(0))
+        months = self._rows.partitions_of(patched)
+        rows = self._patched(months).withColumn("patch", F.lit(0))
+        properties = {**self._rows.version().properties, "patches": 0}
+        self._rows.replace_partitions({*months, _PATCHES}, rows, **properties)
 
     def refresh(self, lines: DataFrame) -> DataFrame:
         """Add whole loads, and return the rows that had to be written for them."""
-        new_lines, loads = self._admit(lines)
-        stored_span = self._rows.version().properties.get("span", [])
-        before = [date.fromisoformat(day) for day in stored_span]
-        with cached(daily_qty(new_lines)) as added:
-            loaded = [day for day in added.agg(F.min("day"), F.max("day")).first() if day]
-            days = before + loaded
-            after = [min(days), max(days)] if days else []
-            properties = {"loads": loads, "span": [day.isoformat() for day in after]}
-            if not before:
-                rows = feature_table(added, self._spec).select(*self._columns)
-                return self._first_fill.replace(rows, **properties)
+        if self._rows.version().properties.get("patches", 0) >= max(self._max_patches, 1):
+            self._fold_patches()
+        by_load = lines.groupBy("loaded_at", "sku_id", F.to_date("timestamp").alias("day"))
+        with cached(by_load.agg(total("qty").alias("qty"))) as loaded:
+            new, loads = self._admit(loaded)
+            added = new.dropna().groupBy(*PRODUCT_DAY).agg(F.sum("qty").alias("qty"))
+            return self._add(added, loads)
+
+    def _add(self, added: DataFrame, loads: int) -> DataFrame:
+        stored = self._rows.version().properties
+        before = [date.fromisoformat(day) for day in stored.get("span", [])]
+        loaded = [day for day in added.agg(F.min("day"), F.max("day")).first() if day]
+        days = before + loaded
+        after = [min(days), max(days)] if days else []
+        patch = stored["patches"] + 1 if before else 0
+        if before:
             touched = self._first_touched_days(added, before, after)
-            affected = self._affected_rows(added, touched, min([before[1], *loaded]), after)
-            changes = self._changes.replace(affected)
-        self._rows.upsert(changes, PRODUCT_DAY, **properties)
-        return changes
+            rows = self._affected_rows(added, touched, min([before[1], *loaded]), after)
+        else:
+            rows = feature_table(added, self._spec).select(*self._columns)
+        properties = {"loads": loads, "span": [day.isoformat() for day in after], "patches": patch}
+        self._rows.append(rows.withColumn("patch", F.lit(patch)), **properties)
+        written = self._rows.read([_PATCHES] if patch else None)
+        return written.where(F.col("patch") == patch).drop("patch")
 
     def _affected_rows(
         self, added: DataFrame, touched: DataFrame, first_change: date, after: list[date]
@@ -112,7 +157,8 @@ class FeatureStore(_LoadedTable):
         """Recompute the rows whose windows hold a new day or a day whose ``qty`` changed."""
         spec = self._spec
         reach = spec.lookback - 1 + spec.lookahead
-        within_reach = self._rows.read_months_from(first_change - timedelta(days=reach))
+        within_reach = self.read(since=first_change - timedelta(days=reach))
+        within_reach = within_reach.join(touched.select("sku_id"), "sku_id", "left_semi")
         stored = within_reach.select(*PRODUCT_DAY, F.col("qty").alias("old"))
 
         days = each_day(F.greatest(F.date_sub("day", reach), F.lit(after[0])), F.lit(after[1]))
@@ -139,8 +185,7 @@ class FeatureStore(_LoadedTable):
         self, added: DataFrame, before: list[date], after: list[date]
     ) -> DataFrame:
         """Per product with any change, the earliest ``day`` that is new or has new lines."""
-        last_month = self._rows.read_months_from(before[1])
-        known = last_month.where(F.col("day") == before[1]).select("sku_id")
+        known = self.read(since=before[1]).select("sku_id")
         newcomers = added.select("sku_id").join(known, "sku_id", "left_anti")
         touched = added.select(*PRODUCT_DAY).unionByName(
             newcomers.withColumn("day", F.lit(after[0]))

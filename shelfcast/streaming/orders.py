@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from shelfcast.execution import cached
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import Span
+from shelfcast.operators.joins import broadcast_if_few
 from shelfcast.operators.order_status import matched_totals, status_counts
 from shelfcast.operators.sales import PRODUCT_DAY, blank_names, dated_lines, earliest
 from shelfcast.plans.inference import forecast_last_day
+from shelfcast.sources.files import scratch_folder
 from shelfcast.sources.forecast_csv import published_forecasts
 from shelfcast.sources.model_store import load_model
 from shelfcast.sources.order_csv import parse_order_lines, separate
 from shelfcast.sources.text_lines import number_lines
-from shelfcast.sources.versioned import by_month
+from shelfcast.sources.versioned import VersionedTable, by_hash, by_month
 from shelfcast.streaming.job import StreamJob, lacks_batch
 
 
@@ -28,7 +30,10 @@ class OrderFileTotals(StreamJob):
         self._quarantine = self._table("quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(blank_names(parse_order_lines(number_lines(batch)))) as parsed:
+        with (
+            scratch_folder(self._spark, "text-lines") as landing,
+            cached(blank_names(parse_order_lines(number_lines(batch, landing)))) as parsed,
+        ):
             orders, rejected = separate(parsed)
             if lacks_batch(self._quarantine, batch_id):
                 self._quarantine.append(rejected, batch_id=batch_id)
@@ -52,6 +57,18 @@ class OrderFileTotals(StreamJob):
         return self._quarantine.read()
 
 
+def history_of(history: VersionedTable, rows: DataFrame) -> DataFrame:
+    """What a table filed by order holds on the orders of ``rows``.
+
+    Only their buckets are read, and other orders are dropped before any shuffle. Where ids happen
+    to grow with time, their range also lets the scan skip most files.
+    """
+    ids = rows.select("order_id").distinct()
+    in_range = F.col("order_id").between(*rows.agg(F.min("order_id"), F.max("order_id")).first())
+    nearby = history.read(history.partitions_of(rows)).where(in_range)
+    return nearby.join(broadcast_if_few(ids), "order_id", "left_semi")
+
+
 class AcceptedSales(StreamJob):
     """Accepted daily sales from a stream of order lines and a stream of their statuses.
 
@@ -63,8 +80,8 @@ class AcceptedSales(StreamJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self._totals = self._table("totals", by_month("day"))
-        self._lines = self._table("lines")
-        self._counts = self._table("status_counts")
+        self._lines = self._table("lines", by_hash("order_id"))
+        self._counts = self._table("status_counts", by_hash("order_id"))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         lines, statuses = streams
@@ -80,28 +97,22 @@ class AcceptedSales(StreamJob):
             counts = status_counts(batch.where(F.isnull("sku_id")))
             # The totals go first: they must be computed while both histories still lack the batch.
             if lacks_batch(self._totals, batch_id):
-                self._add_to_totals(batch, lines, counts, batch_id)
+                self._add_to_totals(lines, counts, batch_id)
             for history, rows in ((self._lines, lines), (self._counts, counts)):
                 if lacks_batch(history, batch_id):
                     history.append(rows, batch_id=batch_id)
 
-    def _add_to_totals(
-        self, batch: DataFrame, lines: DataFrame, counts: DataFrame, batch_id: int
-    ) -> None:
+    def _add_to_totals(self, lines: DataFrame, counts: DataFrame, batch_id: int) -> None:
         combined = [F.sum("matches").alias("matches"), F.sum("qty").alias("qty")]
         if self._totals.exists():
-            # Order ids grow with time, so this range lets the scans skip most files.
-            in_range = F.col("order_id").between(
-                *batch.agg(F.min("order_id"), F.max("order_id")).first()
-            )
             all_counts = (
-                counts.unionByName(self._counts.read().where(in_range))
+                counts.unionByName(history_of(self._counts, lines))
                 .groupBy("order_id")
                 .agg(F.sum("records").alias("records"), F.sum("accepted").alias("accepted"))
             )
             changes = (
                 matched_totals(lines, all_counts)
-                .unionByName(matched_totals(self._lines.read().where(in_range), counts))
+                .unionByName(matched_totals(history_of(self._lines, counts), counts))
                 .groupBy(*PRODUCT_DAY)
                 .agg(*combined)
             )

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import moment
-from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.replenishment import PESSIMISTIC, reorder_advice
+from shelfcast.execution import cached
+from shelfcast.functions.dates import month_start
+from shelfcast.operators.joins import broadcast_if_few, lookup_join
+from shelfcast.operators.replenishment import STANDARD_RULE, ReorderRule, reorder_advice
 from shelfcast.operators.stock import READING_KEY, latest_stock, low_stock_alerts, successful
-from shelfcast.sources.versioned import by_month
+from shelfcast.sources.versioned import Partitioning, by_month
 from shelfcast.streaming.job import StreamJob, lacks_batch
 
 # Gives one row per product, like ``ForecastStore.current``. It is called for every micro-batch,
 # so replaced forecasts apply to later readings without a restart.
 ForecastSource = Callable[[], DataFrame]
 
+_LAST_ALERTS = "last"
+
 
 class LatestStock(StreamJob):
     """Every product's current stock. Spark's state store holds one reading per product."""
@@ -39,16 +42,23 @@ class LatestStock(StreamJob):
 class ReplenishmentAnswers(StreamJob):
     """The reorder rule applied to each reading once, with the forecasts in force on its arrival."""
 
-    def __init__(self, spark: SparkSession, location: str, forecasts: ForecastSource) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        forecasts: ForecastSource,
+        rule: ReorderRule = STANDARD_RULE,
+    ) -> None:
         super().__init__(spark, location)
         self._forecasts = forecasts
+        self._rule = rule
         self._answers = self._table("answers", by_month("checked_at"))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return successful(*streams)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        advice = reorder_advice(batch.distinct(), self._forecasts())
+        advice = reorder_advice(batch.distinct(), self._forecasts(), self._rule)
         answers = advice.drop("pessimistic", "optimistic")
         self._answers.append_new(answers, READING_KEY, "checked_at")
 
@@ -59,41 +69,64 @@ class ReplenishmentAnswers(StreamJob):
 class LowStockAlerts(StreamJob):
     """One alert when a product turns low on stock, and one when it recovers.
 
-    A late reading can move or cancel alerts. So each batch derives them anew from its earliest
-    reading on, starting every product from its last alert before that time.
+    A late reading can move or cancel alerts. So a batch replays each of its products from that
+    product's earliest new reading, starting from its last alert before then. Every product's very
+    last alert is filed apart, and older ones are read only if a reading precedes that.
     """
 
-    def __init__(self, spark: SparkSession, location: str, forecasts: ForecastSource) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        forecasts: ForecastSource,
+        rule: ReorderRule = STANDARD_RULE,
+    ) -> None:
         super().__init__(spark, location)
         self._forecasts = forecasts
+        self._rule = rule
         self._checks = self._table("checks", by_month("checked_at"))
-        self._alerts = self._table("alerts", by_month("checked_at"))
+        month = month_start(F.to_date("checked_at")).cast("string")
+        side = F.when(F.col("is_last"), _LAST_ALERTS).otherwise(month)
+        self._alerts = self._table("alerts", Partitioning(side, gather=True))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return successful(*streams)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        thresholds = self._forecasts().select("sku_id", F.col(PESSIMISTIC.label).alias("threshold"))
-        checks = lookup_join(batch.distinct(), thresholds.dropna(), ["sku_id"], "inner")
+        threshold = F.col(self._rule.trigger.label).alias("threshold")
+        thresholds = self._forecasts().select("sku_id", threshold).dropna()
+        checks = lookup_join(batch.distinct(), thresholds, ["sku_id"], "inner")
         self._checks.append_new(checks, READING_KEY, "checked_at")
         if not self._alerts.exists():
-            self._alerts.append(low_stock_alerts(self._checks.read()), batch_id=batch_id)
+            self._file((), low_stock_alerts(self._checks.read()), batch_id)
         elif lacks_batch(self._alerts, batch_id):
-            (earliest,) = batch.agg(F.min("checked_at").cast("string")).first()
-            if earliest:
-                self._derive_alerts_since(earliest, batch_id)
-
-    def _derive_alerts_since(self, earliest: str, batch_id: int) -> None:
-        is_open = F.col("checked_at") >= moment(earliest)
-        alerts = self._alerts.read()
+            with cached(batch.groupBy("sku_id").agg(F.min("checked_at").alias("since"))) as starts:
+                (earliest,) = starts.agg(F.min("since").cast("string")).first()
+                if earliest:
+                    self._replay(broadcast_if_few(starts), earliest, batch_id)
+
+    def _replay(self, starts: DataFrame, earliest: str, batch_id: int) -> None:
+        is_open = F.coalesce(F.col("checked_at") >= F.col("since"), F.lit(False))
+        alerts = self._alerts.read([_LAST_ALERTS]).join(starts, "sku_id")
+        if not alerts.where(is_open).isEmpty():
+            alerts = self._alerts.read().join(starts, "sku_id")
         carried = ("checked_at", "stock", "threshold")
         latest = (F.max_by(name, "checked_at").alias(name) for name in carried)
         last_settled = alerts.where(~is_open).groupBy("sku_id").agg(*latest)
-        replayed = last_settled.unionByName(self._checks.read_months_from(earliest).where(is_open))
-        outdated = self._alerts.partitions_of(alerts.where(is_open))
-        settled = self._alerts.read(outdated).where(~is_open)
-        rows = settled.unionByName(low_stock_alerts(replayed).where(is_open))
-        self._alerts.replace_partitions(outdated, rows, batch_id=batch_id)
+        checks = self._checks.read_months_from(earliest).join(starts, "sku_id").where(is_open)
+        derived = low_stock_alerts(last_settled.unionByName(checks.drop("since")))
+        outdated = {_LAST_ALERTS, *self._alerts.partitions_of(alerts.where(is_open))}
+        settled = self._alerts.read(outdated).join(starts, "sku_id", "left").where(~is_open)
+        rows = settled.drop("is_last").unionByName(derived.join(starts, "sku_id").where(is_open))
+        self._file(outdated, rows.drop("since"), batch_id)
+
+    def _file(self, outdated: Collection[str], alerts: DataFrame, batch_id: int) -> None:
+        """Store ``alerts``, among which is every product's last."""
+        with cached(alerts):
+            ends = alerts.groupBy("sku_id").agg(F.max("checked_at").alias("last_at"))
+            is_last = (F.col("checked_at") == F.col("last_at")).alias("is_last")
+            rows = lookup_join(alerts, ends, ["sku_id"]).select(*alerts.columns, is_last)
+            self._alerts.replace_partitions(outdated, rows, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("is_last")

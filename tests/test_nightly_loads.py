@@ -8,6 +8,7 @@ from shelfcast.operators.features import feature_table
 from shelfcast.operators.sales import daily_qty
 from shelfcast.plans.nightly_loads import DailyTotals, FeatureStore
 from shelfcast.sources.tables import SCHEMAS
+from shelfcast.sources.versioned import VersionedTable
 from tests.support import assert_same_table, rows_of, stopping_before_commit
 
 START = datetime(2024, 1, 1, 12)
@@ -61,3 +62,15 @@ def test_a_refresh_extends_the_calendar_at_both_ends_and_adds_products(spark, ho
     assert rows_of(changed) == [(1, 4 + 20 + 21 + 3), (2, 4 + 20 + 21 + 3), (3, 157)]
     stored = store.read()
     assert_same_table(stored, feature_table(daily_qty(first.union(wider))).select(stored.columns))
+
+
+def test_a_refresh_writes_only_its_changes_until_the_patches_are_folded(spark, home, first):
+    store, table = FeatureStore(spark, home, max_patches=2), VersionedTable(spark, f"{home}/rows")
+    store.refresh(first)
+    months, lines = set(table.paths()), first
+    for night, patch_rows in ((1, 42), (2, 84), (3, 42)):
+        late = load(spark, night, (1, 70, night))
+        store.refresh(late)
+        lines, stored = lines.union(late), store.read()
+        assert (table.read().count(), months < set(table.paths())) == (300 + patch_rows, night < 3)
+        assert_same_table(stored, feature_table(daily_qty(lines)).select(stored.columns))

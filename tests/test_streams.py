@@ -1,6 +1,7 @@
 """Streams end with the batch result although rows arrive in any order and the job crashes."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,15 @@ from shelfcast.queries import inventory_sql, models_sql, sales_sql, service_sql
 from shelfcast.queries.inputs import current_forecasts
 from shelfcast.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from shelfcast.sources.text_lines import stream_lines
-from shelfcast.streaming.orders import AcceptedSales, ForecastRefresh, OrderFileTotals
+from shelfcast.sources.versioned import VersionedTable, by_hash
+from shelfcast.streaming import stock
+from shelfcast.streaming.orders import AcceptedSales, ForecastRefresh, OrderFileTotals, history_of
 from shelfcast.streaming.requests import RequestService
 from shelfcast.streaming.stock import LatestStock, LowStockAlerts, ReplenishmentAnswers
 from tests.awkward_data import FORECAST_HEADER
 from tests.support import (
     assert_same_table,
+    physical_plan,
     rows_of,
     run_sql,
     stopping_before_commit,
@@ -99,6 +103,33 @@ def test_alerts_continue_from_the_last_one_when_readings_are_punctual(
     assert_same_table(result, run_sql(data_dir, inventory_sql.LOW_STOCK_ALERT_STREAM))
 
 
+def test_one_late_reading_replays_one_product_from_that_reading_on(spark, home):
+    def batch(*readings):
+        rows = [(sku_id, datetime(2024, month, 1), units) for sku_id, month, units in readings]
+        return spark.createDataFrame(rows, SCHEMAS["stock_readings"])
+
+    forecasts = spark.createDataFrame([(1, 5.0), (2, 5.0)], ["sku_id", "pred_21d_q10"])
+    job = LowStockAlerts(spark, home, lambda: forecasts)
+    for batch_id, (month, units) in enumerate([(1, 0), (2, 0), (4, 9), (5, 0)]):
+        job.apply(batch((1, month, units), (2, month, units)), batch_id)
+    with patch.object(stock, "low_stock_alerts", wraps=stock.low_stock_alerts) as derive:
+        job.apply(batch((1, 3, 8)), 4)
+    replayed = rows_of(derive.call_args.args[0].selectExpr("sku_id", "month(checked_at)"))
+    assert replayed == [(1, 1), (1, 3), (1, 4), (1, 5)]
+    alerts = rows_of(job.result().selectExpr("sku_id", "month(checked_at)"))
+    assert alerts == [(1, 1), (1, 3), (1, 5), (2, 1), (2, 4), (2, 5)]
+
+
+def test_one_late_status_fetches_one_order_without_shuffling_the_history(spark, home, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = VersionedTable(spark, home, by_hash("order_id"))
+    history.append(spark.range(5000).selectExpr("id DIV 2 AS order_id"))
+    found = history_of(history, spark.createDataFrame([(3,), (2499,)], ["order_id"]))
+    assert rows_of(found) == [(3,), (3,), (2499,), (2499,)]
+    assert len(found.inputFiles()) == 2
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(found)
+
+
 def test_request_service(spark, data_dir, home, deliver_roughly):
     store = ForecastStore(spark, f"{home}/store")
     store.ingest(read_table(spark, data_dir, "forecast_upload_lines"))
