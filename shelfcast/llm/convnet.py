@@ -55,7 +55,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ConvNet:
-    """The weights. Only ``buckets`` seen in training have an embedding; row 0 stands for no word."""
+    """The weights. Only ``buckets`` seen in training have an embedding; row 0 is no word."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -78,7 +78,8 @@ class ConvNet:
         for some in arrays.text_slices(texts):
             words, offsets = hashed_words(some)
             peaks, _ = self._pool(*self._spaced(self.rows_of(words), np.diff(offsets)))
-            scores.append(_sigmoid(np.maximum(peaks + self.filter_bias, 0) @ self.output + self.bias))
+            hidden = np.maximum(peaks + self.filter_bias, 0)
+            scores.append(_sigmoid(hidden @ self.output + self.bias))
         return np.concatenate(scores)
 
     def _spaced(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,13 +21,16 @@ def one_text_each(docs: DataFrame) -> DataFrame:
     return by_id.agg(F.max("text").alias("text"))
 
 
+def _matched(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    ids = others.select(F.col("doc_id").alias("other_id"))
+    return docs.join(ids, docs["doc_id"] == ids["other_id"], how)
+
+
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for every ``doc_id`` in ``chosen``."""
-    rows = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
-    return rows.dropDuplicates(["doc_id"]).select(docs.columns)
+    return _matched(docs, chosen, "left_semi").dropDuplicates(["doc_id"])
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` that have a ``doc_id`` which is not in ``rejected``."""
-    identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _matched(docs, rejected, "left_anti").where(F.col("doc_id").isNotNull())

@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _VERDICTS = (
-    "doc_id long, lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+    "doc_id long, lang_pred string, score double, "
+    "languages array<struct<lang: string, share: double>>"
 )
 
 

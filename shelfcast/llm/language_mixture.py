@@ -35,7 +35,7 @@ class Mixture:
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased bytes with non-letters zeroed, each text padded to whole spans, and their number."""
+    """Lower-cased bytes with non-letters zeroed, padded to whole spans, and spans per text."""
     lowered = pc.fill_null(pc.utf8_lower(texts), "").cast(pa.binary())
     lengths = pc.binary_length(lowered).to_numpy() + 1
     spans = (lengths + max(ORDERS)) // SPAN_BYTES + 1

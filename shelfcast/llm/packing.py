@@ -65,7 +65,7 @@ def best_fit(
 def pack_lengths(
     lengths: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS, pool_pieces: int = POOL_PIECES
 ) -> DataFrame:
-    """Place documents given as one row of ``doc_id`` and ``n_tokens`` each; see ``plan_packing``."""
+    """``plan_packing`` for documents given as one row of ``doc_id`` and ``n_tokens`` each."""
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("sequence lengths and their costs must be positive")
     costs, longest, total = dict(costs), max(costs), F.col("n_tokens").cast("long")

@@ -79,7 +79,8 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of every document, learned from those that are not ``held_out``."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), tables.held_out_from_languages()
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = tables.held_out_from_languages()
     found = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
 

@@ -36,7 +36,7 @@ class QuotientFilter:
 
     @classmethod
     def of(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> QuotientFilter:
-        """The smallest filter that holds these fingerprints, with the counts of equal ones added."""
+        """The smallest filter that holds these fingerprints. Counts of equal ones add up."""
         order = np.argsort(fingerprints, kind="stable")
         firsts = run_starts(fingerprints[order])
         fingerprints, counts = fingerprints[order[firsts]], np.add.reduceat(counts[order], firsts)

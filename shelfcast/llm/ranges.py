@@ -84,7 +84,8 @@ def balanced_ranges(
             return Ranges(splitters, weights, counts)
         samples *= 2
         inside = rows.where(number.isin(overfull.tolist()))
-        splitters = np.union1d(splitters, sample_splitters(inside, key_bytes, range_weight, samples))
+        finer = sample_splitters(inside, key_bytes, range_weight, samples)
+        splitters = np.union1d(splitters, finer)
 
 
 def with_range_offsets(rows: DataFrame, ranges: Ranges) -> DataFrame:

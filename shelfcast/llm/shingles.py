@@ -124,7 +124,7 @@ def _overlaps(bitsets: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
 def _group_pairs(
     prefixes: np.ndarray, sizes: np.ndarray, n_left: int, within: bool, similarity: Similarity
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left group with the groups that pass three filters: right ones, or itself and later ones.
+    """Each left group with its candidates: right groups, or ``within`` itself and later ones.
 
     Their prefixes must meet, their sizes must be close enough, and what the prefixes share plus
     the longer suffix must be enough for a link.

@@ -93,8 +93,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs, kept = [], []
         for text, starts, stops in zip(batch["text"], batch["starts"], batch["stops"]):
-            data = text.as_py()
-            own = _merge(starts.values.to_numpy(), stops.values.to_numpy()) if starts.is_valid else []
+            data, own = text.as_py(), []
+            if starts.is_valid:
+                own = _merge(starts.values.to_numpy(), stops.values.to_numpy())
             edges = [0, *(edge for run in own for edge in run), len(data)]
             kept.append(b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
             runs.append(own)
@@ -118,8 +119,8 @@ def remove_repeats(
     to its end. Rows without ``doc_id`` are left out, rows that repeat one count once (by their
     greatest text), and an empty table gives no rows.
     """
-    spans = repeated_spans(docs, min_bytes, bucket_suffixes).groupBy("doc_id")
-    spans = spans.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    edges = F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
+    spans = repeated_spans(docs, min_bytes, bucket_suffixes).groupBy("doc_id").agg(*edges)
     texts = one_text_each(docs).withColumn("text", F.col("text").cast("binary"))
     texts = texts.withColumn("n_bytes", F.length("text").cast("long"))
     return texts.join(never_broadcast(spans), "doc_id", "left").mapInArrow(_cut, _CUT)

@@ -75,6 +75,6 @@ class Tokenizer:
         """The token ids of each text."""
         encoded = [pa.array([], pa.list_(pa.int32()))]
         for ids, numbers, offsets in self._words(texts):
-            in_order = ids.take(numbers)
-            encoded.append(pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values))
+            words = ids.take(numbers)
+            encoded.append(pa.ListArray.from_arrays(words.offsets.take(offsets), words.values))
         return pa.concat_arrays(encoded)

@@ -53,9 +53,9 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     chosen = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True):
         host = rule.host.translate(str.maketrans(_UPPER, _UPPER.lower()))
-        fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(rule.path)
+        on_host = F.concat(F.lit("."), "host").endswith(f".{host}")
         outcome = F.lit(host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
-        chosen = chosen.when(fits, F.struct(*outcome))
+        chosen = chosen.when(on_host & F.col("path").startswith(rule.path), F.struct(*outcome))
     return chosen
 
 
@@ -165,7 +165,8 @@ def judge_urls(
         examples = rows.withColumn("blocked", F.arrays_overlap(F.split("host", "[^a-z]+"), seeds))
     else:
         examples = rows.join(labels.select("page_id", "blocked"), "page_id", "left")
-    examples = examples.withColumn("blocked", F.coalesce(F.col("fit.verdict") == "block", "blocked"))
+    by_rule = F.col("fit.verdict") == "block"
+    examples = examples.withColumn("blocked", F.coalesce(by_rule, "blocked"))
     learned = F.when(F.col("block_score") >= block_from, "block").otherwise("allow")
     return with_block_score(rows, fit_url_trees(examples)).select(
         "page_id",

@@ -25,8 +25,8 @@ def edited(text: str, replacements: dict[int, str]) -> str:
 
 def table(spark: SparkSession, rows: list[tuple], **types: str) -> DataFrame:
     """The rows in three partitions, with extra columns of ``CLASHING`` names."""
-    columns = {name: pa.array([row[n] for row in rows], types[name]) for n, name in enumerate(types)}
-    frame = spark.createDataFrame(pa.table(columns)).repartition(3)
+    columns = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(types.values())]
+    frame = spark.createDataFrame(pa.table(columns, list(types))).repartition(3)
     return frame.withColumns({name: F.lit("extra") for name in CLASHING if name not in types})
 
 

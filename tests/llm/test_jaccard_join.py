@@ -68,6 +68,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_components_join_through_a_node_larger_than_its_neighbours(spark):
-    links = spark.createDataFrame([(9, 1), (2, 9), (9, 3), (7, 7), (5, 4), (4, 5)], "a long, b long")
+    links = spark.createDataFrame([(9, 1), (2, 9), (9, 3), (7, 7), (5, 4), (4, 5)], ["a", "b"])
     with scratch_tables(spark, "test") as store:
         assert rows_of(connected_components(links, store)) == [(2, 1), (3, 1), (5, 4), (9, 1)]

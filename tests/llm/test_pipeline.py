@@ -18,8 +18,8 @@ def write_tables(spark, folder, **tables):
 def test_each_stage_removes_its_own_cases(spark, home):
     item, long = prose(999, 30), prose(998, 30_000)
     rows = [(n, edited(prose(n, 60), {} if n % 5 else {n % 60: "grobnak"})) for n in range(150)]
-    rows += [(200, f"{rows[1][1]}\n"), (201, edited(rows[2][1], {59: "x"})), (202, f"{long} {item}")]
-    rows += [(203, None), (204, ""), rows[3], (None, "no id")]
+    rows += [(200, f"{rows[1][1]}\n"), (201, edited(rows[2][1], {59: "x"}))]
+    rows += [(202, f"{long} {item}"), (203, None), (204, ""), rows[3], (None, "no id")]
     labels = [(n, None, int(n % 5 == 0)) for n in range(120)]
     write_tables(spark, home, labels=labels, benchmark=[(1, item)])
 

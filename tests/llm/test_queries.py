@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import queries, queries_sql
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.tables import SCHEMAS, read_corpus_table
 from shelfcast.sources.tables import table_path
 from tests.support import assert_same_table, sample_data
@@ -40,3 +41,11 @@ def test_held_out_toxic_documents_are_recognised(spark):
     rows = found.join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
     flagged = dict(rows.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.03
+
+
+def test_the_command_line_writes_even_shards_of_all_documents(spark, home):
+    main(["shard_assignment", f"--data={sample_data('sf0.01')}", f"--output={home}"])
+    shards = spark.read.parquet(home).groupBy("shard").agg(F.count("*"), F.sum("size")).collect()
+    _, counts, sizes = zip(*shards)
+    assert (len(shards), sum(counts)) == (8, 1000)
+    assert max(sizes) < 1.1 * min(sizes)

@@ -13,10 +13,10 @@ from tests.support import rows_of
 
 
 def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark, home):
-    rows = with_odd_rows([*(prose(n // 2, n // 2 % 40 + 5) for n in range(600)), *[prose(0, 30)] * 300])
+    rows = with_odd_rows([prose(n, n % 40 + 5) for n in range(300)] * 2 + [prose(0, 30)] * 300)
     texts, docs = texts_by_id(rows), documents(spark, rows)
     assignment = assign_shards(docs, 5)
-    sizes = [(key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in texts.items()]
+    sizes = [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in texts.items()]
     assert rows_of(assignment, "doc_id", "size", "text_crc32") == sizes
 
     placed = assignment.toPandas()

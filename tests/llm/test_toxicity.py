@@ -43,7 +43,8 @@ def test_gradients_match_finite_differences():
     def loss():
         return -np.log(np.abs(1 - truth - network.scores(texts))).mean()
 
-    for weights, slope in zip([*network.dense_weights(), network.embeddings], [*dense, for_embeddings]):
+    all_weights = [*network.dense_weights(), network.embeddings]
+    for weights, slope in zip(all_weights, [*dense, for_embeddings]):
         steepest, before = np.unravel_index(np.abs(slope).argmax(), slope.shape), loss()
         weights[steepest] += 1e-4
         assert (loss() - before) / 1e-4 == pytest.approx(slope[steepest], rel=0.05)

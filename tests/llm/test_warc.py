@@ -1,4 +1,4 @@
-"""Archives read back exactly, wherever they are split. Pages and damage are made up for the test."""
+"""Archives read back exactly, wherever they are split. Pages and damage are made up."""
 
 import gzip
 import random
@@ -45,10 +45,11 @@ def test_damage_is_reported_once_and_the_other_records_are_read(size):
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, min_revisit_bytes):
-    html = [None, "", "é\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 400_000), "tiny", "tiny", *["again"] * 30]
-    rows = [(n - 1, f"https://example.org/{n} \r\nX: y" if n else None, t) for n, t in enumerate(html)]
-    location = str(tmp_path / "crawl 100%")
-    written = write_warc(pages(spark, [*rows, rows[2], (None, "", "x")]), location, min_revisit_bytes)
+    html = [None, "", "é\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 400_000), "tiny", "tiny"]
+    html += ["again"] * 30
+    rows = [(n - 1, f"http://a.test/{n} \r\nX: y" if n else None, t) for n, t in enumerate(html)]
+    crawl, location = pages(spark, [*rows, rows[2], (None, "", "x")]), str(tmp_path / "crawl 100%")
+    written = write_warc(crawl, location, min_revisit_bytes)
     assert sum(row.records for row in written.collect()) == len(rows)
 
     payloads, expected = [(text or "").encode() for text in html], []
