@@ -209,7 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
             purpose = "a Spark datetime pattern; may be repeated; default day-first"
             options.add_argument("--timestamp-format", action="append", help=purpose)
         if run in (daily_cycle, stream_reorders, stream_alerts):
-            options.add_argument("--trigger", help="the forecast that makes stock low: pred_21d_q10")
+            options.add_argument("--trigger", help="the forecast to reorder at: pred_21d_q10")
         if run in (daily_cycle, stream_reorders):
             options.add_argument("--goal", help="the forecast to order up to: pred_21d_q90")
         if name.startswith("stream-"):

@@ -63,8 +63,8 @@ def daily_sales_by_status(
     The lines are read twice: to meet their statuses, and for a stored summary that gives the
     catalog, the calendar and a sample of the orders.
     """
-    sampled = F.when(F.rand(0) < ORDER_SAMPLE, F.col("order_id"))
-    summary = stored(variant_days(lines.withColumn("order_id", sampled), "order_id"), "variant-days")
+    sampled = lines.withColumn("order_id", F.when(F.rand(0) < ORDER_SAMPLE, F.col("order_id")))
+    summary = stored(variant_days(sampled, "order_id"), "variant-days")
     sizes = summary.dropna(subset="order_id").groupBy("order_id").agg(F.sum("lines").alias("count"))
     counts = status_counts(statuses.where(F.col("status_id").isin(*accepted)), accepted)
     sold = matched_totals(dated_lines(lines), counts, sizes)

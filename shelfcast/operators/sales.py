@@ -155,7 +155,7 @@ def head(sales: DataFrame, rows: int = 10, sku_id: int | None = None) -> DataFra
 
 
 def preview(lines: DataFrame, rows: int = 10, sku_id: int | None = None) -> DataFrame:
-    """The ``head`` of the gap-free daily units, filling only products and days that can be in it."""
+    """The ``head`` of the gap-free daily units, filling only what can be in it."""
     dated = dated_lines(lines)
     history = Span.of(dated)
     if sku_id is None:

@@ -86,8 +86,8 @@ class TrainingRun:
         A task expands its products' rows faster than they could be stored and shuffled again.
         """
         daily = self.daily_sales()
-        ends = self._stage("split", lambda: daily.agg(F.min("day"), F.max("day")).toDF("from", "to"))
-        span = Span(ends.select("from").scalar(), ends.select("to").scalar())
+        ends = self._stage("split", lambda: daily.selectExpr("min(day) first", "max(day) last"))
+        span = Span(ends.select("first").scalar(), ends.select("last").scalar())
         return holdout_split(daily, self._spec, test_days, span)
 
     def save_production_model(self, model_location: str) -> SavedModel:

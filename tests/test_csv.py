@@ -124,8 +124,8 @@ def test_each_header_binds_the_columns_of_its_own_file(spark, tmp_path, home):
     exports = tmp_path / "exports"
     iso = ["order_id,timestamp,sku_id,sku,qty,price", '9,2021-03-28T02:30:00.000001,1," a,""b",3,2']
     write_export(exports, "north/1.csv", *iso, "9,28.03.2021,1,a,3,2", "9,,1,a,3")
-    day_first = ['"sku",price,qty,sku_id,timestamp', ",,,2,01.02.2021 09:05", "a,1,1,,01.02.2021 09:05"]
-    write_export(exports, "south/1.csv", *day_first)
+    day_first = [",,,2,01.02.2021 09:05", "a,1,1,,01.02.2021 09:05"]
+    write_export(exports, "south/1.csv", '"sku",price,qty,sku_id,timestamp', *day_first)
     write_export(exports, "south/2.csv", "sku,price,sku_id,timestamp", "a,1,2,01.02.2021 09:05")
     formats = ["yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dd.MM.yyyy HH:mm"]
     orders, quarantine = take_in_exports(spark, str(exports), formats, home)

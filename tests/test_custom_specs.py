@@ -54,7 +54,8 @@ def test_a_revenue_model_is_optimal_and_is_saved_with_its_targets(spark, data_di
         complete = own.dropna()
         assert (row.day, row.fit_rows) == (own.day.max(), len(complete))
         if complete.empty:
-            assert (row.intercept, row.coefficients, row.fit_loss, row.forecast) == (None,) * 3 + (0,)
+            assert (row.intercept, row.coefficients, row.fit_loss) == (None, None, None)
+            assert row.forecast == 0
             continue
         fitted = row.intercept + own[inputs] @ row.coefficients
         actual = complete[f"next_{row.horizon}d"]

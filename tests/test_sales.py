@@ -77,7 +77,8 @@ def test_the_preview_takes_a_row_count_and_a_product(lines):
 
 
 @pytest.mark.parametrize(
-    ("rows", "sku_id", "units"), [(1, None, [5]), (6, None, [5, 0, 0, 4, 0, 1]), (9, 2, [0, 1, 0, 7])]
+    ("rows", "sku_id", "units"),
+    [(1, None, [5]), (6, None, [5, 0, 0, 4, 0, 1]), (9, 2, [0, 1, 0, 7])],
 )
 def test_a_preview_straight_from_the_lines_shows_the_same_rows(lines, rows, sku_id, units):
     found = rows_of(sales.preview(lines, rows, sku_id), "position", "qty")
