@@ -18,11 +18,13 @@ tile
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.execution import never_broadcast, spread
 from shelfcast.llm import shingles
+from shelfcast.llm.arrays import unpack
 from shelfcast.llm.census import with_corpus_counts
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.documents import identified_texts, one_row_each
@@ -32,6 +34,7 @@ from shelfcast.sources.staging import Store, scratch_tables, stored
 
 BLOCK_WEIGHT = 1 << 18
 _CLASS_WEIGHT = 256
+_FEW_BLOCKS = 3
 _CLASS_COLUMNS = ("class_id", "group_key", "n_shingles", "copies", "weight", "piece", "family")
 
 
@@ -114,11 +117,15 @@ def _candidate_seats(blocks: DataFrame, profiles: DataFrame, store: Store) -> Da
     return blocks.join(visits.select("group_id", "other").distinct().union(at_home), "group_id")
 
 
-def _links(seats: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bring every class to the tile of its ``block`` and the ``other`` one, and join each tile."""
-    sets = profiles.where(F.col("shared").isNotNull()).select(
+def _class_sets(profiles: DataFrame) -> DataFrame:
+    return profiles.where(F.col("shared").isNotNull()).select(
         F.col("doc_id").alias("class_id"), F.size("prefix").alias("n_prefix"), "shared"
     )
+
+
+def _links(seats: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bring every class to the tile of its ``block`` and the ``other`` one, and join each tile."""
+    sets = _class_sets(profiles)
     seats = seats.select(
         F.least("block", "other").alias("left_block"),
         F.greatest("block", "other").alias("right_block"),
@@ -138,6 +145,42 @@ def _tree_seats(blocks: DataFrame) -> DataFrame:
     return seats.withColumn("other", _block(F.col("neighbour")))
 
 
+def _clique_links(
+    blocks: DataFrame, profiles: DataFrame, similarity: Similarity, block_weight: int, store: Store
+) -> DataFrame:
+    """Link, without comparing them, the classes that are all close to their family's consensus.
+
+    The consensus is the shingles that most classes have. Two sets holding ``a`` and ``b`` of its
+    ``n`` shingles share at least ``a + b - n``. The similarity test is linear in sizes and overlap,
+    so two classes link if each would link with a twin of itself by that bound.
+    """
+
+    @F.arrow_udf("array<long>")
+    def unpacked(sets: pa.Array) -> pa.Array:
+        values, offsets = unpack(sets, np.int64)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+    sets = never_broadcast(_class_sets(profiles))
+    classes = store(blocks.join(sets, "class_id").withColumn("shared", unpacked("shared")))
+    votes = classes.withColumn("shingle", F.explode("shared"))
+    votes = votes.groupBy("family", "family_weight", "shingle")
+    common = votes.agg(F.sum("weight").alias("votes")).where("2 * votes > family_weight")
+    consensus = common.groupBy("family").agg(F.collect_list("shingle").alias("consensus"))
+    held, size = F.size(F.array_intersect("shared", "consensus")).cast("long"), F.col("n_shingles")
+    is_close = similarity.reached(2 * held - F.size("consensus"), size, size)
+    close = look_up(classes, consensus, "family", "class_id").where(is_close)
+    cliques = with_group_totals(
+        store(close.select("class_id", "family", "copies", "weight")),
+        ["family"],
+        "class_id",
+        root=(F.min, "class_id"),
+        documents=(F.sum, "copies"),
+        together=(F.sum, "weight"),
+    )
+    heavy = cliques.where(F.col("together") > block_weight)
+    return heavy.selectExpr("class_id", "root", "documents - copies AS n_links")
+
+
 def _settle(blocks: DataFrame, links: DataFrame, block_weight: int, store: Store) -> DataFrame:
     """The classes again, where each heavy component of ``links`` is now a settled family."""
     reached = connected_components(links.select("class_id", "root"), store)
@@ -182,9 +225,9 @@ def jaccard_join(
     their shingle sets, held as 64-bit hashes, reach the similarity; a tie with the threshold
     links. ``component_id`` is the smallest id reachable by links.
 
-    Counting links compares all different near copies of a family, spread over tiles. Without
-    ``count_links`` there is no such column, and a large family is first connected in linear work
-    and then compared only with what lies outside it. The components are the same.
+    A large family is first settled in linear work, and then compared only with what lies outside.
+    With ``count_links`` that covers the members which provably all link. Without, there is no
+    ``n_links``, and it covers all that a few tiles can connect. The components are the same.
     ``block_weight`` is about the number of shingles in a block, and changes no result.
 
     A null or wordless text has an empty set and links with nothing. A text shorter than a shingle
@@ -196,8 +239,12 @@ def jaccard_join(
         members = store(_members(profiles))
         blocks = store(_blocks(_classes(members, block_weight), block_weight))
         early_links = None
-        if not count_links and not (crowded := blocks.where("parts > 3")).isEmpty():
-            early_links = store(_links(_tree_seats(crowded), profiles, similarity))
+        if not (crowded := blocks.where(F.col("parts") > _FEW_BLOCKS)).isEmpty():
+            early_links = store(
+                _clique_links(crowded, profiles, similarity, block_weight, store)
+                if count_links
+                else _links(_tree_seats(crowded), profiles, similarity)
+            )
             classes = store(_settle(blocks, early_links, block_weight, store))
             blocks = store(_blocks(classes, block_weight))
         links = store(_links(_candidate_seats(blocks, profiles, store), profiles, similarity))
