@@ -104,14 +104,20 @@ def answer_requests(
     'no_forecasts'. One unknown product or column fails a whole list, whereas an entry whose
     forecast is merely missing is just not listed.
     """
-    entries = answer_positions(_with_entry_rows(decoded), forecasts, snapshot, spec)
+    is_list = F.col("endpoint") == LOW_STOCK_LIST
+    listed, single = (
+        answer_positions(_with_entry_rows(decoded.where(kind)), forecasts, snapshot, spec)
+        for kind in (is_list, ~is_list | is_list.isNull())
+    )
+    request = ("request_id", "endpoint", "received_at", *snapshot, "entries")
     low_entries = F.collect_list(F.when(F.col("is_low"), F.struct("position", "sku_id")))
-    only_entry = ("sku_id", "stock", "forecast", "quantity", "stock_forecast")
-    requests = entries.groupBy("request_id", "endpoint", "received_at", *snapshot, "entries").agg(
+    lists = listed.groupBy(*request).agg(
         F.collect_set("status").alias("statuses"),
         F.sort_array(low_entries)["sku_id"].alias("sku_list"),
-        *(F.max(name).alias(name) for name in only_entry),
     )
+    only_entry = ("sku_id", "stock", "forecast", "quantity", "stock_forecast")
+    singles = single.select(*request, F.array("status").alias("statuses"), *only_entry)
+    requests = lists.unionByName(singles, allowMissingColumns=True)
 
     status = F.when(F.isnull("entries"), "invalid")
     for name in snapshot:

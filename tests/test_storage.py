@@ -1,6 +1,7 @@
 """Tables change in one step, and only where they have to."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.sources import versioned
 from shelfcast.sources.files import Folder, new_run_folder
 from shelfcast.sources.model_store import load_model, save_model
+from shelfcast.sources.staging import scratch_tables, stored
 from shelfcast.sources.tables import SCHEMAS
 from shelfcast.sources.versioned import VersionedTable, by_month
 from shelfcast.specs import ModelSpec, rolling_mean
@@ -85,9 +87,19 @@ def test_runs_get_their_own_folders_under_the_shared_one(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with scratch_tables(spark, "passing") as store:
+        kept = stored(store(spark.range(3)), "lasting")
+        assert list(shared.glob("passing-*"))
+    assert not list(shared.glob("passing-*"))
+    assert kept.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_run_folder(cluster, "run")
