@@ -5,8 +5,9 @@ windows near an item's, and the exact weighted share of the item's shingles deci
 
 Fingerprinting every position at every item length would cost dozens of windows per word. So a
 document's windows start at every fourth word, an item's at every word, and an item takes the
-longest length of a fixed ladder that must fit into it at any alignment. A verbatim copy therefore
-always has a window at distance 0. An edited one is found if a window stays within the radius.
+longest lengths of a fixed ladder that must fit, at any alignment, into it and into its half. So a
+copy with an unchanged half of twelve words or more always has a window at distance 0. One that was
+edited throughout is found if a window stays within the radius.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from shelfcast.sources.staging import scratch_tables, stored
 MAX_STEP = 4
 WINDOW_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192)
 
+_MIN_HALF_WORDS = 12
 _LEAKS = "doc_id long, item_id long, first_word int, similarity double"
 
 
@@ -49,7 +51,8 @@ def _words(text: str) -> Column:
 
 def _shingles(words: Column, size: int) -> Column:
     firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(firsts, lambda n: F.array_join(F.slice(words, n, size), " ")))
+    shingles = F.transform(firsts, lambda first: F.array_join(F.slice(words, first, size), " "))
+    return F.array_distinct(shingles)
 
 
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -77,11 +80,16 @@ def _lengths_in(rows: DataFrame, length: str) -> list[int]:
 
 
 def _item_windows(items: DataFrame, step: int) -> DataFrame:
-    """The windows of each item's own length, starting at every word (``offset``)."""
-    ladder = [steps * step for steps in WINDOW_STEPS]
-    fitting = F.filter(F.lit(ladder), lambda length: length + step - 1 <= F.size("words"))
+    """The windows of each item's own lengths, starting at every word (``offset``)."""
+    ladder, whole = F.lit([steps * step for steps in WINDOW_STEPS]), F.size("words")
+    half = F.least(whole, F.greatest(F.floor((whole - 1) / 2), F.lit(_MIN_HALF_WORDS)))
+
+    def longest_within(words: Column) -> Column:
+        return F.array_max(F.filter(ladder, lambda length: length + step <= words))
+
+    own_lengths = F.array_distinct(F.array(longest_within(whole), longest_within(half)))
     shifted = (
-        items.withColumn("own_length", F.array_max(fitting))
+        items.withColumn("own_length", F.explode(own_lengths))
         .withColumn("shift", F.explode(F.lit(list(range(step)))))
         .withColumn("words", F.slice("words", F.col("shift") + 1, F.size("words")))
     )
@@ -102,7 +110,7 @@ def _candidates(texts: DataFrame, known: DataFrame, step: int, search: LeakSearc
 
 
 def _verify(
-    candidates: DataFrame, texts: DataFrame, weighted: DataFrame, search: LeakSearch
+    candidates: DataFrame, texts: DataFrame, weighted: DataFrame, search: LeakSearch, store: Store
 ) -> DataFrame:
     """Add the share of the item's weight that lies in the item-sized passage at each candidate.
 
@@ -117,8 +125,8 @@ def _verify(
     passage = F.slice("words", start, F.col("item_words") + 2 * margin).alias("passage")
     passages = suspects.select("doc_id", "words", F.inline("places"))
     passages = passages.select("doc_id", "item_id", "first_word", passage)
-    rows = passages.join(weighted, "item_id")
-    rows = rows.withColumn("passage", F.concat(F.lit(" "), F.array_join("passage", " "), F.lit(" ")))
+    rows = look_up(store(passages), weighted, "item_id", "doc_id")
+    rows = rows.withColumn("passage", F.concat_ws(" ", F.lit(""), "passage", F.lit("")))
 
     def add_if_present(total: Column, entry: Column) -> Column:
         present = F.contains("passage", F.concat(F.lit(" "), entry["shingle"], F.lit(" ")))
@@ -129,7 +137,9 @@ def _verify(
     return rows.select("doc_id", "item_id", "first_word", similarity)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it contains.
 
     ``similarity`` is the weighted share of the item's shingles in the best passage, the earliest
@@ -145,11 +155,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         n_items, shortest = items.agg(F.count("*"), F.min(F.size("words"))).first()
         if not n_items:
             return no_rows(spark, _LEAKS)
-        step = min(MAX_STEP, (shortest + 1) // 2)
+        step = min(MAX_STEP, shortest // 2)
         candidates = store(_candidates(texts, store(_item_windows(items, step)), step, search))
         weighted = store(_weighted_shingles(items, n_items, search))
         rank = F.struct("similarity", -F.col("first_word"))
-        best = _verify(candidates, texts, weighted, search).groupBy("doc_id", "item_id").agg(
+        verified = _verify(candidates, texts, weighted, search, store)
+        best = verified.groupBy("doc_id", "item_id").agg(
             F.max_by("first_word", rank).alias("first_word"),
             F.max("similarity").alias("similarity"),
         )
@@ -159,7 +170,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 def contamination(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """``find_leaks`` per document: ``contaminated``, its ``item_ids`` and their best ``similarity``.
+    """``find_leaks`` per document: ``contaminated``, ``item_ids`` and the best ``similarity``.
 
     A clean document has no items and a null similarity.
     """

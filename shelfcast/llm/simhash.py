@@ -1,6 +1,9 @@
 """SimHash fingerprints of sliding word windows and a Hamming search, in Spark's own functions.
 
 A fingerprint's bit is set if most words of the window have it set in their hash (Charikar, 2002).
+A short word is hashed together with the next, or else the few that every text is full of would
+pull all fingerprints together. So a window needs one more word after it.
+
 The 60 counts are kept as ten longs of six 10-bit counters, so one addition serves six bits, and
 a window's counts are the difference of two running totals, whatever its length.
 """
@@ -23,6 +26,7 @@ MAX_WINDOW_WORDS = 1000
 # An index row is two longs, so this many take about 100 MB as a broadcast hash table.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_SHORT_WORD_BYTES = 4
 _COUNTER_BITS = 10
 _LANES = [f"lane{number}" for number in range(_COUNTER_BITS)]
 _ONES = sum(1 << bit for bit in range(0, BITS, _COUNTER_BITS))
@@ -31,17 +35,23 @@ _ONES = sum(1 << bit for bit in range(0, BITS, _COUNTER_BITS))
 _PIECE_WORDS = 4096
 
 
+def word_hash(position: Column) -> Column:
+    """What the word at a position of ``words`` adds to a fingerprint."""
+    word, following = F.get("words", position), F.get("words", position + 1)
+    return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, following))
+
+
 def _running_totals(texts: DataFrame, keys: Sequence[str], step: int, overlap: int) -> DataFrame:
     """For every run of ``step`` words in a piece, the counts ``before`` and ``after`` it."""
     stride = _PIECE_WORDS // step * step
 
     def starts(distance: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.size("words") - step, F.lit(distance)))
+        last = F.when(F.size("words") > step, F.size("words") - step - 1)
+        return F.explode(F.sequence(F.lit(0), last, F.lit(distance)))
 
-    long_enough = F.when(F.size("words") >= step, F.size("words") - step)
-    pieces = texts.withColumn("base", F.explode(F.sequence(F.lit(0), long_enough, F.lit(stride))))
+    pieces = texts.withColumn("base", starts(stride))
     pieces = pieces.withColumn("words", F.slice("words", F.col("base") + 1, stride + overlap))
-    hashes = {f"hash{n}": F.xxhash64(F.get("words", F.col("first") + n)) for n in range(step)}
+    hashes = {f"hash{n}": word_hash(F.col("first") + n) for n in range(step)}
     runs = pieces.withColumn("first", starts(step)).withColumns(hashes)
     so_far = Window.partitionBy(*keys, "base").orderBy("first")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -18,7 +18,8 @@ def benchmark(spark, rows):
 def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
     rows = [(1, prose(1, 4200).split()), (2, ["same"] * 4300), (3, ["few"] * 3), (4, [])]
     texts = spark.createDataFrame(rows, "id int, words array<string>")
-    hashes = dict(texts.select("id", F.transform("words", lambda word: F.xxhash64(word))).collect())
+    each_hash = F.transform("words", lambda _, position: simhash.word_hash(position))
+    hashes = dict(texts.select("id", each_hash).collect())
 
     def majority(values):
         return sum(1 << b for b in range(60) if 2 * sum(v >> b & 1 for v in values) > len(values))
@@ -27,7 +28,7 @@ def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
         (key, start, length, majority(values[start : start + length]))
         for key, values in hashes.items()
         for length in (4, 12)
-        for start in range(0, len(values) - length + 1, 4)
+        for start in range(0, len(values) - length, 4)
     ]
     windows = simhash.window_fingerprints(texts, 4, [4, 12])
     assert rows_of(windows) == sorted(expected)
@@ -39,7 +40,8 @@ def test_the_index_finds_all_within_the_radius(spark, monkeypatch, radius, block
     monkeypatch.setattr(simhash, "MAX_BROADCAST_ROWS", broadcast_rows)
     choose = random.Random(0)
     known = [choose.getrandbits(60) for _ in range(40)]
-    probes = {v ^ sum(1 << b for b in choose.sample(range(60), n)) for v in known for n in range(10)}
+    flips = [sum(1 << bit for bit in choose.sample(range(60), n % 10)) for n in range(400)]
+    probes = {known[n // 10] ^ flip for n, flip in enumerate(flips)}
     windows, index = (
         spark.createDataFrame([(8, value) for value in values], "length int, fingerprint long")
         for values in (probes, known)
@@ -59,6 +61,8 @@ def test_planted_items_are_found_at_every_alignment_and_clean_texts_are_not(spar
     planted += [
         (2, items[2].upper().replace(" ", " |\n")),
         (3, f"{prose(7, 11)} {edited(items[3], {57: 'other'})} {prose(8, 11)}"),
+        *((3, edited(items[3], {at: word})) for at in (20, 32) for word in ("", "x", "x y")),
+        (3, " ".join(items[3].split()[10:])),
         (2, f"{prose(9, 4080)} {items[2]} {prose(10, 30)}"),
         (1, f"{prose(11, 40_000)} {items[1]}"),
     ]
@@ -74,7 +78,8 @@ def test_planted_items_are_found_at_every_alignment_and_clean_texts_are_not(spar
 def test_a_template_that_all_items_share_is_no_leak(spark):
     template = prose(1, 36)
     items = benchmark(spark, [(n, f"{template} q{n} {prose(n + 2, 7)}") for n in range(30)])
-    docs = documents(spark, [(1, f"{template} {prose(99, 30)}"), (2, f"x {template} q5 {prose(7, 7)}")])
+    rows = [(1, f"{template} {prose(99, 30)}"), (2, f"x {template} q5 {prose(7, 7)}")]
+    docs = documents(spark, rows)
     assert rows_of(find_leaks(docs, items), "doc_id", "item_id", "similarity") == [(2, 5, 1.0)]
 
 
