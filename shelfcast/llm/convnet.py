@@ -22,6 +22,9 @@ _STEM_BYTES = 4
 _WORD_BYTES = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 _WORDS_AT_ONCE = 1 << 14
 
+# The chance that a text is of class 1 although none of its words makes it so.
+_UNPROVOKED = 0.001
+
 
 @dataclass(frozen=True)
 class Training:
@@ -31,7 +34,7 @@ class Training:
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
     min_texts: int = 2
-    trigger_rounds: int = 3
+    trigger_passes: int = 3
     epochs: int = 2
     min_steps: int = 150
     batch: int = 32
@@ -133,23 +136,35 @@ class ConvNet:
         return [*dense, at_peaks.sum(axis=0), error @ hidden, error.sum(keepdims=True)], sparse
 
 
-def _triggers(texts: Sequence[np.ndarray], labels: np.ndarray, plan: Training) -> tuple:
+def _common_buckets(texts: Sequence[np.ndarray], min_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in enough texts, and in how many."""
+    seen = np.concatenate([pd.unique(words.ravel()) for words in texts])
+    seen.sort()
+    firsts = arrays.run_starts(seen)
+    holders = np.diff(firsts, append=len(seen))
+    return seen[firsts[holders >= min_texts]], holders[holders >= min_texts]
+
+
+def _triggers(
+    texts: Sequence[np.ndarray], labels: np.ndarray, plan: Training
+) -> tuple[np.ndarray, np.ndarray]:
     """The buckets worth an embedding, and for each the chance that it alone makes a text class 1.
 
-    This is a noisy-or model, fitted by a few rounds of expectation-maximisation. Every bucket is
-    credited with one more text of class 0, so a word that is merely rare is explained away.
+    This is a noisy-or model, fitted by a few passes of expectation-maximisation from a start that
+    favours buckets seen only in class 1. Every bucket is credited with one more text of class 0,
+    so a word that is merely rare is explained away.
     """
-    distinct = [np.unique(words) for words in texts]
-    buckets, holders = np.unique(np.concatenate(distinct), return_counts=True)
-    positive = [words for words, label in zip(distinct, labels) if label]
-    bucket = np.searchsorted(buckets, np.concatenate(positive))
-    text = np.repeat(np.arange(len(positive)), list(map(len, positive)))
-    kept, exposure = holders >= plan.min_texts, holders + 1
-    chances = kept * (np.bincount(bucket, minlength=len(buckets)) / exposure) ** 4
-    for _ in range(plan.trigger_rounds):
-        explained = 1 - 0.999 * np.exp(np.bincount(text, np.log1p(-chances[bucket])))
-        chances = np.bincount(bucket, chances[bucket] / explained[text], len(buckets)) / exposure
-    return buckets[kept], chances[kept]
+    buckets, holders = _common_buckets(texts, plan.min_texts)
+    index, exposure = pd.Index(buckets), holders + 1
+    found = (index.get_indexer(pd.unique(texts[n].ravel())) for n in np.flatnonzero(labels))
+    positive = [own[own >= 0].astype(np.int32) for own in found]
+    chances = (np.bincount(np.concatenate(positive), minlength=len(buckets)) / exposure) ** 4
+    for _ in range(plan.trigger_passes):
+        blame = np.zeros(len(buckets))
+        for own in positive:
+            blame[own] += chances[own] / (1 - (1 - _UNPROVOKED) * np.prod(1 - chances[own]))
+        chances = blame / exposure
+    return buckets, chances
 
 
 def _initial_network(texts: Sequence[np.ndarray], labels: np.ndarray, plan: Training) -> ConvNet:
