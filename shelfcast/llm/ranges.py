@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import offsets_of, run_starts, unpack
 
-# What the driver holds follows from these two numbers and the key length, not from the data.
+# The size of a collected sample follows from these two numbers and the key length alone.
 MAX_RANGES = 1 << 16
 SAMPLES_PER_RANGE = 16
 
