@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays, language_mixture
@@ -38,6 +38,10 @@ class LanguageModel:
     table: np.ndarray
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8("text").alias("text")
+
+
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
@@ -50,8 +54,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learn from the ``text`` of every row with a ``lang``. A language without letters is not."""
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
+    """Learn from every ``text`` with a ``lang``. Languages without letters are left out."""
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", _valid_text())
     counts = labelled.mapInArrow(_count_by_language, "lang string, cell long, n long")
     with scratch_tables(docs.sparkSession, "language-counts") as store:
         counts = store(counts.groupBy("lang", "cell").agg(F.sum("n").alias("n")))
@@ -108,4 +112,4 @@ def identify_languages(
                 yield pa.record_batch(ids | _verdicts(texts, received, mixture))
                 done += len(texts)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, _VERDICTS)
+    return docs.select(F.col("doc_id").cast("long"), _valid_text()).mapInArrow(identify, _VERDICTS)

@@ -88,7 +88,8 @@ def fit_toxicity(
 
     wanted = F.broadcast(spark.createDataFrame(pa.concat_tables(chosen)))
     sample = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
-    sample = sample.select("text_hash", "toxic", hashed("text").alias("words")).toArrow()
+    sample = sample.withColumn("words", hashed(F.make_valid_utf8("text")))
+    sample = sample.select("text_hash", "toxic", "words").toArrow()
     order = np.argsort(sample["text_hash"].to_numpy())
     words = [np.frombuffer(sample["words"][n].as_buffer(), "u4").reshape(-1, 2) for n in order]
     network = convnet.train(words, sample["toxic"].to_numpy()[order], plan)
@@ -104,7 +105,8 @@ def score_toxicity(docs: DataFrame, network: ConvNet) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(ConvNet(**weights.value).scores(texts))
 
-    return docs.select("doc_id", "lang", _text_hash(), score("text").alias("score"))
+    scored = score(F.make_valid_utf8("text")).alias("score")
+    return docs.select("doc_id", "lang", _text_hash(), scored)
 
 
 def language_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:

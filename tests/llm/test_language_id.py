@@ -53,6 +53,11 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert rows_of(found) == [(doc_id, "und", 0.0, []) for doc_id, _ in rows]
 
 
+def test_bytes_that_are_not_utf8_do_no_harm(spark, model):
+    broken = spark.sql("SELECT 1 AS doc_id, concat('kalo mine ', string(X'FF'), ' suka') AS text")
+    assert identify_languages(broken, model).first().lang_pred == "aa"
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = fit_languages(labelled(spark, [("y", "same words"), ("x", "same words")]))
     (found,) = identify_languages(documents(spark, [(1, "words")]), twins).collect()

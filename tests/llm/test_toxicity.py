@@ -85,6 +85,13 @@ def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
     assert rows_of(found) == [("de", 0.4), ("en", 0.7), ("fr", 0.86)]
 
 
+def test_labelled_texts_without_usable_words_do_no_harm(spark):
+    rows = "(1L, NULL), (2L, '?'), (3L, '!'), (4L, '..'), (5L, string(X'FF')), (6L, ' ')"
+    docs = spark.sql(f"SELECT *, 'en' AS lang FROM VALUES {rows} AS docs (doc_id, text)")
+    judged = judge_toxicity(docs, labels(spark, [(n, n % 2) for n in range(1, 7)]))
+    assert [0 < row.score < 1 for row in judged.collect()] == [True] * 6
+
+
 def test_without_labels_nothing_is_rejected(spark):
     none = labels(spark, [])
     found = judge_toxicity(documents(spark, [(1, "grobnak", "en")]), none)
