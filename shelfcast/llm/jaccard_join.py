@@ -18,13 +18,11 @@ tile
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.execution import never_broadcast, spread
-from shelfcast.llm import shingles
-from shelfcast.llm.arrays import unpack
+from shelfcast.execution import never_broadcast, no_rows, spread
+from shelfcast.llm import families, shingles
 from shelfcast.llm.census import with_corpus_counts
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.documents import identified_texts, one_row_each
@@ -34,8 +32,6 @@ from shelfcast.sources.staging import Store, scratch_tables, stored
 
 BLOCK_WEIGHT = 1 << 18
 _CLASS_WEIGHT = 256
-_FEW_BLOCKS = 3
-_CLASS_COLUMNS = ("class_id", "group_key", "n_shingles", "copies", "weight", "piece", "family")
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -71,25 +67,7 @@ def _classes(members: DataFrame, block_weight: int) -> DataFrame:
     )
     pieces = F.ceil(F.col("group_weight") * 4 / block_weight)
     piece = F.xxhash64("group_key", F.pmod(F.xxhash64("class_id"), pieces))
-    return classes.withColumn("piece", piece).select(*_CLASS_COLUMNS, F.lit(False).alias("settled"))
-
-
-def _blocks(classes: DataFrame, block_weight: int) -> DataFrame:
-    """Deal each family into as many blocks as its weight needs."""
-    classes = with_group_totals(
-        classes, ["family", "settled"], "class_id", family_weight=(F.sum, "weight")
-    )
-    dealt = (
-        classes.withColumn("parts", F.ceil(F.col("family_weight") / block_weight))
-        .withColumn("part", F.pmod("piece", "parts"))
-        .withColumn("block", _block(F.col("part")))
-    )
-    group = Window.partitionBy("block", "group_key")
-    return dealt.withColumn("group_id", F.min("class_id").over(group))
-
-
-def _block(part: Column) -> Column:
-    return F.xxhash64("family", "settled", part)
+    return classes.withColumns({"piece": piece, "settled": F.lit(False)})
 
 
 def _candidate_seats(blocks: DataFrame, profiles: DataFrame, store: Store) -> DataFrame:
@@ -98,7 +76,7 @@ def _candidate_seats(blocks: DataFrame, profiles: DataFrame, store: Store) -> Da
     Blocks are first matched by circle. That is the block itself, or a whole settled family, whose
     blocks need no comparing with each other.
     """
-    circle = F.when(F.col("settled"), _block(F.lit(-1))).otherwise(F.col("block")).alias("circle")
+    circle = families.block_id(F.when(~F.col("settled"), F.col("part"))).alias("circle")
     groups = blocks.groupBy("group_id", "block", "settled", circle).count()
     prefixes = never_broadcast(profiles.select(F.col("doc_id").alias("group_id"), "prefix"))
     groups = store(groups.join(prefixes.where(F.col("prefix").isNotNull()), "group_id"))
@@ -111,7 +89,8 @@ def _candidate_seats(blocks: DataFrame, profiles: DataFrame, store: Store) -> Da
         "shingle", F.col("circle").alias("other_circle"), F.col("block").alias("other")
     )
     foreign = circles.join(others, "shingle").where("circle != other_circle")
-    visits = never_broadcast(postings).join(foreign, ["shingle", "circle"])
+    meetings = holders.join(foreign, ["shingle", "circle"]).select("shingle", "block", "other")
+    visits = never_broadcast(postings).join(meetings, ["shingle", "block"])
     busy = holders.where("n > 1 AND NOT settled").select("block").distinct()
     at_home = groups.join(busy, "block").select("group_id", F.col("block").alias("other"))
     return blocks.join(visits.select("group_id", "other").distinct().union(at_home), "group_id")
@@ -123,9 +102,8 @@ def _class_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _links(seats: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring every class to the tile of its ``block`` and the ``other`` one, and join each tile."""
-    sets = _class_sets(profiles)
     seats = seats.select(
         F.least("block", "other").alias("left_block"),
         F.greatest("block", "other").alias("right_block"),
@@ -137,59 +115,27 @@ def _links(seats: DataFrame, profiles: DataFrame, similarity: Similarity) -> Dat
     return tiles.applyInArrow(lambda rows: shingles.link_tile(rows, similarity), shingles.LINKS)
 
 
-def _tree_seats(blocks: DataFrame) -> DataFrame:
-    """Pair the blocks of a family along a binary tree: three tiles for each, however many."""
-    part = F.col("part")
-    neighbours = F.explode(F.array(F.shiftright(part - 1, 1), 2 * part + 1, 2 * part + 2))
-    seats = blocks.withColumn("neighbour", neighbours).where("neighbour BETWEEN 0 AND parts - 1")
-    return seats.withColumn("other", _block(F.col("neighbour")))
-
+def _settle_large_families(
+    blocks: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    count_links: bool,
+    block_weight: int,
+    store: Store,
+) -> tuple[DataFrame, DataFrame]:
+    """New blocks, and the links that were found among the crowded families on the way."""
 
-def _clique_links(
-    blocks: DataFrame, profiles: DataFrame, similarity: Similarity, block_weight: int, store: Store
-) -> DataFrame:
-    """Link, without comparing them, the classes that are all close to their family's consensus.
-
-    The consensus is the shingles that most classes have. Two sets holding ``a`` and ``b`` of its
-    ``n`` shingles share at least ``a + b - n``. The similarity test is linear in sizes and overlap,
-    so two classes link if each would link with a twin of itself by that bound.
-    """
-
-    @F.arrow_udf("array<long>")
-    def unpacked(sets: pa.Array) -> pa.Array:
-        values, offsets = unpack(sets, np.int64)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
-
-    sets = never_broadcast(_class_sets(profiles))
-    classes = store(blocks.join(sets, "class_id").withColumn("shared", unpacked("shared")))
-    votes = classes.withColumn("shingle", F.explode("shared"))
-    votes = votes.groupBy("family", "family_weight", "shingle")
-    common = votes.agg(F.sum("weight").alias("votes")).where("2 * votes > family_weight")
-    consensus = common.groupBy("family").agg(F.collect_list("shingle").alias("consensus"))
-    held, size = F.size(F.array_intersect("shared", "consensus")).cast("long"), F.col("n_shingles")
-    is_close = similarity.reached(2 * held - F.size("consensus"), size, size)
-    close = look_up(classes, consensus, "family", "class_id").where(is_close)
-    cliques = with_group_totals(
-        store(close.select("class_id", "family", "copies", "weight")),
-        ["family"],
-        "class_id",
-        root=(F.min, "class_id"),
-        documents=(F.sum, "copies"),
-        together=(F.sum, "weight"),
-    )
-    heavy = cliques.where(F.col("together") > block_weight)
-    return heavy.selectExpr("class_id", "root", "documents - copies AS n_links")
+    def redeal(classes: DataFrame) -> DataFrame:
+        return store(families.deal_blocks(store(classes), block_weight))
 
-
-def _settle(blocks: DataFrame, links: DataFrame, block_weight: int, store: Store) -> DataFrame:
-    """The classes again, where each heavy component of ``links`` is now a settled family."""
-    reached = connected_components(links.select("class_id", "root"), store)
-    classes = blocks.join(reached.withColumnRenamed("node", "class_id"), "class_id", "left")
-    classes = classes.withColumn("component", F.coalesce("component", "class_id"))
-    classes = with_group_totals(classes, ["component"], "class_id", together=(F.sum, "weight"))
-    settled = F.col("together") > block_weight
-    family = F.when(settled, F.col("component")).otherwise(F.col("family"))
-    return classes.withColumn("family", family).select(*_CLASS_COLUMNS, settled.alias("settled"))
+    consensus = store(families.consensus_of(blocks, sets))
+    blocks = redeal(families.gather_strays(blocks, consensus))
+    if count_links:
+        close = store(families.close_to_consensus(blocks, sets, consensus, similarity))
+        links = store(families.clique_links(close, block_weight))
+    else:
+        links = store(_links(families.tree_seats(blocks), sets, similarity))
+    return redeal(families.settle(blocks, links, block_weight, store)), links
 
 
 def _per_document(
@@ -236,20 +182,15 @@ def jaccard_join(
     """
     with scratch_tables(docs.sparkSession, "jaccard-join") as store:
         profiles = store(_profiles(docs, similarity))
-        members = store(_members(profiles))
-        blocks = store(_blocks(_classes(members, block_weight), block_weight))
-        early_links = None
-        if not (crowded := blocks.where(F.col("parts") > _FEW_BLOCKS)).isEmpty():
-            early_links = store(
-                _clique_links(crowded, profiles, similarity, block_weight, store)
-                if count_links
-                else _links(_tree_seats(crowded), profiles, similarity)
+        members, sets = store(_members(profiles)), _class_sets(profiles)
+        blocks = store(families.deal_blocks(_classes(members, block_weight), block_weight))
+        links = no_rows(docs.sparkSession, shingles.LINKS)
+        if not families.crowded(blocks).isEmpty():
+            blocks, links = _settle_large_families(
+                blocks, sets, similarity, count_links, block_weight, store
             )
-            classes = store(_settle(blocks, early_links, block_weight, store))
-            blocks = store(_blocks(classes, block_weight))
-        links = store(_links(_candidate_seats(blocks, profiles, store), profiles, similarity))
-        if early_links is not None:
-            links = links.union(early_links)
+        seats = _candidate_seats(blocks, profiles, store)
+        links = links.union(store(_links(seats, sets, similarity)))
         result = _per_document(profiles, members, links, similarity, store)
         return stored(result if count_links else result.drop("n_links"), "near-duplicates")
 

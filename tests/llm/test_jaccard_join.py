@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from shelfcast.llm import shingles
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.shingles import Similarity
@@ -63,6 +64,16 @@ def test_settling_large_families_first_gives_the_same_components(spark):
     assert rows_of(found) == [row[:3] for row in brute_force(rows, similarity)]
 
 
+def test_a_large_close_family_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def refuse(tile, similarity):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(shingles, "link_tile", refuse)
+    rows = [(n, edited(prose(1, 300), {n % 300: f"x{n}", n * 7 % 293: "y"})) for n in range(1500)]
+    found = jaccard_join(documents(spark, rows), block_weight=50_000)
+    assert set(rows_of(found, "component_id", "n_links")) == {(0, 1499)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(jaccard_join(documents(spark, []))) == []
 
