@@ -5,8 +5,8 @@ windows near an item's, and the exact weighted share of the item's shingles deci
 
 Fingerprinting every position at every item length would cost dozens of windows per word. So a
 document's windows start at every fourth word, an item's at every word, and an item takes the
-longest lengths of a fixed ladder that must fit, at any alignment, into it and into its half. So a
-copy with an unchanged half of twelve words or more always has a window at distance 0. One that was
+longest lengths of a fixed ladder that must fit, at any alignment, into it and into its half. A copy
+with an unchanged half of twelve words or more thus always has a window at distance 0. One that was
 edited throughout is found if a window stays within the radius.
 """
 
@@ -21,7 +21,7 @@ from shelfcast.execution import never_broadcast, no_rows
 from shelfcast.llm.documents import identified_texts, one_text_each, without
 from shelfcast.llm.simhash import window_fingerprints, within_radius
 from shelfcast.llm.skew import look_up, with_group_totals
-from shelfcast.sources.staging import scratch_tables, stored
+from shelfcast.sources.staging import Store, scratch_tables, stored
 
 # Words from one window of a document to the next, and the ladder of window lengths in such steps.
 MAX_STEP = 4
@@ -35,7 +35,8 @@ _LEAKS = "doc_id long, item_id long, first_word int, similarity double"
 class LeakSearch:
     """What counts as a leak, and how far the search for candidates reaches.
 
-    Fewer ``blocks`` are more selective, which pays for benchmarks of many thousands of items.
+    By default the index has about 2,000 rows per item. For a benchmark of many thousands of items,
+    ``radius=1, blocks=2`` makes it 32 times smaller and still finds every unchanged half.
     """
 
     shingle_words: int = 5
@@ -43,6 +44,10 @@ class LeakSearch:
     radius: int = 7
     blocks: int = 4
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 2:
+            raise ValueError("a shingle needs two words or more")
+
 
 def _words(text: str) -> Column:
     """Lower-cased runs of letters, marks and digits: case, punctuation and layout don't count."""
