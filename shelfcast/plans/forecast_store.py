@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from shelfcast.sources.forecast_csv import (
     published_forecasts,
 )
 from shelfcast.sources.tables import SCHEMAS
-from shelfcast.sources.text_lines import FILE_ORDER, read_lines
+from shelfcast.sources.text_lines import FILE_ORDER, line_hash, read_lines
 from shelfcast.sources.versioned import Partitioning, VersionedTable
 from shelfcast.specs import STANDARD, ModelSpec
 
@@ -56,8 +55,10 @@ class ForecastStore:
         (files,) = published_forecasts(self._spark, files_location).paths() or [files_location]
         with scratch_folder(self._spark, "text-lines") as landing:
             lines = read_lines(self._spark, files, landing)
-            with self._judged(lines.withColumn("uploaded_at", moment(uploaded_at))) as verdicts:
-                verdict = self.log().join(verdicts, ["uploaded_at", "content"], "left_semi").first()
+            log = self.ingest(lines.withColumn("uploaded_at", moment(uploaded_at)))
+            same_content = F.col("content") == lines.agg(F.bit_xor(line_hash())).scalar()
+            same_time = F.col("uploaded_at") == moment(uploaded_at)
+            verdict = log.where(same_time & same_content).first()
         return verdict.error if verdict else "the upload has no lines"
 
     def ingest(self, lines: DataFrame) -> DataFrame:
@@ -66,19 +67,13 @@ class ForecastStore:
         The latest valid upload wholly replaces the snapshot. An exact repeat of a logged upload
         changes nothing. Other content at a logged time is refused, with a row of its own.
         """
-        with self._judged(lines):
-            return self.log()
-
-    @contextmanager
-    def _judged(self, lines: DataFrame) -> Iterator[DataFrame]:
-        """Store and log the new uploads, and lend out the verdicts on all that were given."""
         parsed = parse_forecast_lines(lines, self.spec).drop("line")
         with cached(parsed), cached(check_uploads(parsed).coalesce(1)) as verdicts:
             if not self._log.exists():
                 self._store(parsed, verdicts, verdicts)
             elif not (new := against_log(verdicts, self.log())).isEmpty():
                 self._store(parsed, new, self.log().unionByName(new))
-            yield verdicts
+        return self.log()
 
     def _store(self, parsed: DataFrame, new: DataFrame, log: DataFrame) -> None:
         """Rows that a stopped attempt left at one of the new times are replaced."""

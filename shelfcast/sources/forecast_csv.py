@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_day
 from shelfcast.functions.numbers import parse_integer, parse_number
+from shelfcast.sources.text_lines import line_hash
 from shelfcast.sources.versioned import FileFormat, VersionedTable
 from shelfcast.specs import STANDARD, ModelSpec
 
@@ -44,8 +45,7 @@ def parse_forecast_lines(lines: DataFrame, spec: ModelSpec = STANDARD) -> DataFr
             **{label: parse_number(F.col("text")[label]) for label in spec.labels},
         }
     )
-    line_hash = F.xxhash64("file_name", "line_no", "line")
-    return typed.withColumns({"problem": _problem(spec), "line_hash": line_hash}).drop("text")
+    return typed.withColumns({"problem": _problem(spec), "line_hash": line_hash()}).drop("text")
 
 
 def _problem(spec: ModelSpec) -> Column:

@@ -3,7 +3,7 @@
 Spark's CSV reader cannot say on which line a row stood, yet a rejected line must be found again
 and "first in the file" decides between rows. So CSV input is read as numbered lines and parsed
 from there. A location is a file or folder of text, or, if it ends in ``.parquet``, an archive that
-already holds such files line by line.
+already holds such files line by line. A file is named by its path within the location.
 """
 
 from __future__ import annotations
@@ -46,6 +46,11 @@ def _with_origin(text: DataFrame, location: str) -> DataFrame:
     ).withColumnRenamed("value", "line")
 
 
+def line_hash() -> Column:
+    """A hash of a line and its place. The XOR of all identifies the content of some files."""
+    return F.xxhash64(*FILE_ORDER, "line")
+
+
 def file_stamps(spark: SparkSession, location: str) -> set[int]:
     """One number per stored file, which changes with its path, size or time. Nothing is read.
 

@@ -104,21 +104,21 @@ class AcceptedSales(StreamJob):
 
     def _add_to_totals(self, lines: DataFrame, counts: DataFrame, batch_id: int) -> None:
         combined = [F.sum("matches").alias("matches"), F.sum("qty").alias("qty")]
-        if self._totals.exists():
-            all_counts = (
-                counts.unionByName(history_of(self._counts, lines))
-                .groupBy("order_id")
-                .agg(F.sum("records").alias("records"), F.sum("accepted").alias("accepted"))
-            )
+        if not self._totals.exists():
+            return self._totals.append(matched_totals(lines, counts), batch_id=batch_id)
+        all_counts = (
+            counts.unionByName(history_of(self._counts, lines))
+            .groupBy("order_id")
+            .agg(F.sum("records").alias("records"), F.sum("accepted").alias("accepted"))
+        )
+        with cached(history_of(self._lines, counts)) as earlier_lines:
             changes = (
                 matched_totals(lines, all_counts)
-                .unionByName(matched_totals(history_of(self._lines, counts), counts))
+                .unionByName(matched_totals(earlier_lines, counts))
                 .groupBy(*PRODUCT_DAY)
                 .agg(*combined)
             )
-        else:
-            changes = matched_totals(lines, counts)
-        self._totals.upsert(changes, PRODUCT_DAY, combined, batch_id=batch_id)
+            self._totals.upsert(changes, PRODUCT_DAY, combined, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self._totals.read()
