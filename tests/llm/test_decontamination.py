@@ -1,6 +1,7 @@
 """Fingerprints and the Hamming search against plain Python, and leaks that were planted."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import simhash
 from shelfcast.llm.decontamination import contamination, find_leaks
 from tests.llm.support import documents, edited, prose, table, with_odd_rows
-from tests.support import rows_of
+from tests.support import rows_of, written_plans
 
 
 def benchmark(spark, rows):
@@ -32,7 +33,6 @@ def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
     ]
     windows = simhash.window_fingerprints(texts, 4, [4, 12])
     assert rows_of(windows) == sorted(expected)
-    assert "Python" not in windows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(("radius", "blocks", "broadcast_rows"), [(7, 4, 10**6), (6, 7, 0)])
@@ -69,8 +69,10 @@ def test_planted_items_are_found_at_every_alignment_and_clean_texts_are_not(spar
     words = items[2].split()
     clean = [prose(12, 500), " ".join(words[:20]), " ".join(reversed(words))]
     rows = with_odd_rows([text for _, text in planted] + clean)
-    odd_items = [(0, items[0]), (8, None), (9, "ka lo"), (None, clean[0])]
-    found = contamination(documents(spark, rows), benchmark(spark, [*items.items(), *odd_items]))
+    all_items = [*items.items(), (0, items[0]), (8, None), (9, "ka lo"), (None, clean[0])]
+    with written_plans() as plans:
+        found = contamination(documents(spark, rows), benchmark(spark, all_items))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
     expected = [(True, [n]) for n, _ in planted] + [(False, [])] * (len(clean) + 4)
     assert [row[1:3] for row in rows_of(found)] == expected
 
