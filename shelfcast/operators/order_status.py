@@ -15,7 +15,7 @@ from shelfcast.functions.dates import format_day
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import observed_calendar
 from shelfcast.operators.joins import salted_lookup_join
-from shelfcast.operators.sales import PRODUCT_DAY, dated_lines, variant_days, variants
+from shelfcast.operators.sales import PRODUCT_DAY, VARIANT, dated_lines, variants
 from shelfcast.operators.variant_grid import variant_grid
 from shelfcast.sources.staging import stored
 
@@ -55,6 +55,13 @@ def daily_accepted_qty(
     return matched_totals(dated_lines(lines), status_counts(statuses, accepted))
 
 
+def _summary(lines: DataFrame) -> DataFrame:
+    """From one pass, a row for each variant, each day and each sampled order, with its lines."""
+    sampled_order = F.when(F.rand(0) < ORDER_SAMPLE, F.col("order_id"))
+    keyed = lines.withColumns({"day": F.to_date("timestamp"), "order_id": sampled_order})
+    return keyed.groupingSets([VARIANT, ["day"], ["order_id"]], *VARIANT, "day", "order_id").count()
+
+
 def daily_sales_by_status(
     lines: DataFrame, statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STATUSES
 ) -> DataFrame:
@@ -63,11 +70,9 @@ def daily_sales_by_status(
     The lines are read twice: to meet their statuses, and for a stored summary that gives the
     catalog, the calendar and a sample of the orders.
     """
-    sampled = lines.withColumn("order_id", F.when(F.rand(0) < ORDER_SAMPLE, F.col("order_id")))
-    summary = stored(variant_days(sampled, "order_id"), "variant-days")
-    sizes = summary.dropna(subset="order_id").groupBy("order_id").agg(F.sum("lines").alias("count"))
+    summary = stored(_summary(lines), "order-summary")
     counts = status_counts(statuses.where(F.col("status_id").isin(*accepted)), accepted)
-    sold = matched_totals(dated_lines(lines), counts, sizes)
+    sold = matched_totals(dated_lines(lines), counts, summary.dropna(subset="order_id"))
     of_any_variant = sold.selectExpr("*", "string(NULL) AS sku", "double(NULL) AS price")
     catalog = variants(summary).withColumn("sales_per_day", F.lit(1))
     grid = variant_grid(catalog, observed_calendar(summary), of_any_variant)

@@ -99,15 +99,13 @@ def variants(lines: DataFrame) -> DataFrame:
     return _product_lines(lines).select(*VARIANT).distinct()
 
 
-def variant_days(lines: DataFrame, *more_keys: str) -> DataFrame:
-    """``qty`` and ``lines`` per day, product, name and price, also where some of these are null.
+def variant_days(lines: DataFrame) -> DataFrame:
+    """``qty`` per day, product, name and price, also where some of these are null.
 
     Catalogs, calendars and sums can all be taken from this without reading the lines again.
     """
     keyed = lines.withColumns({"day": F.to_date("timestamp"), "price": nan_to_null("price")})
-    return keyed.groupBy("day", *VARIANT, *more_keys).agg(
-        total("qty").alias("qty"), F.count("*").alias("lines")
-    )
+    return keyed.groupBy("day", *VARIANT).agg(total("qty").alias("qty"))
 
 
 def sku_catalog(lines: DataFrame) -> DataFrame:
@@ -131,7 +129,7 @@ def daily_sales_dense(lines: DataFrame) -> DataFrame:
     A day without sales takes the variant's name and price; a day's sum keeps its own. Products
     with several variants therefore multiply, so features are built on ``daily_sales_panel``.
     """
-    summary = stored(variant_days(lines).drop("lines"), "variant-days")
+    summary = stored(variant_days(lines), "variant-days")
     sums = summary.dropna()
     per_day = sums.groupBy(*PRODUCT_DAY).count()
     busiest = per_day.groupBy("sku_id").agg(F.max("count").alias("sales_per_day"))
