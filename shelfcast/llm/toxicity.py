@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,6 +59,25 @@ def _choose(candidates: DataFrame, label: int, bound: SampleBound) -> pa.Table:
     return first.filter(np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= bound.bytes)
 
 
+def _train_in_task(sample: DataFrame, plan: Training) -> ConvNet:
+    """Hash the bounded sample in parallel and fit it on an executor. Only weights come back."""
+
+    @F.arrow_udf("binary")
+    def hashed(texts: pa.Array) -> pa.Array:
+        words = map(convnet.hashed_words, arrays.text_slices(texts))
+        return pa.concat_arrays([arrays.pack(pairs, 2 * offsets) for pairs, offsets in words])
+
+    def fit(rows: pa.Table) -> pa.Table:
+        order = np.argsort(rows["text_hash"].to_numpy())
+        words = [np.frombuffer(rows["words"][n].as_buffer(), "u4").reshape(-1, 2) for n in order]
+        network = convnet.train(words, rows["toxic"].to_numpy()[order], plan)
+        return pa.table({"weights": [pickle.dumps(dataclasses.asdict(network))]})
+
+    rows = sample.select("text_hash", "toxic", hashed(F.make_valid_utf8("text")).alias("words"))
+    (fitted,) = rows.groupBy().applyInArrow(fit, "weights binary").collect()
+    return ConvNet(**pickle.loads(fitted.weights))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -80,19 +100,9 @@ def fit_toxicity(
         chosen = [_choose(candidates, label, bound) for label in (0, 1)]
     if not all(map(len, chosen)):
         return convnet.constant_network((toxic + 1) / (total + 2))
-
-    @F.arrow_udf("binary")
-    def hashed(texts: pa.Array) -> pa.Array:
-        words = map(convnet.hashed_words, arrays.text_slices(texts))
-        return pa.concat_arrays([arrays.pack(pairs, 2 * offsets) for pairs, offsets in words])
-
     wanted = F.broadcast(spark.createDataFrame(pa.concat_tables(chosen)))
     sample = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
-    sample = sample.withColumn("words", hashed(F.make_valid_utf8("text")))
-    sample = sample.select("text_hash", "toxic", "words").toArrow()
-    order = np.argsort(sample["text_hash"].to_numpy())
-    words = [np.frombuffer(sample["words"][n].as_buffer(), "u4").reshape(-1, 2) for n in order]
-    network = convnet.train(words, sample["toxic"].to_numpy()[order], plan)
+    network = _train_in_task(sample, plan)
     oversampling = (len(chosen[1]) / toxic) / (len(chosen[0]) / (total - toxic))
     return dataclasses.replace(network, bias=network.bias - math.log(oversampling))
 

@@ -62,18 +62,14 @@ def test_unseen_toxic_texts_are_rejected_and_all_others_kept(spark):
     assert {row.doc_id for row in judged if row.rejected} == {*range(0, 600, 4), 903}
 
 
-def test_the_fit_takes_no_more_than_its_bound(spark, monkeypatch):
-    seen = []
-
-    def note_labels(texts, truth, plan):
-        seen.extend(truth)
-        return convnet.constant_network(0.5)
-
-    monkeypatch.setattr(convnet, "train", note_labels)
-    docs = documents(spark, [(n, text_of(n), "en") for n in range(200)])
+@pytest.mark.parametrize("bound", [SampleBound(rows=10), SampleBound(bytes=32)])
+def test_the_fit_takes_no_more_than_its_bound_from_each_class(spark, bound):
+    texts = [str(100 + n) for n in range(200)]
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate(texts)])
     known = labels(spark, [(n, int(n % 4 == 0)) for n in range(200)])
-    fit_toxicity(docs, known, SampleBound(rows=10))
-    assert sorted(seen) == [0] * 10 + [1] * 10
+    network = fit_toxicity(docs, known, bound, convnet.Training(min_texts=1, min_steps=1))
+    seen = np.flatnonzero(network.rows_of(convnet.hashed_words(pa.array(texts))[0])[:, 0])
+    assert sorted(seen % 4 == 0) == [False] * 10 + [True] * 10
 
 
 def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
