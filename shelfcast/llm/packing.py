@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.execution import never_broadcast, spread
-from shelfcast.llm.documents import one_text_each
+from shelfcast.llm.documents import identified_texts
 from shelfcast.llm.tokenizer import Tokenizer
 from shelfcast.sources.staging import stored
 
@@ -104,6 +104,12 @@ def _tokenized(spark: SparkSession, vocabulary: dict[bytes, int], method, result
     return tokenize("text")
 
 
+def _once_per_document(docs: DataFrame, value: Column, name: str) -> DataFrame:
+    """A value computed from each text before any shuffle. The greatest hash wins a repeated id."""
+    rows = identified_texts(docs).withColumns({name: value, "hash": F.xxhash64("text")})
+    return rows.groupBy("doc_id").agg(F.max_by(name, "hash").alias(name))
+
+
 def plan_packing(
     docs: DataFrame,
     vocabulary: dict[bytes, int],
@@ -117,10 +123,10 @@ def plan_packing(
 
     A null or empty text has one row with no tokens and a null sequence. A text longer than the
     longest sequence is cut into several pieces. Rows without ``doc_id`` are left out, rows that
-    repeat one count once (by their greatest text), and an empty table gives no rows.
+    repeat one count once, and an empty table gives no rows.
     """
     count = _tokenized(docs.sparkSession, vocabulary, Tokenizer.count, "long")
-    lengths = one_text_each(docs).select("doc_id", count.alias("n_tokens"))
+    lengths = _once_per_document(docs, count, "n_tokens")
     return pack_lengths(stored(lengths, "token-counts"), costs, pool_pieces)
 
 
@@ -132,8 +138,9 @@ def fill_sequences(docs: DataFrame, plan: DataFrame, vocabulary: dict[bytes, int
     encode = _tokenized(docs.sparkSession, vocabulary, Tokenizer.encode, "array<int>")
     place = F.struct("sequence_id", "capacity", "offset", "token_start", "n_tokens")
     places = plan.where("n_tokens > 0").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
-    encoded = one_text_each(docs).join(never_broadcast(places), "doc_id")
-    pieces = encoded.withColumn("ids", encode).select("doc_id", "ids", F.inline_outer("places"))
+    texts = _once_per_document(docs, F.col("text"), "text")
+    encoded = texts.join(never_broadcast(places), "doc_id").withColumn("ids", encode)
+    pieces = encoded.select("doc_id", "ids", F.inline_outer("places"))
     ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
     piece = F.struct("offset", "doc_id", "token_start", ids.alias("ids")).alias("piece")
     sequences = spread(pieces.select("sequence_id", "capacity", piece), "sequence_id")
