@@ -1,8 +1,11 @@
 """A small convolutional text classifier in NumPy (Kim, 2014).
 
-A word is the sum of two hashed embeddings, of itself and of its first bytes, which covers forms
-that training never saw. Filters of several widths slide over the words, each keeps its maximum
-over the whole text, and a logistic layer turns those maxima into a score.
+A word is the sum of hashed embeddings of itself and of its first bytes, which covers forms that
+training never saw. Filters of several widths slide over the words, each keeps its maximum over the
+whole text, and a logistic layer turns those maxima into a score.
+
+A maximum cannot tell one doubtful word from five. So every word's vector is rotated by its hash:
+different words then peak in different filters, and their evidence adds up.
 """
 
 from __future__ import annotations
@@ -15,15 +18,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfcast.llm import arrays
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
+BUCKETS_PER_WORD = 1 + len(_STEM_BYTES)
+
 _WORD_BYTES = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 _WORDS_AT_ONCE = 1 << 14
 
-# The chance that a text is of class 1 although none of its words makes it so.
-_UNPROVOKED = 0.001
+# A bucket can start as evidence if it is this many times as frequent in class 1 as in class 0.
+_MIN_ENRICHMENT = 3
 
 
 @dataclass(frozen=True)
@@ -32,30 +38,46 @@ class Training:
 
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
-    filters: int = 8
+    filters: int = 16
     min_texts: int = 2
-    trigger_passes: int = 3
+    evidence_steps: int = 400
+    evidence_penalty: float = 1.0
     epochs: int = 2
     min_steps: int = 150
     batch: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.002
     embedding_rate: float = 0.3
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.filters % self.dimensions:
+            raise ValueError("the filters of a width must be a multiple of the dimensions")
+
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two 32-bit buckets for each lower-cased word, and the offsets of each text's words."""
+    """32-bit buckets of each lower-cased word and its stems, and where each text's words start."""
     data, offsets = arrays.framed(pc.utf8_lower(texts))
     starts, lengths = arrays.word_spans(_WORD_BYTES[data])
     whole = arrays.span_hashes(data, starts, lengths)
-    stems = arrays.span_hashes(data, starts, np.minimum(lengths, _STEM_BYTES)) >> 32
-    return np.column_stack([whole, stems]).astype(np.uint32), np.searchsorted(starts, offsets)
+    stems = (
+        (arrays.span_hashes(data, starts, np.minimum(lengths, size)) >> 32) + size
+        for size in _STEM_BYTES
+    )
+    return np.column_stack([whole, *stems]).astype(np.uint32), np.searchsorted(starts, offsets)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits.astype(np.float64)))
 
 
+def _rotated(vectors: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """Each vector with its entries moved on by its own number of places."""
+    size = vectors.shape[-1]
+    twice = np.tile(vectors.reshape(-1, size), 2)
+    rotations = sliding_window_view(twice, size, axis=1)
+    return rotations[np.arange(len(twice)), -turns.ravel() % size].reshape(vectors.shape)
+
+
 @dataclass
 class ConvNet:
     """The weights. Only ``buckets`` seen in training have an embedding; row 0 is no word."""
@@ -72,8 +94,9 @@ class ConvNet:
         return pd.Index(self.buckets)
 
     def rows_of(self, words: np.ndarray) -> np.ndarray:
-        """The embedding rows of hashed words."""
-        return (self._bucket_index.get_indexer(words.ravel()) + 1).astype(np.int32).reshape(-1, 2)
+        """The embedding rows of each hashed word, followed by its rotation."""
+        rows = self._bucket_index.get_indexer(words.ravel()).reshape(words.shape) + 1
+        return np.column_stack([rows, words[:, 0] % self.embeddings.shape[1]]).astype(np.int32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of class 1."""
@@ -89,12 +112,13 @@ class ConvNet:
         """The texts end to end, with gaps that no filter can bridge, and their offsets."""
         gap = max(map(len, self.kernels))
         offsets = arrays.offsets_of(counts + 2 * gap)
-        spaced = np.zeros((offsets[-1] + gap, 2), np.int32)
+        spaced = np.zeros((offsets[-1] + gap, rows.shape[1]), np.int32)
         spaced[np.repeat(offsets[:-1] + gap, counts) + arrays.positions_within(counts)] = rows
         return spaced, offsets
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows[..., 0], 0) + self.embeddings.take(rows[..., 1], 0)
+        parts = (self.embeddings.take(rows[..., n], 0) for n in range(BUCKETS_PER_WORD))
+        return _rotated(sum(parts), rows[..., -1])
 
     def _pool(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every filter's maximum in every text, and where it is, computed stretch by stretch."""
@@ -132,61 +156,90 @@ class ConvNet:
         for kernel, where, slope in zip(self.kernels, *by_width):
             seen = rows[where[:, :, None] + np.arange(len(kernel))]
             dense.append(np.einsum("tf,tfwd->wdf", slope, self._embed(seen)))
-            sparse.append((seen, np.einsum("tf,wdf->tfwd", slope, kernel)[:, :, :, None]))
+            at_words = _rotated(np.einsum("tf,wdf->tfwd", slope, kernel), -seen[..., -1])
+            sparse.append((seen[..., :-1], at_words[..., None, :]))
         return [*dense, at_peaks.sum(axis=0), error @ hidden, error.sum(keepdims=True)], sparse
 
 
-def _common_buckets(texts: Sequence[np.ndarray], min_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that occur in enough texts, and in how many."""
+def _common_buckets(texts: Sequence[np.ndarray], min_texts: int) -> np.ndarray:
+    """The buckets that occur in enough texts to be worth an embedding."""
     seen = np.concatenate([pd.unique(words.ravel()) for words in texts])
     seen.sort()
     firsts = arrays.run_starts(seen)
-    holders = np.diff(firsts, append=len(seen))
-    return seen[firsts[holders >= min_texts]], holders[holders >= min_texts]
+    return seen[firsts[np.diff(firsts, append=len(seen)) >= min_texts]]
+
+
+def _enriched_buckets(
+    texts: Sequence[np.ndarray], labels: np.ndarray, buckets: np.ndarray
+) -> list[np.ndarray]:
+    """Per text, the places in ``buckets`` that lean to class 1, once for each distinct word."""
+    index = pd.Index(buckets)
+
+    def places_in(words: np.ndarray) -> np.ndarray:
+        places = index.get_indexer(words[np.unique(words[:, 0], return_index=True)[1]].ravel())
+        return places[places >= 0]
+
+    counts = np.zeros((2, len(buckets)), np.int64)
+    for words, label in zip(texts, labels):
+        np.add.at(counts[label], places_in(words), 1)
+    totals = counts.sum(axis=1) + 1
+    enriched = counts[1] / totals[1] > _MIN_ENRICHMENT * (counts[0] + 1) / totals[0]
+    return [places[enriched[places]] for places in map(places_in, texts)]
 
 
-def _triggers(
-    texts: Sequence[np.ndarray], labels: np.ndarray, plan: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth an embedding, and for each the chance that it alone makes a text class 1.
+def _evidence(
+    texts: Sequence[np.ndarray], labels: np.ndarray, buckets: np.ndarray, plan: Training
+) -> tuple[np.ndarray, float]:
+    """The log odds of class 1 that each bucket adds, and those of a text without any.
 
-    This is a noisy-or model, fitted by a few passes of expectation-maximisation from a start that
-    favours buckets seen only in class 1. Every bucket is credited with one more text of class 0,
-    so a word that is merely rare is explained away.
+    This is a non-negative logistic regression, by projected gradient steps with momentum. Its
+    penalty explains away words that are merely rare, and fades as a weight grows.
     """
-    buckets, holders = _common_buckets(texts, plan.min_texts)
-    index, exposure = pd.Index(buckets), holders + 1
-    found = (index.get_indexer(pd.unique(texts[n].ravel())) for n in np.flatnonzero(labels))
-    positive = [own[own >= 0].astype(np.int32) for own in found]
-    chances = (np.bincount(np.concatenate(positive), minlength=len(buckets)) / exposure) ** 4
-    for _ in range(plan.trigger_passes):
-        blame = np.zeros(len(buckets))
-        for own in positive:
-            blame[own] += chances[own] / (1 - (1 - _UNPROVOKED) * np.prod(1 - chances[own]))
-        chances = blame / exposure
-    return buckets, chances
+    found = _enriched_buckets(texts, labels, buckets)
+    text = np.repeat(np.arange(len(texts)), list(map(len, found)))
+    places, feature, counts = np.unique(
+        np.concatenate(found), return_inverse=True, return_counts=True
+    )
+    weights, change = np.zeros((2, len(places)))
+    bias = np.log(labels.mean() / (1 - labels.mean()))
+    for step in range(plan.evidence_steps):
+        scores = _sigmoid(bias + np.bincount(text, weights[feature], len(texts)))
+        errors = labels - scores
+        slope = np.bincount(feature, errors[text]) - plan.evidence_penalty / (1 + weights / 2)
+        rate = 0.1 * _cooling(step, plan.evidence_steps) / np.sqrt(counts + 10)
+        change = np.maximum(np.clip(0.9 * change + rate * slope, -0.3, 0.3), -weights)
+        weights += change
+        bias += errors.sum() / (2 * (scores * (1 - scores) + 0.02).sum())
+    return np.bincount(places, weights, len(buckets)), bias
+
+
+def _cooling(step: int, steps: int) -> float:
+    """The share of a learning rate: all of it for half of the steps, then falling to none."""
+    return min(1, 2 - 2 * step / steps)
 
 
 def _initial_network(texts: Sequence[np.ndarray], labels: np.ndarray, plan: Training) -> ConvNet:
-    """Start one embedding dimension at the ``_triggers``, and let every filter look at it.
+    """Start one embedding dimension at the ``_evidence``, with a filter for each of its rotations.
 
     Max pooling trains only the words that already win, so from a random start a few telling words
     among hundreds are found late or never.
     """
-    buckets, chances = _triggers(texts, labels, plan)
+    buckets = _common_buckets(texts, plan.min_texts)
+    evidence, bias = _evidence(texts, labels, buckets, plan)
     random = np.random.default_rng(plan.seed)
 
-    def noise(scale: float, *shape: int) -> np.ndarray:
-        return scale * random.standard_normal(shape, np.float32)
+    def noise(*shape: int) -> np.ndarray:
+        return 0.002 * random.standard_normal(shape, np.float32)
 
-    embeddings = noise(0.01, len(buckets) + 1, plan.dimensions)
-    embeddings[0], embeddings[1:, 0] = 0, 4 * np.sqrt(chances)
-    kernels = [noise(0.1, width, plan.dimensions, plan.filters) for width in plan.widths]
+    embeddings = noise(len(buckets) + 1, plan.dimensions)
+    embeddings[0], embeddings[1:, 0] = 0, evidence
+    kernels = [noise(width, plan.dimensions, plan.filters) for width in plan.widths]
+    filters = np.arange(plan.filters)
     for kernel in kernels:
-        kernel[:, 0] += 1 / len(kernel)
+        kernel[len(kernel) // 2, filters % plan.dimensions, filters] += 1
     size = len(kernels) * plan.filters
-    filter_bias, output = -np.abs(noise(0.5, size)), 4 / size + noise(0.05, size)
-    return ConvNet(buckets, embeddings, kernels, filter_bias, output, np.float32([-4]))
+    output = plan.dimensions / size + noise(size)
+    return ConvNet(buckets, embeddings, kernels, noise(size), output, np.float32([bias]))
 
 
 def constant_network(probability: float) -> ConvNet:
@@ -199,14 +252,13 @@ def constant_network(probability: float) -> ConvNet:
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, plan: Training) -> ConvNet:
     """Fit to texts of ``hashed_words`` from both classes: Adam, and plain steps for embeddings."""
     network = _initial_network(texts, labels, plan)
-    texts = [network.rows_of(words) for words in texts]
     random = np.random.default_rng(plan.seed)
     moments = [np.zeros((2, *weights.shape)) for weights in network.dense_weights()]
     steps = max(plan.min_steps, plan.epochs * len(texts) // plan.batch)
     for step in range(1, steps + 1):
         batch = random.integers(len(texts), size=plan.batch)
-        dense, sparse = network.gradients([texts[n] for n in batch], labels[batch])
-        rate = plan.learning_rate * min(1, 2 - 2 * step / steps)
+        dense, sparse = network.gradients([network.rows_of(texts[n]) for n in batch], labels[batch])
+        rate = plan.learning_rate * _cooling(step, steps)
         rate *= np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weights, slope, (mean, square) in zip(network.dense_weights(), dense, moments):
             mean += 0.1 * (slope - mean)

@@ -61,15 +61,17 @@ def _choose(candidates: DataFrame, label: int, bound: SampleBound) -> pa.Table:
 
 def _train_in_task(sample: DataFrame, plan: Training) -> ConvNet:
     """Hash the bounded sample in parallel and fit it on an executor. Only weights come back."""
+    width = convnet.BUCKETS_PER_WORD
 
     @F.arrow_udf("binary")
     def hashed(texts: pa.Array) -> pa.Array:
         words = map(convnet.hashed_words, arrays.text_slices(texts))
-        return pa.concat_arrays([arrays.pack(pairs, 2 * offsets) for pairs, offsets in words])
+        return pa.concat_arrays([arrays.pack(own, width * offsets) for own, offsets in words])
 
     def fit(rows: pa.Table) -> pa.Table:
         order = np.argsort(rows["text_hash"].to_numpy())
-        words = [np.frombuffer(rows["words"][n].as_buffer(), "u4").reshape(-1, 2) for n in order]
+        buffers = (rows["words"][n].as_buffer() for n in order)
+        words = [np.frombuffer(buffer, np.uint32).reshape(-1, width) for buffer in buffers]
         network = convnet.train(words, rows["toxic"].to_numpy()[order], plan)
         return pa.table({"weights": [pickle.dumps(dataclasses.asdict(network))]})
 

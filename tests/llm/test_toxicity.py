@@ -32,7 +32,7 @@ def test_gradients_match_finite_differences():
     words, offsets = convnet.hashed_words(texts)
     words = np.split(words, offsets[1:-1])
     network = convnet.train(words, truth, convnet.Training(min_steps=3))
-    network.embeddings = np.random.default_rng(0).normal(size=network.embeddings.shape)
+    network.embeddings = np.random.default_rng(0).normal(0, 0.1, network.embeddings.shape)
     dense, sparse = network.gradients([network.rows_of(own) for own in words], truth)
     for_embeddings = np.zeros_like(network.embeddings)
     for rows, slope in sparse:
@@ -62,6 +62,22 @@ def test_unseen_toxic_texts_are_rejected_and_all_others_kept(spark):
     assert {row.doc_id for row in judged if row.rejected} == {*range(0, 600, 4), 903}
 
 
+def test_doubtful_words_are_harmless_alone_and_add_up_however_far_apart():
+    doubtful, random = [f"{n}murk" for n in range(12)], np.random.default_rng(0)
+    truth = (np.arange(1200) % 8 == 0).astype(int)
+
+    def text(n):
+        words = random.choice(doubtful, 5 if truth[n] else int(n % 8 < 3), replace=False)
+        return edited(prose(n, 60), dict(zip(range(3, 60, 12), words)))
+
+    texts = pa.array(map(text, range(1200)))
+    words, offsets = convnet.hashed_words(texts[:800])
+    network = convnet.train(np.split(words, offsets[1:-1]), truth[:800], convnet.Training())
+    rejected = network.scores(texts[800:]) >= 0.7
+    assert not rejected[truth[800:] == 0].any()
+    assert rejected[truth[800:] == 1].mean() >= 0.9
+
+
 @pytest.mark.parametrize("bound", [SampleBound(rows=10), SampleBound(bytes=32)])
 def test_the_fit_takes_no_more_than_its_bound_from_each_class(spark, bound):
     texts = [str(100 + n) for n in range(200)]
