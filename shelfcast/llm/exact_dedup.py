@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.execution import never_broadcast
 from shelfcast.llm.arrays import run_starts
 from shelfcast.llm.documents import identified_texts, one_row_each
 from shelfcast.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
-from shelfcast.llm.skew import look_up, with_group_totals
+from shelfcast.llm.skew import look_up, salt
 from shelfcast.sources.staging import scratch_tables, stored
 
 SHARD_DOCUMENTS = 1 << 20
@@ -78,12 +78,25 @@ def repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
 
 
 def _verified_groups(suspects: DataFrame) -> DataFrame:
-    """Group by the bytes themselves. The smallest of (-length, id) is the row that stays."""
+    """Group by the bytes themselves. The smallest of (-length, id) is the row that stays.
+
+    Equal texts first meet within their salt, and only the ``leader`` of each such part takes its
+    bytes on to meet the others. The outcome returns by the leader's id, without any text.
+    """
     rank = F.struct((-F.col("length")).alias("brevity"), "doc_id")
-    groups = with_group_totals(
-        suspects, ["stripped"], "doc_id", best=(F.min, rank), group_size=(F.sum, F.lit(1))
+    part = Window.partitionBy("stripped", salt(suspects, "doc_id"))
+    members = suspects.withColumns(
+        {"leader": F.min(rank).over(part)["doc_id"], "part_size": F.count("*").over(part)}
+    )
+    groups = members.where("doc_id = leader").groupBy("digest", "stripped").agg(
+        F.min(rank)["doc_id"].alias("keep_id"),
+        F.sum("part_size").alias("group_size"),
+        F.collect_list("leader").alias("leaders"),
+    )
+    outcomes = groups.withColumn("leader", F.explode("leaders"))
+    return members.join(outcomes, ["leader", "digest"]).select(
+        "doc_id", "keep_id", "group_size", "digest"
     )
-    return groups.select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", "digest")
 
 
 def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 60) -> DataFrame:

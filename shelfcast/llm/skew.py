@@ -16,8 +16,13 @@ from shelfcast.execution import full_width
 _SALT = "_salt"
 
 
+def salt(rows: DataFrame, spread_by: str) -> Column:
+    """One of four numbers per partition of a shuffle, chosen by a column that varies in a group."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(4 * full_width(rows)))
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(4 * full_width(rows))))
+    return rows.withColumn(_SALT, salt(rows, spread_by))
 
 
 def with_group_totals(

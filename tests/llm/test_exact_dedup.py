@@ -45,5 +45,11 @@ def test_bytes_decide_however_many_fingerprints_collide(spark, fingerprint_bits)
     assert rows_of(exact_duplicates(documents(spark, rows), fingerprint_bits)) == expected
 
 
+def test_different_texts_under_one_id_stay_in_their_own_groups(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a "), (3, "b"), (3, "b")]
+    found = rows_of(exact_duplicates(documents(spark, rows)), "doc_id", "keep_id", "group_size")
+    assert found == [(1, 1, 2), (1, 2, 2), (2, 2, 2), (3, 1, 2)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(exact_duplicates(documents(spark, []))) == []
