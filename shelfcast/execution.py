@@ -32,6 +32,17 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions that run within the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def full_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle has unless adaptive execution merges them."""
     spark = rows.sparkSession

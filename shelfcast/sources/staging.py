@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.execution import session_setting
 from shelfcast.sources.files import new_run_folder, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -18,12 +19,8 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
     """Once a table is written, nothing needs the shuffles behind it, so Spark may free them."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(location, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(location)
 
 
