@@ -163,7 +163,10 @@ class ConvNet:
 
 def _common_buckets(texts: Sequence[np.ndarray], min_texts: int) -> np.ndarray:
     """The buckets that occur in enough texts to be worth an embedding."""
-    seen = np.concatenate([pd.unique(words.ravel()) for words in texts])
+    gathered = bytearray()
+    for words in texts:
+        gathered += pd.unique(words.ravel()).tobytes()
+    seen = np.frombuffer(gathered, np.uint32)
     seen.sort()
     firsts = arrays.run_starts(seen)
     return seen[firsts[np.diff(firsts, append=len(seen)) >= min_texts]]

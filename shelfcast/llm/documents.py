@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.execution import spread
+from shelfcast.execution import session_setting, spread
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -21,6 +23,15 @@ def one_text_each(docs: DataFrame) -> DataFrame:
     return by_id.agg(F.max("text").alias("text"))
 
 
+def small_batches(docs: DataFrame, size: int = 2 << 20) -> AbstractContextManager[None]:
+    """Within the block, rows reach Python in batches of about ``size`` bytes.
+
+    An executor holds several copies of a batch outside its heap, and Spark's default is 64 MB.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    return session_setting(docs.sparkSession, key, str(size))
+
+
 def _matched(docs: DataFrame, others: DataFrame, how: str) -> DataFrame:
     ids = others.select(F.col("doc_id").alias("other_id"))
     return docs.join(ids, docs["doc_id"] == ids["other_id"], how)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.execution import never_broadcast, spread
-from shelfcast.llm.documents import identified_texts
-from shelfcast.llm.tokenizer import Tokenizer
+from shelfcast.llm.documents import identified_texts, small_batches
+from shelfcast.llm.tokenizer import SLICE_BYTES, Tokenizer
 from shelfcast.sources.staging import stored
 
 # What a sequence of each length costs to train on, in tokens: a fixed overhead, its positions, and
@@ -126,8 +126,9 @@ def plan_packing(
     repeat one count once, and an empty table gives no rows.
     """
     count = _tokenized(docs.sparkSession, vocabulary, Tokenizer.count, "long")
-    lengths = _once_per_document(docs, count, "n_tokens")
-    return pack_lengths(stored(lengths, "token-counts"), costs, pool_pieces)
+    with small_batches(docs, SLICE_BYTES):
+        lengths = stored(_once_per_document(docs, count, "n_tokens"), "token-counts")
+    return pack_lengths(lengths, costs, pool_pieces)
 
 
 def fill_sequences(docs: DataFrame, plan: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:

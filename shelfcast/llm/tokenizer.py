@@ -18,7 +18,7 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The pattern that cuts a text into the pieces within which byte-level vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_BYTES = 8 << 20
+SLICE_BYTES = 8 << 20
 _MAX_WORD_CHARACTERS = 50_000
 
 
@@ -52,7 +52,7 @@ class Tokenizer:
 
     def _words(self, texts: pa.Array) -> Iterator[tuple[pa.ListArray, np.ndarray, np.ndarray]]:
         """Per slice: the ids of the distinct words, each word's number, and the texts' offsets."""
-        for some in arrays.text_slices(texts, _SLICE_BYTES):
+        for some in arrays.text_slices(texts, SLICE_BYTES):
             data, offsets = arrays.unpack(some)
             cut = np.zeros(len(data) + 1, bool)
             cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)

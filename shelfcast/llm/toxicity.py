@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.execution import never_broadcast
 from shelfcast.llm import arrays, convnet
 from shelfcast.llm.convnet import ConvNet, Training
-from shelfcast.llm.documents import identified_texts, without
+from shelfcast.llm.documents import identified_texts, small_batches, without
 from shelfcast.llm.skew import look_up
 from shelfcast.sources.staging import scratch_tables, stored
 
@@ -76,7 +76,8 @@ def _train_in_task(sample: DataFrame, plan: Training) -> ConvNet:
         return pa.table({"weights": [pickle.dumps(dataclasses.asdict(network))]})
 
     rows = sample.select("text_hash", "toxic", hashed(F.make_valid_utf8("text")).alias("words"))
-    (fitted,) = rows.groupBy().applyInArrow(fit, "weights binary").collect()
+    with small_batches(rows):
+        (fitted,) = rows.groupBy().applyInArrow(fit, "weights binary").collect()
     return ConvNet(**pickle.loads(fitted.weights))
 
 
@@ -158,7 +159,9 @@ def judge_toxicity(
     empty, and a long one is read to its end. Null labels are ignored. Repeated rows and rows
     without ``doc_id`` are each judged, and an empty table gives no rows.
     """
-    scores = stored(score_toxicity(docs, fit_toxicity(docs, labels, bound, plan)), "toxicity")
+    network = fit_toxicity(docs, labels, bound, plan)
+    with small_batches(docs):
+        scores = stored(score_toxicity(docs, network), "toxicity")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return look_up(scores, language_thresholds(scores, labels), "lang", "doc_id").select(
         "doc_id",
