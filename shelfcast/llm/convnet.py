@@ -42,6 +42,7 @@ class Training:
     min_texts: int = 2
     evidence_steps: int = 400
     evidence_penalty: float = 1.0
+    evidence_dropout: float = 0.5
     epochs: int = 2
     min_steps: int = 150
     batch: int = 32
@@ -196,8 +197,10 @@ def _evidence(
     """The log odds of class 1 that each bucket adds, and those of a text without any.
 
     This is a non-negative logistic regression, by projected gradient steps with momentum. Its
-    penalty explains away words that are merely rare, and fades as a weight grows.
+    penalty explains away words that are merely rare, and fades as a weight grows. Each step hides
+    some words of the class 1 texts, or words that come together would each be too weak alone.
     """
+    random = np.random.default_rng(plan.seed)
     found = _enriched_buckets(texts, labels, buckets)
     text = np.repeat(np.arange(len(texts)), list(map(len, found)))
     places, feature, counts = np.unique(
@@ -206,9 +209,11 @@ def _evidence(
     weights, change = np.zeros((2, len(places)))
     bias = np.log(labels.mean() / (1 - labels.mean()))
     for step in range(plan.evidence_steps):
-        scores = _sigmoid(bias + np.bincount(text, weights[feature], len(texts)))
+        shown = random.random(len(text)) >= plan.evidence_dropout * labels[text]
+        scores = _sigmoid(bias + np.bincount(text, weights[feature] * shown, len(texts)))
         errors = labels - scores
-        slope = np.bincount(feature, errors[text]) - plan.evidence_penalty / (1 + weights / 2)
+        penalty = plan.evidence_penalty / (1 + weights / 2)
+        slope = np.bincount(feature, errors[text] * shown) - penalty
         rate = 0.1 * _cooling(step, plan.evidence_steps) / np.sqrt(counts + 10)
         change = np.maximum(np.clip(0.9 * change + rate * slope, -0.3, 0.3), -weights)
         weights += change
