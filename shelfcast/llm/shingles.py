@@ -122,7 +122,12 @@ def _overlaps(bitsets: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
 
 
 def _group_pairs(
-    prefixes: np.ndarray, sizes: np.ndarray, n_left: int, within: bool, similarity: Similarity
+    prefixes: np.ndarray,
+    n_prefix: np.ndarray,
+    sizes: np.ndarray,
+    n_left: int,
+    within: bool,
+    similarity: Similarity,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each left group with its candidates: right groups, or ``within`` itself and later ones.
 
@@ -133,6 +138,9 @@ def _group_pairs(
     for group in range(n_left):
         others = np.arange(group if within else n_left, len(sizes))
         common = _overlaps(prefixes, group, others)
+        if within:
+            # Members share their whole prefix, but the bitsets omit what no other group holds.
+            common[0] = n_prefix[group]
         most = np.minimum(
             common + np.maximum(suffixes[group], suffixes[others]),
             np.minimum(sizes[group], sizes[others]),
@@ -164,7 +172,8 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     n_left = np.count_nonzero(~on_right[leaders])
 
     roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
-    for group, partners in _group_pairs(prefixes, sizes[leaders], n_left, within, similarity):
+    pairs = _group_pairs(prefixes, n_prefix, sizes[leaders], n_left, within, similarity)
+    for group, partners in pairs:
         counts = group_sizes[partners]
         expanded = np.repeat(leaders[partners], counts) + arrays.positions_within(counts)
         for member in range(leaders[group], leaders[group] + group_sizes[group]):

@@ -23,6 +23,12 @@ def edited(text: str, replacements: dict[int, str]) -> str:
     return " ".join(replacements.get(n, word) for n, word in enumerate(text.split()))
 
 
+def one_body_under_two_footers() -> list[tuple]:
+    """Near copies 0 and 1 of equal size, and unrelated texts that make their footers frequent."""
+    footers = [" ".join(f"{name}{n}" for n in range(10)) for name in ("left", "right")]
+    return [(n, f"{prose(max(n, 1), 200)} {footers[n % 2]}") for n in range(10)]
+
+
 def table(spark: SparkSession, rows: list[tuple], **types: str) -> DataFrame:
     """The rows in three partitions, with extra columns of ``CLASHING`` names."""
     columns = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(types.values())]

@@ -11,7 +11,14 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.shingles import Similarity
 from shelfcast.sources.staging import scratch_tables
-from tests.llm.support import documents, edited, prose, texts_by_id, with_odd_rows
+from tests.llm.support import (
+    documents,
+    edited,
+    one_body_under_two_footers,
+    prose,
+    texts_by_id,
+    with_odd_rows,
+)
 from tests.support import rows_of
 
 
@@ -58,6 +65,13 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_weight):
     assert rows_of(found) == brute_force(rows)
 
 
+def test_an_isolated_pair_that_differs_only_in_frequent_footers_links(spark):
+    rows = one_body_under_two_footers()
+    expected = brute_force(rows)
+    assert [row[2:] for row in expected[:3]] == [(0, 1), (0, 1), (2, 0)]
+    assert rows_of(jaccard_join(documents(spark, rows))) == expected
+
+
 def test_settling_large_families_first_gives_the_same_components(spark):
     rows, similarity = corpus(), Similarity(3, Fraction(9, 10))
     found = jaccard_join(documents(spark, rows), similarity, count_links=False, block_weight=2500)
