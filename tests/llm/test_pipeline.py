@@ -6,7 +6,7 @@ import corpus_pipeline
 from shelfcast.llm.tables import SCHEMAS
 from shelfcast.sources.staging import stored
 from shelfcast.sources.tables import table_path
-from tests.llm.support import documents, edited, prose
+from tests.llm.support import documents, edited, one_body_under_two_footers, prose
 from tests.support import rows_of
 
 
@@ -37,6 +37,12 @@ def test_each_stage_removes_its_own_cases(spark, home):
     assert {row.doc_id for row in placed.collect()} == left
 
 
+def test_one_article_under_two_frequent_footers_stays_once(spark, home):
+    docs = documents(spark, one_body_under_two_footers())
+    kept = corpus_pipeline.remove_near_copies(spark, docs, home)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(2, 10)]
+
+
 def test_empty_tables_pass_through_all_stages(spark, home):
     write_tables(spark, home, documents=[], labels=[], benchmark=[])
     assert rows_of(corpus_pipeline.run(spark, home)) == []
