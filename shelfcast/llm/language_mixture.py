@@ -26,9 +26,8 @@ _CELLS_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class Mixture:
-    """At most ``max_languages`` a text, each of which must gain ``penalty * log(bytes)`` nats."""
+    """A text has any number of languages, each of which costs ``penalty * log(bytes)`` nats."""
 
-    max_languages: int = 4
     penalty: float = 4.0
     tolerance: float = 1e-3
     max_iterations: int = 50
@@ -111,12 +110,24 @@ def fit_proportions(
     return proportions, np.add.reduceat(np.log(mixed), arrays.offsets_of(spans)[:-1])
 
 
+def _ceiling(likelihoods: np.ndarray, spans: np.ndarray, proportions: np.ndarray) -> np.ndarray:
+    """A log likelihood that no mixture exceeds, per text. It is tight at the best proportions.
+
+    By Jensen's inequality, a text gains at most the log of its steepest mean slope per span.
+    """
+    firsts = arrays.offsets_of(spans)[:-1]
+    mixed = (likelihoods * np.repeat(proportions, spans, axis=1)).sum(axis=0)
+    slopes = np.add.reduceat(likelihoods / mixed, firsts, axis=1) / spans
+    return np.add.reduceat(np.log(mixed), firsts) + spans * np.log(slopes.max(axis=0))
+
+
 def infer(texts: pa.Array, table: np.ndarray, mixture: Mixture) -> tuple[np.ndarray, np.ndarray]:
     """The proportions (texts by languages) of each text's best language set, and a confidence.
 
     A fit over all languages ranks them. The first one, two and so on are refitted, and the set
-    with the highest penalised likelihood wins. The confidence is the main language's proportion
-    times its posterior against the languages outside the set.
+    with the highest penalised likelihood wins. A text leaves the search only when no larger set
+    can win. The confidence is the main language's proportion times its posterior against the
+    languages outside the set.
     """
     letters, spans = _letters(texts)
     logs = _span_log_likelihoods(letters, table)
@@ -124,10 +135,17 @@ def infer(texts: pa.Array, table: np.ndarray, mixture: Mixture) -> tuple[np.ndar
     free, _ = fit_proportions(likelihoods, spans, np.ones((len(logs), len(spans))), mixture)
     ranks = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
     best, best_value = np.zeros_like(free), np.full(len(spans), -np.inf)
-    for size in range(1, min(mixture.max_languages, len(logs)) + 1):
-        fitted, value = fit_proportions(likelihoods, spans, free * (ranks < size), mixture)
-        value -= size * mixture.penalty * np.log(spans * SPAN_BYTES)
-        best, best_value = np.where(value > best_value, fitted, best), np.maximum(value, best_value)
+    ceiling, cost = _ceiling(likelihoods, spans, free), mixture.penalty * np.log(spans * SPAN_BYTES)
+    for size in range(1, len(logs) + 1):
+        hopeful = ceiling - size * cost > best_value
+        if not hopeful.any():
+            break
+        own = likelihoods.compress(np.repeat(hopeful, spans), axis=1)
+        start = (free * (ranks < size)).compress(hopeful, axis=1)
+        fitted, value = fit_proportions(own, spans[hopeful], start, mixture)
+        value -= size * cost[hopeful]
+        best[:, hopeful] = np.where(value > best_value[hopeful], fitted, best[:, hopeful])
+        best_value[hopeful] = np.maximum(value, best_value[hopeful])
     alone = np.add.reduceat(logs, arrays.offsets_of(spans)[:-1], axis=1)
     main = np.take_along_axis(alone, best.argmax(axis=0, keepdims=True), axis=0)[0]
     rivals = np.logaddexp.reduce(np.where(best > 0, -np.inf, alone), axis=0)

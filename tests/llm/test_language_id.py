@@ -1,4 +1,4 @@
-"""Languages and their proportions in unseen texts. The three languages are made up."""
+"""Languages and their proportions in unseen texts. The languages are made up."""
 
 import numpy as np
 import pytest
@@ -47,6 +47,21 @@ def test_a_long_mixed_text_gets_its_proportions(spark, model):
     assert dict(found.languages) == pytest.approx({"aa": share, "cc": 1 - share}, abs=0.01)
 
 
+@pytest.mark.parametrize("twins", [{}, {"ab": SYLLABLES["aa"]}])
+def test_a_text_keeps_all_its_languages_even_past_one_that_gains_nothing(spark, twins):
+    six = SYLLABLES | {"dd": "γα δε λι", "ee": "wy xo qu", "ff": "pra fid hoj"}
+    rows = [(lang, prose(0, 2000, parts)) for lang, parts in (six | twins).items()]
+    passages = {lang: prose(1, 4000 if lang == "aa" else 500, six[lang]) for lang in six}
+    text = " ".join(passages.values())
+    docs = documents(spark, [(1, passages["bb"]), (2, text)]).coalesce(1)
+    plain, mixed = sorted(identify_languages(docs, fit_languages(labelled(spark, rows))).collect())
+    shares = {lang: len(own.encode()) / len(text.encode()) for lang, own in passages.items()}
+    shares |= dict.fromkeys(["aa", *twins], shares["aa"] / (1 + len(twins)))
+    assert dict(plain.languages) == {"bb": 1.0}
+    assert dict(mixed.languages) == pytest.approx(shares, abs=0.01)
+    assert mixed.score == pytest.approx(shares["aa"], abs=0.01)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [(None, ""), (1, None), (1, None), (2, "12 + 3 \n"), (3, "🙂 …")]
     found = identify_languages(documents(spark, rows), model)
