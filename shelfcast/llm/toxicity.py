@@ -1,8 +1,8 @@
 """Score documents for toxicity with a convolutional network, and set thresholds by language.
 
 The network is fitted on a bounded sample of labelled texts. Scoring and calibration run over all
-rows. A sixth of the labelled texts is kept out of the fit, so that thresholds rest on scores of
-texts that the network has not seen.
+rows. Thresholds rest on the scores of all labelled texts that the fit did not take. A sixth of the
+labelled texts is never offered to the fit, so that some are left even when the sample has room.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.execution import never_broadcast
+from shelfcast.execution import never_broadcast, no_rows
 from shelfcast.llm import arrays, convnet
 from shelfcast.llm.convnet import ConvNet, Training
 from shelfcast.llm.documents import identified_texts, small_batches, without
@@ -81,17 +81,10 @@ def _train_in_task(sample: DataFrame, plan: Training) -> ConvNet:
     return ConvNet(**pickle.loads(fitted.weights))
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    bound: SampleBound = SampleBound(),
-    plan: Training = Training(),
-) -> ConvNet:
-    """A network fitted to the texts of ``docs`` that have one of the ``labels`` (``toxic`` 0 or 1).
-
-    Copies of a text count once. Without examples of both classes, every text gets the smoothed
-    share of toxic labels as its score, which is 0.5 when there are none at all.
-    """
+def _fit(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, plan: Training
+) -> tuple[ConvNet, DataFrame]:
+    """The network, and the ``text_hash`` of each text in its sample."""
     spark = docs.sparkSession
     texts = identified_texts(docs).select("doc_id", "text", _text_hash())
     sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("size"))
@@ -102,12 +95,27 @@ def fit_toxicity(
         total, toxic = candidates.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         chosen = [_choose(candidates, label, bound) for label in (0, 1)]
     if not all(map(len, chosen)):
-        return convnet.constant_network((toxic + 1) / (total + 2))
+        return convnet.constant_network((toxic + 1) / (total + 2)), no_rows(spark, "text_hash long")
     wanted = F.broadcast(spark.createDataFrame(pa.concat_tables(chosen)))
     sample = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
     network = _train_in_task(sample, plan)
     oversampling = (len(chosen[1]) / toxic) / (len(chosen[0]) / (total - toxic))
-    return dataclasses.replace(network, bias=network.bias - math.log(oversampling))
+    network = dataclasses.replace(network, bias=network.bias - math.log(oversampling))
+    return network, wanted.select("text_hash")
+
+
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound = SampleBound(),
+    plan: Training = Training(),
+) -> ConvNet:
+    """A network fitted to the texts of ``docs`` that have one of the ``labels`` (``toxic`` 0 or 1).
+
+    Copies of a text count once. Without examples of both classes, every text gets the smoothed
+    share of toxic labels as its score, which is 0.5 when there are none at all.
+    """
+    return _fit(docs, labels, bound, plan)[0]
 
 
 def score_toxicity(docs: DataFrame, network: ConvNet) -> DataFrame:
@@ -126,9 +134,9 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_examples: int
     """For each ``lang`` the ``threshold``, in hundredths, that makes the fewest mistakes.
 
     Among equally good ones it is the nearest to the default. A language needs ``min_examples`` of
-    each class among the texts that were kept out of the fit.
+    each class among the ``scores``, which must be of texts that the fit did not take.
     """
-    labelled = scores.where(_for_calibration()).join(_known(labels), "doc_id")
+    labelled = scores.join(_known(labels), "doc_id")
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     histogram = labelled.groupBy("lang", step.alias("step")).agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
@@ -159,11 +167,12 @@ def judge_toxicity(
     empty, and a long one is read to its end. Null labels are ignored. Repeated rows and rows
     without ``doc_id`` are each judged, and an empty table gives no rows.
     """
-    network = fit_toxicity(docs, labels, bound, plan)
+    network, taken = _fit(docs, labels, bound, plan)
     with small_batches(docs):
         scores = stored(score_toxicity(docs, network), "toxicity")
+    unseen = scores.join(taken, "text_hash", "left_anti")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return look_up(scores, language_thresholds(scores, labels), "lang", "doc_id").select(
+    return look_up(scores, language_thresholds(unseen, labels), "lang", "doc_id").select(
         "doc_id",
         "score",
         threshold.alias("threshold"),

@@ -6,8 +6,9 @@ The insults are made up for the test.
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.llm import convnet
+from shelfcast.llm import convnet, toxicity
 from shelfcast.llm.toxicity import SampleBound, fit_toxicity, judge_toxicity, language_thresholds
 from tests.llm.support import edited, prose, table
 from tests.support import rows_of
@@ -97,6 +98,25 @@ def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
     assert rows_of(found) == [("de", 0.4), ("en", 0.7), ("fr", 0.86)]
 
 
+@pytest.mark.parametrize("taken, threshold", [(10, 0.4), (11, 0.7)])
+def test_thresholds_rest_on_all_texts_that_the_fit_left(spark, monkeypatch, taken, threshold):
+    texts, score_toxicity = [str(100 + n) for n in range(60)], toxicity.score_toxicity
+
+    def worked_scores(docs, network):
+        seen = np.flatnonzero(network.rows_of(convnet.hashed_words(pa.array(texts))[0])[:, 0])
+        if_toxic = F.when(F.col("doc_id").isin(seen.tolist()), 0.205).otherwise(0.405)
+        score = F.when(F.col("doc_id") % 2 == 1, if_toxic).otherwise(0.1)
+        return score_toxicity(docs, network).withColumn("score", score)
+
+    # Of 30 texts a class, a threshold needs 20. Any toxic one from the fit would pull it to 0.2.
+    monkeypatch.setattr(toxicity, "score_toxicity", worked_scores)
+    docs = documents(spark, [(n, text, "de") for n, text in enumerate(texts)])
+    known = labels(spark, [(n, n % 2) for n in range(60)])
+    plan = convnet.Training(min_texts=1, min_steps=1)
+    judged = judge_toxicity(docs, known, SampleBound(rows=taken), plan)
+    assert {row.threshold for row in judged.collect()} == {threshold}
+
+
 def test_labelled_texts_without_usable_words_do_no_harm(spark):
     rows = "(1L, NULL), (2L, '?'), (3L, '!'), (4L, '..'), (5L, string(X'FF')), (6L, ' ')"
     docs = spark.sql(f"SELECT *, 'en' AS lang FROM VALUES {rows} AS docs (doc_id, text)")
