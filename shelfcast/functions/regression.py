@@ -12,6 +12,7 @@ RANK_TOLERANCE = 1e-10
 GAP_TOLERANCE = 1e-10
 MAX_STEPS = 200
 STEP_MARGIN = 0.9995
+CAREFUL_STEP_MARGIN = 0.9
 TIDY_DECIMALS = 6
 
 
@@ -104,6 +105,52 @@ def _shared_gram(directions):
 def _minimise(basis, targets, levels):
     """Coordinates in ``basis`` of the best forecast for each row of ``targets``.
 
+    Long steps on the normal equations are quickest. Where rounding makes those singular, or the
+    steps jam at the boundary, the search starts again with shorter steps on a QR factorisation.
+    """
+    try:
+        with np.errstate(over="raise", divide="raise", invalid="raise"):
+            return _close_gap(basis, targets, levels, _normal_directions, STEP_MARGIN)
+    except (np.linalg.LinAlgError, ArithmeticError):
+        return _close_gap(basis, targets, levels, _orthogonal_directions, CAREFUL_STEP_MARGIN)
+
+
+def _normal_directions(basis, weighted_gram, pull):
+    """A function from an aim to its least-squares move and what is left, weighted by ``pull``."""
+    normal = weighted_gram(basis, pull)
+    diagonal = np.einsum("ijj->ij", normal)
+    diagonal += 1e-14 * diagonal + (diagonal == 0)
+
+    def direction(aim):
+        move = np.linalg.solve(normal, _project(basis, pull * aim)[:, :, None])[:, :, 0]
+        return move, pull * (aim - _combine(basis, move))
+
+    return direction
+
+
+def _orthogonal_directions(basis, _, pull):
+    """``_normal_directions`` without a Gram matrix, in which small pulls are lost beside large.
+
+    One tiny extra row per direction keeps the triangle's diagonal from zero, whatever the pulls.
+    """
+    root = np.sqrt(pull)
+    scaled = basis * root[:, None, :]
+    size = np.linalg.norm(scaled, axis=2, keepdims=True)
+    ridge = (1e-14 * size + (size == 0)) * np.eye(basis.shape[1])
+    axes, triangle = np.linalg.qr(np.concatenate([scaled, ridge], axis=2).transpose(0, 2, 1))
+    axes = axes[:, : pull.shape[1]].transpose(0, 2, 1)
+
+    def direction(aim):
+        position = _project(axes, root * aim)
+        move = np.linalg.solve(triangle, position[:, :, None])[:, :, 0]
+        return move, root * (root * aim - _combine(axes, position))
+
+    return direction
+
+
+def _close_gap(basis, targets, levels, directions, step_margin):
+    """Take Newton steps from the least-squares fits until all have their minimal loss.
+
     Errors are split into ``over - under``, both positive. The dual variables ``rank`` and
     ``slack`` sum to 1 per row. ``rank . under + slack . over`` bounds the distance from the
     minimal loss, and each fit stops on its own once that gap has closed.
@@ -134,35 +181,28 @@ def _minimise(basis, targets, levels):
             active, gap = active[unsolved], gap[unsolved]
             state = tuple(part[unsolved] for part in state)
             basis = basis if len(basis) == 1 else basis[unsolved]
-        move, state = _newton_step(basis, weighted_gram, gap, *state)
+        rank, slack, over, under = state
+        direction = directions(basis, weighted_gram, 1 / (over / slack + under / rank))
+        move, state = _newton_step(direction, step_margin, gap, *state)
         solution[active] += move
     raise ArithmeticError(f"a quantile regression did not converge in {MAX_STEPS} steps")
 
 
-def _step_length(*relative_changes):
+def _step_length(margin, *relative_changes):
     """The longest step, at most 1, that keeps all variables positive."""
     steepest = np.minimum.reduce([change.min(axis=1) for change in relative_changes])
-    return (STEP_MARGIN / np.maximum(-steepest, STEP_MARGIN))[:, None]
+    return (margin / np.maximum(-steepest, margin))[:, None]
 
 
-def _newton_step(basis, weighted_gram, gap, rank, slack, over, under):
+def _newton_step(direction, margin, gap, rank, slack, over, under):
     """One predictor-corrector step (Mehrotra, SIAM Journal on Optimization, 1992)."""
-    pull = 1 / (over / slack + under / rank)
-    normal = weighted_gram(basis, pull)
-    diagonal = np.einsum("ijj->ij", normal)
-    diagonal += 1e-14 * diagonal + (diagonal == 0)
-
-    def direction(aim):
-        move = np.linalg.solve(normal, _project(basis, pull * aim)[:, :, None])[:, :, 0]
-        return move, pull * (aim - _combine(basis, move))
-
     errors = over - under
     _, d_rank = direction(errors)
     rank_rate, slack_rate = d_rank / rank, -d_rank / slack
     under_rate, over_rate = -1 - rank_rate, -1 - slack_rate
     d_under, d_over = under * under_rate, over * over_rate
-    shift = _step_length(rank_rate, slack_rate) * d_rank
-    length = _step_length(under_rate, over_rate)
+    shift = _step_length(margin, rank_rate, slack_rate) * d_rank
+    length = _step_length(margin, under_rate, over_rate)
     reachable = _dot(rank + shift, under + length * d_under)
     reachable += _dot(slack - shift, over + length * d_over)
 
@@ -173,7 +213,7 @@ def _newton_step(basis, weighted_gram, gap, rank, slack, over, under):
     rank_rate, slack_rate = d_rank / rank, -d_rank / slack
     d_under = under_goal - under * (1 + rank_rate)
     d_over = over_goal - over * (1 + slack_rate)
-    shift = _step_length(rank_rate, slack_rate) * d_rank
-    length = _step_length(d_under / under, d_over / over)
+    shift = _step_length(margin, rank_rate, slack_rate) * d_rank
+    length = _step_length(margin, d_under / under, d_over / over)
     state = (rank + shift, slack - shift, over + length * d_over, under + length * d_under)
     return length * move, state
