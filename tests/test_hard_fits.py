@@ -6,8 +6,11 @@ import pytest
 
 from shelfcast.operators.backtest import weekly_forecasts
 from shelfcast.operators.bootstrap import missed_profits_interval
+from shelfcast.operators.features import training_set
 from shelfcast.operators.missed_profits import WEEKLY_MEDIAN, weekly_missed_profits
 from shelfcast.sources.staged_csv import SALES_SCHEMA
+from shelfcast.specs import STANDARD
+from tests.exact_regression import minimum_by_simplex
 
 FIRST_DAY = date(2020, 9, 1)
 
@@ -24,3 +27,13 @@ def test_a_discontinued_product_gets_an_interval_of_missed_profits(discontinued)
     weekly = weekly_missed_profits(weekly_forecasts(discontinued), forecast=WEEKLY_MEDIAN.label)
     (interval,) = missed_profits_interval(weekly).collect()
     assert None not in list(interval)
+
+
+def test_a_discontinued_product_is_backtested_at_the_minimal_loss(discontinued):
+    rows = training_set(discontinued).toPandas().sort_values("day")
+    weeks = weekly_forecasts(discontinued).where("fit_rows > 0").collect()
+    assert len(weeks) == 97
+    for week in weeks:
+        known = rows[: week.fit_rows]
+        minimum = minimum_by_simplex(known[list(STANDARD.inputs)], known.next_7d, 0.5)
+        assert week.fit_loss == pytest.approx(minimum, abs=1e-8)
