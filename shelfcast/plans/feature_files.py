@@ -12,13 +12,19 @@ from shelfcast.operators.features import split_at_date
 from shelfcast.operators.models import fit_quantile_models, predict
 from shelfcast.operators.sales import daily_sales_panel
 from shelfcast.operators.windows import add_windows
-from shelfcast.sources.staged_csv import SALES_SCHEMA, features_schema, read_staged, write_staged
+from shelfcast.sources.staged_csv import (
+    GZIPPED_CSV,
+    SALES_SCHEMA,
+    features_schema,
+    read_staged,
+    write_staged,
+)
 from shelfcast.specs import STANDARD, ModelSpec
 
 
 def write_sales_file(lines: DataFrame, location: str) -> list[str]:
-    """Stage the daily sales panel as CSV, and return where its files are."""
-    return write_staged(daily_sales_panel(lines), location)
+    """Stage the daily sales panel as gzipped CSV, and return where its files are."""
+    return write_staged(daily_sales_panel(lines), location, GZIPPED_CSV)
 
 
 def write_features_file(
@@ -26,7 +32,7 @@ def write_features_file(
 ) -> list[str]:
     """Add features and targets to every row of a sales file, and return where the result is."""
     sales = spread(read_staged(spark, sales_files, SALES_SCHEMA), "sku_id")
-    return write_staged(add_windows(sales, spec.features, spec.targets), location)
+    return write_staged(add_windows(sales, spec.features, spec.targets), location, GZIPPED_CSV)
 
 
 def read_features_file(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,17 @@ STAGED_CSV = FileFormat(
     },
 )
 
+# A product's days repeat its name, its price and most of their numbers, so even the quickest level
+# of gzip takes away most of the bytes.
+GZIPPED_CSV = replace(
+    STAGED_CSV,
+    write_options={
+        **STAGED_CSV.write_options,
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+    },
+)
+
 
 def features_schema(spec: ModelSpec = STANDARD) -> str:
     """The sales columns followed by the features and targets."""
@@ -43,9 +55,9 @@ def features_schema(spec: ModelSpec = STANDARD) -> str:
     return ", ".join([SALES_SCHEMA, *added])
 
 
-def write_staged(rows: DataFrame, location: str) -> list[str]:
+def write_staged(rows: DataFrame, location: str, file_format: FileFormat = STAGED_CSV) -> list[str]:
     """Replace the CSV table at ``location``, and return the folders that hold its files."""
-    table = VersionedTable(rows.sparkSession, location, file_format=STAGED_CSV)
+    table = VersionedTable(rows.sparkSession, location, file_format=file_format)
     table.replace(rows)
     return table.paths()
 
@@ -53,7 +65,7 @@ def write_staged(rows: DataFrame, location: str) -> list[str]:
 def read_staged(spark: SparkSession, paths: str | Sequence[str], schema: str) -> DataFrame:
     """Read CSV files. A header or a value that does not fit ``schema`` fails the job.
 
-    Large files are split over tasks, unless a name in one of them does hold a line break.
+    Large plain files are split over tasks, unless a name in one of them does hold a line break.
     """
 
     def read(**options: object) -> DataFrame:
