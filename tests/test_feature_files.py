@@ -9,6 +9,7 @@ import pytest
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.sales import daily_totals
 from shelfcast.plans import feature_files
+from shelfcast.queries.models import fixed_date_forecast_job
 from shelfcast.sources.tables import SCHEMAS
 from tests.support import assert_same_table
 
@@ -33,3 +34,10 @@ def test_both_files_are_compressed_csv_with_every_value(spark, lines, home):
     assert_small_csv_files(home)
     expected = feature_table(daily_totals(lines))
     assert_same_table(feature_files.read_features_file(spark, features), expected)
+
+
+def test_forecasts_from_a_date_read_a_compressed_features_file(spark, lines, home):
+    lines.write.parquet(f"{home}/order_lines.parquet")
+    forecasts = fixed_date_forecast_job(spark, home)
+    assert {Path(name).suffix for name in forecasts.inputFiles()} == {".gz"}
+    assert [row.fit_rows for row in forecasts.collect()] == [131] * 45
