@@ -10,7 +10,7 @@ both measures its true loss and tightens the bound, until the two meet.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,7 @@ POOLED_SCHEMA = (
 _REMEMBERED_TRIALS = 6
 _ERROR_BANDS = np.array([-4, -1, -1 / 4, -1 / 16, 0, 1 / 16, 1 / 4, 1, 4])
 _BLOCK_ROWS = 100_000
+_BLOCK_CODEC = "zstd"
 
 
 @dataclass
@@ -104,7 +105,8 @@ def fit_pooled_model(
 def _to_blocks(numbers: DataFrame) -> DataFrame:
     """Pack the rows into matrices of bounded size, so that no pass has to convert them again.
 
-    A run of equal rows is stored as its sum, the constant column giving its length.
+    A run of equal rows is stored once, the constant column giving its length. Few numbers make
+    up most of a matrix, so it is compressed to a small part and a long history stays in memory.
     """
     names = numbers.columns
 
@@ -113,17 +115,24 @@ def _to_blocks(numbers: DataFrame) -> DataFrame:
             matrix = to_matrix(complete_rows(block, names), names)
             if matrix.size:
                 starts, lengths = regression.runs(matrix)
-                summed = matrix[:, starts] * lengths
-                yield pa.record_batch({"rows": [len(starts)], "matrix": [summed.tobytes()]})
+                kept = matrix.take(starts, axis=1)
+                kept[0] = lengths
+                packed = pa.compress(kept.tobytes(), _BLOCK_CODEC, asbytes=True)
+                yield pa.record_batch(
+                    {"rows": [len(starts)], "size": [kept.nbytes], "matrix": [packed]}
+                )
 
-    return numbers.mapInArrow(pack, "rows bigint, matrix binary")
+    return numbers.mapInArrow(pack, "rows bigint, size bigint, matrix binary")
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The (columns, rows) matrices that ``_to_blocks`` packed."""
+    """The (columns, rows) matrices that ``_to_blocks`` packed, with each run as its sum."""
     for batch in batches:
-        for rows, matrix in zip(batch["rows"], batch["matrix"]):
-            yield np.frombuffer(matrix.as_py()).reshape(-1, rows.as_py())
+        for rows, size, packed in zip(batch["rows"], batch["size"], batch["matrix"]):
+            plain = pa.decompress(packed.as_buffer(), size.as_py(), _BLOCK_CODEC)
+            matrix = np.frombuffer(plain).reshape(-1, rows.as_py())
+            matrix[1:] *= matrix[0]
+            yield matrix
 
 
 def _cross_products(blocks: DataFrame, size: int) -> np.ndarray:
@@ -168,6 +177,21 @@ def _regions(directions: np.ndarray) -> np.ndarray:
     return region
 
 
+class _CellSums:
+    """One task's running sums per cell, so that it sends each cell once and not once a block."""
+
+    def __init__(self, columns: int) -> None:
+        self.cells = np.empty(0, dtype=np.int64)
+        self.sums = np.empty((columns, 0))
+
+    def add(self, cell: np.ndarray, columns: Iterable[np.ndarray]) -> None:
+        known = len(self.cells)
+        member, self.cells = pd.factorize(np.concatenate([self.cells, cell]))
+        sums = np.array([np.bincount(member[known:], part, len(self.cells)) for part in columns])
+        sums[:, :known] += self.sums
+        self.sums = sums
+
+
 def _sum_cells(blocks: DataFrame, whitening: np.ndarray, searches: list[_Search]) -> DataFrame:
     """Per search and cell, the sums of the constant (a row count), the inputs and the target.
 
@@ -179,6 +203,7 @@ def _sum_cells(blocks: DataFrame, whitening: np.ndarray, searches: list[_Search]
     states = [(s.target, s.best, s.typical_error, s.trials) for s in searches]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [_CellSums(len(sums)) for _ in states]
         for values in _matrices(batches):
             design = values[:width]
             directions = whitening @ design
@@ -186,15 +211,14 @@ def _sum_cells(blocks: DataFrame, whitening: np.ndarray, searches: list[_Search]
             for index, (target, best, typical_error, trials) in enumerate(states):
                 actual = values[target]
                 error = (actual - best @ design) / leverage
-                band = np.searchsorted(_ERROR_BANDS * typical_error, error)
+                band = (error > _ERROR_BANDS[:, None] * typical_error).sum(axis=0, dtype=np.int8)
                 cell = region * (len(_ERROR_BANDS) + 1) + band
                 for trial in trials:
                     cell = cell * 2 + (actual > trial @ design)
-                member, cells = pd.factorize(cell)
-                totals = [np.bincount(member, column) for column in (*design, actual)]
-                yield pa.record_batch(
-                    [np.full(len(cells), index), cells, *totals], names=["search", "cell", *sums]
-                )
+                totals[index].add(cell, (*design, actual))
+        for index, total in enumerate(totals):
+            search = np.full(len(total.cells), index)
+            yield pa.record_batch([search, total.cells, *total.sums], ["search", "cell", *sums])
 
     schema = ", ".join(["search bigint", "cell bigint", *(f"{name} double" for name in sums)])
     partial = blocks.mapInArrow(partial_sums, schema)

@@ -30,6 +30,7 @@ from shelfcast.sources.files import new_run_folder
 from shelfcast.sources.forecast_csv import forecast_columns
 from shelfcast.sources.model_store import SavedModel, load_model
 from shelfcast.sources.order_csv import take_in_orders
+from shelfcast.sources.staging import stored
 from shelfcast.sources.tables import read_table, stream_table, table_path
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.specs import STANDARD, ModelSpec, rolling_mean, rolling_quantile, sums_from
@@ -110,7 +111,7 @@ def pooled_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-day forecasts in which the pooled model stands in for every missing saved model."""
     own, spec = load_model(spark, table_path(data_dir, "saved_models"))
-    daily = sales_for_models(spark, data_dir)
+    daily = stored(sales_for_models(spark, data_dir), "daily-sales")
     weights = models.with_fallback(own, fit_pooled_model(training_set(daily, spec), spec), daily)
     return forecast_last_day(daily, SavedModel(weights, spec))
 
