@@ -14,6 +14,7 @@ from tests.support import rows_of
 JOBS = [
     (reports.fit_quantile_models, "fit_loss"),
     (reports.holdout_evaluation, "forecast"),
+    (reports.daily_replenishment_job, "optimistic"),
 ]
 
 
