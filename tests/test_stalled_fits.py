@@ -15,6 +15,7 @@ JOBS = [
     (reports.fit_quantile_models, "fit_loss"),
     (reports.holdout_evaluation, "forecast"),
     (reports.daily_replenishment_job, "optimistic"),
+    (reports.market_quantile_models, "base_loss"),
 ]
 
 
