@@ -16,6 +16,7 @@ JOBS = [
     (reports.holdout_evaluation, "forecast"),
     (reports.daily_replenishment_job, "optimistic"),
     (reports.market_quantile_models, "base_loss"),
+    (reports.model_quality_gate, "candidate_loss"),
 ]
 
 
