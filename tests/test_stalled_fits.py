@@ -17,6 +17,7 @@ JOBS = [
     (reports.daily_replenishment_job, "optimistic"),
     (reports.market_quantile_models, "base_loss"),
     (reports.model_quality_gate, "candidate_loss"),
+    (reports.refit_models, "fit_loss"),
 ]
 
 
