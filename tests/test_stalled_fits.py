@@ -18,6 +18,7 @@ JOBS = [
     (reports.market_quantile_models, "base_loss"),
     (reports.model_quality_gate, "candidate_loss"),
     (reports.refit_models, "fit_loss"),
+    (reports.training_job, "fit_loss"),
 ]
 
 
