@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,6 +43,12 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.set(key, before)
 
 
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, split generated code that the JVM would not compile, in any session."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    return session_setting(spark, key, SETTINGS[key])
+
+
 def full_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle has unless adaptive execution merges them."""
     spark = rows.sparkSession

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,9 @@ _ISO_DATE = f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _DAY_FIRST_DATE = f"([0-9]{{1,2}})[./-]([0-9]{{1,2}})[./-]({_YEAR})"
 _TIME = " [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
 
+# The fields of an ISO timestamp as a datetime pattern spells them, each with the sign before it.
+_ISO_FIELDS = {"yyyy": "", "MM": "-", "dd": "-", "HH": " ", "mm": ":", "ss": ":", "SSSSSS": "."}
+
 
 def parse_day_first(text: Column) -> Column:
     """A zoneless timestamp from ``31.01.2021 09:05:00``, ``31/1/2021 9:05`` or ``2021-01-31``.
@@ -27,13 +31,37 @@ def parse_formatted(text: Column, formats: Sequence[str]) -> Column:
     """A zoneless timestamp by the first of Spark's datetime patterns that fits, else null.
 
     The CSV parser is the one built-in that neither fails on bad text nor applies a time zone.
+    It is slow, above all on a miss, so it gets only text that may fit and needs more than a cast.
     """
-    whole_text = {"sep": "\x01", "quote": ""}
-    attempts = (
-        F.from_csv(text, "moment timestamp_ntz", {**whole_text, "timestampNTZFormat": pattern})
-        for pattern in formats
-    )
-    return F.coalesce(*(attempt["moment"] for attempt in attempts))
+
+    def attempt(pattern: str) -> Column:
+        options = {"sep": "\x01", "quote": "", "timestampNTZFormat": pattern}
+        parsed = F.from_csv(text, "moment timestamp_ntz", options)["moment"]
+        may_fit = _has_separators_of(text, pattern)
+        return F.coalesce(_parse_by_position(text, pattern), F.when(may_fit, parsed))
+
+    return F.coalesce(*map(attempt, formats))
+
+
+def _parse_by_position(text: Column, pattern: str) -> Column:
+    """A timestamp if the pattern is just ISO fields in some order and the text has their digits."""
+    plain = pattern.replace("'T'", "T")
+    tokens = re.findall("y+|M+|d+|H+|m+|s+|S+|.", plain, re.DOTALL)
+    fields = [token for token in tokens if token not in "-./: T"]
+    wanted = list(_ISO_FIELDS)[: len(fields)]
+    if "mm" not in fields or sorted(fields) != sorted(wanted):
+        return moment(None)
+    shape = "".join("[0-9]" * len(token) if token in fields else f"[{token}]" for token in tokens)
+    parts = []
+    for field in wanted:
+        parts += [F.lit(_ISO_FIELDS[field]), text.substr(plain.index(field) + 1, len(field))]
+    return F.when(text.rlike(rf"\A{shape}\z"), F.concat(*parts).try_cast("timestamp_ntz"))
+
+
+def _has_separators_of(text: Column, pattern: str) -> Column:
+    """Whether text has, in order, the separators before a datetime pattern's optional parts."""
+    separators = [sign for sign in pattern.partition("[")[0] if sign in "-./:"]
+    return text.rlike(r"\A" + "".join(f"[^{sign}]*+[{sign}]" for sign in separators))
 
 
 def parse_iso_day(text: Column) -> Column:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.execution import no_rows
+from shelfcast.execution import no_rows, short_methods
 from shelfcast.functions.dates import month_start, parse_day_first, parse_formatted
 from shelfcast.functions.numbers import parse_integer, parse_number
 from shelfcast.sources.files import scratch_folder
@@ -60,14 +60,14 @@ def _split_by_position(lines: DataFrame) -> DataFrame:
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.when(text != "", text)
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
 
 def _split_by_header(lines: DataFrame) -> DataFrame:
     """A file is ``refused``, header and all, unless that names each of the ``FIELDS`` once."""
     each_field = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    lines = lines.withColumn("fields", F.when(F.col("line").rlike(_ANY_FIELDS), each_field))
+    plain = F.when(~F.col("line").contains('"'), F.split("line", ","))
+    lines = lines.withColumn("fields", plain.when(F.col("line").rlike(_ANY_FIELDS), each_field))
     needed = F.sort_array(F.filter("names", lambda name: name.isin(*FIELDS)))
     headers = (
         lines.where(F.col("line_no") == 1)
@@ -148,7 +148,7 @@ def take_in_orders(
     reusable = version.properties.get("layout") == repr(layout)
     taken = {row.file_stamp for row in table.read([_FILES]).collect()} if reusable else set()
     if present != taken or not reusable:
-        with scratch_folder(spark, "text-lines") as landing:
+        with scratch_folder(spark, "text-lines") as landing, short_methods(spark):
             rows = _parse_files(spark, orders_location, landing, present - taken, layout)
             outdated = set() if reusable else set(version.folders)
             if taken - present:

@@ -28,13 +28,20 @@ def _is_archive(location: str) -> bool:
 
 
 def _name_within(spark: SparkSession, location: str) -> Column:
-    """A file's path from ``location`` on, or its base name if the location is that file."""
+    """A file's path from ``location`` on, or its base name if the location is that file.
+
+    Spark works this out anew for every line, so it keeps to plain string functions.
+    """
     depth = Folder(spark, re.split(r"[^/]*[*?{[]", location)[0] or ".").depth()
-    inner = F.regexp_extract(
-        "_metadata.file_path", rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/(.+)", 1
+    path = F.col("_metadata.file_path")
+    has_authority = F.substring_index(path, "/", 2).endswith("/")
+    outer = F.when(has_authority, F.substring_index(path, "/", depth + 3)).otherwise(
+        F.substring_index(path, "/", depth + 1)
     )
+    inner = F.substr(path.cast("binary"), F.octet_length(outer) + 2).cast("string")
     encoded = F.when(inner != "", inner).otherwise(F.col("_metadata.file_name"))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def _with_origin(text: DataFrame, location: str) -> DataFrame:
