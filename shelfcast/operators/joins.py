@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,6 +12,9 @@ from shelfcast.execution import full_width
 
 MIN_SALTS = 256
 
+# A task sorts this many narrow facts, and their share of the lookup, in a few hundred megabytes.
+FACTS_PER_TASK = 1_000_000
+
 # Rows of a key and a few numbers, so this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -36,13 +40,13 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def hot_keys(counts: DataFrame, key: str) -> DataFrame:
+def hot_keys(counts: DataFrame, key: str, width: int | None = None) -> DataFrame:
     """The keys whose ``count`` would fill more than a quarter of an even partition.
 
     There cannot be more than four of them per partition, however large the data is.
     """
     total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") > total / (4 * full_width(counts))).select(key)
+    return counts.where(F.col("count") > total / (4 * (width or full_width(counts)))).select(key)
 
 
 def salted_lookup_join(
@@ -52,24 +56,34 @@ def salted_lookup_join(
     how: str,
     salt_by: Sequence[str] = (),
     counts: DataFrame | None = None,
+    fact_rows: int = 0,
 ) -> DataFrame:
     """``lookup_join`` for a lookup that grows like the facts, with all ``hot_keys`` salted.
 
     The facts of such a key are scattered by the columns ``salt_by`` and by their input partition,
     which also parts identical rows. Only that key's one lookup row is copied for each salt. Keys
     are counted in a pass of their own, unless ``counts`` has them from a stored sample.
+
+    Given about how many ``fact_rows`` there are, the join takes more tasks as they grow rather
+    than larger ones. Adaptive execution can merge a shuffle's partitions, but adds none.
     """
     if counts is None:
         counts = facts.where(F.isnotnull(key)).groupBy(key).count()
-    hot = hot_keys(counts, key).withColumn("salts", F.lit(max(full_width(facts), MIN_SALTS)))
-    salts = F.coalesce("salts", F.lit(1))
+    width = max(full_width(facts), math.ceil(fact_rows / FACTS_PER_TASK))
+    hot = hot_keys(counts, key, width).withColumn("salts", F.lit(max(width, MIN_SALTS)))
+    salts = F.coalesce("salts", F.when(F.isnull(key), width).otherwise(1)).cast("bigint")
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(F.broadcast(hot), key, "left").withColumn("salt", salt).drop("salts")
 
     salted = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *salt_by), salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup_join(salted, copied, [key, "salt"], how).drop("salt")
+    keys = [key, "salt"]
+    if fact_rows <= FACTS_PER_TASK:
+        return lookup_join(salted, copied, keys, how).drop("salt")
+    dealt = copied.repartition(width, *keys)
+    joined = salted.repartition(width, *keys).join(dealt, keys, how)
+    return joined.select(*facts.columns, *lookup.drop(key).columns)
 
 
 def days_from(start: int, end: int) -> WindowSpec:

@@ -35,11 +35,11 @@ def status_counts(statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STAT
 
 
 def matched_totals(
-    lines: DataFrame, counts: DataFrame, order_sizes: DataFrame | None = None
+    lines: DataFrame, counts: DataFrame, order_sizes: DataFrame | None = None, line_count: int = 0
 ) -> DataFrame:
     """Per product and day of dated lines: ``matches`` with status records, and accepted units."""
     return (
-        salted_lookup_join(lines, counts, "order_id", "inner", PRODUCT_DAY, order_sizes)
+        salted_lookup_join(lines, counts, "order_id", "inner", PRODUCT_DAY, order_sizes, line_count)
         .groupBy(*PRODUCT_DAY)
         .agg(
             F.sum("records").alias("matches"),
@@ -52,7 +52,8 @@ def daily_accepted_qty(
     lines: DataFrame, statuses: DataFrame, accepted: Collection[int] = ACCEPTED_STATUSES
 ) -> DataFrame:
     """Accepted units per product and day; 0 where orders have records but none is accepted."""
-    return matched_totals(dated_lines(lines), status_counts(statuses, accepted))
+    counts = status_counts(statuses, accepted)
+    return matched_totals(dated_lines(lines), counts, line_count=lines.count())
 
 
 def _summary(lines: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def daily_sales_by_status(
     """
     summary = stored(_summary(lines), "order-summary")
     counts = status_counts(statuses.where(F.col("status_id").isin(*accepted)), accepted)
-    sold = matched_totals(dated_lines(lines), counts, summary.dropna(subset="order_id"))
+    order_sizes = summary.dropna(subset="order_id")
+    sold = matched_totals(dated_lines(lines), counts, order_sizes, lines.count())
     of_any_variant = sold.selectExpr("*", "string(NULL) AS sku", "double(NULL) AS price")
     catalog = variants(summary).withColumn("sales_per_day", F.lit(1))
     grid = variant_grid(catalog, observed_calendar(summary), of_any_variant)
@@ -85,7 +87,9 @@ def reconcile_statuses(
     """Per product, all ordered units split into accepted, refused and without status."""
     qty, counts = F.col("qty"), status_counts(statuses, accepted)
     return (
-        salted_lookup_join(dated_lines(lines), counts, "order_id", "left", salt_by=PRODUCT_DAY)
+        salted_lookup_join(
+            dated_lines(lines), counts, "order_id", "left", PRODUCT_DAY, fact_rows=lines.count()
+        )
         .groupBy("sku_id")
         .agg(
             total(qty).alias("ordered_qty"),

@@ -104,8 +104,12 @@ class AcceptedSales(StreamJob):
 
     def _add_to_totals(self, lines: DataFrame, counts: DataFrame, batch_id: int) -> None:
         combined = [F.sum("matches").alias("matches"), F.sum("qty").alias("qty")]
+
+        def matched(cached_lines: DataFrame, records: DataFrame) -> DataFrame:
+            return matched_totals(cached_lines, records, line_count=cached_lines.count())
+
         if not self._totals.exists():
-            return self._totals.append(matched_totals(lines, counts), batch_id=batch_id)
+            return self._totals.append(matched(lines, counts), batch_id=batch_id)
         all_counts = (
             counts.unionByName(history_of(self._counts, lines))
             .groupBy("order_id")
@@ -113,8 +117,8 @@ class AcceptedSales(StreamJob):
         )
         with cached(history_of(self._lines, counts)) as earlier_lines:
             changes = (
-                matched_totals(lines, all_counts)
-                .unionByName(matched_totals(earlier_lines, counts))
+                matched(lines, all_counts)
+                .unionByName(matched(earlier_lines, counts))
                 .groupBy(*PRODUCT_DAY)
                 .agg(*combined)
             )

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import joins, order_status
 from shelfcast.operators.joins import hot_keys, lookup_join, salted_lookup_join
 from shelfcast.queries import evaluation, features, inventory, models, sales
-from tests.support import physical_plan, written_plans
+from tests.support import physical_plan, rows_of, written_plans
 
 ROWS = 300_000
 
@@ -49,6 +50,26 @@ def test_salting_balances_a_hot_key_without_adaptive_execution(hot_join, setting
     assert max(per_task) < ROWS / 10
 
 
+@pytest.mark.parametrize(
+    "report", [order_status.daily_accepted_qty, order_status.reconcile_statuses]
+)
+def test_more_lines_meet_their_statuses_in_more_tasks(spark, setting, monkeypatch, plan_of, report):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = spark.range(3000).selectExpr(
+        "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id DIV 2 END AS order_id",
+        "timestamp_ntz'2022-01-01 10:00:00' AS timestamp",
+        "id % 7 AS sku_id",
+        "1D AS price",
+        "id % 4 AS qty",
+    )
+    statuses = spark.range(1500).selectExpr("id % 1000 AS order_id", "int(id % 8) AS status_id")
+    expected = rows_of(report(lines, statuses))
+    monkeypatch.setattr(joins, "FACTS_PER_TASK", 20)
+    wide = report(lines, statuses)
+    assert re.findall(r"Exchange hashpartitioning\(.*salt.*, (\d+)\)", plan_of(wide)) == ["150"] * 2
+    assert rows_of(wide) == expected
+
+
 def test_every_hot_key_is_found_however_many_a_wide_cluster_has(spark, setting):
     counts = spark.range(3000).selectExpr("id AS order_id", "if(id < 1500, 10000, 3) AS count")
     setting("spark.sql.shuffle.partitions", "20000")
