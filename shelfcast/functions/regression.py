@@ -13,6 +13,7 @@ GAP_TOLERANCE = 1e-10
 MAX_STEPS = 200
 STEP_MARGIN = 0.9995
 CAREFUL_STEP_MARGIN = 0.9
+RIDGES = (1e-14, 1e-13, 1e-12, 1e-11)
 TIDY_DECIMALS = 6
 
 
@@ -105,7 +106,7 @@ def _shared_gram(directions):
 def _minimise(basis, targets, levels):
     """Coordinates in ``basis`` of the best forecast for each row of ``targets``.
 
-    Long steps on the normal equations are quickest. Where rounding makes those singular, or the
+    Long steps on the normal equations are quickest. Where no ridge makes those solvable, or the
     steps jam at the boundary, the search starts again with shorter steps on a QR factorisation.
     """
     try:
@@ -115,11 +116,25 @@ def _minimise(basis, targets, levels):
         return _close_gap(basis, targets, levels, _orthogonal_directions, CAREFUL_STEP_MARGIN)
 
 
+def _solvable(normal):
+    """Raise the diagonal of each Gram matrix just enough to make its determinant positive.
+
+    Equal rows all round the same way, on some processors by more than the smallest ridge. Only a
+    matrix that needs more gets more, so the fits solved beside it stay exactly as they were.
+    """
+    diagonal = np.einsum("ijj->ij", normal)
+    weak = slice(None)
+    for ridge in RIDGES:
+        diagonal[weak] += ridge * diagonal[weak] + (diagonal[weak] == 0)
+        weak = np.linalg.slogdet(normal)[0] <= 0
+        if not weak.any():
+            break
+    return normal
+
+
 def _normal_directions(basis, weighted_gram, pull):
     """A function from an aim to its least-squares move and what is left, weighted by ``pull``."""
-    normal = weighted_gram(basis, pull)
-    diagonal = np.einsum("ijj->ij", normal)
-    diagonal += 1e-14 * diagonal + (diagonal == 0)
+    normal = _solvable(weighted_gram(basis, pull))
 
     def direction(aim):
         move = np.linalg.solve(normal, _project(basis, pull * aim)[:, :, None])[:, :, 0]

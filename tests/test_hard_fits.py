@@ -2,8 +2,10 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
+from shelfcast.functions import regression
 from shelfcast.operators.backtest import weekly_forecasts
 from shelfcast.operators.bootstrap import missed_profits_interval
 from shelfcast.operators.features import training_set
@@ -23,6 +25,13 @@ def discontinued(spark):
     return spark.createDataFrame(rows, SALES_SCHEMA)
 
 
+@pytest.fixture
+def avx2_rounding(spark, monkeypatch):
+    """Tasks round as on a processor without AVX-512, where equal rows add up the most error."""
+    if "AVX2" in np.show_config("dicts")["SIMD Extensions"].get("found", ()):
+        monkeypatch.setitem(spark.sparkContext.environment, "OPENBLAS_CORETYPE", "Haswell")
+
+
 def test_a_discontinued_product_gets_an_interval_of_missed_profits(discontinued):
     weekly = weekly_missed_profits(weekly_forecasts(discontinued), forecast=WEEKLY_MEDIAN.label)
     (interval,) = missed_profits_interval(weekly).collect()
@@ -37,3 +46,26 @@ def test_a_discontinued_product_is_backtested_at_the_minimal_loss(discontinued):
         known = rows[: week.fit_rows]
         minimum = minimum_by_simplex(known[list(STANDARD.inputs)], known.next_7d, 0.5)
         assert week.fit_loss == pytest.approx(minimum, abs=1e-8)
+
+
+def test_a_discontinued_product_needs_no_second_search(discontinued, avx2_rounding, monkeypatch):
+    monkeypatch.setattr(regression, "_orthogonal_directions", None)
+    rows = training_set(discontinued).toPandas().sort_values("day")
+    weeks = weekly_forecasts(discontinued).where("fit_rows > 0").collect()
+    assert len(weeks) == 97
+    for week in weeks:
+        known = rows[: week.fit_rows]
+        minimum = minimum_by_simplex(known[list(STANDARD.inputs)], known.next_7d, 0.5)
+        assert week.fit_loss == pytest.approx(minimum, abs=1e-8)
+
+
+def test_a_singular_step_is_solved_and_changes_no_fit_beside_it():
+    basis, ones = np.eye(2)[None], np.ones((2, 2))
+    sound, rounded = [[2.0, 1.0], [1.0, 3.0]], [[1.0, 1 + 1e-14], [1 + 1e-14, 1.0]]
+
+    def moves(*grams):
+        return regression._normal_directions(basis, lambda *_: np.array(grams), ones)(ones)[0]
+
+    beside, singular = moves(sound, rounded)
+    assert beside.tolist() == moves(sound, sound)[0].tolist()
+    assert rounded @ singular == pytest.approx([1, 1], abs=1e-12)
