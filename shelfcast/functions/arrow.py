@@ -38,3 +38,22 @@ def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
             block, size = [], 0
     if size:
         yield pa.Table.from_batches(block)
+
+
+def pack_groups(table: pa.Table, key: str, names: Sequence[str]) -> pa.RecordBatch:
+    """One row per ``key``, with its rows of the named columns as one compressed ``matrix``.
+
+    ``size`` is that matrix's bytes before compression. Keys must not be null.
+    """
+    table = table.sort_by(key)
+    keys, starts = np.unique(table[key].to_numpy(), return_index=True)
+    parts = [part.tobytes() for part in np.split(to_matrix(table, names), starts[1:], axis=1)]
+    packed = [pa.compress(part, "zstd", asbytes=True) for part in parts]
+    return pa.record_batch({key: keys, "size": list(map(len, parts)), "matrix": packed})
+
+
+def unpack_group(group: pa.Table, key: str, names: Sequence[str]) -> pa.Table:
+    """The rows that ``pack_groups`` packed for one key, as doubles; nulls have become NaN."""
+    parts = [pa.decompress(row["matrix"], row["size"], "zstd") for row in group.to_pylist()]
+    matrix = np.hstack([np.frombuffer(part).reshape(len(names), -1) for part in parts])
+    return pa.table({key: pa.repeat(group[key][0], matrix.shape[1]), **dict(zip(names, matrix))})

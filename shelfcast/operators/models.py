@@ -7,7 +7,7 @@ product has at most one row per calendar day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import never_broadcast, spread
 from shelfcast.functions import regression
-from shelfcast.functions.arrow import complete_rows, to_lists, to_matrix
+from shelfcast.functions.arrow import (
+    complete_rows,
+    in_blocks,
+    pack_groups,
+    to_lists,
+    to_matrix,
+    unpack_group,
+)
 from shelfcast.functions.labels import each_output
 from shelfcast.functions.numbers import pinball_loss
 from shelfcast.operators.evaluation import to_pairs
@@ -26,6 +33,8 @@ MODEL_KEY = ["sku_id", "horizon", "quantile"]
 WEIGHT_COLUMNS = [*MODEL_KEY, "intercept", "coefficients"]
 NEGLIGIBLE_LOSS = 1e-6
 
+_ROWS_PER_PACKING = 50_000
+
 _FIT_SCHEMA = (
     "sku_id bigint, horizon int, quantile double, intercept double, coefficients array<double>, "
     "fit_rows bigint, fit_loss double, base_loss double"
@@ -38,13 +47,17 @@ def reported_loss(name: str) -> Column:
 
 
 def fit_quantile_models(
-    rows: DataFrame, spec: ModelSpec = STANDARD, base_inputs: Sequence[str] | None = None
+    rows: DataFrame,
+    spec: ModelSpec = STANDARD,
+    base_inputs: Sequence[str] | None = None,
+    pack: bool = False,
 ) -> DataFrame:
     """Fit every output of ``spec`` for every product to minimal pinball loss, without penalty.
 
     Rows that lack an input or a target are left out. The weights come with ``fit_rows`` and the
     mean ``fit_loss``. Given ``base_inputs``, a subset of the inputs, ``base_loss`` tells what
-    those alone would reach.
+    those alone would reach. Set ``pack`` for rows that are not partitioned by product yet, such as
+    those of a file: they are then shuffled in far fewer bytes, and the result is the same.
     """
     inputs, columns = spec.inputs, spec.fit_columns
     targets = [output.target for output in spec.outputs]
@@ -74,11 +87,32 @@ def fit_quantile_models(
         )
 
     numbers = rows.where(F.isnotnull("sku_id")).select("sku_id", "day", *columns)
-    fitted = spread(numbers, "sku_id").groupBy("sku_id").applyInArrow(fit_product, _FIT_SCHEMA)
+    fitted = _fit_packed(numbers, fit_product) if pack else _fit_each(numbers, fit_product)
     losses = ["fit_loss"] if base_inputs is None else ["fit_loss", "base_loss"]
     return fitted.select(*WEIGHT_COLUMNS, "fit_rows", *map(reported_loss, losses))
 
 
+def _fit_each(rows: DataFrame, fit_product: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return spread(rows, "sku_id").groupBy("sku_id").applyInArrow(fit_product, _FIT_SCHEMA)
+
+
+def _fit_packed(rows: DataFrame, fit_product: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """``_fit_each``, with each task's rows of a product sent as one compressed matrix.
+
+    A rolling feature changes little from day to day, so columns compress far better than rows.
+    The fit's tasks also sort, and may have to spill, only these matrices.
+    """
+    numbers = rows.withColumns({"sku_id": F.col("sku_id").cast("long"), "day": F.unix_date("day")})
+    names = numbers.drop("sku_id").columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, _ROWS_PER_PACKING):
+            yield pack_groups(block, "sku_id", names)
+
+    packed = numbers.mapInArrow(pack, "sku_id bigint, size bigint, matrix binary")
+    return _fit_each(packed, lambda product: fit_product(unpack_group(product, "sku_id", names)))
+
+
 def fit_constant_models(rows: DataFrame, spec: ModelSpec = STANDARD) -> DataFrame:
     """Each product's best forecast without inputs, which is an order statistic of its targets."""
     names = [target.name for target in spec.targets]

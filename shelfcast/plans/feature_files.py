@@ -50,5 +50,5 @@ def forecast_from_date(
 ) -> DataFrame:
     """Fit on a features file's rows before ``split_date`` and forecast all rows from it on."""
     split = split_at_date(read_features_file(spark, features_files, spec), split_date)
-    forecasts = predict(split.test, fit_quantile_models(split.train, spec), spec)
+    forecasts = predict(split.test, fit_quantile_models(split.train, spec, pack=True), spec)
     return forecasts.select("sku_id", "day", "fit_rows", *spec.labels)

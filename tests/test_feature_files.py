@@ -1,17 +1,19 @@
 """The sales and features files take little room and lose nothing."""
 
 import gzip
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from shelfcast.operators.features import feature_table
+from shelfcast.operators.models import fit_quantile_models
 from shelfcast.operators.sales import daily_totals
 from shelfcast.plans import feature_files
 from shelfcast.queries.models import fixed_date_forecast_job
 from shelfcast.sources.tables import SCHEMAS
-from tests.support import assert_same_table
+from tests.support import assert_same_table, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +43,21 @@ def test_forecasts_from_a_date_read_a_compressed_features_file(spark, lines, hom
     forecasts = fixed_date_forecast_job(spark, home)
     assert {Path(name).suffix for name in forecasts.inputFiles()} == {".gz"}
     assert [row.fit_rows for row in forecasts.collect()] == [131] * 45
+
+
+def test_training_rows_of_a_features_file_are_only_shuffled_packed(spark, lines, home):
+    lines.write.parquet(f"{home}/order_lines.parquet")
+    plan = physical_plan(fixed_date_forecast_job(spark, home))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert any("matrix#" in columns for columns in shuffled)
+    assert not any("next_7d#" in columns for columns in shuffled)
+
+
+def test_packing_changes_no_weight_however_the_rows_are_scattered(lines):
+    rare = lines.where("order_id % 3 = 0").withColumn("sku_id", lines.sku_id + 2**60)
+    unpriced = lines.withColumn("sku_id", -lines.sku_id).drop("price")
+    shop = lines.union(rare).unionByName(unpriced, allowMissingColumns=True)
+    rows = feature_table(daily_totals(shop)).repartition(5, "day")
+    expected = sorted(fit_quantile_models(rows).collect())
+    assert len(expected) == 18
+    assert sorted(fit_quantile_models(rows, pack=True).collect()) == expected
