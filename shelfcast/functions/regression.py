@@ -69,7 +69,7 @@ def _orthonormal_basis(design, weights):
     size = np.sqrt(weights**2 @ design**2)
     size[size == 0] = 1.0
     scaled = (design - origin) * weights[:, :, None] / size[:, None, :]
-    _, spread, axes = np.linalg.svd(np.linalg.qr(scaled, mode="r"), full_matrices=False)
+    spread, axes = _principal_axes(np.linalg.qr(scaled, mode="r"))
     present = spread > RANK_TOLERANCE * spread[:, :1]
     axes = axes / np.where(present, spread, np.inf)[:, :, None] * scaled.any(axis=1)[:, None, :]
     axes = axes[:, : present.sum(axis=1).max()]
@@ -78,6 +78,15 @@ def _orthonormal_basis(design, weights):
     return axes @ scaled.transpose(0, 2, 1), to_parameters
 
 
+def _principal_axes(triangle):
+    """Singular values and right vectors. Where LAPACK gives up, the transpose has the same ones."""
+    try:
+        return np.linalg.svd(triangle, full_matrices=False)[1:]
+    except np.linalg.LinAlgError:
+        axes, spread, _ = np.linalg.svd(triangle.transpose(0, 2, 1), full_matrices=False)
+        return spread, axes.transpose(0, 2, 1)
+
+
 def _project(basis, values):
     return (basis @ values[:, :, None])[:, :, 0]
 

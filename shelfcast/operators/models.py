@@ -93,7 +93,15 @@ def fit_quantile_models(
 
 
 def _fit_each(rows: DataFrame, fit_product: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return spread(rows, "sku_id").groupBy("sku_id").applyInArrow(fit_product, _FIT_SCHEMA)
+    """Fit product by product. One that cannot be fitted fails the job, which then names it."""
+
+    def fit(product: pa.Table) -> pa.Table:
+        try:
+            return fit_product(product)
+        except (np.linalg.LinAlgError, ArithmeticError) as error:
+            raise ArithmeticError(f"cannot fit product {product['sku_id'][0]}: {error}") from error
+
+    return spread(rows, "sku_id").groupBy("sku_id").applyInArrow(fit, _FIT_SCHEMA)
 
 
 def _fit_packed(rows: DataFrame, fit_product: Callable[[pa.Table], pa.Table]) -> DataFrame:

@@ -4,12 +4,14 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from shelfcast.functions import regression
 from shelfcast.operators.backtest import weekly_forecasts
 from shelfcast.operators.bootstrap import missed_profits_interval
 from shelfcast.operators.features import training_set
 from shelfcast.operators.missed_profits import WEEKLY_MEDIAN, weekly_missed_profits
+from shelfcast.operators.models import fit_quantile_models
 from shelfcast.sources.staged_csv import SALES_SCHEMA
 from shelfcast.specs import STANDARD
 from tests.exact_regression import minimum_by_simplex
@@ -69,3 +71,25 @@ def test_a_singular_step_is_solved_and_changes_no_fit_beside_it():
     beside, singular = moves(sound, rounded)
     assert beside.tolist() == moves(sound, sound)[0].tolist()
     assert rounded @ singular == pytest.approx([1, 1], abs=1e-12)
+
+
+@pytest.mark.parametrize("rows", [3, 80])
+def test_a_decomposition_that_gives_up_changes_no_loss(monkeypatch, rows):
+    random = np.random.default_rng(3)
+    inputs = random.poisson(2, (rows, 3)).astype(float)[:, [0, 1, 2, 2]]
+    actual = random.poisson(5, rows).astype(float)
+    minimum, svd = minimum_by_simplex(inputs, actual, 0.5), np.linalg.svd
+
+    def give_up_once(*_, **__):
+        monkeypatch.setattr(np.linalg, "svd", svd)
+        raise np.linalg.LinAlgError("SVD did not converge")
+
+    monkeypatch.setattr(np.linalg, "svd", give_up_once)
+    _, loss = regression.fit(inputs, actual[None], np.array([0.5]))
+    assert loss == pytest.approx([minimum], abs=1e-8)
+
+
+def test_a_product_that_cannot_be_fitted_is_named(discontinued, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_STEPS", 1)
+    with pytest.raises(PythonException, match="cannot fit product 1: .* did not converge"):
+        fit_quantile_models(training_set(discontinued)).collect()
