@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,26 @@ def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(block)
 
 
+def adjacent_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each ``key`` of a partition, handed on as soon as the next key begins.
+
+    Keys must not be null. One that comes back after another is an error, never a second group.
+    """
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(keys)]))
+
+    seen = set()
+    for value, parts in groupby(runs(), lambda run: run[key][0].as_py()):
+        if value in seen:
+            raise ValueError(f"the rows with {key} {value} do not follow one another")
+        seen.add(value)
+        yield pa.Table.from_batches(parts)
+
+
 def pack_groups(table: pa.Table, key: str, names: Sequence[str]) -> pa.RecordBatch:
     """One row per ``key``, with its rows of the named columns as one compressed ``matrix``.
 

@@ -49,7 +49,7 @@ def training_set(
     """The rows of ``feature_table`` that lack nothing, name and price included.
 
     Attributes are carried over the whole history or absent from all of it, so the calendar alone
-    decides which windows are complete.
+    decides which windows are complete. A product's rows follow one another in one partition.
     """
     span = span or Span.of(daily)
     first, last = F.date_add(span.first, spec.lookback - 1), F.date_sub(span.last, spec.lookahead)

@@ -11,13 +11,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.execution import never_broadcast, spread
 from shelfcast.functions import regression
 from shelfcast.functions.arrow import (
-    complete_rows,
+    adjacent_groups,
     in_blocks,
     pack_groups,
     to_lists,
@@ -34,6 +35,7 @@ WEIGHT_COLUMNS = [*MODEL_KEY, "intercept", "coefficients"]
 NEGLIGIBLE_LOSS = 1e-6
 
 _ROWS_PER_PACKING = 50_000
+_MODELS_PER_BATCH = 1_000
 
 _FIT_SCHEMA = (
     "sku_id bigint, horizon int, quantile double, intercept double, coefficients array<double>, "
@@ -51,6 +53,7 @@ def fit_quantile_models(
     spec: ModelSpec = STANDARD,
     base_inputs: Sequence[str] | None = None,
     pack: bool = False,
+    grouped: bool = False,
 ) -> DataFrame:
     """Fit every output of ``spec`` for every product to minimal pinball loss, without penalty.
 
@@ -58,6 +61,9 @@ def fit_quantile_models(
     mean ``fit_loss``. Given ``base_inputs``, a subset of the inputs, ``base_loss`` tells what
     those alone would reach. Set ``pack`` for rows that are not partitioned by product yet, such as
     those of a file: they are then shuffled in far fewer bytes, and the result is the same.
+
+    Set ``grouped`` for rows that come product after product, as ``training_set`` makes them. A task
+    then fits each product as it arrives, instead of first sorting and spilling all its rows.
     """
     inputs, columns = spec.inputs, spec.fit_columns
     targets = [output.target for output in spec.outputs]
@@ -65,14 +71,18 @@ def fit_quantile_models(
     levels = np.array([output.quantile for output in spec.outputs])
 
     def fit_product(product: pa.Table) -> pa.Table:
-        product = complete_rows(product, columns).sort_by("day")
-        if not product.num_rows:
+        values = to_matrix(product, columns).take(pc.sort_indices(product["day"]), axis=1)
+        complete = values.compress(np.isfinite(values).all(axis=0), axis=1)
+        if not complete.size:
             return pa.table({})
-        actuals = to_matrix(product, targets)
-        parameters, loss = regression.fit(to_matrix(product, inputs).T, actuals, levels)
+
+        def matrix(names: Sequence[str]) -> np.ndarray:
+            return complete[[columns.index(name) for name in names]]
+
+        parameters, loss = regression.fit(matrix(inputs).T, matrix(targets), levels)
         base_loss = loss
         if base_inputs is not None:
-            _, base_loss = regression.fit(to_matrix(product, base_inputs).T, actuals, levels)
+            _, base_loss = regression.fit(matrix(base_inputs).T, matrix(targets), levels)
         return pa.table(
             {
                 "sku_id": np.full(len(levels), product["sku_id"][0].as_py()),
@@ -80,19 +90,21 @@ def fit_quantile_models(
                 "quantile": levels,
                 "intercept": parameters[:, 0],
                 "coefficients": to_lists(parameters[:, 1:]),
-                "fit_rows": np.full(len(levels), product.num_rows),
+                "fit_rows": np.full(len(levels), complete.shape[1]),
                 "fit_loss": loss,
                 "base_loss": base_loss,
             }
         )
 
     numbers = rows.where(F.isnotnull("sku_id")).select("sku_id", "day", *columns)
-    fitted = _fit_packed(numbers, fit_product) if pack else _fit_each(numbers, fit_product)
+    fitted = _fit_packed(numbers, fit_product) if pack else _fit_each(numbers, fit_product, grouped)
     losses = ["fit_loss"] if base_inputs is None else ["fit_loss", "base_loss"]
     return fitted.select(*WEIGHT_COLUMNS, "fit_rows", *map(reported_loss, losses))
 
 
-def _fit_each(rows: DataFrame, fit_product: Callable[[pa.Table], pa.Table]) -> DataFrame:
+def _fit_each(
+    rows: DataFrame, fit_product: Callable[[pa.Table], pa.Table], grouped: bool = False
+) -> DataFrame:
     """Fit product by product. One that cannot be fitted fails the job, which then names it."""
 
     def fit(product: pa.Table) -> pa.Table:
@@ -101,7 +113,16 @@ def _fit_each(rows: DataFrame, fit_product: Callable[[pa.Table], pa.Table]) -> D
         except (np.linalg.LinAlgError, ArithmeticError) as error:
             raise ArithmeticError(f"cannot fit product {product['sku_id'][0]}: {error}") from error
 
-    return spread(rows, "sku_id").groupBy("sku_id").applyInArrow(fit, _FIT_SCHEMA)
+    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = map(fit, adjacent_groups(batches, "sku_id"))
+        models = (batch for table in fitted for batch in table.to_batches())
+        for block in in_blocks(models, _MODELS_PER_BATCH):
+            yield from block.combine_chunks().to_batches()
+
+    by_product = spread(rows, "sku_id")
+    if grouped:
+        return by_product.mapInArrow(fit_partition, _FIT_SCHEMA)
+    return by_product.groupBy("sku_id").applyInArrow(fit, _FIT_SCHEMA)
 
 
 def _fit_packed(rows: DataFrame, fit_product: Callable[[pa.Table], pa.Table]) -> DataFrame:

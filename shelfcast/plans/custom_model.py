@@ -26,7 +26,8 @@ def train_and_forecast(lines: DataFrame, spec: ModelSpec, home: str) -> DataFram
     spark = lines.sparkSession
     with scratch_tables(spark, "daily-sales") as store:
         daily = store(daily_totals(blank_names(lines)))
-        save_model(fit_quantile_models(training_set(daily, spec), spec), spec, f"{home}/model")
+        weights = fit_quantile_models(training_set(daily, spec), spec, grouped=True)
+        save_model(weights, spec, f"{home}/model")
         model = load_model(spark, f"{home}/model")
         published = published_forecasts(spark, f"{home}/forecasts")
         forecasts = published.replace(forecast_last_day(daily, model))

@@ -28,17 +28,24 @@ class Holdout(NamedTuple):
 
 
 def evaluate_holdout(
-    split: Split, location: str, spec: ModelSpec = STANDARD, source: str | None = None
+    split: Split,
+    location: str,
+    spec: ModelSpec = STANDARD,
+    source: str | None = None,
+    grouped: bool = False,
 ) -> Holdout:
     """Fit on the train rows and score the test rows, storing the model and both results.
 
     Those that ``location`` already has from the same ``source`` are not computed again.
+    ``grouped`` is that of ``fit_quantile_models``, and holds for a ``holdout_split``.
     """
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return VersionedTable(split.test.sparkSession, f"{location}/{name}").ensure(source, build)
 
-    weights = stage("evaluation_model", lambda: fit_quantile_models(split.train, spec))
+    weights = stage(
+        "evaluation_model", lambda: fit_quantile_models(split.train, spec, grouped=grouped)
+    )
     forecasts = stage("holdout_forecasts", lambda: score(split.test, weights, spec))
     return Holdout(forecasts, stage("losses", lambda: mean_losses(forecasts, spec)))
 

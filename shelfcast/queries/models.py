@@ -95,7 +95,8 @@ def fit_quantile_models(
     spark: SparkSession, data_dir: str, spec: ModelSpec = STANDARD
 ) -> DataFrame:
     """A linear quantile regression for every product, horizon and quantile."""
-    return models.fit_quantile_models(training_set(sales_for_models(spark, data_dir), spec), spec)
+    rows = training_set(sales_for_models(spark, data_dir), spec)
+    return models.fit_quantile_models(rows, spec, grouped=True)
 
 
 def constant_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,8 @@ def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit without the last days and forecast them, each forecast beside its actual and loss."""
     split = holdout_split(sales_for_models(spark, data_dir))
-    return evaluate_holdout(split, new_run_folder(spark, "holdout")).forecasts.drop("has_model")
+    holdout = evaluate_holdout(split, new_run_folder(spark, "holdout"), grouped=True)
+    return holdout.forecasts.drop("has_model")
 
 
 def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,24 @@ def test_gap_filled_days_are_never_shuffled(spark, data_dir, report):
         assert "Exchange" not in operators_above(plan, f"Generate ({number})")
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        models.fit_quantile_models,
+        models.revenue_forecast_job,
+        models.holdout_evaluation,
+    ],
+)
+def test_gap_filled_days_are_fitted_without_being_sorted(spark, data_dir, report):
+    with written_plans() as plans:
+        plans.append(physical_plan(report(spark, data_dir)))
+    fits = [plan for plan in plans if "InArrow" in plan]
+    assert fits
+    for plan in fits:
+        feeding = re.search(r"InArrow(.*?)(Generate|Window)", plan, re.DOTALL)[1]
+        assert not re.search("Sort|Exchange", feeding)
+
+
 def operators_above(plan, node):
     """The names of the operators from a node of a formatted plan up to its root."""
     names, depth = [], len(plan)
