@@ -99,7 +99,8 @@ class TrainingRun:
 
     def save_production_model(self, model_location: str) -> SavedModel:
         """Fit on all rows and save the result as the latest version."""
-        weights = fit_quantile_models(training_set(self.daily_sales(), self._spec), self._spec)
+        rows = training_set(self.daily_sales(), self._spec)
+        weights = fit_quantile_models(rows, self._spec, grouped=True)
         return save_model(weights, self._spec, model_location, self.source)
 
     def holdout_losses(self, test_days: int = TEST_DAYS) -> DataFrame:

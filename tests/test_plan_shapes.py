@@ -114,6 +114,7 @@ def test_gap_filled_days_are_never_shuffled(spark, data_dir, report):
         models.fit_quantile_models,
         models.revenue_forecast_job,
         models.holdout_evaluation,
+        models.daily_replenishment_job,
     ],
 )
 def test_gap_filled_days_are_fitted_without_being_sorted(spark, data_dir, report):
