@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -49,12 +50,24 @@ def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, key, SETTINGS[key])
 
 
+def _width_setting(spark: SparkSession) -> str:
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    return initial if spark.conf.get(initial, None) else "spark.sql.shuffle.partitions"
+
+
 def full_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle has unless adaptive execution merges them."""
     spark = rows.sparkSession
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_width_setting(spark))), spark.sparkContext.defaultParallelism)
+
+
+def widened(rows: DataFrame, key: str, keys_per_task: int) -> AbstractContextManager[None]:
+    """In plans built within the block, ``spread`` takes a task per so many keys of ``rows``.
+
+    The keys are counted at once. The width never falls below the session's.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(rows.select(key).distinct().count() / keys_per_task)
+    return session_setting(spark, _width_setting(spark), str(max(tasks, full_width(rows))))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

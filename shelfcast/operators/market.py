@@ -14,6 +14,8 @@ from shelfcast.operators.sales import PRODUCT_DAY
 MARKET_INPUTS = ("discount_pct", "promo_days_next_7d", "price_ratio")
 PROMOTION_LOOKAHEAD = 7
 OFFER_LIFETIME = 30
+# The joins sort a task's gap-filled days; two years of this many products take about 130 MB.
+PRODUCTS_PER_TASK = 1_000
 
 _VALUES_WITH_GAPS = """flatten(transform(known, (entry, n) -> concat(
     array_repeat(NULL, coalesce(datediff(entry.day, get(known, n - 1).day) - 1, 0)),

@@ -8,13 +8,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.execution import widened
 from shelfcast.operators import baselines, models
 from shelfcast.operators.backtest import weekly_forecasts
 from shelfcast.operators.bootstrap import missed_profits_interval
 from shelfcast.operators.calendar import Span
 from shelfcast.operators.evaluation import mean_losses
 from shelfcast.operators.features import feature_table, holdout_split, training_set
-from shelfcast.operators.market import MARKET_INPUTS, with_market
+from shelfcast.operators.market import MARKET_INPUTS, PRODUCTS_PER_TASK, with_market
 from shelfcast.operators.missed_profits import WEEKLY_MEDIAN, weekly_missed_profits
 from shelfcast.operators.pooled import fit_pooled_model
 from shelfcast.operators.sales import blank_names, daily_totals, dated_lines
@@ -121,14 +122,17 @@ def market_quantile_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-week models that also see promotions and competitors, beside the loss without them."""
     spec = replace(STANDARD, horizons=(7,), inputs=(*STANDARD.inputs, *MARKET_INPUTS))
     daily = sales_for_models(spark, data_dir)
-    rows = with_market(
-        training_set(daily),
-        read_table(spark, data_dir, "promotions"),
-        read_table(spark, data_dir, "competitor_prices"),
-        Span.of(daily),
-    )
-    on_par_without_rivals = rows.fillna({"price_ratio": 1.0})
-    return models.fit_quantile_models(on_par_without_rivals, spec, STANDARD.inputs).drop("horizon")
+    with widened(daily, "sku_id", PRODUCTS_PER_TASK):
+        rows = with_market(
+            training_set(daily),
+            read_table(spark, data_dir, "promotions"),
+            read_table(spark, data_dir, "competitor_prices"),
+            Span.of(daily),
+        )
+        on_par_without_rivals = rows.fillna({"price_ratio": 1.0})
+        return models.fit_quantile_models(
+            on_par_without_rivals, spec, STANDARD.inputs, grouped=True
+        ).drop("horizon")
 
 
 def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

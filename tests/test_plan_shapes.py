@@ -127,6 +127,17 @@ def test_gap_filled_days_are_fitted_without_being_sorted(spark, data_dir, report
         assert not re.search("Sort|Exchange", feeding)
 
 
+def test_more_products_meet_their_market_in_more_tasks(spark, data_dir, monkeypatch):
+    expected = sorted(models.market_quantile_models(spark, data_dir).collect())
+    products = models.sales_for_models(spark, data_dir).select("sku_id").distinct().count()
+    monkeypatch.setattr(models, "PRODUCTS_PER_TASK", 1)
+    wide = models.market_quantile_models(spark, data_dir)
+    widths = re.findall(r"hashpartitioning\(sku_id#\w+, (\d+)\)", physical_plan(wide))
+    assert widths == [str(max(products, spark.sparkContext.defaultParallelism))] * 3
+    assert products > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(wide.collect()) == expected
+
+
 def operators_above(plan, node):
     """The names of the operators from a node of a formatted plan up to its root."""
     names, depth = [], len(plan)
