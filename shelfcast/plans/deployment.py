@@ -42,7 +42,7 @@ def deploy_if_better(
     saved, spec = load_model(spark, model_location)
     split = holdout_split(daily, spec, test_days)
     candidate = VersionedTable(spark, f"{save_location}/candidate").replace(
-        fit_quantile_models(split.train, spec)
+        fit_quantile_models(split.train, spec, grouped=True)
     )
     decisions = VersionedTable(spark, f"{save_location}/decisions").replace(
         compare_models(split.test, saved, candidate, spec)

@@ -115,6 +115,7 @@ def test_gap_filled_days_are_never_shuffled(spark, data_dir, report):
         models.revenue_forecast_job,
         models.holdout_evaluation,
         models.daily_replenishment_job,
+        models.model_quality_gate,
     ],
 )
 def test_gap_filled_days_are_fitted_without_being_sorted(spark, data_dir, report):
