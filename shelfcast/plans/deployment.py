@@ -22,7 +22,7 @@ def refit_products(
     spark, save_location = daily.sparkSession, save_location or model_location
     saved, spec = load_model(spark, model_location)
     chosen = daily.join(products.select("sku_id").distinct(), "sku_id", "left_semi")
-    fitted = fit_quantile_models(training_set(chosen, spec, Span.of(daily)), spec)
+    fitted = fit_quantile_models(training_set(chosen, spec, Span.of(daily)), spec, grouped=True)
     refits = VersionedTable(spark, f"{save_location}/refits").replace(fitted)
     return save_model(merge_models(saved, refits), spec, save_location).weights
 

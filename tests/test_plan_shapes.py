@@ -116,6 +116,7 @@ def test_gap_filled_days_are_never_shuffled(spark, data_dir, report):
         models.holdout_evaluation,
         models.daily_replenishment_job,
         models.model_quality_gate,
+        models.refit_models,
     ],
 )
 def test_gap_filled_days_are_fitted_without_being_sorted(spark, data_dir, report):
