@@ -106,7 +106,7 @@ class TrainingRun:
     def holdout_losses(self, test_days: int = TEST_DAYS) -> DataFrame:
         """Fit a second model without the last days, and store its forecasts and losses on them."""
         split, source = self.split(test_days), f"{self.source}/{test_days}"
-        return evaluate_holdout(split, self._work_location, self._spec, source).losses
+        return evaluate_holdout(split, self._work_location, self._spec, source, grouped=True).losses
 
 
 def run_training(
