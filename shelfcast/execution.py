@@ -26,6 +26,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Five years of months. An open Parquet file takes a megabyte or two beside its compressed rows.
+MAX_OPEN_FILES = 64
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for this library's jobs. The master and the sizing come from ``spark-submit``."""
@@ -50,6 +53,15 @@ def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, key, SETTINGS[key])
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task writes each row straight to the open file of its partition.
+
+    Spark would first sort all of the task's rows by partition, uncompressed. It still sorts those
+    that are left once a task has ``MAX_OPEN_FILES`` files open.
+    """
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
+
+
 def _width_setting(spark: SparkSession) -> str:
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     return initial if spark.conf.get(initial, None) else "spark.sql.shuffle.partitions"

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.execution import no_rows, short_methods
+from shelfcast.execution import no_rows, short_methods, unsorted_writes
 from shelfcast.functions.dates import month_start, parse_day_first, parse_formatted
 from shelfcast.functions.numbers import parse_integer, parse_number
 from shelfcast.sources.files import scratch_folder
@@ -155,7 +155,8 @@ def take_in_orders(
                 is_gone = F.col("file_stamp").isin(taken - present)
                 outdated = table.partitions_of(table.read().where(is_gone))
                 rows = rows.unionByName(table.read(outdated).where(~is_gone))
-            table.replace_partitions(outdated, rows, layout=repr(layout))
+            with unsorted_writes(spark):
+                table.replace_partitions(outdated, rows, layout=repr(layout))
     months = set(table.version().folders) - {_QUARANTINE, _FILES}
     return OrderIntake(
         table.read(months).select(*ORDER_COLUMNS),
