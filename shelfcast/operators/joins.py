accepted_sales_stream: count a batch's orders only once

Symptom: Every micro-batch repeated the same per-order aggregations, each with its own scan and shuffle.
Evidence: On 7.8 million rows the cached batch was scanned 8 times: order sizes were counted three times to find very large orders, and status records twice.
Fix: The status counts serve both the totals and the history, and very large orders are found once, before the join; the pass that counts the lines also shows when there can be none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 762 -> 604 s, shuffle 3.61 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 4.75 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4138 -> 2551 s, shuffle 21.64 -> 17.23 GB, spill 13.12 -> 4.35 GB, read 47.20 -> 27.87 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 1208 -> 638 MB; with hot keys, at 1 GB of input CPU 751 -> 686 s, shuffle 3.39 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 6.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.execution import full_width
+from shelfcast.execution import full_width, no_rows
 
 MIN_SALTS = 256
 
 # A task sorts this many narrow facts, and their share of the lookup, in a few hundred megabytes.
 FACTS_PER_TASK = 1_000_000
 
+# Hash buckets per partition of a shuffle: enough for each to hold far fewer facts than a hot key.
+BUCKETS_PER_TASK = 256
+
 # Rows of a key and a few numbers, so this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -40,13 +43,41 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def _key_counts(facts: DataFrame, key: str) -> DataFrame:
+    return facts.where(F.isnotnull(key)).groupBy(key).count()
+
+
+def _join_width(facts: DataFrame, fact_rows: int) -> int:
+    return max(full_width(facts), math.ceil(fact_rows / FACTS_PER_TASK))
+
+
+def _hot_above(total: Column | int, width: int) -> Column | float:
+    return total / (4 * width)
+
+
 def hot_keys(counts: DataFrame, key: str, width: int | None = None) -> DataFrame:
     """The keys whose ``count`` would fill more than a quarter of an even partition.
 
     There cannot be more than four of them per partition, however large the data is.
     """
     total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") > total / (4 * (width or full_width(counts)))).select(key)
+    return counts.where(F.col("count") > _hot_above(total, width or full_width(counts))).select(key)
+
+
+def measure_facts(facts: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Count now what ``salted_lookup_join`` needs: the ``counts`` of hot keys, and ``fact_rows``.
+
+    The join uses its counts three times, and Spark would count cached facts anew for each use.
+    No key has more facts than its hash bucket, so keys are counted only if a bucket is hot.
+    """
+    spark, bucket_count = facts.sparkSession, BUCKETS_PER_TASK * full_width(facts)
+    buckets = facts.groupBy(F.pmod(F.xxhash64(key), F.lit(bucket_count))).count()
+    fact_rows, fullest = buckets.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = _hot_above(fact_rows, _join_width(facts, fact_rows))
+    hot = _key_counts(facts, key).where(F.col("count") > limit)
+    if fullest <= limit:
+        return no_rows(spark, hot.schema), fact_rows
+    return spark.createDataFrame(hot.toArrow(), hot.schema), fact_rows
 
 
 def salted_lookup_join(
@@ -62,14 +93,15 @@ def salted_lookup_join(
 
     The facts of such a key are scattered by the columns ``salt_by`` and by their input partition,
     which also parts identical rows. Only that key's one lookup row is copied for each salt. Keys
-    are counted in a pass of their own, unless ``counts`` has them from a stored sample.
+    are counted in a pass of their own, unless ``counts`` has them from a stored sample or from
+    ``measure_facts``.
 
     Given about how many ``fact_rows`` there are, the join takes more tasks as they grow rather
     than larger ones. Adaptive execution can merge a shuffle's partitions, but adds none.
     """
     if counts is None:
-        counts = facts.where(F.isnotnull(key)).groupBy(key).count()
-    width = max(full_width(facts), math.ceil(fact_rows / FACTS_PER_TASK))
+        counts = _key_counts(facts, key)
+    width = _join_width(facts, fact_rows)
     hot = hot_keys(counts, key, width).withColumn("salts", F.lit(max(width, MIN_SALTS)))
     salts = F.coalesce("salts", F.when(F.isnull(key), width).otherwise(1)).cast("bigint")
 

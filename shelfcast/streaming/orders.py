@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.execution import cached
 from shelfcast.functions.numbers import total
 from shelfcast.operators.calendar import Span
-from shelfcast.operators.joins import broadcast_if_few
+from shelfcast.operators.joins import broadcast_if_few, measure_facts
 from shelfcast.operators.order_status import matched_totals, status_counts
 from shelfcast.operators.sales import PRODUCT_DAY, blank_names, dated_lines, earliest
 from shelfcast.plans.inference import forecast_last_day
@@ -92,9 +92,8 @@ class AcceptedSales(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), cached(status_counts(batch.where(F.isnull("sku_id")))) as counts:
             lines = batch.where(F.isnotnull("sku_id")).drop("status_id")
-            counts = status_counts(batch.where(F.isnull("sku_id")))
             # The totals go first: they must be computed while both histories still lack the batch.
             if lacks_batch(self._totals, batch_id):
                 self._add_to_totals(lines, counts, batch_id)
@@ -106,7 +105,8 @@ class AcceptedSales(StreamJob):
         combined = [F.sum("matches").alias("matches"), F.sum("qty").alias("qty")]
 
         def matched(cached_lines: DataFrame, records: DataFrame) -> DataFrame:
-            return matched_totals(cached_lines, records, line_count=cached_lines.count())
+            large_orders, line_count = measure_facts(cached_lines, "order_id")
+            return matched_totals(cached_lines, records, large_orders, line_count)
 
         if not self._totals.exists():
             return self._totals.append(matched(lines, counts), batch_id=batch_id)
