benchmark_contamination: verify without shuffling every text

Symptom: The leak search shuffled 2.26 times its input.
Evidence: On 0.51 GB, 563 of the 1150 MB were a second shuffle of all texts, although verification needs only the 3% of documents that have a candidate.
Fix: Candidates are stored by document, and Spark builds a Bloom filter of at most 8 MB from them that drops nearly all other texts at the scan; the exact join still follows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 688 -> 766 s, shuffle 1.40 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 199 -> 199 MB; at 6 GB of input CPU 4248 -> 3984 s, shuffle 14.02 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 494 -> 494 MB; with hot keys, at 0.6 GB of input CPU 438 -> 404 s, shuffle 0.42 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -29,6 +30,9 @@ SETTINGS = {
 # Five years of months. An open Parquet file takes a megabyte or two beside its compressed rows.
 MAX_OPEN_FILES = 64
 
+# A Bloom filter this large lets through about one in a hundred of the keys that it does not hold.
+BLOOM_BITS_PER_KEY = 10
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for this library's jobs. The master and the sizing come from ``spark-submit``."""
@@ -98,6 +102,24 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+@contextmanager
+def bloom_filtered_joins(spark: SparkSession, keys: int) -> Iterator[None]:
+    """Within the block, a join drops most rows without a partner before it shuffles them.
+
+    Spark builds a Bloom filter from the side that is a filtered scan, here sized for so many
+    ``keys``, and never larger than its ``maxNumBits`` (8 MB). By default it does so only if that
+    side is under 10 MB and the other over 10 GB.
+    """
+    prefix, keys = "spark.sql.optimizer.runtime.bloomFilter", max(keys, 1)
+    with (
+        session_setting(spark, f"{prefix}.applicationSideScanSizeThreshold", "0"),
+        session_setting(spark, f"{prefix}.creationSideThreshold", str(sys.maxsize)),
+        session_setting(spark, f"{prefix}.expectedNumItems", str(keys)),
+        session_setting(spark, f"{prefix}.numBits", str(BLOOM_BITS_PER_KEY * keys)),
+    ):
+        yield
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and so needs no task."""
     return spark.createDataFrame([], schema).limit(0)

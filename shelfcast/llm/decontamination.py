@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.execution import never_broadcast, no_rows
+from shelfcast.execution import bloom_filtered_joins, never_broadcast, no_rows
 from shelfcast.llm.documents import identified_texts, one_text_each, without
 from shelfcast.llm.simhash import window_fingerprints, within_radius
 from shelfcast.llm.skew import look_up, with_group_totals
@@ -120,17 +120,23 @@ def _verify(
     """Add the share of the item's weight that lies in the item-sized passage at each candidate.
 
     The passage has a shingle's margin on both sides, for words that were put in or left out.
+
+    A Bloom filter keeps texts without a candidate out of the shuffle. Spark builds it only from a
+    filtered scan, so the places are stored by document, and ``inline`` implies the filter.
     """
     margin = search.shingle_words
     sized = look_up(candidates, weighted.select("item_id", "item_words"), "item_id", "doc_id")
     places = F.collect_list(F.struct("item_id", "first_word", "item_words")).alias("places")
-    suspects = never_broadcast(sized.groupBy("doc_id").agg(places)).join(texts, "doc_id")
+    by_document = store(sized.groupBy("doc_id").agg(places))
+    suspects = never_broadcast(by_document).join(texts, "doc_id")
     suspects = suspects.select("doc_id", _words("text").alias("words"), "places")
     start = F.greatest(F.col("first_word") - margin, F.lit(0)) + 1
     passage = F.slice("words", start, F.col("item_words") + 2 * margin).alias("passage")
     passages = suspects.select("doc_id", "words", F.inline("places"))
     passages = passages.select("doc_id", "item_id", "first_word", passage)
-    rows = look_up(store(passages), weighted, "item_id", "doc_id")
+    with bloom_filtered_joins(texts.sparkSession, by_document.count()):
+        passages = store(passages)
+    rows = look_up(passages, weighted, "item_id", "doc_id")
     rows = rows.withColumn("passage", F.concat_ws(" ", F.lit(""), "passage", F.lit("")))
 
     def add_if_present(total: Column, entry: Column) -> Column:

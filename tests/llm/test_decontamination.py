@@ -85,6 +85,27 @@ def test_a_template_that_all_items_share_is_no_leak(spark):
     assert rows_of(find_leaks(docs, items), "doc_id", "item_id", "similarity") == [(2, 5, 1.0)]
 
 
+def test_only_the_search_shuffles_all_texts(spark, home):
+    rows = [(n, prose(n, 30)) for n in range(50)]
+    documents(spark, rows).write.parquet(home)
+    with written_plans() as plans:
+        leaks = find_leaks(spark.read.parquet(home), benchmark(spark, [(1, rows[7][1])]))
+    assert rows_of(leaks) == [(7, 1, 0, 1.0)]
+    scan_to_shuffle = r"ReadSchema: struct<doc_id:bigint,text:string>(.*?)\) Exchange"
+    before_shuffles = re.findall(scan_to_shuffle, "".join(plans), re.DOTALL)
+    assert ["might_contain" in steps for steps in before_shuffles] == [False, True]
+
+
+def test_a_repeated_id_leaks_by_its_greatest_text_and_nulls_never_do(spark):
+    item = prose(1, 20)
+    leaking = [(1, item), (1, item), (2, f"z {item}"), (2, "a"), (3, item), (3, None)]
+    clean = [(4, f"a {item}"), (4, "z"), (5, None), (6, ""), (None, item)]
+    items = benchmark(spark, [(9, item)])
+    leaks = find_leaks(documents(spark, leaking + clean), items)
+    assert rows_of(leaks) == [(1, 9, 0, 1.0), (2, 9, 0, 1.0), (3, 9, 0, 1.0)]
+    assert rows_of(find_leaks(documents(spark, clean), items)) == []
+
+
 def test_empty_tables_have_no_leaks(spark):
     one = [(1, prose(1, 20))]
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, one))) == []
